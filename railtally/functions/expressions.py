@@ -19,7 +19,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text constant. Quotes, backslashes and Spark's ``${variable}`` syntax lose their meaning in it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def all_of(conditions: Iterable[str]) -> str:

@@ -6,7 +6,7 @@ from railtally.functions.expressions import only_if
 
 # Spark's cast judges the shape of a decimal, but also takes Java literals such as '7d' and '0x1p3'.
 # Limiting the alphabet shuts those out at a third of the cost of matching the whole grammar.
-_DECIMAL_OR_INFINITY = r"\A(?:[-+.0123456789eE \t\n\x0B\f\r]++|\s*+[+-]?(?i:infinity|inf)\s*+)\z"
+_DECIMAL_OR_INFINITY = r"\A(?:[-+.0123456789eE \t\n\x0B\f\r]+|\s*+[+-]?(?i:infinity|inf)\s*+)\z"
 _NOT_A_NUMBER = r"\A\s*+[+-]?(?i:nan)\s*+\z"
 _MONTH = r"\A[0-9]{4}-(?:1[0-2]|0?[1-9])\z"
 _PADDED_MONTH = r"\A[0-9]{4}-(?:1[0-2]|0[1-9])\z"

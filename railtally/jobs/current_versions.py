@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from railtally.functions.parsing import as_month
-from railtally.operators.relational import aggregate, derive
-from railtally.plans.snapshots import accepted_files, new_rows
+from railtally.operators.relational import aggregate, derive, with_sort_hash
+from railtally.plans.snapshots import new_feed_rows
 from railtally.runtime import checkpoint
 from railtally.schemas import VERSION_ORDER, Feed
 from railtally.sources.published import MonthlyTable, months_in
@@ -32,8 +32,7 @@ def merge_versions(table: MonthlyTable, rows: DataFrame, keys: Sequence[str], **
         candidates = candidates.unionByName(table.read(months_in(rows, MONTH)))
     values = [column for column in rows.columns if column not in (*keys, *VERSION_ORDER)]
     merged = aggregate(
-        candidates,
-        keys,
+        *with_sort_hash(candidates, keys),
         newest=f"max(struct({', '.join([*VERSION_ORDER, *values])}))",
         versions_seen="sum(versions_seen)",
         _inserted_in="min(_inserted_in)",
@@ -51,7 +50,7 @@ def upsert_snapshots(table: MonthlyTable, files: DataFrame, store: RawStore, fee
     """
     if not table.version:
         merge_versions(table, store.raw(feed), feed.key)
-    unseen = new_rows(accepted_files(files, feed), feed.payload, feed.payload, store.payload_hashes(feed.name, feed.payload))
+    unseen = new_feed_rows(files, feed, store.payload_hashes(feed.name, feed.payload))
     merge_versions(table, checkpoint(store.begin_load().with_lineage(unseen)), feed.key)
     action = (
         f"CASE {table.version} WHEN _inserted_in THEN 'inserted' WHEN _merged_in THEN 'updated' ELSE 'unchanged' END"

@@ -14,20 +14,17 @@ from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import only_if
 from railtally.functions.keys import source_file
-from railtally.operators.relational import aggregate, derive, local_frame, union_all
+from railtally.operators.relational import aggregate, derive, derive_once, local_frame, union_all
 from railtally.operators.versions import first_occurrence
-from railtally.plans.snapshots import FILE, accepted_files, fingerprint_files, never_loaded, new_rows
-from railtally.runtime import broadcast_if_small, checkpoint, run_together, scratch_folder
+from railtally.plans.snapshots import FILE, fingerprint_files, new_feed_rows, new_rows, only_files, with_known_flag
+from railtally.runtime import broadcast_if_small, checkpoint, materialize, run_together
 from railtally.schemas import LOADED, REJECTED, SKIPPED, Feed
 from railtally.sources.landing import assign_tables, read_landing
-from railtally.sources.snapshot_csv import check_headers, split_files
+from railtally.sources.snapshot_csv import check_headers, split_files, with_places
 from railtally.sources.store import Load, RawStore, storable_names
 
 RESULT_COLUMNS = (*FILE, "table_name", "file_sha256", "rows_in_file", "rows_inserted", "status")
 
-# A row holds a whole file here, so small row groups keep a reader's batch small.
-_WHOLE_FILE_ROWS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
-
 
 class RejectedFilesError(ValueError):
     """A strict load met damaged files or unknown columns, and stored nothing."""
@@ -80,10 +77,9 @@ def write_new_rows(
     does not exist takes its columns from its first well-formed file; without it, that table's files are rejected.
     """
     spark = store.spark
-    started = run_together(
-        spark, {"load": store.begin_load, "columns": store.payload_columns, "files": partial(_parse_unseen, files, store)}
-    )
-    load, columns, (inventory, split) = started["load"], started["columns"], started["files"]
+    steps = {"load": store.begin_load, "columns": store.payload_columns, "files": partial(_parse_unseen, files, store)}
+    started = run_together(spark, steps)
+    load, columns, (inventory, lines) = started["load"], started["columns"], started["files"]
     if create_tables:
         columns = {**{row.table_name: row.header for row in first_files(inventory).collect()}, **columns}
 
@@ -93,10 +89,11 @@ def write_new_rows(
     loaded = judged.where(f"status = '{LOADED}' AND record_count > 0")
 
     def append(table: str, file_count: int) -> DataFrame:
-        names = loaded.where(loaded["table_name"] == table).select(*FILE)
-        of_table = split.where(split["table_name"] == table).join(broadcast_if_small(names, file_count), FILE, "semi")
         payload = columns[table]
-        rows = new_rows(of_table, payload, storable_names(payload), store.payload_hashes(table, payload))
+        headers = loaded.where(loaded["table_name"] == table).select(*FILE, "header")
+        places = broadcast_if_small(with_places(headers, payload), file_count)
+        placed = lines.where(lines["table_name"] == table).drop("table_name").join(places, FILE)
+        rows = new_rows(placed, storable_names(payload), store.payload_hashes(table, payload))
         return load.append_rows(table, rows).select("_source_file")
 
     tables = loaded.groupBy("table_name").count().collect()
@@ -118,7 +115,7 @@ def append_unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFra
     """
     load = store.begin_load()
     stored_hashes = store.payload_hashes(feed.name, feed.payload)
-    appended = load.append_rows(feed.name, new_rows(accepted_files(files, feed), feed.payload, feed.payload, stored_hashes))
+    appended = load.append_rows(feed.name, new_feed_rows(files, feed, stored_hashes))
     store.commit(load, {feed.name: feed.payload})
     return appended
 
@@ -132,7 +129,8 @@ def create_store(files: DataFrame, store: RawStore) -> DataFrame:
     """Make the first load of an empty store, and report each new table: its columns, refused files and rows."""
     pending = write_new_rows(files, store, create_tables=True)
     pending.commit()
-    sizes = run_together(store.spark, {name: store.table(name, payload).count for name, payload in pending.columns.items()})
+    counts = {name: store.table(name, payload).count for name, payload in pending.columns.items()}
+    sizes = list(run_together(store.spark, counts).items())
     first = "struct(file_name, dataset_id)"
     tables = aggregate(
         pending.outcome.where("header IS NOT NULL"),
@@ -141,21 +139,23 @@ def create_store(files: DataFrame, store: RawStore) -> DataFrame:
         payload_columns=f"min_by(header, {first})",
         files_refused=f"count_if(status = '{REJECTED}')",
     )
-    return tables.join(local_frame(store.spark, list(sizes.items()), "table_name string, rows_total bigint"), "table_name")
+    return tables.join(local_frame(store.spark, sizes, "table_name string, rows_total bigint"), "table_name")
 
 
 def _parse_unseen(files: DataFrame, store: RawStore) -> tuple[DataFrame, DataFrame]:
-    """Every file's digest and shape, and the split content of just those files that the log does not know."""
-    fingerprints = checkpoint(fingerprint_files(files))
-    unseen = checkpoint(never_loaded(fingerprints, store.log()).select(*FILE))
-    split = split_files(files.join(broadcast_if_small(unseen, unseen.count()), FILE, "left_semi"))
-    split = derive(split, record_count="bigint(array_size(records))")
+    """Every file's digest and shape, and the record lines of just those files that the log does not know.
 
-    folder = scratch_folder(store.spark, "split-files")
-    split.write.options(**_WHOLE_FILE_ROWS).partitionBy("table_name").parquet(folder)
-    split = store.spark.read.schema(split.schema).parquet(folder)
-    shapes = split.selectExpr(*FILE, "header", "record_count", "true AS is_unseen")
-    return fingerprints.join(shapes, FILE, "left"), split
+    The lines are stored by table, so each table reads only its own, and a large file's are spread over many tasks.
+    """
+    fingerprints = checkpoint(with_known_flag(fingerprint_files(files), store.log()))
+    split = split_files(only_files(files, fingerprints.where("NOT is_known")).where("octet_length(content) > 0"))
+    lines = derive_once(split, "record_count", "bigint(array_size(records))").selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(records) AS (position, line)"
+    )
+    lines = derive(lines, header="IF(position > 0, NULL, header)").drop("position")
+    lines = materialize(lines, "record-lines", partition_by=["table_name"])
+    shapes = lines.where("header IS NOT NULL").select(*FILE, "header", "record_count")
+    return fingerprints.join(shapes, FILE, "left"), lines.select(*FILE, "table_name", "line")
 
 
 def _with_status(checked: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def _with_status(checked: DataFrame) -> DataFrame:
     first_accepted = f"min({only_if('accepted', 'file_name')}) OVER (PARTITION BY dataset_id, file_sha256)"
     return derive(
         checked,
-        status=f"CASE WHEN is_unseen IS NULL OR file_name > {first_accepted} THEN '{SKIPPED}' "
+        status=f"CASE WHEN is_known OR file_name > {first_accepted} THEN '{SKIPPED}' "
         f"WHEN accepted THEN '{LOADED}' ELSE '{REJECTED}' END",
     )
 

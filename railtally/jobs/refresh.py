@@ -25,7 +25,13 @@ class Refresh:
 
 
 def refresh(
-    downloads: DataFrame, store: RawStore, output_dir: str, datasets: DataFrame | None = None, strict: bool = False
+    downloads: DataFrame,
+    store: RawStore,
+    output_dir: str,
+    datasets: DataFrame | None = None,
+    *,
+    strict: bool = False,
+    create_tables: bool = False,
 ) -> Refresh:
     """Take downloads all the way to the marts, using ``landing``, ``quality`` and ``marts`` under ``output_dir``.
 
@@ -34,7 +40,7 @@ def refresh(
     """
     landing_dir = f"{output_dir}/landing"
     saved = save_downloads(downloads, landing_dir)
-    loaded = load_snapshots(landing_dir, store, datasets, strict=strict)
+    loaded = load_snapshots(landing_dir, store, datasets, strict=strict, create_tables=create_tables)
     done = run_together(
         store.spark,
         {

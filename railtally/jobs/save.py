@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import only_if
 from railtally.operators.relational import aggregate, derive
-from railtally.plans.snapshots import FILE, changed_snapshots, fingerprint_files
-from railtally.runtime import broadcast_if_small, checkpoint
+from railtally.plans.snapshots import FILE, changed_snapshots, fingerprint_files, only_files
+from railtally.runtime import checkpoint
 from railtally.sources.files import Folder
 from railtally.sources.landing import read_landing, write_landing
 
@@ -33,7 +33,6 @@ def save_downloads(downloads: DataFrame, landing_dir: str) -> DataFrame:
     )
     outcome = checkpoint(changed_snapshots(series).where("downloaded"))
 
-    to_write = outcome.where("saved AND file_sha256 IS DISTINCT FROM stored_sha256").select(*FILE)
-    if file_count := to_write.count():
-        write_landing(downloads.join(broadcast_if_small(to_write, file_count), FILE, "left_semi"), landing_dir)
+    to_write = outcome.where("saved AND file_sha256 IS DISTINCT FROM stored_sha256")
+    write_landing(only_files(downloads, to_write), landing_dir)
     return outcome.select(*FILE, "file_sha256", "size_bytes", "saved")

@@ -34,6 +34,17 @@ def derive(df: DataFrame, **columns: str) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
+def with_sort_hash(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The frame with a hash of a composite key, and the key with that hash in front. The groups are the same.
+
+    Spark sorts by the first eight bytes of the first column and compares whole rows on a tie. Behind a month nearly
+    every comparison ties, and behind a hash next to none does.
+    """
+    if len(keys) == 1:
+        return df, list(keys)
+    return df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _sort_hash"), ["_sort_hash", *keys]
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.operators.relational import aggregate, derive, join_null_safe
+from railtally.operators.relational import aggregate, derive, join_null_safe, with_sort_hash
 from railtally.runtime import checkpoint
 
 CROWDED_ROWS = 10_000
@@ -41,10 +41,11 @@ def split_crowded(
 
 
 def _number(df: DataFrame, keys: Sequence[str], order: Sequence[str], back: str, ahead: str) -> DataFrame:
+    hashed, keys = with_sort_hash(df, keys)
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return derive(
-        df, position=f"row_number() {window}", previous=f"lag({back}) {window}", following=f"lead({ahead}) {window}"
-    )
+        hashed, position=f"row_number() {window}", previous=f"lag({back}) {window}", following=f"lead({ahead}) {window}"
+    ).drop("_sort_hash")
 
 
 def _number_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], back: str, ahead: str) -> DataFrame:

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import literal
-from railtally.operators.relational import aggregate, derive, fan_out, join_null_safe
+from railtally.operators.relational import aggregate, fan_out, join_null_safe, with_sort_hash
 from railtally.operators.skew import CROWDED_ROWS, number_in_order, split_crowded
 from railtally.runtime import broadcast_if_small, checkpoint
 from railtally.schemas import VERSION_ORDER
 
 
 def _leading_rows(df: DataFrame, ranking: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    hashed, keys = with_sort_hash(df, keys)
     place = f"{ranking}() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return df.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    return hashed.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place", "_sort_hash")
 
 
 def _descending(order: Sequence[str]) -> list[str]:

@@ -102,7 +102,6 @@ def cause_denominator_match(panel: DataFrame) -> DataFrame:
     trains = [allocate_by_share(share, "trains_late_arrival") for share in SHARES]
     whole = all_of(f"abs({count} - rint({count})) < {WHOLE_TRAIN_TOLERANCE}" for count in trains)
     testable = filter_computed(panel, f"{all_present(SHARES)} AND trains_late_arrival > 0")
-    counts = aggregate(
-        derive(testable, year=year_of()), ["service", "year"], rows_tested="count(*)", rows_matching=f"count_if({whole})"
-    )
+    yearly = derive(testable, year=year_of())
+    counts = aggregate(yearly, ["service", "year"], rows_tested="count(*)", rows_matching=f"count_if({whole})")
     return derive(counts, match_rate="rows_matching / rows_tested")

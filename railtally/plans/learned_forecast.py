@@ -113,7 +113,9 @@ def build_examples(weighed: DataFrame, seasons: Seasons) -> DataFrame:
         **recent,
     )
     freshness = f"pow({DRIFT_PERSISTENCE}D, months_since - 1)"
-    drifts = {f"drift_{span}": f"{freshness} * (evidence_{span} - level * trust_{span}) / {span}" for span in DRIFT_SPANS}
+    drifts = {
+        f"drift_{span}": f"{freshness} * (evidence_{span} - level * trust_{span}) / {span}" for span in DRIFT_SPANS
+    }
     return derive(history.where("months_observed > 0"), freshness=freshness, **drifts).drop(*recent, "evidence")
 
 

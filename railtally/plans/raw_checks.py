@@ -39,7 +39,7 @@ class Check:
 SHARE_TOTAL = total(ROUTE_SHARES)
 
 ROUTE_COUNT_CHECKS = (
-    Check(ROUTES, "cancelled_over_planned", "Staging leaves the trains that ran unknown.", "nb_annulation > nb_train_prevu"),
+    Check(ROUTES, "cancelled_over_planned", "Staging blanks the trains that ran.", "nb_annulation > nb_train_prevu"),
     Check(ROUTES, "zero_planned", "Expect no rate for these rows.", "nb_train_prevu = 0"),
     Check(ROUTES, "negative_count", "Staging blanks the count.", any_of(f"{count} < 0" for count in ROUTE_COUNTS)),
     Check(
@@ -50,7 +50,12 @@ ROUTE_COUNT_CHECKS = (
     ),
 )
 ROUTE_DELAY_CHECKS = (
-    Check(ROUTES, "negative_late_delay", "Staging blanks the average.", "retard_moyen_arrivee < 0 OR retard_moyen_depart < 0"),
+    Check(
+        ROUTES,
+        "negative_late_delay",
+        "Staging blanks the average.",
+        "retard_moyen_arrivee < 0 OR retard_moyen_depart < 0",
+    ),
     Check(
         ROUTES,
         "negative_all_delay",

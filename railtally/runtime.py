@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -27,13 +27,23 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site costs a dozen calls into the JVM for each column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes. These two let its stages and stream batches share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Their results do not depend on any of its settings."""
-    builder = SparkSession.builder.appName("railtally").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session tuned for these jobs. Their results do not depend on any of its settings.
+
+    With ``local_cores`` it runs on this machine; otherwise ``spark-submit`` or the defaults name the cluster.
+    """
+    config = dict(SESSION_SETTINGS)
+    if local_cores:
+        config["spark.master"] = f"local[{local_cores}]"
+        config["spark.sql.shuffle.partitions"] = str(local_cores)
+        config["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(local_cores)
+    return SparkSession.builder.appName("railtally").config(map={**config, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,14 +71,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide results of which each reader needs a few columns."""
-    return write_and_reopen(df, scratch_folder(df.sparkSession, purpose))
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for large results of which each reader needs only a part."""
+    return write_and_reopen(df, scratch_folder(df.sparkSession, purpose), partition_by)
 
 
-def write_and_reopen(df: DataFrame, path: str) -> DataFrame:
+def write_and_reopen(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet to a path that does not exist yet, and return a scan of what was written."""
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,14 +18,17 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _LISTING = {"recursiveFileLookup": "true"}
 
 
-def _segment(position: int) -> str:
-    """A part of the file's path, counted from its end, as the name that it was saved under."""
-    escaped = f"split_part(path, '/', {position})"
-    return f"coalesce(try_url_decode(replace({escaped}, '+', '%2B')), {escaped})"
+def _unescaped(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def _named(files: DataFrame) -> DataFrame:
-    return files.selectExpr(f"{_segment(-2)} AS dataset_id", f"{_segment(-1)} AS file_name", "content")
+def _named(files: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
+    """Take dataset and file name from each file's URI, undoing its escapes and then those of ``write_landing``.
+
+    Since they come from the listing, a filter on them keeps Spark from opening the other files.
+    """
+    dataset_id, file_name = (_unescaped(_unescaped(f"split_part({uri}, '/', {part})")) for part in (-2, -1))
+    return files.selectExpr(f"{dataset_id} AS dataset_id", f"{file_name} AS file_name", "content")
 
 
 def _scan(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
@@ -33,8 +36,8 @@ def _scan(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
 
 
 def _listed_without_row(scan: DataFrame) -> DataFrame:
-    paths = local_frame(scan.sparkSession, [(unquote(uri),) for uri in scan.inputFiles()], "path string")
-    listed = _named(paths.selectExpr("path", "binary('') AS content"))
+    uris = local_frame(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
+    listed = _named(uris.selectExpr("uri", "binary('') AS content"), "uri")
     return listed.join(_named(scan), ["dataset_id", "file_name"], "left_anti")
 
 
@@ -49,10 +52,10 @@ def empty_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -
     return _listed_without_row(_scan(spark, landing_dir, pattern))
 
 
-def stream_landing(spark: SparkSession, landing_dir: str, max_bytes_per_batch: int, pattern: str = "*.csv") -> DataFrame:
+def stream_landing(spark: SparkSession, landing_dir: str, batch_bytes: int, pattern: str = "*.csv") -> DataFrame:
     """The non-empty files of ``read_landing`` as a stream. Files are told apart by path, and none is too old."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_LISTING, pathGlobFilter=pattern)
-    return _named(reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d").load(str(landing_dir)))
+    return _named(reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").load(str(landing_dir)))
 
 
 def assign_tables(files: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -111,12 +111,22 @@ class RawStore:
     def payload_hashes(self, name: str, columns: Sequence[str]) -> DataFrame:
         """The ``_row_hash`` that a load would give each stored row.
 
-        Only that one column is read of the rows loaded here. The earlier history has digests of another make,
-        so its payloads are hashed afresh.
+        Only that one column is read of the rows loaded here. The earlier history has digests of another make, so its
+        payloads are hashed afresh, unless ``index_history`` has done that once and for all.
         """
-        recomputed = f"{row_hash(map(quoted, storable_names(columns)))} AS _row_hash"
-        history = self._scan(_raw_schema(columns), self._history(name)).selectExpr(recomputed)
-        return history.unionByName(self._scan("_row_hash string", self._appended(name)))
+        indexed = self._manifest.content.get("history_hashes", {})
+        if name in indexed:
+            return self._scan("_row_hash string", [indexed[name], *self._appended(name)])
+        return self._history_hashes(name, columns).unionByName(self._scan("_row_hash string", self._appended(name)))
+
+    def index_history(self) -> None:
+        """Store the hashes of the history from before the first load, so that no later load reads its payloads."""
+        folder = self._folder / f"history-hashes-{uuid.uuid4().hex}"
+        columns = {name: payload for name, payload in self.payload_columns().items() if self._history(name)}
+        paths = {name: f"{folder}/{escape_name(name)}" for name in columns}
+        hashes = {name: self._history_hashes(name, payload) for name, payload in columns.items()}
+        run_together(self.spark, {name: partial(hashes[name].write.parquet, path) for name, path in paths.items()})
+        self._manifest.publish(history_hashes=paths)
 
     def copy(self, path: str | None = None) -> RawStore:
         """A new store with this one's content, by default in the shared folder.
@@ -129,7 +139,7 @@ class RawStore:
         if manifest.number:
             raise FileExistsError(f"There is a store at {target.uri} already.")
         loads = [{**load, "folder": self._folder_of(load)} for load in self._loads]
-        manifest.publish(base=self._base.uri, loads=loads, columns=self._manifest.content.get("columns", {}))
+        manifest.publish(**{**self._manifest.content, "base": self._base.uri, "loads": loads, "notes": {}})
         return RawStore(self.spark, target.uri)
 
     def declare(self, *feeds: Feed) -> None:
@@ -169,6 +179,10 @@ class RawStore:
         child = f"{escape_name(name)}.parquet"
         return [self._base / child] if self._base.has(child) else []
 
+    def _history_hashes(self, name: str, columns: Sequence[str]) -> DataFrame:
+        history = self._scan(_raw_schema(columns), self._history(name))
+        return history.selectExpr(f"{row_hash(map(quoted, storable_names(columns)))} AS _row_hash")
+
     def _appended(self, name: str) -> list[str]:
         return [f"{self._folder_of(load)}/tables/{escape_name(name)}" for load in self._loads if name in load["tables"]]
 
