@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from railtally.functions.expressions import literal
+from railtally.functions.expressions import text_array
 
 # French labels of the months from January, and of the seasons from the winter that begins in December.
 MONTH_NAMES = (
@@ -25,7 +25,7 @@ SEASONS = ("Hiver", "Printemps", "Été", "Automne")
 
 
 def _pick(labels: Sequence[str], index: str) -> str:
-    return f"array({', '.join(map(literal, labels))})[int({index})]"
+    return f"{text_array(labels)}[int({index})]"
 
 
 def year_of(month: str = "month_start") -> str:

@@ -23,6 +23,10 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    return f"cast(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
 

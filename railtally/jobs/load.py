@@ -14,13 +14,21 @@ from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import only_if
 from railtally.functions.keys import source_file
-from railtally.operators.relational import aggregate, derive, derive_once, local_frame, union_all
+from railtally.operators.relational import aggregate, derive, local_frame, union_all
 from railtally.operators.versions import first_occurrence
-from railtally.plans.snapshots import FILE, fingerprint_files, new_feed_rows, new_rows, only_files, with_known_flag
+from railtally.plans.snapshots import (
+    FILE,
+    fingerprint_files,
+    new_feed_rows,
+    new_rows,
+    only_files,
+    split_files,
+    with_known_flag,
+)
 from railtally.runtime import broadcast_if_small, checkpoint, materialize, run_together
 from railtally.schemas import LOADED, REJECTED, SKIPPED, Feed
 from railtally.sources.landing import assign_tables, read_landing
-from railtally.sources.snapshot_csv import check_headers, split_files, with_places
+from railtally.sources.snapshot_csv import check_headers, with_places
 from railtally.sources.store import Load, RawStore, storable_names
 
 RESULT_COLUMNS = (*FILE, "table_name", "file_sha256", "rows_in_file", "rows_inserted", "status")
@@ -148,11 +156,10 @@ def _parse_unseen(files: DataFrame, store: RawStore) -> tuple[DataFrame, DataFra
     The lines are stored by table, so each table reads only its own, and a large file's are spread over many tasks.
     """
     fingerprints = checkpoint(with_known_flag(fingerprint_files(files), store.log()))
-    split = split_files(only_files(files, fingerprints.where("NOT is_known")).where("octet_length(content) > 0"))
-    lines = derive_once(split, "record_count", "bigint(array_size(records))").selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(records) AS (position, line)"
-    )
-    lines = derive(lines, header="IF(position > 0, NULL, header)").drop("position")
+    unseen = only_files(files.where("NOT octet_length(content) <=> 0"), fingerprints.where("NOT is_known"))
+    lines = split_files(unseen).selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, line)")
+    header_once = only_if("is_first AND coalesce(position, 0) = 0", "header")
+    lines = lines.selectExpr(*FILE, "table_name", f"{header_once} AS header", "record_count", "line")
     lines = materialize(lines, "record-lines", partition_by=["table_name"])
     shapes = lines.where("header IS NOT NULL").select(*FILE, "header", "record_count")
     return fingerprints.join(shapes, FILE, "left"), lines.select(*FILE, "table_name", "line")

@@ -6,14 +6,13 @@ combined early, so these operators give crowded keys a plan of their own. Both p
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.operators.relational import aggregate, derive, join_null_safe, with_sort_hash
-from railtally.runtime import checkpoint
+from railtally.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
 CROWDED_ROWS = 10_000
 
@@ -50,7 +49,7 @@ def _number(df: DataFrame, keys: Sequence[str], order: Sequence[str], back: str,
 
 def _number_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], back: str, ahead: str) -> DataFrame:
     """Number evenly sized ranges of the order separately, then stitch them with one summary row for each."""
-    ranges = df.repartitionByRange(_shuffle_partitions(df), *keys, *order)
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
     # Range bounds differ from run to run, so the slices are stored before two branches read them.
     sliced = checkpoint(derive(ranges, _slice="spark_partition_id()"))
     slice_keys = [*keys, "_slice"]
@@ -98,29 +97,26 @@ def match_categories(
 ) -> DataFrame:
     """Join the rows that meet the condition ``left`` to those that meet ``right``, on equal non-null keys.
 
-    Returns the keys, ``left_id`` and ``right_id``. A crowded key's matches are cut into a grid of tiles, because
-    they are many even when the key's own rows would fit one task.
+    Returns the keys, ``left_id`` and ``right_id``. A crowded key's matches are cut into a grid of tiles with about
+    ``crowded_rows`` rows on each side, because they are many even when the key's own rows would fit one task.
     """
 
-    def side(rows: DataFrame, condition: str, name: str) -> DataFrame:
-        return rows.where(condition).selectExpr(*keys, f"{row_id} AS {name}")
+    def side(part: DataFrame, condition: str, name: str, *more: str) -> DataFrame:
+        return part.where(condition).selectExpr(*keys, f"{row_id} AS {name}", *more)
 
     ordinary, crowded = split_crowded(df, keys, crowded_rows)
     matches = side(ordinary, left, "left_id").join(side(ordinary, right, "right_id"), list(keys))
     if crowded is None:
         return matches
 
-    tasks = _shuffle_partitions(df)
-    width = 2 * math.isqrt(tasks)
+    rows, columns = (f"ceil(count_if({condition}) / {crowded_rows})" for condition in (left, right))
+    grids = checkpoint(aggregate(crowded, keys, _rows=rows, _columns=columns).where("_rows > 0 AND _columns > 0"))
+    gridded = crowded.join(broadcast_if_small(grids, grids.count()), list(keys))
     tile = [*keys, "_row", "_column"]
 
     def tiled(condition: str, name: str, own: str, every: str) -> DataFrame:
-        places = (f"int(pmod(xxhash64({name}), {width})) AS {own}", f"explode(sequence(0, {width - 1})) AS {every}")
-        return side(crowded, condition, name).selectExpr("*", *places).repartition(tasks, *tile)
+        places = (f"pmod(xxhash64({row_id}), {own}s) AS {own}", f"explode(sequence(0L, {every}s - 1)) AS {every}")
+        return side(gridded, condition, name, *places).repartition(shuffle_partitions(df.sparkSession), *tile)
 
     tiles = tiled(left, "left_id", "_row", "_column").join(tiled(right, "right_id", "_column", "_row"), tile)
     return matches.unionByName(tiles.drop("_row", "_column"))
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

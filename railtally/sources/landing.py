@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,38 +13,65 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from railtally.operators.relational import local_frame
 from railtally.runtime import broadcast_if_small
 from railtally.sources.files import UNSAFE_IN_NAME, Folder
+from railtally.sources.large_files import LARGE_FILE_BYTES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING = {"recursiveFileLookup": "true"}
+_URI = "_metadata.file_path"
+# Hadoop's way of naming a file system, where Arrow has another.
+_ARROW_SCHEMES = {"^s3a://": "s3://", "^file:/+": "file:///"}
 
 
-def _unescaped(text: str) -> str:
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
-
-
-def _named(files: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
-    """Take dataset and file name from each file's URI, undoing its escapes and then those of ``write_landing``.
+def _names_from(uri: str) -> list[str]:
+    """Dataset and file name from a file's URI, undoing its escapes and then those of ``write_landing``.
 
     Since they come from the listing, a filter on them keeps Spark from opening the other files.
     """
-    dataset_id, file_name = (_unescaped(_unescaped(f"split_part({uri}, '/', {part})")) for part in (-2, -1))
-    return files.selectExpr(f"{dataset_id} AS dataset_id", f"{file_name} AS file_name", "content")
+
+    def unescaped(text: str) -> str:
+        return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+    segments = {"dataset_id": f"split_part({uri}, '/', -2)", "file_name": f"split_part({uri}, '/', -1)"}
+    return [f"{unescaped(unescaped(segment))} AS {name}" for name, segment in segments.items()]
+
+
+def _with_content(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr(*_names_from(_URI), "content")
+
+
+def _with_content_or_uri(scan: DataFrame, large_bytes: int) -> DataFrame:
+    # Hadoop leaves letters outside ASCII as they are, and Arrow wants them escaped.
+    uri = f"url_encode({_URI})"
+    for kept in "/:@%":
+        uri = f"replace({uri}, '{quote(kept, safe='')}', '{kept}')"
+    for hadoop, arrow in _ARROW_SCHEMES.items():
+        uri = f"regexp_replace({uri}, '{hadoop}', '{arrow}')"
+    large = scan.where(f"length > {large_bytes}").selectExpr(
+        *_names_from(_URI), f"struct({uri} AS uri, length AS size) AS large_file"
+    )
+    return _with_content(scan.where(f"length <= {large_bytes}")).unionByName(large, allowMissingColumns=True)
 
 
 def _scan(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_LISTING, pathGlobFilter=pattern).load(str(landing_dir))
+    return spark.read.load(landing_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
 def _listed_without_row(scan: DataFrame) -> DataFrame:
     uris = local_frame(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
-    listed = _named(uris.selectExpr("uri", "binary('') AS content"), "uri")
-    return listed.join(_named(scan), ["dataset_id", "file_name"], "left_anti")
+    listed = uris.selectExpr(*_names_from("uri"), "binary('') AS content")
+    return listed.join(_with_content(scan), ["dataset_id", "file_name"], "left_anti")
 
 
-def read_landing(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:
-    """One row for each file, empty ones included: ``dataset_id``, ``file_name`` and its bytes as ``content``."""
+def read_landing(
+    spark: SparkSession, landing_dir: str, pattern: str = "*.csv", large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """One row for each file, empty ones included: ``dataset_id``, ``file_name`` and its bytes as ``content``.
+
+    Files over ``large_bytes`` are not read here. If there are any, they have a ``large_file`` instead.
+    """
     scan = _scan(spark, landing_dir, pattern)
-    return _named(scan).unionByName(_listed_without_row(scan))
+    has_large = scan.where(f"length > {large_bytes}").count() > 0
+    files = _with_content_or_uri(scan, large_bytes) if has_large else _with_content(scan)
+    return files.unionByName(_listed_without_row(scan), allowMissingColumns=True)
 
 
 def empty_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:
@@ -52,10 +79,13 @@ def empty_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -
     return _listed_without_row(_scan(spark, landing_dir, pattern))
 
 
-def stream_landing(spark: SparkSession, landing_dir: str, batch_bytes: int, pattern: str = "*.csv") -> DataFrame:
+def stream_landing(
+    spark: SparkSession, landing_dir: str, batch_bytes: int, pattern: str = "*.csv", large_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """The non-empty files of ``read_landing`` as a stream. Files are told apart by path, and none is too old."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_LISTING, pathGlobFilter=pattern)
-    return _named(reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").load(str(landing_dir)))
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    scan = reader.load(landing_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _with_content_or_uri(scan, large_bytes)
 
 
 def assign_tables(files: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -75,9 +105,9 @@ def write_landing(files: DataFrame, landing_dir: str) -> None:
     """
     folder = Folder(files.sparkSession, landing_dir)
     folder.create()
-    location = urlsplit(quote(folder.uri, safe=":/@"))
-    # Arrow knows Hadoop's S3 connector by its plain name.
-    root_uri = f"{'s3' if location.scheme == 's3a' else location.scheme}://{location.netloc}{location.path}"
+    root_uri = quote(folder.uri, safe=":/@")
+    for hadoop, arrow in _ARROW_SCHEMES.items():
+        root_uri = re.sub(hadoop, arrow, root_uri)
 
     # This closure uses nothing else from the package, so the executors need not have it installed.
     def write_partition(rows: Iterator[Row]) -> None:

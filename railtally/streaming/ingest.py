@@ -36,6 +36,8 @@ def start_snapshot_ingest(
         store = RawStore(files.sparkSession, store_dir)
         if has_batch(store, batch_id):
             return
+        if not files.where("large_file IS NOT NULL").count():
+            files = files.drop("large_file")
         pending = write_new_rows(derive(files, table_name=literal(feed.name)), store)
         _report_rejected(store, pending.outcome, batch_id)
         pending.commit(batch_id=batch_id)

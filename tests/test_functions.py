@@ -44,8 +44,8 @@ def any_ansi_mode(spark, request):
 
 def test_numbers_follow_the_grammar_for_every_short_text(spark, any_ansi_mode):
     short = ("".join(text) for size in range(5) for text in itertools.product("15.e+- d\x01", repeat=size))
-    edges = ["0.49999999999999994", "2147483647.4", "2147483647.5", "-2147483648.5", "1e999", "+NAN", "infinit", "1\xa0"]
-    texts = list(dict.fromkeys([*short, *edges, *ODD_NUMBERS]))
+    edges = ["0.49999999999999994", "2147483647.4", "2147483647.5", "-2147483648.5", "1e999", "+NAN", "infinit"]
+    texts = list(dict.fromkeys([*short, *edges, "1\N{NO-BREAK SPACE}", *ODD_NUMBERS]))
 
     rows = local_frame(spark, [(text,) for text in texts], "a string").repartition(2)
 

@@ -43,7 +43,8 @@ def test_odd_names_survive_and_stay_inside_the_folder(spark, tmp_path):
 
 
 def test_a_filter_on_names_keeps_other_files_from_being_opened(spark, tmp_path):
-    write_landing(frame(spark, "snapshot_files", [download(f"east/d{day}.csv", "x") for day in range(4)]), str(tmp_path))
+    downloads = [download(f"east/d{day}.csv", "x") for day in range(4)]
+    write_landing(frame(spark, "snapshot_files", downloads), str(tmp_path))
 
     files = read_landing(spark, str(tmp_path)).where("length(content) > 0")
 

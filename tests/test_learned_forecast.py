@@ -64,7 +64,8 @@ def test_intervals_cover_about_four_in_five_of_an_unseen_month(spark, data_dir):
 def test_every_observed_route_of_a_messy_store_gets_an_ordered_interval(spark, messy_store, tmp_path):
     forecasts = learned_next_month_forecast(spark, messy_store, str(tmp_path))
 
-    assert_same_frames(*(each.select(*ROUTE, "target_month") for each in (forecasts, forecast_next_month(spark, messy_store))))
+    targets = [*ROUTE, "target_month"]
+    assert_same_frames(forecasts.select(targets), forecast_next_month(spark, messy_store).select(targets))
     assert all(0 <= row.low_rate <= row.predicted_rate <= row.high_rate <= 1 for row in forecasts.collect())
     assert_same_frames(PublishedTable(spark, f"{tmp_path}/forecast_punctuality").read(), forecasts)
 

@@ -12,6 +12,7 @@ from railtally.operators.versions import latest_version
 from railtally.plans.load_audit import reconcile_log
 from railtally.schemas import LINEAGE, LINES, ROUTE_COMMENT, ROUTES
 from railtally.sources.files import ConcurrentWriteError
+from railtally.sources.landing import assign_tables, read_landing
 from railtally.sources.store import RawStore
 from tests.builders import download, export, files_under, frame, put_file, route_row, write_store
 from tests.comparing import assert_same_frames, assert_same_rows
@@ -75,7 +76,7 @@ def test_a_series_of_snapshots_adds_only_what_is_new(spark, tmp_path):
 
 
 def test_loading_at_once_equals_loading_file_by_file(spark, tmp_path):
-    contents = {"d1": export([FIRST]), "d2": export([REVISED, SECOND]), "d3": export([FIRST, THIRD], ROUTES.payload[:9])}
+    contents = {"d1": export([FIRST]), "d2": export([REVISED, SECOND]), "d3": export([FIRST, THIRD], ROUTES.key)}
     at_once, one_by_one = new_store(spark, tmp_path / "a"), new_store(spark, tmp_path / "b")
 
     write_new_rows(files_of(spark, **contents), at_once).commit()
@@ -86,6 +87,21 @@ def test_loading_at_once_equals_loading_file_by_file(spark, tmp_path):
     assert_same_frames(*(store.log().drop("load_id", "loaded_at") for store in (at_once, one_by_one)))
 
 
+def test_large_files_load_like_small_ones(spark, tmp_path):
+    whole = export([FIRST, SECOND])
+    for day, text in enumerate([whole, whole, export([THIRD], ["date"]), whole[:-30], "", export([REVISED])]):
+        put_file(tmp_path, f"landing/east/{day}.csv", text)
+
+    def load(large_bytes: int):
+        store = new_store(spark, tmp_path / str(large_bytes))
+        files = read_landing(spark, f"{tmp_path}/landing", large_bytes=large_bytes)
+        result = write_new_rows(assign_tables(files, store.lookup("datasets")), store).commit()
+        return result, store.raw(ROUTES).drop("_load_id", "_loaded_at")
+
+    for in_pieces, at_once in zip(load(100), load(10**6)):
+        assert_same_frames(in_pieces, at_once)
+
+
 def test_a_strict_load_stores_nothing_if_a_file_is_rejected(spark, tmp_path):
     store = new_store(spark, tmp_path)
 

@@ -51,7 +51,8 @@ def test_cardinalities_are_within_five_percent(spark, store_dir):
     assert len(estimates) == 45
     with connect(store_dir) as connection:
         for table, column, non_null, estimate in estimates:
-            ((rows, exact),) = connection.execute(f"SELECT count({column}), count(DISTINCT {column}) FROM {table}").fetchall()
+            counts = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
+            ((rows, exact),) = connection.execute(counts).fetchall()
             assert non_null == rows and abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
