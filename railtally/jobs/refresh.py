@@ -40,7 +40,7 @@ def refresh(
     """
     landing_dir = f"{output_dir}/landing"
     saved = save_downloads(downloads, landing_dir)
-    loaded = load_snapshots(landing_dir, store, datasets, strict=strict, create_tables=create_tables)
+    loaded = load_snapshots(landing_dir, store, datasets, strict=strict, create_tables=create_tables, pattern="*")
     done = run_together(
         store.spark,
         {

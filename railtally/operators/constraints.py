@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import any_of, is_one_of
-from railtally.operators.audits import duplicate_keys, orphans, share_totals_off, violations
+from railtally.operators.audits import duplicate_keys, duplicate_keys_by_category, orphans, share_totals_off, violations
 from railtally.operators.relational import aggregate, local_frame, union_all
 
 Models = Mapping[str, DataFrame]
@@ -63,10 +63,12 @@ def expect_primary_key(model: str, column: str) -> tuple[Constraint, Constraint]
     return expect_unique(model, column), expect_not_null(model, column)
 
 
-def expect_unique_combination(model: str, columns: Sequence[str]) -> Constraint:
-    """Each repeated combination is one failure. Null equals null."""
+def expect_unique_combination(model: str, columns: Sequence[str], last_is_usually: Sequence[str] = ()) -> Constraint:
+    """Each repeated combination is one failure. Null equals null. Naming the last column's values only saves time."""
 
     def find(models: Models) -> DataFrame:
+        if last_is_usually:
+            return duplicate_keys_by_category(models[model], columns[:-1], columns[-1], last_is_usually)
         return duplicate_keys(models[model], columns)
 
     return Constraint(model, "unique_combination", WHOLE_ROW, find=find)

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from railtally.functions.expressions import all_of, literal, named, only_if
 
+SORT_HASH = "_sort_hash"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -38,11 +40,14 @@ def with_sort_hash(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
     """The frame with a hash of a composite key, and the key with that hash in front. The groups are the same.
 
     Spark sorts by the first eight bytes of the first column and compares whole rows on a tie. Behind a month nearly
-    every comparison ties, and behind a hash next to none does.
+    every comparison ties, and behind a hash next to none does. The first key column only affects the hash's low half,
+    so the months of one entity stay together and compress well in the shuffle.
     """
-    if len(keys) == 1:
-        return df, list(keys)
-    return df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _sort_hash"), ["_sort_hash", *keys]
+    first, *others = keys
+    if not others:
+        return df, [first]
+    hashed = f"xxhash64({', '.join(others)}) ^ shiftrightunsigned(xxhash64({first}), 32)"
+    return df.selectExpr("*", f"{hashed} AS {SORT_HASH}"), [SORT_HASH, *keys]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

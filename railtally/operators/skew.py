@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.operators.relational import aggregate, derive, join_null_safe, with_sort_hash
+from railtally.operators.relational import SORT_HASH, aggregate, derive, join_null_safe, with_sort_hash
 from railtally.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
 CROWDED_ROWS = 10_000
@@ -44,7 +44,7 @@ def _number(df: DataFrame, keys: Sequence[str], order: Sequence[str], back: str,
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return derive(
         hashed, position=f"row_number() {window}", previous=f"lag({back}) {window}", following=f"lead({ahead}) {window}"
-    ).drop("_sort_hash")
+    ).drop(SORT_HASH)
 
 
 def _number_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], back: str, ahead: str) -> DataFrame:
@@ -74,19 +74,13 @@ def _number_in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def number_in_order(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    look_back: Sequence[str],
-    look_ahead: Sequence[str],
-    crowded_rows: int = CROWDED_ROWS,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], back: str, ahead: str, crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
-    """Add each row's ``position`` within its key, from 1, and the structs ``previous`` and ``following``.
+    """Add each row's ``position`` within its key, from 1, and the columns ``previous`` and ``following``.
 
-    They hold the neighbouring rows' ``look_back`` and ``look_ahead`` columns, and are null at the ends.
-    ``order`` must not tie within a key.
+    They hold the column ``back`` of the row before and the column ``ahead`` of the row after, and are null at the ends.
+    Neither column may hold nulls, and ``order`` must not tie within a key.
     """
-    back, ahead = f"struct({', '.join(look_back)})", f"struct({', '.join(look_ahead)})"
     ordinary, crowded = split_crowded(df, keys, crowded_rows)
     numbered = _number(ordinary, keys, order, back, ahead)
     return numbered if crowded is None else numbered.unionByName(_number_in_slices(crowded, keys, order, back, ahead))

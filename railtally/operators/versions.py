@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import literal
-from railtally.operators.relational import aggregate, fan_out, join_null_safe, with_sort_hash
+from railtally.operators.relational import SORT_HASH, aggregate, fan_out, join_null_safe, with_sort_hash
 from railtally.operators.skew import CROWDED_ROWS, number_in_order, split_crowded
 from railtally.runtime import broadcast_if_small, checkpoint
 from railtally.schemas import VERSION_ORDER
@@ -16,7 +16,7 @@ from railtally.schemas import VERSION_ORDER
 def _leading_rows(df: DataFrame, ranking: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     hashed, keys = with_sort_hash(df, keys)
     place = f"{ranking}() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return hashed.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place", "_sort_hash")
+    return hashed.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place", SORT_HASH)
 
 
 def _descending(order: Sequence[str]) -> list[str]:
@@ -59,13 +59,13 @@ def loaded_before(raw: DataFrame, moment: str) -> DataFrame:
 def version_history(raw: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Every version with its number and the span of time in which it was the current one."""
     slim = raw.select(*keys, *VERSION_ORDER)
-    return number_in_order(slim, keys, VERSION_ORDER, ["_row_hash"], ["_loaded_at"], crowded_rows).selectExpr(
+    return number_in_order(slim, keys, VERSION_ORDER, "_row_hash", "_loaded_at", crowded_rows).selectExpr(
         "_row_hash",
         *keys,
         "_source_file",
         "int(position) AS version_no",
         "_loaded_at AS valid_from",
-        "following._loaded_at AS valid_to",
+        "following AS valid_to",
         "following IS NULL AS is_current",
     )
 
@@ -74,10 +74,14 @@ def revision_changes(
     raw: DataFrame, keys: Sequence[str], values: Sequence[str], crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
     """One row for each version and value column whose text differs from the version just before."""
-    numbered = number_in_order(raw, keys, VERSION_ORDER, ["_row_hash", *values], ["_row_hash"], crowded_rows)
+    packed = raw.selectExpr(*keys, *VERSION_ORDER, f"struct(_row_hash, {', '.join(values)}) AS newer")
+    numbered = number_in_order(packed, keys, VERSION_ORDER, "newer", "_row_hash", crowded_rows)
     compared = fan_out(
         numbered.where("position > 1"),
         ["_row_hash", "previous._row_hash AS previous_row_hash", "int(position) AS version_no"],
-        ({"column_name": literal(name), "old_value": f"previous.{name}", "new_value": name} for name in values),
+        (
+            {"column_name": literal(name), "old_value": f"previous.{name}", "new_value": f"newer.{name}"}
+            for name in values
+        ),
     )
     return compared.where("old_value IS DISTINCT FROM new_value")

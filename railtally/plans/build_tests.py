@@ -14,7 +14,7 @@ from railtally.operators.constraints import (
     expect_values,
 )
 from railtally.plans.staging import EARLIEST_AVERAGE_ARRIVAL
-from railtally.schemas import ROUTE_MONTH, SERVICES
+from railtally.schemas import CAUSE_KEYS, ROUTE_MONTH, SERVICES
 
 # How many points a row's cause shares may miss 100 by, and how many such rows are known and only warned about.
 SHARE_TOLERANCE = 0.5
@@ -32,7 +32,7 @@ STAGING_TESTS = (
     expect_range("stage_route_monthly", "trains_ran", low=0),
     expect_range("stage_route_monthly", "avg_delay_all_arrival", low=EARLIEST_AVERAGE_ARRIVAL),
     Constraint("stage_route_monthly", "late_within_ran", WHOLE_ROW, fails_where=LATE_OVER_RAN),
-    expect_unique_combination("delay_causes_long", (*ROUTE_MONTH, "cause_key")),
+    expect_unique_combination("delay_causes_long", (*ROUTE_MONTH, "cause_key"), last_is_usually=CAUSE_KEYS),
     *expect_primary_key("route_history", "route_key"),
     *expect_primary_key("delay_causes", "cause_key"),
     *expect_primary_key("foreign_stations", "station"),
@@ -52,7 +52,7 @@ MART_TESTS = (
     expect_parent("fact_punctuality", "route_key", "dim_route"),
     expect_range("fact_punctuality", "trains_planned", low=0),
     expect_range("fact_punctuality", "trains_on_time", low=0),
-    expect_unique_combination("fact_delay_cause", ("punctuality_key", "cause_key")),
+    expect_unique_combination("fact_delay_cause", ("punctuality_key", "cause_key"), last_is_usually=CAUSE_KEYS),
     expect_not_null("fact_delay_cause", "punctuality_key"),
     expect_not_null("fact_delay_cause", "cause_key"),
     expect_parent("fact_delay_cause", "punctuality_key", "fact_punctuality"),

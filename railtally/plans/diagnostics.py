@@ -11,7 +11,15 @@ from railtally.functions.measures import allocate_by_share
 from railtally.functions.routes import ENDS
 from railtally.operators.audits import orphans
 from railtally.operators.periods import month_spine
-from railtally.operators.relational import aggregate, derive, filter_computed, melt, union_all
+from railtally.operators.relational import (
+    SORT_HASH,
+    aggregate,
+    derive,
+    filter_computed,
+    melt,
+    union_all,
+    with_sort_hash,
+)
 from railtally.operators.versions import latest_version, loaded_before
 from railtally.plans.build_tests import LATE_OVER_RAN, SHARE_TOLERANCE
 from railtally.plans.marts import ROUTE_KEY, route_history
@@ -40,13 +48,16 @@ def late_without_ran(staged: DataFrame) -> DataFrame:
     return filter_computed(counts, LATE_OVER_RAN)
 
 
-def staged_key_collisions(staged: DataFrame) -> DataFrame:
-    """The keys that several staged rows share, with the raw rows behind them.
+def _with_copies(staged: DataFrame) -> DataFrame:
+    """Versions are resolved by now, so a key has one row for each spelling of it, however often it was revised."""
+    hashed, key = with_sort_hash(staged, ROUTE_MONTH)
+    return derive(hashed, copies=f"count(*) OVER (PARTITION BY {', '.join(key)})").drop(SORT_HASH)
+
 
-    Versions are resolved by then, so a key's list holds one entry for each spelling of it, however often revised.
-    """
-    keys = aggregate(staged, ROUTE_MONTH, copies="count(*)", row_hashes="sort_array(collect_list(_row_hash))")
-    return keys.where("copies > 1")
+def staged_key_collisions(staged: DataFrame) -> DataFrame:
+    """The keys that several staged rows share, with the raw rows behind them."""
+    colliding = _with_copies(staged).where("copies > 1")
+    return aggregate(colliding, [*ROUTE_MONTH, "copies"], row_hashes="sort_array(collect_list(_row_hash))")
 
 
 def route_key_collisions(routes: DataFrame) -> DataFrame:
@@ -72,8 +83,7 @@ def orphan_facts(raw: DataFrame, dimensions_built_at: str) -> DataFrame:
 
 def with_quarantine_reasons(staged: DataFrame) -> DataFrame:
     """Add ``reasons``: every way in which the row breaks a build test, and so an empty list for a sound row."""
-    counted = derive(staged, copies=f"count(*) OVER (PARTITION BY {', '.join(ROUTE_MONTH)})")
-    return derive(counted, reasons=labels_that_apply(QUARANTINE_REASONS)).drop("copies")
+    return derive(_with_copies(staged), reasons=labels_that_apply(QUARANTINE_REASONS)).drop("copies")
 
 
 def cleaning_impact(raw: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ ROUTE_BUCKET_DELAY = "retard_moyen_trains_retard_sup15"
 ROUTE = ("service", "origin_station", "destination_station")
 ROUTE_MONTH = ("month_start", *ROUTE)
 SHARES = tuple(ROUTE_SHARES.values())
+# What the cause lookup customarily calls those shares.
+CAUSE_KEYS = tuple(share.removeprefix("cause_").removesuffix("_pct") for share in SHARES)
 
 
 @dataclass(frozen=True)

@@ -113,6 +113,8 @@ def write_landing(files: DataFrame, landing_dir: str) -> None:
     def write_partition(rows: Iterator[Row]) -> None:
         system, root = fs.FileSystem.from_uri(root_uri)
         for *names, content in rows:
+            if not all(names):
+                raise ValueError(f"A download needs a dataset and a file name, but has {names}.")
             dataset, name = (re.sub(UNSAFE_IN_NAME, lambda unsafe: f"%{ord(unsafe[0]):02X}", part) for part in names)
             system.create_dir(f"{root}/{dataset}")
             draft = f"{root}/{dataset}/_draft-{uuid.uuid4().hex}"

@@ -23,6 +23,7 @@ def start_snapshot_ingest(
     feed: Feed = ROUTES,
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    pattern: str = "*.csv",
 ) -> StreamingQuery:
     """Watch a landing folder whose datasets all feed one table, and append their unseen rows to the store.
 
@@ -42,7 +43,7 @@ def start_snapshot_ingest(
         _report_rejected(store, pending.outcome, batch_id)
         pending.commit(batch_id=batch_id)
 
-    return start_batches(stream_landing(spark, landing_dir, batch_bytes), load_batch, store_dir, interval)
+    return start_batches(stream_landing(spark, landing_dir, batch_bytes, pattern), load_batch, store_dir, interval)
 
 
 def rejected_files(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from railtally.operators.relational import aggregate, derive, melt
 from railtally.plans.metrics import punctuality
 from railtally.plans.raw_checks import ROW_CHECKS, checks_of, with_numbers
 from railtally.plans.staging import clean_routes, type_routes, with_complete_key
+from railtally.runtime import session_setting
 from railtally.schemas import ROUTES, VERSION_ORDER
 from railtally.sources.published import MonthlyTable, PublishedTable, month_folder, months_in
 from railtally.streaming.batches import BATCH_BYTES, has_batch, start_batches
 
 # The published counts that punctuality is computed from.
 _PUNCTUALITY_COUNTS = ("nb_train_prevu", "nb_annulation", "nb_train_retard_arrivee")
+_STATE_PARTITIONS = "4"
 
 
 def route_row_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -84,4 +86,6 @@ def start_violation_counts(rows: DataFrame, table_dir: str, interval: str | None
     def publish(counts: DataFrame, batch_id: int) -> None:
         PublishedTable(counts.sparkSession, table_dir).replace(counts, batch_id=batch_id)
 
-    return start_batches(violation_counts(rows), publish, table_dir, interval, output_mode="complete")
+    # A stream fixes its number of state files when it first starts, and writes every one of them for every batch.
+    with session_setting(rows.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return start_batches(violation_counts(rows), publish, table_dir, interval, output_mode="complete")

@@ -11,7 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.schemas import DOWNLOADS_SCHEMA, FEEDS, LOG_SCHEMA, LOOKUP_SCHEMAS, ROUTE_SHARES, ROUTES, SHARES
+from railtally.schemas import (
+    CAUSE_KEYS,
+    DOWNLOADS_SCHEMA,
+    FEEDS,
+    LOG_SCHEMA,
+    LOOKUP_SCHEMAS,
+    ROUTE_SHARES,
+    ROUTES,
+    SHARES,
+)
 
 SCHEMAS = {
     **{name: feed.schema for name, feed in FEEDS.items()},
@@ -20,8 +29,8 @@ SCHEMAS = {
     "snapshot_files": DOWNLOADS_SCHEMA,
 }
 CAUSES = [
-    {"cause_key": share.removeprefix("cause_").removesuffix("_pct"), "source_column": share, "sort_order": number}
-    for number, share in enumerate(SHARES, 1)
+    {"cause_key": key, "source_column": share, "sort_order": number}
+    for number, (key, share) in enumerate(zip(CAUSE_KEYS, SHARES), 1)
 ]
 
 _ARROW_TYPES = {

@@ -42,6 +42,15 @@ def test_each_kind_of_constraint_counts_its_own_kind_of_failure(spark):
     assert_same_rows(report.collect(), [(c.model, c.test, c.subject, *grade) for c, grade in expected.items()])
 
 
+def test_naming_the_usual_values_does_not_change_which_combinations_repeat(spark):
+    rows = [(key, kind) for key in ("k", None) for kind in ("a", "a", "b", "x", "x", "x", "y", None, None)]
+    models = {"long": local_frame(spark, [*rows, ("once", "a"), ("once", None)], "key string, kind string")}
+
+    plain, hinted = (constraints.expect_unique_combination("long", ["key", "kind"], usual) for usual in ("", "abc"))
+
+    assert_same_frames(hinted.failing_rows(models), plain.failing_rows(models))
+
+
 def test_a_warning_releases_and_an_error_keeps_the_earlier_mart(spark, tmp_path):
     def build(short_totals: int):
         rows = [route_row(date=f"2024-{n + 1}", **shares("90", *"00000")) for n in range(short_totals)]
