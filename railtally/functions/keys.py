@@ -28,3 +28,8 @@ def file_digest(content: str = "content") -> str:
 def source_file(dataset_id: str = "dataset_id", file_name: str = "file_name") -> str:
     """How a raw row names the file that it came from."""
     return f"concat({dataset_id}, '/', {file_name})"
+
+
+def dataset_of(source: str = "_source_file") -> str:
+    """The dataset that a raw row came from."""
+    return f"substring_index({source}, '/', 1)"

@@ -2,57 +2,106 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railtally.functions.expressions import is_one_of
 from railtally.functions.parsing import as_month
 from railtally.operators.relational import aggregate, derive, with_sort_hash
 from railtally.plans.snapshots import new_feed_rows
-from railtally.runtime import checkpoint
+from railtally.runtime import checkpoint, run_together
 from railtally.schemas import VERSION_ORDER, Feed
-from railtally.sources.published import MonthlyTable, months_in
+from railtally.sources.published import MonthlyTable, month_folder
 from railtally.sources.store import RawStore
 
-MONTH = as_month("date")
+# Readers broadcast an 8-byte hash for each pending row.
+MAX_PENDING_ROWS = 2_000_000
 
 # The versions of the table that first stored a key and that last brought a row for it.
 MERGE_COLUMNS = ("_inserted_in", "_merged_in")
 
+_MONTH = as_month("date")
+_TALLIES = {"versions_seen": "sum(versions_seen)", "_inserted_in": "min(_inserted_in)", "_merged_in": "max(_merged_in)"}
 
-def merge_versions(table: MonthlyTable, rows: DataFrame, keys: Sequence[str], **notes) -> None:
-    """Merge raw rows into the table: each key keeps its newest version, and ``versions_seen`` counts them all.
 
-    Only the months that the rows fall in are read and rewritten. The merge is an aggregate, so the versions of a
-    crowded key are combined before the shuffle, and the order in which rows arrive does not matter.
+def rows_by_month(raw: DataFrame) -> dict[str, int]:
+    """How many raw rows fall in each month folder. The calendar bounds the result, whatever the size of the input."""
+    return dict(raw.selectExpr(f"{month_folder(_MONTH)} AS month").groupBy("month").count().collect())
+
+
+class CurrentVersions:
+    """Each key's newest raw row with its ``versions_seen``, stored by month.
+
+    A few revisions scattered over the years would touch every month. So changes first gather in a small pending part,
+    which readers apply, and months are rewritten only when more than ``max_pending_rows`` have come together.
     """
-    version = f"{table.version + 1}L"
-    candidates = derive(rows, versions_seen="1L", _inserted_in=version, _merged_in=version)
-    if table.version:
-        candidates = candidates.unionByName(table.read(months_in(rows, MONTH)))
-    values = [column for column in rows.columns if column not in (*keys, *VERSION_ORDER)]
-    merged = aggregate(
-        *with_sort_hash(candidates, keys),
-        newest=f"max(struct({', '.join([*VERSION_ORDER, *values])}))",
-        versions_seen="sum(versions_seen)",
-        _inserted_in="min(_inserted_in)",
-        _merged_in="max(_merged_in)",
-    )
-    columns = [column if column in keys else f"newest.{column}" for column in rows.columns]
-    table.replace_months(merged.selectExpr(*columns, "versions_seen", *MERGE_COLUMNS), MONTH, **notes)
-
-
-def upsert_snapshots(table: MonthlyTable, files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:
-    """Merge the files' rows that the store has never seen into the table, ahead of any load.
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_pending_rows: int = MAX_PENDING_ROWS
+    ) -> None:
+        self.table = MonthlyTable(spark, path)
+        self._keys = keys
+        self._max_pending_rows = max_pending_rows
+
+    def merge(self, rows: DataFrame, **notes) -> None:
+        """Merge raw rows in, in one step for readers. The order in which rows arrive does not matter."""
+        version = f"{self.table.version + 1}L"
+        changes = derive(rows, versions_seen="1L", _inserted_in=version, _merged_in=version)
+        if not self.table.version:
+            self.table.replace_months(self._combine(changes), _MONTH, **notes)
+            return
+
+        if (pending := self.table.read_pending()) is not None:
+            changes = changes.unionByName(pending)
+        sizes = rows_by_month(changes)
+        if sum(sizes.values()) <= self._max_pending_rows:
+            self.table.replace_pending(self._combine(changes), **notes)
+        else:
+            self.table.replace_months(self._combine(changes.unionByName(self.table.read(sizes))), _MONTH, **notes)
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """One row for each key, in all months or in the given month folders. Only changed keys are shuffled."""
+        settled, pending = self.table.read(months), self.table.read_pending()
+        if pending is None:
+            return settled
+        if months is not None:
+            pending = pending.where(is_one_of(month_folder(_MONTH), months))
+        # Where hashes collide, an unchanged row takes the way of the changed ones and comes out as it went in.
+        key_hash = f"xxhash64({', '.join(self._keys)})"
+        changed_keys = F.broadcast(pending.selectExpr(f"{key_hash} AS _changed"))
+        unchanged, changed = (
+            settled.join(changed_keys, F.expr(f"{key_hash} = _changed"), how) for how in ("left_anti", "left_semi")
+        )
+        return unchanged.unionByName(self._combine(changed.unionByName(pending)))
+
+    def _combine(self, candidates: DataFrame) -> DataFrame:
+        """An aggregate, so that the versions of a crowded key are reduced before the shuffle."""
+        carried = (*self._keys, *_TALLIES)
+        values = [column for column in candidates.columns if column not in (*carried, *VERSION_ORDER)]
+        newest = f"max(struct({', '.join([*VERSION_ORDER, *values])}))"
+        combined = aggregate(*with_sort_hash(candidates, self._keys), newest=newest, **_TALLIES)
+        return combined.selectExpr(*(name if name in carried else f"newest.{name}" for name in candidates.columns))
+
+
+def upsert_snapshots(table_dir: str, files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:
+    """Merge the files' rows that the store has never seen into a table of current versions, ahead of any load.
 
     A table that does not exist starts as the store's current versions. Returns the merged table, with the ``action``
     that this merge took on each key: 'inserted', 'updated' or 'unchanged'. The store is not changed.
     """
-    if not table.version:
-        merge_versions(table, store.raw(feed), feed.key)
-    unseen = new_feed_rows(files, feed, store.payload_hashes(feed.name, feed.payload))
-    merge_versions(table, checkpoint(store.begin_load().with_lineage(unseen)), feed.key)
-    action = (
-        f"CASE {table.version} WHEN _inserted_in THEN 'inserted' WHEN _merged_in THEN 'updated' ELSE 'unchanged' END"
-    )
-    return table.read().selectExpr("_row_hash", *feed.payload, "_source_file", f"{action} AS action")
+    current = CurrentVersions(store.spark, table_dir, feed.key)
+
+    def find_new_rows() -> DataFrame:
+        unseen = new_feed_rows(files, feed, store.payload_hashes(feed.name, feed.payload))
+        return checkpoint(store.begin_load().with_lineage(unseen))
+
+    steps = {"new rows": find_new_rows}
+    if not current.table.version:
+        steps["first state"] = lambda: current.merge(store.raw(feed))
+    current.merge(run_together(store.spark, steps)["new rows"])
+
+    latest = current.table.version
+    action = f"CASE {latest} WHEN _inserted_in THEN 'inserted' WHEN _merged_in THEN 'updated' ELSE 'unchanged' END"
+    return current.read().selectExpr("_row_hash", *feed.payload, "_source_file", f"{action} AS action")

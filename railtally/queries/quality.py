@@ -8,7 +8,7 @@ from railtally.functions.expressions import literal
 from railtally.jobs.quality import publish_quality_report
 from railtally.operators.profiling import estimate_cardinalities, profile_numbers
 from railtally.operators.relational import union_all
-from railtally.plans import raw_checks
+from railtally.plans import raw_checks, upkeep
 from railtally.plans.quality_report import profile_tables
 from railtally.queries.inputs import raw_routes
 from railtally.runtime import scratch_folder
@@ -102,3 +102,13 @@ def dq_service_overlap(spark: SparkSession, store_dir: str) -> DataFrame:
 def service_overlap_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     """List each month and station pair reported under both services once, however many versions it has."""
     return raw_checks.service_overlap_sizes(raw_routes(spark, store_dir))
+
+
+def dataset_freshness(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Show how many months each dataset is behind its table, to find publishers that have gone quiet."""
+    return upkeep.dataset_freshness(RawStore(spark, store_dir).raw_tables())
+
+
+def station_name_variants(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List station names that differ from their usual spelling only in case or spaces."""
+    return upkeep.station_spellings(RawStore(spark, store_dir).raw_tables())

@@ -10,7 +10,6 @@ from railtally.plans import revisions
 from railtally.queries.inputs import EARLIER_MOMENT, raw_routes
 from railtally.runtime import scratch_folder
 from railtally.schemas import ROUTES
-from railtally.sources.published import MonthlyTable
 from railtally.sources.store import RawStore
 
 
@@ -37,5 +36,4 @@ def punctuality_restatement(spark: SparkSession, store_dir: str, as_of: str = EA
 def upsert_current_routes(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the downloads' new route rows into a stored table of current versions, and return the merged table."""
     store = RawStore(spark, store_dir)
-    table = MonthlyTable(spark, output_dir or scratch_folder(spark, "current-routes"))
-    return upsert_snapshots(table, store.downloads(), store, ROUTES)
+    return upsert_snapshots(output_dir or scratch_folder(spark, "current-routes"), store.downloads(), store, ROUTES)

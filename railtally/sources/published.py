@@ -25,11 +25,6 @@ def month_folder(month: str) -> str:
     return f"coalesce({month_label(month)}, '{NO_MONTH}')"
 
 
-def months_in(df: DataFrame, month: str) -> list[str]:
-    """The folders that the rows belong in. The calendar bounds their number, whatever the size of ``df``."""
-    return sorted(row[0] for row in df.selectExpr(month_folder(month)).distinct().collect())
-
-
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet shown to the table's readers."""
@@ -95,19 +90,34 @@ class PublishedTable(_ManifestTable):
 
 
 class MonthlyTable(_ManifestTable):
-    """A table stored by month, in which some months are replaced while the files of the others stay."""
+    """A table stored by month, in which some months are replaced while the files of the others stay.
+
+    It can also hold pending rows, which its writer has yet to work into their months.
+    """
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or only those in the given month folders."""
+        """The rows of all months, or of the given month folders."""
         stored = self._entry("months")
         return self._scan([stored[month] for month in (stored if months is None else months) if month in stored])
 
+    def read_pending(self) -> DataFrame | None:
+        folder = self._entry("pending")
+        return self._scan([folder]) if folder else None
+
+    def replace_pending(self, df: DataFrame, **notes) -> None:
+        folder = self._fresh_folder()
+        df.write.parquet(self._folder / folder)
+        self._manifest.publish(pending=folder, notes=notes)
+
     def replace_months(self, df: DataFrame, month: str, **notes) -> None:
-        """Make ``df`` the whole content of the months that occur in it, as told by the date expression ``month``."""
+        """Make ``df`` the whole content of the months that occur in it, and leave nothing pending.
+
+        ``month`` is the expression for a row's date.
+        """
         folder = self._fresh_folder()
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
         by_month = derive(df, in_month=month_folder(month)).hint("rebalance", "in_month")
         by_month.write.partitionBy("in_month").parquet(self._folder / folder)
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(f"{folder}/in_month=*")}
         months = {**self._manifest.content.get("months", {}), **written}
-        self._manifest.publish(months=months, schema=df.schema.jsonValue(), notes=notes)
+        self._manifest.publish(months=months, pending=None, schema=df.schema.jsonValue(), notes=notes)

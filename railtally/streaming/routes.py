@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from railtally.functions.expressions import is_one_of
-from railtally.jobs.current_versions import MERGE_COLUMNS, MONTH, merge_versions
+from railtally.jobs.current_versions import MERGE_COLUMNS, CurrentVersions, rows_by_month
 from railtally.operators.relational import aggregate, derive, melt
 from railtally.plans.metrics import punctuality
 from railtally.plans.raw_checks import ROW_CHECKS, checks_of, with_numbers
 from railtally.plans.staging import clean_routes, type_routes, with_complete_key
 from railtally.runtime import session_setting
 from railtally.schemas import ROUTES, VERSION_ORDER
-from railtally.sources.published import MonthlyTable, PublishedTable, month_folder, months_in
+from railtally.sources.published import PublishedTable, month_folder
 from railtally.streaming.batches import BATCH_BYTES, has_batch, start_batches
 
 # The published counts that punctuality is computed from.
@@ -31,16 +31,16 @@ def start_current_versions(rows: DataFrame, table_dir: str, interval: str | None
     """Upsert each batch into a table of current versions. A late older version is counted but replaces nothing."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = MonthlyTable(batch.sparkSession, table_dir)
-        if not has_batch(table, batch_id):
-            merge_versions(table, batch, ROUTES.key, batch_id=batch_id)
+        current = CurrentVersions(batch.sparkSession, table_dir, ROUTES.key)
+        if not has_batch(current.table, batch_id):
+            current.merge(batch, batch_id=batch_id)
 
     return start_batches(rows, upsert, table_dir, interval)
 
 
 def read_current_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table of ``start_current_versions``: each key's newest raw row and its ``versions_seen``."""
-    return MonthlyTable(spark, table_dir).read().drop(*MERGE_COLUMNS)
+    return CurrentVersions(spark, table_dir, ROUTES.key).read().drop(*MERGE_COLUMNS)
 
 
 def start_monthly_punctuality(rows: DataFrame, table_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -52,12 +52,12 @@ def start_monthly_punctuality(rows: DataFrame, table_dir: str, interval: str | N
 
     def update(batch: DataFrame, batch_id: int) -> None:
         result = PublishedTable(batch.sparkSession, table_dir)
-        counts = MonthlyTable(batch.sparkSession, f"{table_dir}/current_counts")
-        if not has_batch(counts, batch_id):
-            merge_versions(counts, batch, ROUTES.key, batch_id=batch_id)
+        counts = CurrentVersions(batch.sparkSession, f"{table_dir}/current_counts", ROUTES.key)
+        if not has_batch(counts.table, batch_id):
+            counts.merge(batch, batch_id=batch_id)
         if has_batch(result, batch_id):
             return
-        touched = months_in(batch, MONTH)
+        touched = sorted(rows_by_month(batch))
         unused = {column: "string(NULL)" for column in ROUTES.values if column not in _PUNCTUALITY_COUNTS}
         staged = clean_routes(type_routes(derive(counts.read(touched), **unused)))
         months = punctuality(with_complete_key(staged), ["month_start"])

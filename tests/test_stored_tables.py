@@ -8,9 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from railtally.jobs.current_versions import upsert_snapshots
+from railtally.jobs.current_versions import CurrentVersions, upsert_snapshots
 from railtally.jobs.fact_refresh import refresh_fact
-from railtally.operators.versions import loaded_before
+from railtally.operators.versions import latest_version, loaded_before
 from railtally.plans.marts import fact_punctuality
 from railtally.plans.staging import stage_routes
 from railtally.schemas import LOOKUP_SCHEMAS, ROUTES
@@ -83,12 +83,36 @@ def test_a_fact_refresh_rewrites_only_the_touched_months(spark, tmp_path):
     assert files_under(tmp_path) == files
 
 
+def test_changes_wait_until_there_are_enough_to_rewrite_their_months(spark, tmp_path):
+    current = CurrentVersions(spark, str(tmp_path), ROUTES.key, max_pending_rows=3)
+    old = {"_loaded_at": datetime(2020, 1, 1)}
+    batches = [
+        [route_row(date=month) for month in ("2024-01", "2024-02", None)],
+        [route_row(), route_row(date=None, **old)],
+        [route_row(date="2024-03")],
+        [route_row(**old)],
+    ]
+    arrived, files = [], []
+
+    for batch in batches:
+        current.merge(routes_frame(spark, *batch))
+        arrived += batch
+        raw = routes_frame(spark, *arrived)
+        assert_same_frames(current.read().select(raw.columns), latest_version(raw, ROUTES.key))
+        assert current.read(["2024-01"]).first().versions_seen == sum(row["date"] == "2024-01" for row in arrived)
+        files.append(set(current.table.read().inputFiles()))
+
+    assert files[0] == files[1] == files[2]
+    assert ["2024-02" in path for path in files[2] & files[3]] == [True]
+    assert current.table.read_pending() is None
+
+
 def test_merging_the_same_rows_again_changes_no_payload(spark, tmp_path):
     store = RawStore(spark, write_store(tmp_path / "store", route_monthly=[route_row(), route_row(date="2024-02")]))
     snapshot = export([route_row(nb_annulation="9"), route_row(date="2024-03")])
     files = frame(spark, "snapshot_files", [download("east/1.csv", snapshot)])
 
-    first, second = (upsert_snapshots(MonthlyTable(spark, f"{tmp_path}/current"), files, store, ROUTES) for _ in "12")
+    first, second = (upsert_snapshots(f"{tmp_path}/current", files, store, ROUTES) for _ in "12")
 
     assert_same_rows(
         first.select("date", "nb_annulation", "action").collect(),
