@@ -71,6 +71,11 @@ def _show_build(build: Build, options: argparse.Namespace) -> int:
     return 0 if build.summary.where("NOT released").isEmpty() else HELD_BACK
 
 
+def _init(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the six raw tables, empty and with their standard columns."""
+    RawStore(spark, options.store).declare(*FEEDS.values())
+
+
 def _save(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the downloads that differ from their dataset's previous one."""
     _show(save_downloads(spark.read.parquet(options.downloads), options.landing), options)
@@ -83,7 +88,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     files = load_snapshots(
         options.landing, store, strict=options.strict, create_tables=options.create_tables, pattern=options.pattern
     )
-    _show(files.drop("file_sha256").orderBy("status", "file_name", "dataset_id"), options)
+    _show(files.drop("file_sha256").orderBy("reason", "rows_inserted", ascending=False), options)
     _show(table_growth(before, store.raw_tables()), options)
 
 
@@ -148,6 +153,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
+    "init": (_init, ["store"]),
     "save": (_save, ["downloads", "landing"]),
     "load": (_load, ["landing", "store", "--strict", "--create-tables", "--pattern"]),
     "index": (_index, ["store"]),

@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.expressions import only_if
+from railtally.functions.expressions import is_one_of, only_if
 from railtally.functions.keys import source_file
 from railtally.operators.relational import aggregate, derive, local_frame, union_all
 from railtally.operators.versions import first_occurrence
@@ -31,7 +31,7 @@ from railtally.sources.landing import assign_tables, read_landing
 from railtally.sources.snapshot_csv import check_headers, with_places
 from railtally.sources.store import Load, RawStore, storable_names
 
-RESULT_COLUMNS = (*FILE, "table_name", "file_sha256", "rows_in_file", "rows_inserted", "status")
+RESULT_COLUMNS = (*FILE, "table_name", "file_sha256", "rows_in_file", "rows_inserted", "status", "reason")
 
 
 class RejectedFilesError(ValueError):
@@ -42,8 +42,8 @@ class RejectedFilesError(ValueError):
 class PendingLoad:
     """A load whose rows are written but neither logged nor visible.
 
-    ``outcome`` has one row for each file: ``RESULT_COLUMNS``, ``header`` and ``unknown_columns``. The last two are
-    null if the file is damaged or was known without parsing.
+    ``outcome`` has one row for each file, with ``RESULT_COLUMNS`` and, if it was parsed and is sound, its ``header``.
+    The ``reason`` of a rejected file is 'malformed', 'no_such_table' or 'unknown_columns'.
     """
 
     store: RawStore
@@ -112,8 +112,10 @@ def write_new_rows(
         derive(judged, _source_file=source_file()).join(inserted, "_source_file", "left"),
         rows_in_file=only_if(f"status = '{LOADED}'", "record_count"),
         rows_inserted="coalesce(rows_inserted, 0)",
+        reason=f"CASE WHEN status <> '{REJECTED}' THEN NULL WHEN header IS NULL THEN 'malformed' "
+        f"WHEN {is_one_of('table_name', columns)} THEN 'unknown_columns' ELSE 'no_such_table' END",
     )
-    return PendingLoad(store, load, columns, checkpoint(outcome.select(*RESULT_COLUMNS, "header", "unknown_columns")))
+    return PendingLoad(store, load, columns, checkpoint(outcome.select(*RESULT_COLUMNS, "header")))
 
 
 def append_unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:

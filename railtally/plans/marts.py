@@ -18,6 +18,7 @@ from railtally.functions.routes import ENDS, HOME_COUNTRY, route_label, route_pa
 from railtally.operators.periods import entity_history, month_spine
 from railtally.operators.relational import derive, derive_once, lookup_with_default, melt
 from railtally.plans.staging import BUCKETS
+from railtally.runtime import broadcast_if_small, checkpoint
 from railtally.schemas import ROUTE, ROUTE_MONTH, SHARES
 
 ROUTE_KEY = surrogate_key(*ROUTE)
@@ -171,18 +172,14 @@ def star_panel(fact: DataFrame, routes: DataFrame, staged: DataFrame) -> DataFra
     A plain star join would count a row twice where two routes share a key. Those few rows come from the staged
     panel instead, which still knows their route.
     """
-    sharing = derive(routes.select("route_key", *ROUTE), routes="count(*) OVER (PARTITION BY route_key)")
-    measures = [
-        "trains_planned",
-        "trains_cancelled",
-        "trains_ran",
-        "trains_late_departure",
-        "trains_late_arrival",
-        *BUCKETS,
-        *(minutes for minutes, _ in AVERAGES.values()),
-        "arrival_comment",
-    ]
-    joined = fact.join(sharing.where("routes = 1"), "route_key")
-    ambiguous = with_minutes(staged).join(sharing.where("routes > 1"), list(ROUTE))
-    rows = joined.select(*ROUTE_MONTH, *measures).unionByName(ambiguous.select(*ROUTE_MONTH, *measures))
+    sharing = checkpoint(routes.selectExpr("route_key", *ROUTE, "count(*) OVER (PARTITION BY route_key) > 1 AS shared"))
+    sizes = dict(sharing.groupBy("shared").count().collect())
+    own_key = broadcast_if_small(sharing.where("NOT shared"), sizes.get(False, 0))
+    shared_key = broadcast_if_small(sharing.where("shared"), sizes.get(True, 0))
+
+    measured = with_minutes(staged)
+    columns = [column for column in measured.columns if column in (*ROUTE, *fact.columns)]
+    rows = fact.join(own_key, "route_key").select(columns)
+    if True in sizes:
+        rows = rows.unionByName(measured.join(shared_key, list(ROUTE), "left_semi").select(columns))
     return rows.where("month_start IS NOT NULL")

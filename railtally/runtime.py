@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-# Lists of files take about 200 bytes a row, so a broadcast one stays near 100 MB at most.
+# Lists of files, routes or names take about 200 bytes a row, so a broadcast one stays near 100 MB at most.
 MAX_BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Characters that Hadoop paths cannot hold or would read as a pattern, and the ends that make Spark skip a file.
 UNSAFE_IN_NAME = r"[\x00-\x1f%/\\:*?\[\]{}=]|\A[._]|_\Z"
@@ -21,6 +21,12 @@ def escape_name(name: str) -> str:
     return re.sub(UNSAFE_IN_NAME, lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URIs of ``scan.inputFiles()``, fetched from the JVM in one call instead of one for each file."""
+    mapper = getattr(scan.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+
+
 class Folder:
     """A folder on a Hadoop file system; it need not exist yet."""
 
@@ -31,7 +37,8 @@ class Folder:
         self.uri: str = self._system.makeQualified(root).toString()
 
     def __truediv__(self, child: str) -> str:
-        return f"{self.uri}/{child}"
+        """The URI of a path inside this folder. A path that is a URI already stays as it is."""
+        return child if ":/" in child else f"{self.uri}/{child}"
 
     def create(self) -> None:
         self._system.mkdirs(self._new_path(self.uri))

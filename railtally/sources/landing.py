@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtally.operators.relational import local_frame
 from railtally.runtime import broadcast_if_small
-from railtally.sources.files import UNSAFE_IN_NAME, Folder
+from railtally.sources.files import UNSAFE_IN_NAME, Folder, listed_files
 from railtally.sources.large_files import LARGE_FILE_BYTES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -56,7 +56,7 @@ def _scan(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
 
 
 def _listed_without_row(scan: DataFrame) -> DataFrame:
-    uris = local_frame(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "uri string")
+    uris = local_frame(scan.sparkSession, [(uri,) for uri in listed_files(scan)], "uri string")
     listed = uris.selectExpr(*_names_from("uri"), "binary('') AS content")
     return listed.join(_with_content(scan), ["dataset_id", "file_name"], "left_anti")
 
@@ -94,7 +94,10 @@ def assign_tables(files: DataFrame, datasets: DataFrame) -> DataFrame:
     ``datasets`` has one row for each ``dataset_id``, or, if it has a ``file_name`` column, for each file.
     """
     keys = [column for column in ("dataset_id", "file_name") if column in datasets.columns]
-    return files.join(broadcast_if_small(datasets.select(*keys, "table_name"), datasets.count()), keys)
+    entries, distinct = datasets.selectExpr("count(dataset_id)", f"count(DISTINCT {', '.join(keys)})").first()
+    if entries > distinct:
+        raise ValueError("A dataset is registered more than once, so its files would be loaded twice.")
+    return files.join(broadcast_if_small(datasets.select(*keys, "table_name"), entries), keys)
 
 
 def write_landing(files: DataFrame, landing_dir: str) -> None:

@@ -99,14 +99,13 @@ class RawStore:
 
     def payload_columns(self) -> dict[str, list[str]]:
         """The payload columns of each table that exists, in table order."""
-        known = self._manifest.content.get("columns", {})
 
         def from_footer(path: str) -> list[str]:
             return [name for name in self.spark.read.parquet(path).columns if name not in ("_row_hash", *LINEAGE)]
 
-        unknown = [name for name in FEEDS if name not in known]
+        unknown = [name for name in FEEDS if name not in self._columns]
         readers = {name: partial(from_footer, path) for name in unknown for path in self._history(name)}
-        return {**run_together(self.spark, readers), **known}
+        return {**run_together(self.spark, readers), **self._columns}
 
     def payload_hashes(self, name: str, columns: Sequence[str]) -> DataFrame:
         """The ``_row_hash`` that a load would give each stored row.
@@ -114,18 +113,20 @@ class RawStore:
         Only that one column is read of the rows loaded here. The earlier history has digests of another make, so its
         payloads are hashed afresh, unless ``index_history`` has done that once and for all.
         """
-        indexed = self._manifest.content.get("history_hashes", {})
-        if name in indexed:
-            return self._scan("_row_hash string", [indexed[name], *self._appended(name)])
+        if name in self._indexes:
+            return self._scan("_row_hash string", [self._indexes[name], *self._appended(name)])
         return self._history_hashes(name, columns).unionByName(self._scan("_row_hash string", self._appended(name)))
 
     def index_history(self) -> None:
         """Store the hashes of the history from before the first load, so that no later load reads its payloads."""
-        folder = self._folder / f"history-hashes-{uuid.uuid4().hex}"
+        folder = f"history-hashes-{uuid.uuid4().hex}"
         columns = {name: payload for name, payload in self.payload_columns().items() if self._history(name)}
         paths = {name: f"{folder}/{escape_name(name)}" for name in columns}
-        hashes = {name: self._history_hashes(name, payload) for name, payload in columns.items()}
-        run_together(self.spark, {name: partial(hashes[name].write.parquet, path) for name, path in paths.items()})
+
+        def write(name: str) -> None:
+            self._history_hashes(name, columns[name]).write.parquet(self._folder / paths[name])
+
+        run_together(self.spark, {name: partial(write, name) for name in columns})
         self._manifest.publish(history_hashes=paths)
 
     def copy(self, path: str | None = None) -> RawStore:
@@ -139,7 +140,7 @@ class RawStore:
         if manifest.number:
             raise FileExistsError(f"There is a store at {target.uri} already.")
         loads = [{**load, "folder": self._folder_of(load)} for load in self._loads]
-        manifest.publish(**{**self._manifest.content, "base": self._base.uri, "loads": loads, "notes": {}})
+        manifest.publish(base=self._base.uri, loads=loads, columns=self._columns, history_hashes=self._indexes)
         return RawStore(self.spark, target.uri)
 
     def declare(self, *feeds: Feed) -> None:
@@ -165,15 +166,24 @@ class RawStore:
             "tables": sorted(load.tables),
             "logged": load.logged,
         }
-        columns = {**self._manifest.content.get("columns", {}), **columns}
-        self._manifest.publish(loads=[*self._loads, entry], columns=columns, notes={**self.notes, **notes})
+        self._manifest.publish(
+            loads=[*self._loads, entry], columns={**self._columns, **columns}, notes={**self.notes, **notes}
+        )
 
     @property
     def _loads(self) -> list[dict]:
         return self._manifest.content.get("loads", [])
 
+    @property
+    def _columns(self) -> dict[str, list[str]]:
+        return self._manifest.content.get("columns", {})
+
+    @property
+    def _indexes(self) -> dict[str, str]:
+        return {name: self._folder / path for name, path in self._manifest.content.get("history_hashes", {}).items()}
+
     def _folder_of(self, load: dict) -> str:
-        return load.get("folder") or self._folder / f"loads/{load['id']}"
+        return self._folder / load.get("folder", f"loads/{load['id']}")
 
     def _history(self, name: str) -> list[str]:
         child = f"{escape_name(name)}.parquet"

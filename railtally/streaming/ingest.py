@@ -62,7 +62,6 @@ def _rejections(store: RawStore) -> PublishedTable:
 
 def _report_rejected(store: RawStore, outcome: DataFrame, batch_id: int) -> None:
     table = _rejections(store)
-    reason = "IF(header IS NULL, 'malformed', 'unknown_columns') AS reason"
-    rejected = outcome.where(f"status = '{REJECTED}'").selectExpr(*FILE, reason)
+    rejected = outcome.where(f"status = '{REJECTED}'").select(*FILE, "reason")
     if not has_batch(table, batch_id) and not rejected.isEmpty():
         table.replace(table.read().unionByName(rejected) if table.version else rejected, batch_id=batch_id)

@@ -102,6 +102,21 @@ def test_large_files_load_like_small_ones(spark, tmp_path):
         assert_same_frames(in_pieces, at_once)
 
 
+def test_a_dataset_may_be_registered_only_once(spark):
+    twice = frame(spark, "datasets", [{"dataset_id": "east", "table_name": feed.name} for feed in (ROUTES, LINES)])
+
+    with pytest.raises(ValueError, match="more than once"):
+        assign_tables(files_of(spark, d1=""), twice)
+
+
+def test_a_rejected_file_comes_with_its_reason(spark, tmp_path):
+    files = [download("a/1", 'date\n"'), download("b/1", "day\n"), download("c/1", "date\n", "ferry_monthly")]
+
+    result = write_new_rows(frame(spark, "snapshot_files", files), new_store(spark, tmp_path)).commit()
+
+    assert [row.reason for row in sorted(result.collect())] == ["malformed", "unknown_columns", "no_such_table"]
+
+
 def test_a_strict_load_stores_nothing_if_a_file_is_rejected(spark, tmp_path):
     store = new_store(spark, tmp_path)
 
