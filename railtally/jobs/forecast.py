@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from railtally.plans.forecast import next_month, observations
 from railtally.plans.learned_forecast import forecast_with_intervals, holdout_errors, holdout_predictions
-from railtally.plans.staging import stage_routes, type_keys, with_complete_key
+from railtally.plans.staging import route_panel, type_keys, with_complete_key
 from railtally.schemas import ROUTES
 from railtally.sources.published import PublishedTable
 from railtally.sources.store import RawStore
@@ -15,8 +15,8 @@ from railtally.sources.store import RawStore
 def forecast_inputs(store: RawStore) -> tuple[DataFrame, DataFrame]:
     """The store's observations, and the month to forecast. That month needs only a scan of the keys."""
     raw = store.raw(ROUTES)
-    observed = observations(with_complete_key(stage_routes(raw)), store.lookup("disrupted_months"))
-    return observed, next_month(with_complete_key(type_keys(raw)))
+    observed = observations(route_panel(raw), store.lookup("disrupted_months"))
+    return observed, next_month(type_keys(with_complete_key(raw)))
 
 
 def publish_forecast(store: RawStore, marts_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def resolve_renames(changes: DataFrame) -> DataFrame:
 def canonicalise_names(df: DataFrame, columns: Sequence[str], changes: DataFrame, kind: str) -> DataFrame:
     """Replace the retired names of one kind in the given columns. Other names and nulls stay."""
     resolved = resolve_renames(changes.where(changes["kind"] == kind)).select("old_name", "canonical_name")
-    resolved = broadcast_if_small(resolved, resolved.count())
+    resolved = broadcast_if_small(resolved)
     for column in columns:
         df = lookup_with_default(df, resolved, on=column, into=column, default=column)
     return df

@@ -105,7 +105,7 @@ def match_categories(
 
     rows, columns = (f"ceil(count_if({condition}) / {crowded_rows})" for condition in (left, right))
     grids = checkpoint(aggregate(crowded, keys, _rows=rows, _columns=columns).where("_rows > 0 AND _columns > 0"))
-    gridded = crowded.join(broadcast_if_small(grids, grids.count()), list(keys))
+    gridded = crowded.join(broadcast_if_small(grids), list(keys))
     tile = [*keys, "_row", "_column"]
 
     def tiled(condition: str, name: str, own: str, every: str) -> DataFrame:

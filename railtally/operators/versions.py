@@ -47,7 +47,7 @@ def latest_file_rows(raw: DataFrame, keys: Sequence[str], crowded_rows: int = CR
     newest = aggregate(crowded, keys, _file=f"max(struct({', '.join(file_order)}))")
     newest = checkpoint(newest.select(*keys, "_file.*"))
     return kept.unionByName(
-        join_null_safe(crowded, broadcast_if_small(newest, newest.count()), [*keys, *file_order], "left_semi")
+        join_null_safe(crowded, broadcast_if_small(newest), [*keys, *file_order], "left_semi")
     )
 
 

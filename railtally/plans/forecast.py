@@ -8,6 +8,7 @@ from railtally.functions.expressions import all_present
 from railtally.functions.measures import on_time_rate, sum_where, weighted_mean
 from railtally.operators.relational import aggregate, derive
 from railtally.plans.metrics import OVER_ROUTE_MONTHS, route_months
+from railtally.runtime import as_lookup
 from railtally.schemas import ROUTE
 
 RECENT_MONTHS = 3
@@ -16,7 +17,7 @@ RECENT_MONTHS = 3
 def observations(panel: DataFrame, disruptions: DataFrame) -> DataFrame:
     """What forecasts learn from: ``ran`` and ``late`` for each route and undisrupted month in which trains ran."""
     counted = all_present(["trains_ran", "trains_late_arrival"])
-    calm = panel.join(disruptions.where("disruption IS NOT NULL"), "month_start", "left_anti")
+    calm = panel.join(as_lookup(disruptions.where("disruption IS NOT NULL")), "month_start", "left_anti")
     months = route_months(calm, ran=sum_where(counted, "trains_ran"), late=sum_where(counted, "trains_late_arrival"))
     return months.where("ran > 0")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from railtally.functions.expressions import literal
 from railtally.functions.keys import source_file
 from railtally.operators.relational import aggregate, derive, union_all
+from railtally.runtime import broadcast_if_small, checkpoint
 from railtally.schemas import LOADED, SKIPPED
 
 
@@ -29,11 +30,14 @@ def load_summary(log: DataFrame) -> DataFrame:
 def committed_rows(raw: DataFrame, log: DataFrame, table: str) -> DataFrame:
     """The rows whose load and file the log confirms: the strict view of a history that another loader wrote.
 
-    The log goes into the join as it is. Without an aggregate in between, Spark can split a very large file's rows.
+    Both the table and the log are large, but unconfirmed files are few. They are found from the two lineage columns
+    alone, so the rows themselves need not be shuffled.
     """
+    file = ["_load_id", "_source_file"]
     loaded = log.where(f"status = '{LOADED}' AND table_name = {literal(table)}")
     confirmed = loaded.selectExpr("load_id AS _load_id", f"{source_file()} AS _source_file")
-    return raw.join(confirmed, ["_load_id", "_source_file"], "left_semi").select(raw.columns)
+    unconfirmed = checkpoint(raw.select(file).distinct().join(confirmed, file, "left_anti"))
+    return raw.join(broadcast_if_small(unconfirmed), file, "left_anti").select(raw.columns)
 
 
 def reconcile_log(tables: Mapping[str, DataFrame], log: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from railtally.functions.routes import ENDS, HOME_COUNTRY, route_label, route_pa
 from railtally.operators.periods import entity_history, month_spine
 from railtally.operators.relational import derive, derive_once, lookup_with_default, melt
 from railtally.plans.staging import BUCKETS
-from railtally.runtime import broadcast_if_small, checkpoint
+from railtally.runtime import as_lookup, broadcast_if_small, checkpoint
 from railtally.schemas import ROUTE, ROUTE_MONTH, SHARES
 
 ROUTE_KEY = surrogate_key(*ROUTE)
@@ -50,7 +50,7 @@ def route_history(staged: DataFrame) -> DataFrame:
 def by_cause(df: DataFrame, keep: Sequence[str], causes: DataFrame, value: str) -> DataFrame:
     """One row for each non-null cause column that the lookup names, with the lookup's columns."""
     long = melt(df, keep, SHARES, "source_column", value).where(f"{value} IS NOT NULL")
-    return long.join(causes, "source_column")
+    return long.join(as_lookup(causes), "source_column")
 
 
 def causes_long(staged: DataFrame, causes: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def with_minutes(staged: DataFrame) -> DataFrame:
 
 def with_countries(routes: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``origin_country`` and ``destination_country``."""
-    countries = stations.select("station", "country")
+    countries = as_lookup(stations.select("station", "country"))
     for end in ("origin", "destination"):
         routes = lookup_with_default(routes, countries, f"{end}_station", f"{end}_country", literal(HOME_COUNTRY))
     return routes
@@ -74,7 +74,7 @@ def with_countries(routes: DataFrame, stations: DataFrame) -> DataFrame:
 
 def with_disruption(months: DataFrame, disruptions: DataFrame) -> DataFrame:
     """Add the month's ``disruption`` label. A month is disrupted exactly when that is not null."""
-    return months.join(disruptions.select("month_start", "disruption"), "month_start", "left")
+    return months.join(as_lookup(disruptions.select("month_start", "disruption")), "month_start", "left")
 
 
 def fact_punctuality(staged: DataFrame) -> DataFrame:

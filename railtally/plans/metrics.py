@@ -1,6 +1,6 @@
 """Punctuality, delay and cancellation metrics.
 
-``panel`` is the staged rows with a complete key, or ``star_panel`` over the marts. Every metric stays within one
+``panel`` is ``route_panel`` over the raw table, or ``star_panel`` over the marts. Every metric stays within one
 service, because the same trains can be reported as both National and International.
 """
 
@@ -17,6 +17,7 @@ from railtally.functions.parsing import is_finite
 from railtally.functions.routes import ENDS, route_pair, touches_hub
 from railtally.operators.relational import aggregate, derive, fan_out, filter_computed
 from railtally.plans.marts import AVERAGES, with_countries
+from railtally.runtime import as_lookup
 from railtally.schemas import ROUTE
 
 TRAIN_SUMS = {"trains_ran": "sum(trains_ran)", "trains_late_arrival": "sum(trains_late_arrival)"}
@@ -136,7 +137,7 @@ def year_over_year(panel: DataFrame, disruptions: DataFrame) -> DataFrame:
     affected = disruptions.where("disruption IS NOT NULL").selectExpr(
         "explode(array(month_start, add_months(month_start, 12))) AS month_start", "true AS disrupted"
     )
-    return compared.join(affected.distinct(), "month_start", "left").selectExpr(
+    return compared.join(as_lookup(affected.distinct()), "month_start", "left").selectExpr(
         *ROUTE,
         "month_start",
         "punctuality_rate",

@@ -14,6 +14,7 @@ from railtally.operators.audits import duplicate_keys, incomplete_history, viola
 from railtally.operators.periods import missing_periods
 from railtally.operators.relational import aggregate, lookup_with_default, union_all
 from railtally.operators.skew import match_categories
+from railtally.runtime import as_lookup
 from railtally.schemas import AXES, FEEDS, INTERCITY, LINES, REGIONS, ROUTE_COUNTS, ROUTE_SHARES, ROUTES, Feed
 
 RawTables = Mapping[str, DataFrame]
@@ -146,7 +147,8 @@ def with_numbers(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def with_retired_flags(intercity: DataFrame, name_changes: DataFrame) -> DataFrame:
     """Add ``depart_retired`` and ``arrivee_retired``: whether that station has since been given another name."""
-    retired = name_changes.where("kind = 'station' AND old_name <> new_name").selectExpr("old_name", "true").distinct()
+    renames = name_changes.where("kind = 'station' AND old_name <> new_name")
+    retired = as_lookup(renames.selectExpr("old_name", "true").distinct())
     for end in INTERCITY.entity:
         intercity = lookup_with_default(intercity, retired, on=end, into=f"{end}_retired", default="false")
     return intercity

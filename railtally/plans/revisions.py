@@ -46,14 +46,14 @@ def restatement(raw: DataFrame, known_at: str) -> DataFrame:
     One pass keeps each key's newest version from before that moment and its newest since. The first was current then,
     and the later of the two is current now.
     """
-    eras = derive(raw, was_current=f"_loaded_at < TIMESTAMP_NTZ {literal(known_at)}")
+    eras = derive(with_complete_key(raw), was_current=f"_loaded_at < TIMESTAMP_NTZ {literal(known_at)}")
     candidates = latest_version(eras, [*ROUTES.key, "was_current"])
     marked = derive(
         candidates, is_current=f"NOT was_current OR count(*) OVER (PARTITION BY {', '.join(ROUTES.key)}) = 1"
     )
     flags = ("was_current", "is_current")
     months = aggregate(
-        with_complete_key(clean_routes(type_routes(marked, flags), flags)),
+        clean_routes(type_routes(marked, flags), flags),
         ["service", "month_start"],
         existed="bool_or(was_current)",
         ran_then=sum_where("was_current", "trains_ran"),

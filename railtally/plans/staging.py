@@ -105,6 +105,11 @@ def stage_keys(raw: DataFrame) -> DataFrame:
     return type_keys(raw.select(*ROUTES.key).distinct())
 
 
-def with_complete_key(staged: DataFrame) -> DataFrame:
-    """The staged rows that can be placed in a month and on a route: those that metrics are computed from."""
-    return staged.where(all_present(ROUTE_MONTH))
+def with_complete_key(raw: DataFrame) -> DataFrame:
+    """The raw rows that can be placed in a month and on a route."""
+    return raw.where(f"{is_month('date')} AND {all_present(ROUTES.entity)}")
+
+
+def route_panel(raw: DataFrame) -> DataFrame:
+    """The staged rows with a month and a whole route: those that metrics are computed from."""
+    return stage_routes(with_complete_key(raw))

@@ -58,7 +58,7 @@ def cleaning_impact(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def route_history_gaps(spark: SparkSession, store_dir: str) -> DataFrame:
     """List each route's runs of missing months."""
-    return history_gaps(staging.with_complete_key(staging.type_keys(raw_routes(spark, store_dir))), ROUTE)
+    return history_gaps(staging.type_keys(staging.with_complete_key(raw_routes(spark, store_dir))), ROUTE)
 
 
 def cause_denominator_match(spark: SparkSession, store_dir: str) -> DataFrame:

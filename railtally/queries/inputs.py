@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.plans.staging import stage_routes, with_complete_key
+from railtally.plans import staging
 from railtally.schemas import ROUTES
 from railtally.sources.store import RawStore
 
@@ -17,11 +17,11 @@ def raw_routes(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def staged_routes(spark: SparkSession, store_dir: str) -> DataFrame:
-    return stage_routes(raw_routes(spark, store_dir))
+    return staging.stage_routes(raw_routes(spark, store_dir))
 
 
 def route_panel(spark: SparkSession, store_dir: str) -> DataFrame:
-    return with_complete_key(staged_routes(spark, store_dir))
+    return staging.route_panel(raw_routes(spark, store_dir))
 
 
 def lookup(spark: SparkSession, store_dir: str, name: str) -> DataFrame:

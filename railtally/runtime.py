@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 # Lists of files, routes or names take about 200 bytes a row, so a broadcast one stays near 100 MB at most.
 MAX_BROADCAST_ROWS = 500_000
+# Measured in files, which are about a tenth of the size in memory.
+MAX_BROADCAST_LOOKUP_BYTES = 8 * 1024**2
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_SETTINGS = {
@@ -98,9 +100,21 @@ def write_and_reopen(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_count: int) -> DataFrame:
-    """Ask for a broadcast of a narrow frame with at most ``row_count`` rows; a larger one is joined by shuffle."""
-    return F.broadcast(df) if row_count <= MAX_BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Ask for a broadcast of a narrow frame if it has few rows; a larger one is joined by shuffle.
+
+    The frame is counted unless ``row_count`` is known, so it should be stored.
+    """
+    return F.broadcast(df) if (df.count() if row_count is None else row_count) <= MAX_BROADCAST_ROWS else df
+
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Prepare a hand-kept table for a join: broadcast it if its files are small, which takes no job to find out.
+
+    A larger one is stored first. It then enters the join by a plain shuffle, which lets Spark split a crowded key.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= MAX_BROADCAST_LOOKUP_BYTES else checkpoint(df)
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

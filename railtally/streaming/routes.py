@@ -59,8 +59,8 @@ def start_monthly_punctuality(rows: DataFrame, table_dir: str, interval: str | N
             return
         touched = sorted(rows_by_month(batch))
         unused = {column: "string(NULL)" for column in ROUTES.values if column not in _PUNCTUALITY_COUNTS}
-        staged = clean_routes(type_routes(derive(counts.read(touched), **unused)))
-        months = punctuality(with_complete_key(staged), ["month_start"])
+        staged = clean_routes(type_routes(derive(with_complete_key(counts.read(touched)), **unused)))
+        months = punctuality(staged, ["month_start"])
         if result.version:
             months = months.unionByName(result.read().where(f"NOT {is_one_of(month_folder('month_start'), touched)}"))
         result.replace(months, batch_id=batch_id)

@@ -18,6 +18,10 @@ def connect(tables_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
     return exact, tuple(f"{value + 0.0:.6e}" for value in row if isinstance(value, float))

@@ -11,7 +11,7 @@ from railtally.operators.skew import match_categories, split_crowded
 from railtally.operators.versions import latest_file_rows, latest_version, revision_changes, version_history
 from railtally.schemas import ROUTES
 from tests.builders import route_row, routes_frame
-from tests.comparing import assert_same_frames
+from tests.comparing import assert_same_frames, physical_plan
 
 FEW, NEVER = 50, 10**9
 
@@ -61,6 +61,6 @@ def test_both_plans_agree(raw, operator):
 
 
 def test_choosing_the_latest_version_starts_before_the_shuffle(raw):
-    plan = latest_version(raw, ROUTES.key)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(latest_version(raw, ROUTES.key))
 
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
