@@ -15,6 +15,7 @@ from railtally.jobs.load import load_snapshots
 from railtally.jobs.quality import publish_quality_report
 from railtally.jobs.refresh import refresh
 from railtally.jobs.save import save_downloads
+from railtally.jobs.setup import set_up_store
 from railtally.plans.load_audit import table_growth
 from railtally.queries import diagnostics, forecasts, ingestion, metrics, models, other_feeds, quality, revisions
 from railtally.runtime import build_session
@@ -72,8 +73,8 @@ def _show_build(build: Build, options: argparse.Namespace) -> int:
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create the six raw tables, empty and with their standard columns."""
-    RawStore(spark, options.store).declare(*FEEDS.values())
+    """Set up a store: the six raw tables, empty, and the lookups as CSV files to fill in."""
+    set_up_store(spark, options.store)
 
 
 def _save(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,6 +98,11 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     RawStore(spark, options.store).index_history()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a store's many small loads as one."""
+    RawStore(spark, options.store).compact()
+
+
 def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the raw tables and write today's report."""
     _show(publish_quality_report(RawStore(spark, options.store), options.output), options)
@@ -157,6 +163,7 @@ _COMMANDS = {
     "save": (_save, ["downloads", "landing"]),
     "load": (_load, ["landing", "store", "--strict", "--create-tables", "--pattern"]),
     "index": (_index, ["store"]),
+    "compact": (_compact, ["store"]),
     "quality": (_quality, ["store", "output"]),
     "build": (_build, ["store", "marts", "--strict"]),
     "refresh": (_refresh, ["downloads", "store", "output", "--strict", "--create-tables"]),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from railtally.jobs.quarantine import quarantine_invalid_months
 from railtally.operators.constraints import constraint_report
-from railtally.operators.relational import local_frame, union_all
+from railtally.operators.relational import local_frame
 from railtally.plans.build_tests import MART_TESTS, STAGING_TESTS
 from railtally.plans.marts import MART_LOOKUPS, MART_SOURCES, star_models, star_panel
 from railtally.plans.staging import stage_routes
@@ -22,6 +22,8 @@ from railtally.sources.store import RawStore
 STAGED = "stage_route_monthly"
 GRADES = "test_grades"
 
+_SUMMARY_SCHEMA = "mart string, row_count bigint, failed_tests bigint, released boolean"
+
 
 @dataclass(frozen=True)
 class Build:
@@ -44,30 +46,28 @@ def build_marts(store: RawStore, marts_dir: str, strict: bool = False) -> Build:
     row fails the build. The staged and intermediate models become temporary views under their names.
     """
     spark = store.spark
-    raw = store.raw(ROUTES)
-    quarantine_invalid_months(raw, marts_dir, strict)
-    staged = PublishedTable(spark, f"{marts_dir}/{STAGED}").replace(stage_routes(raw).drop("_row_hash"))
-    models = star_models(staged, *map(store.lookup, MART_LOOKUPS))
+    models = star_models(_publish_staged(store, marts_dir, strict), *map(store.lookup, MART_LOOKUPS))
+    tables = {name: PublishedTable(spark, f"{marts_dir}/{name}") for name in (*MART_SOURCES, GRADES)}
 
-    tables = {mart: PublishedTable(spark, f"{marts_dir}/{mart}") for mart in MART_SOURCES}
-    steps = {mart: partial(table.draft, models[mart]) for mart, table in tables.items()}
-    done = run_together(spark, {**steps, GRADES: lambda: checkpoint(constraint_report(models, STAGING_TESTS))})
-    models = {**models, **{mart: done[mart].rows for mart in tables}}
-    grades = union_all([done[GRADES], constraint_report(models, MART_TESTS)])
-    grades = PublishedTable(spark, f"{marts_dir}/{GRADES}").replace(grades.coalesce(1))
+    writes = {mart: partial(tables[mart].draft, models[mart]) for mart in MART_SOURCES}
+    drafts = run_together(spark, {**writes, GRADES: lambda: checkpoint(constraint_report(models, STAGING_TESTS))})
+    staging_grades = drafts.pop(GRADES)
+    written = {**models, **{mart: draft.rows for mart, draft in drafts.items()}}
 
-    errors = Counter(grade.model for grade in grades.where("status = 'error'").collect())
-    sizes = run_together(spark, {mart: models[mart].count for mart in tables})
-    summary = []
-    for mart, sources in MART_SOURCES.items():
-        failed = sum(errors[model] for model in (mart, *sources))
-        if not failed:
-            tables[mart].publish(done[mart])
-        summary.append((mart, sizes[mart], failed, not failed))
+    def publish_grades() -> DataFrame:
+        return tables[GRADES].replace(staging_grades.unionByName(constraint_report(written, MART_TESTS)).coalesce(1))
+
+    sizes = run_together(spark, {GRADES: publish_grades, **{mart: written[mart].count for mart in MART_SOURCES}})
+    grades = sizes.pop(GRADES)
+
+    failed_tests = _failed_tests(grades)
+    for mart, draft in drafts.items():
+        if not failed_tests[mart]:
+            tables[mart].publish(draft)
 
     _register({name: model for name, model in models.items() if name not in MART_SOURCES})
-    schema = "mart string, row_count bigint, failed_tests bigint, released boolean"
-    return Build(models, grades, local_frame(spark, summary, schema))
+    summary = [(mart, sizes[mart], failed, not failed) for mart, failed in failed_tests.items()]
+    return Build(written, grades, local_frame(spark, summary, _SUMMARY_SCHEMA))
 
 
 def register_views(store: RawStore, marts_dir: str) -> list[str]:
@@ -89,6 +89,19 @@ def register_views(store: RawStore, marts_dir: str) -> list[str]:
     return list(views)
 
 
+def _publish_staged(store: RawStore, marts_dir: str, strict: bool) -> DataFrame:
+    """Stage the routes once for all marts and tests."""
+    raw = store.raw(ROUTES)
+    quarantine_invalid_months(raw, marts_dir, strict)
+    return PublishedTable(store.spark, f"{marts_dir}/{STAGED}").replace(stage_routes(raw).drop("_row_hash"))
+
+
+def _failed_tests(grades: DataFrame) -> dict[str, int]:
+    """For each mart, how many tests of it and of its sources ended in an error."""
+    errors = Counter(grade.model for grade in grades.where("status = 'error'").collect())
+    return {mart: sum(errors[model] for model in (mart, *sources)) for mart, sources in MART_SOURCES.items()}
+
+
 def _register(views: dict[str, DataFrame]) -> None:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

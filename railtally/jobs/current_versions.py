@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from railtally.functions.expressions import is_one_of
 from railtally.functions.parsing import as_month
+from railtally.jobs.load import unseen_rows
 from railtally.operators.relational import aggregate, derive, with_sort_hash
-from railtally.plans.snapshots import new_feed_rows
 from railtally.runtime import checkpoint, run_together
 from railtally.schemas import VERSION_ORDER, Feed
 from railtally.sources.published import MonthlyTable, month_folder
@@ -91,15 +91,16 @@ def upsert_snapshots(table_dir: str, files: DataFrame, store: RawStore, feed: Fe
     A table that does not exist starts as the store's current versions. Returns the merged table, with the ``action``
     that this merge took on each key: 'inserted', 'updated' or 'unchanged'. The store is not changed.
     """
+    raw = store.raw(feed)
     current = CurrentVersions(store.spark, table_dir, feed.key)
 
     def find_new_rows() -> DataFrame:
-        unseen = new_feed_rows(files, feed, store.payload_hashes(feed.name, feed.payload))
-        return checkpoint(store.begin_load().with_lineage(unseen))
+        unseen = store.begin_load().with_lineage(unseen_rows(files, store, feed))
+        return checkpoint(unseen.to(raw.schema))
 
     steps = {"new rows": find_new_rows}
     if not current.table.version:
-        steps["first state"] = lambda: current.merge(store.raw(feed))
+        steps["first state"] = lambda: current.merge(raw)
     current.merge(run_together(store.spark, steps)["new rows"])
 
     latest = current.table.version

@@ -12,14 +12,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.expressions import is_one_of, only_if
+from railtally.functions.expressions import is_one_of, literal, only_if
 from railtally.functions.keys import source_file
 from railtally.operators.relational import aggregate, derive, local_frame, union_all
 from railtally.operators.versions import first_occurrence
 from railtally.plans.snapshots import (
     FILE,
+    LOAD_ORDER,
+    accepted_files,
     fingerprint_files,
-    new_feed_rows,
     new_rows,
     only_files,
     split_files,
@@ -28,7 +29,7 @@ from railtally.plans.snapshots import (
 from railtally.runtime import broadcast_if_small, checkpoint, materialize, run_together
 from railtally.schemas import LOADED, REJECTED, SKIPPED, Feed
 from railtally.sources.landing import assign_tables, read_landing
-from railtally.sources.snapshot_csv import check_headers, with_places
+from railtally.sources.snapshot_csv import check_headers, record_lines, with_places
 from railtally.sources.store import Load, RawStore, storable_names
 
 RESULT_COLUMNS = (*FILE, "table_name", "file_sha256", "rows_in_file", "rows_inserted", "status", "reason")
@@ -88,60 +89,48 @@ def write_new_rows(
     steps = {"load": store.begin_load, "columns": store.payload_columns, "files": partial(_parse_unseen, files, store)}
     started = run_together(spark, steps)
     load, columns, (inventory, lines) = started["load"], started["columns"], started["files"]
+    same_content = ["dataset_id", "file_sha256"]
     if create_tables:
-        columns = {**{row.table_name: row.header for row in first_files(inventory).collect()}, **columns}
+        columns = {**_first_headers(inventory), **columns}
+        # A new table must not lose its first file because the same bytes went to another table.
+        same_content.append("table_name")
 
-    judged = checkpoint(_with_status(check_headers(inventory, columns)))
+    judged = checkpoint(_with_status(inventory, columns, same_content))
     if strict:
         _refuse_rejected(judged)
-    loaded = judged.where(f"status = '{LOADED}' AND record_count > 0")
+    inserted = _append_tables(store, load, columns, judged, lines)
+    outcome = derive(judged, _source_file=source_file()).join(inserted, "_source_file", "left")
+    outcome = outcome.fillna(0, ["rows_inserted"]).select(*RESULT_COLUMNS, "header")
+    return PendingLoad(store, load, columns, checkpoint(outcome))
 
-    def append(table: str, file_count: int) -> DataFrame:
-        payload = columns[table]
-        headers = loaded.where(loaded["table_name"] == table).select(*FILE, "header")
-        places = broadcast_if_small(with_places(headers, payload), file_count)
-        placed = lines.where(lines["table_name"] == table).drop("table_name").join(places, FILE)
-        rows = new_rows(placed, storable_names(payload), store.payload_hashes(table, payload))
-        return load.append_rows(table, rows).select("_source_file")
 
-    tables = loaded.groupBy("table_name").count().collect()
-    written = run_together(spark, {table: partial(append, table, file_count) for table, file_count in tables})
-    sources = union_all(written.values()) if written else local_frame(spark, [], "_source_file string")
-    inserted = aggregate(sources, ["_source_file"], rows_inserted="count(*)")
-    outcome = derive(
-        derive(judged, _source_file=source_file()).join(inserted, "_source_file", "left"),
-        rows_in_file=only_if(f"status = '{LOADED}'", "record_count"),
-        rows_inserted="coalesce(rows_inserted, 0)",
-        reason=f"CASE WHEN status <> '{REJECTED}' THEN NULL WHEN header IS NULL THEN 'malformed' "
-        f"WHEN {is_one_of('table_name', columns)} THEN 'unknown_columns' ELSE 'no_such_table' END",
-    )
-    return PendingLoad(store, load, columns, checkpoint(outcome.select(*RESULT_COLUMNS, "header")))
+def unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:
+    """The rows of a feed's acceptable files that its table does not hold, in that table's columns."""
+    columns = store.columns_of(feed.name)
+    if columns is None:
+        raise FileNotFoundError(f"The store at {store.path} has no table {feed.name}.")
+    lines = record_lines(accepted_files(files, feed.name, columns), columns)
+    return new_rows(lines, storable_names(columns), store.payload_hashes(feed.name, columns))
 
 
 def append_unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:
-    """Append a feed's never-seen rows whatever the load log says, and return them as stored.
+    """Append the ``unseen_rows`` whatever the load log says, and return them as stored.
 
     This repairs a table whose log claims files that it does not fully hold. It leaves the log as it is.
     """
     load = store.begin_load()
-    stored_hashes = store.payload_hashes(feed.name, feed.payload)
-    appended = load.append_rows(feed.name, new_feed_rows(files, feed, stored_hashes))
-    store.commit(load, {feed.name: feed.payload})
+    appended = load.append_rows(feed.name, unseen_rows(files, store, feed))
+    store.commit(load, {feed.name: store.columns_of(feed.name)})
     return appended
 
 
-def first_files(inventory: DataFrame) -> DataFrame:
-    """Each table's first well-formed file."""
-    return first_occurrence(inventory.where("header IS NOT NULL"), ["table_name"], ["file_name", "dataset_id"])
-
-
 def create_store(files: DataFrame, store: RawStore) -> DataFrame:
     """Make the first load of an empty store, and report each new table: its columns, refused files and rows."""
     pending = write_new_rows(files, store, create_tables=True)
     pending.commit()
     counts = {name: store.table(name, payload).count for name, payload in pending.columns.items()}
     sizes = list(run_together(store.spark, counts).items())
-    first = "struct(file_name, dataset_id)"
+    first = f"struct({', '.join(LOAD_ORDER)})"
     tables = aggregate(
         pending.outcome.where("header IS NOT NULL"),
         ["table_name"],
@@ -167,14 +156,45 @@ def _parse_unseen(files: DataFrame, store: RawStore) -> tuple[DataFrame, DataFra
     return fingerprints.join(shapes, FILE, "left"), lines.select(*FILE, "table_name", "line")
 
 
-def _with_status(checked: DataFrame) -> DataFrame:
-    """Add ``status``. Of a dataset's identical files the first accepted one is loaded, and later ones are known."""
-    first_accepted = f"min({only_if('accepted', 'file_name')}) OVER (PARTITION BY dataset_id, file_sha256)"
-    return derive(
-        checked,
+def _first_headers(inventory: DataFrame) -> dict[str, list[str]]:
+    """The header of each table's first well-formed file."""
+    first = first_occurrence(inventory.where("header IS NOT NULL"), ["table_name"], LOAD_ORDER)
+    return dict(first.select("table_name", "header").collect())
+
+
+def _with_status(inventory: DataFrame, columns: Mapping[str, Sequence[str]], same_content: Sequence[str]) -> DataFrame:
+    """Add ``status``, ``reason`` and ``rows_in_file``. Of identical files the first accepted one is loaded."""
+    first_accepted = f"min({only_if('accepted', 'file_name')}) OVER (PARTITION BY {', '.join(same_content)})"
+    judged = derive(
+        check_headers(inventory, columns),
         status=f"CASE WHEN is_known OR file_name > {first_accepted} THEN '{SKIPPED}' "
         f"WHEN accepted THEN '{LOADED}' ELSE '{REJECTED}' END",
     )
+    return derive(
+        judged,
+        rows_in_file=only_if(f"status = '{LOADED}'", "record_count"),
+        reason=f"CASE WHEN status <> '{REJECTED}' THEN NULL WHEN header IS NULL THEN 'malformed' "
+        f"WHEN {is_one_of('table_name', columns)} THEN 'unknown_columns' ELSE 'no_such_table' END",
+    )
+
+
+def _append_tables(
+    store: RawStore, load: Load, columns: Mapping[str, Sequence[str]], judged: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Write the loaded files' new rows, all tables side by side, and count each file's in what was written."""
+    loaded = judged.where("rows_in_file > 0")
+
+    def append(table: str, file_count: int) -> DataFrame:
+        payload, of_table = columns[table], f"table_name = {literal(table)}"
+        places = with_places(loaded.where(of_table).select(*FILE, "header"), payload)
+        placed = lines.where(of_table).join(broadcast_if_small(places, file_count), FILE)
+        rows = new_rows(placed, storable_names(payload), store.payload_hashes(table, payload))
+        return load.append_rows(table, rows).select("_source_file")
+
+    tables = loaded.groupBy("table_name").count().collect()
+    written = run_together(store.spark, {table: partial(append, table, file_count) for table, file_count in tables})
+    sources = union_all([local_frame(store.spark, [], "_source_file string"), *written.values()])
+    return aggregate(sources, ["_source_file"], rows_inserted="count(*)")
 
 
 def _refuse_rejected(judged: DataFrame) -> None:

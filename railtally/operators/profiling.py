@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import literal, only_if
 from railtally.functions.parsing import as_number, is_finite
-from railtally.operators.relational import aggregate, derive, fan_out, melt
+from railtally.operators.relational import aggregate, derive, fan_out, local_frame, melt
 
 # 2**15 registers give a standard error under 0.6%, in 32 KB a column.
 _SKETCH_BITS = 15
@@ -28,7 +28,7 @@ def profile_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         min_value=f"min({only_if(finite, 'number')})",
         max_value=f"max({only_if(finite, 'number')})",
     )
-    names = df.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, columns))})) AS column_name")
+    names = local_frame(df.sparkSession, [(column,) for column in columns], "column_name string")
     counts = ["null_count", "unreadable_count", "not_finite_count", "finite_count"]
     return names.join(found, "column_name", "left").fillna(0, counts)
 

@@ -6,26 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from railtally.operators.relational import lookup_with_default
+from railtally.operators.relational import derive, lookup_with_default
 from railtally.operators.versions import latest_version
 from railtally.runtime import broadcast_if_small, checkpoint
 
 
-def _double_reach(links: DataFrame) -> DataFrame:
+def _double_reach(links: DataFrame, link_count: int) -> DataFrame:
     """Move every open link on by the link of the name it points at. A name without one ends the chain.
 
-    Many names can point at one merger. The join feeds no further keyed step, so Spark is free to split that key.
+    Ended links look up themselves, so they do not pile up on a merger's name. Open ones can, but only in a broadcast
+    or a plain shuffle join, where Spark splits a crowded key.
     """
-    onward = links.selectExpr("kind", "old_name AS target", "target AS next", "hops AS more", "ended AS next_ended")
-    moved = links.where("NOT ended").join(onward, ["kind", "target"], "left")
-    return links.where("ended").unionByName(
-        moved.selectExpr(
-            "kind",
-            "old_name",
-            "coalesce(next, target) AS target",
-            "hops + coalesce(more, 0) AS hops",
-            "coalesce(next_ended, true) AS ended",
-        )
+    onward = links.selectExpr("kind", "old_name AS sought", "target AS next", "hops AS more", "ended AS next_ended")
+    seeking = derive(links, sought="IF(ended, old_name, target)")
+    return seeking.join(broadcast_if_small(onward, link_count), ["kind", "sought"], "left").selectExpr(
+        "kind",
+        "old_name",
+        "coalesce(next, target) AS target",
+        "IF(ended, hops, hops + coalesce(more, 0)) AS hops",
+        "coalesce(next_ended, true) AS ended",
     )
 
 
@@ -33,20 +32,19 @@ def resolve_renames(changes: DataFrame) -> DataFrame:
     """For each kind and old name: the name at the end of its chain of changes, and the ``hops`` to get there.
 
     Of conflicting entries the latest holds. A name whose chain never ends keeps itself, with null hops.
-    Each pass doubles the distance covered, so a chain of a million names takes about twenty. A pass that ends no
+    Each pass doubles the distance covered, so a chain of a thousand names takes about ten. A pass that ends no
     chain proves that only cycles are left.
     """
     entries = latest_version(
         changes.where("kind IS NOT NULL AND old_name <> new_name"), ["kind", "old_name"], ["changed_on", "new_name"]
     )
-    links = entries.selectExpr("kind", "old_name", "new_name AS target", "1L AS hops", "false AS ended")
-    open_before = None
-    while True:
-        links = checkpoint(_double_reach(links))
-        still_open = links.where("NOT ended").count()
-        if still_open in (0, open_before):
+    links = checkpoint(entries.selectExpr("kind", "old_name", "new_name AS target", "1L AS hops", "false AS ended"))
+    link_count = open_count = links.count()
+    while open_count:
+        links = checkpoint(_double_reach(links, link_count))
+        open_before, open_count = open_count, links.where("NOT ended").count()
+        if open_count == open_before:
             break
-        open_before = still_open
     return links.selectExpr(
         "kind", "old_name", "IF(ended, target, old_name) AS canonical_name", "int(IF(ended, hops, NULL)) AS hops"
     )

@@ -31,7 +31,7 @@ def split_crowded(
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
     fraction = min(1.0, _PROBE_HITS / crowded_rows)
-    sizes = aggregate(df.sample(fraction, seed=0).selectExpr(f"{fingerprint} AS key"), ["key"], hits="count(*)")
+    sizes = aggregate(df.selectExpr(f"{fingerprint} AS key").sample(fraction, seed=0), ["key"], hits="count(*)")
     largest = sizes.where(f"hits >= {crowded_rows * fraction}").orderBy(F.desc("hits")).take(_LARGEST_KEYS)
     if not largest:
         return df, None

@@ -1,4 +1,4 @@
-"""The 40 tests of a build, and what their grades mean for the release of each mart."""
+"""The 40 tests of a build: 17 on what the marts are made from, and 23 on the marts."""
 
 from __future__ import annotations
 

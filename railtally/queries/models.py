@@ -88,8 +88,7 @@ def mart_test_report(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
-    """The models over a panel that is staged once for all tests. No test reads the comments, its largest column."""
+    """The models over a panel that is staged once for all tests."""
     store = RawStore(spark, store_dir)
-    staged = materialize(staging.stage_routes(store.raw(ROUTES)).drop("_row_hash", "arrival_comment"), "staged")
-    staged = staged.selectExpr("*", "string(NULL) AS arrival_comment")
+    staged = materialize(staging.stage_routes(store.raw(ROUTES)).drop("_row_hash"), "staged")
     return marts.star_models(staged, *map(store.lookup, marts.MART_LOOKUPS))

@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtally.sources.files import Folder
+
 T = TypeVar("T")
 
 # Lists of files, routes or names take about 200 bytes a row, so a broadcast one stays near 100 MB at most.
@@ -70,11 +72,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
+    if configured:
+        if not in_use.startswith(Folder(spark, configured) / ""):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="railtally-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="railtally-"))
     return context.getCheckpointDir()
 
 

@@ -65,7 +65,9 @@ class Folder:
         """Create a file that readers see whole or not at all. An existing file is an error."""
         target = self._new_path(self / child)
         draft = self._new_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        # Hadoop keeps a checksum beside each local file, and would refuse the file once someone has edited it.
+        system = self._system.getRawFileSystem() if "getRawFileSystem" in dir(self._system) else self._system
+        stream = system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:

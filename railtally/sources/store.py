@@ -81,8 +81,7 @@ class RawStore:
         return self._scan(_raw_schema(columns), self._history(name) + self._appended(name))
 
     def log(self) -> DataFrame:
-        logs = [f"{self._folder_of(load)}/log" for load in self._loads if load["logged"]]
-        return self._scan(LOG_SCHEMA, self._history("load_log") + logs)
+        return self._scan(LOG_SCHEMA, self._history("load_log") + self._logs)
 
     def lookup(self, name: str) -> DataFrame:
         """A hand-kept lookup, from its CSV file if there is one."""
@@ -97,15 +96,16 @@ class RawStore:
         cores = self.spark.sparkContext.defaultParallelism
         return files.repartition(cores, "dataset_id", "file_name") if files.rdd.getNumPartitions() < cores else files
 
-    def payload_columns(self) -> dict[str, list[str]]:
-        """The payload columns of each table that exists, in table order."""
-
-        def from_footer(path: str) -> list[str]:
-            return [name for name in self.spark.read.parquet(path).columns if name not in ("_row_hash", *LINEAGE)]
+    def columns_of(self, name: str) -> list[str] | None:
+        """A table's payload columns, in the order in which its rows are hashed; None if there is no such table."""
+        if name in self._columns or not (history := self._history(name)):
+            return self._columns.get(name)
+        return [column for column in self.spark.read.parquet(*history).columns if column not in ("_row_hash", *LINEAGE)]
 
-        unknown = [name for name in FEEDS if name not in self._columns]
-        readers = {name: partial(from_footer, path) for name in unknown for path in self._history(name)}
-        return {**run_together(self.spark, readers), **self._columns}
+    def payload_columns(self) -> dict[str, list[str]]:
+        """The ``columns_of`` every table that exists."""
+        found = run_together(self.spark, {name: partial(self.columns_of, name) for name in (*FEEDS, *self._columns)})
+        return {name: columns for name, columns in found.items() if columns}
 
     def payload_hashes(self, name: str, columns: Sequence[str]) -> DataFrame:
         """The ``_row_hash`` that a load would give each stored row.
@@ -160,20 +160,33 @@ class RawStore:
 
     def commit(self, load: Load, columns: Mapping[str, Sequence[str]], **notes) -> None:
         """Make a load's rows and log entries visible, and record the payload columns of the tables."""
-        entry = {
-            "id": load.load_id,
-            "loaded_at": load.loaded_at.isoformat(),
-            "tables": sorted(load.tables),
-            "logged": load.logged,
-        }
         self._manifest.publish(
-            loads=[*self._loads, entry], columns={**self._columns, **columns}, notes={**self.notes, **notes}
+            loads=[*self._loads, load.entry()], columns={**self._columns, **columns}, notes={**self.notes, **notes}
         )
 
+    def compact(self) -> None:
+        """Rewrite all loads as one, with rows and log unchanged, so that readers have few folders and files to open."""
+        if len(self._loads) < 2:
+            return
+        load_id = str(uuid.uuid4())
+        tables = {name for load in self._loads for name in load["tables"]}
+        merged = Load(load_id, self._newest_timestamp(), self._folder / f"loads/{load_id}", tables, logged=True)
+        parts = {f"{merged.folder}/log": self._scan(LOG_SCHEMA, self._logs)}
+        for name in tables:
+            rows = self._scan(_raw_schema(self._columns[name]), self._appended(name))
+            parts[f"{merged.folder}/tables/{escape_name(name)}"] = rows
+        writes = {path: partial(rows.hint("rebalance").write.parquet, path) for path, rows in parts.items()}
+        run_together(self.spark, writes)
+        self._manifest.publish(loads=[merged.entry()])
+
     @property
     def _loads(self) -> list[dict]:
         return self._manifest.content.get("loads", [])
 
+    @property
+    def _logs(self) -> list[str]:
+        return [f"{self._folder_of(load)}/log" for load in self._loads if load["logged"]]
+
     @property
     def _columns(self) -> dict[str, list[str]]:
         return self._manifest.content.get("columns", {})
@@ -228,6 +241,15 @@ class Load:
     def _timestamp(self) -> str:
         return f"TIMESTAMP_NTZ {literal(self.loaded_at.isoformat(sep=' '))}"
 
+    def entry(self) -> dict:
+        """What the store's manifest says about this load."""
+        return {
+            "id": self.load_id,
+            "loaded_at": self.loaded_at.isoformat(),
+            "tables": sorted(self.tables),
+            "logged": self.logged,
+        }
+
     def with_lineage(self, rows: DataFrame) -> DataFrame:
         """Complete rows of hash, payload and ``_source_file`` with this load's id and time."""
         return rows.selectExpr(

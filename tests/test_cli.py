@@ -7,22 +7,16 @@ import pytest
 from railtally.cli import HELD_BACK, QUERIES, main
 from tests.builders import export, put_file, route_row, write_store
 
-LOOKUPS = {
-    "datasets": "dataset_id,table_name\neast,route_monthly\n",
-    "delay_causes": "cause_key,source_column,cause_label_fr,cause_label_en,sort_order\nx,cause_external_pct,,,1\n",
-    "foreign_stations": "station,country\r\nBRUME,Ostrie\r\n",
-    "disrupted_months": "month_start,disruption\n",
-    "name_changes": "old_name,new_name,kind,changed_on\n",
-}
-
 
 def test_from_files_to_sql(spark, tmp_path, capsys):
     landing, store, marts = (str(tmp_path / name) for name in ("landing", "store", "marts"))
     put_file(tmp_path, "landing/east/2024-02-01.csv", export([route_row()]))
-    for name, text in LOOKUPS.items():
-        put_file(tmp_path, f"store/{name}.csv", text)
+    assert main(["init", store]) == 0
+    put_file(tmp_path, "store/datasets.csv", "dataset_id,table_name\neast,route_monthly\n")
+    put_file(tmp_path, "store/foreign_stations.csv", "station,country\r\nBRUME,Ostrie\r\n")
 
-    assert main(["load", landing, store, "--create-tables"]) == 0
+    assert main(["init", store]) == 0, "a second time changes nothing"
+    assert main(["load", landing, store]) == 0
     assert main(["quality", store, f"{tmp_path}/quality"]) == 0
     assert main(["build", store, marts]) == 0
     assert main(["query", "punctuality_by_month", store, "--save", f"{tmp_path}/rates"]) == 0

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from railtally.jobs.current_versions import upsert_snapshots
 from railtally.jobs.load import RejectedFilesError, append_unseen_rows, load_snapshots, write_new_rows
 from railtally.operators.versions import latest_version
 from railtally.plans.load_audit import reconcile_log
@@ -75,7 +76,7 @@ def test_a_series_of_snapshots_adds_only_what_is_new(spark, tmp_path):
     assert reconcile_log(store.raw_tables(), store.log()).isEmpty()
 
 
-def test_loading_at_once_equals_loading_file_by_file(spark, tmp_path):
+def test_loading_at_once_equals_loading_file_by_file_and_compacting(spark, tmp_path):
     contents = {"d1": export([FIRST]), "d2": export([REVISED, SECOND]), "d3": export([FIRST, THIRD], ROUTES.key)}
     at_once, one_by_one = new_store(spark, tmp_path / "a"), new_store(spark, tmp_path / "b")
 
@@ -86,6 +87,13 @@ def test_loading_at_once_equals_loading_file_by_file(spark, tmp_path):
     assert_same_frames(*(store.raw(ROUTES).drop("_load_id", "_loaded_at") for store in (at_once, one_by_one)))
     assert_same_frames(*(store.log().drop("load_id", "loaded_at") for store in (at_once, one_by_one)))
 
+    rows, log = one_by_one.raw(ROUTES), one_by_one.log()
+    one_by_one.compact()
+
+    assert len(one_by_one.raw(ROUTES).inputFiles()) == 1
+    assert_same_frames(one_by_one.raw(ROUTES), rows)
+    assert_same_frames(one_by_one.log(), log)
+
 
 def test_large_files_load_like_small_ones(spark, tmp_path):
     whole = export([FIRST, SECOND])
@@ -171,6 +179,20 @@ def test_appending_to_a_copy_leaves_the_store_alone_and_beats_a_future_timestamp
     assert files_under(store_dir) == before
 
 
+def test_all_jobs_recognise_the_rows_of_a_table_with_its_own_columns(spark, tmp_path):
+    store = RawStore(spark, f"{tmp_path}/store")
+    columns = ["remark", "nb_annulation", *ROUTES.key]
+    write_new_rows(files_of(spark, d1=export([FIRST], columns)), store, create_tables=True).commit()
+    files = files_of(spark, d2=export([FIRST, THIRD], columns))
+
+    merged = upsert_snapshots(f"{tmp_path}/current", files, store, ROUTES)
+    appended = append_unseen_rows(files, store, ROUTES)
+
+    assert dict(merged.select("date", "action").collect()) == {"2024-01": "unchanged", "2024-03": "inserted"}
+    assert [row.date for row in appended.collect()] == ["2024-03"]
+    assert store.columns_of(ROUTES.name) == columns
+
+
 def test_a_new_table_keeps_the_columns_of_its_first_file(spark, tmp_path):
     store = RawStore(spark, str(tmp_path))
     write_new_rows(files_of(spark, d1="b;line\n1;2\n"), store, create_tables=True).commit()
