@@ -11,7 +11,7 @@ from railtally.functions.expressions import literal
 from railtally.functions.keys import dataset_of
 from railtally.functions.parsing import as_month
 from railtally.operators.relational import aggregate, derive, union_all
-from railtally.runtime import checkpoint
+from railtally.runtime import broadcast_if_small, checkpoint
 from railtally.schemas import INTERCITY, ROUTES
 
 
@@ -28,7 +28,7 @@ def dataset_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows, ["table_name", "dataset_id"], last_month=f"max({as_month('date')})", last_added_at="max(_loaded_at)"
     )
     datasets = checkpoint(datasets)
-    newest = aggregate(datasets, ["table_name"], newest_month="max(last_month)")
+    newest = broadcast_if_small(aggregate(datasets, ["table_name"], newest_month="max(last_month)"), len(tables))
     behind = f"{month_index('newest_month')} - {month_index('last_month')}"
     return derive(datasets.join(newest, "table_name"), months_behind=behind).drop("newest_month")
 
