@@ -11,15 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from railtally.llm.words import bounds_of, text_bytes, text_slices
+from railtally.llm.words import bounds_of, ranges, text_bytes, text_slices
 
 # Token ids travel between steps as binaries of this type.
 ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 4 * 1024**2
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_BYTES = 64 * 1024**2
+MAX_CACHED_BYTES = 32 * 1024**2
 
-_PROBE = "It's 12  o'clock,\n\n naïve\tone. \nΟΔΟΣ of the  end "
+_PROBE = "It's 12  o'clock,\n\n naïve\tone.Two, \nΟΔΟΣ of the\xa0 end... "
+# A space and some ASCII or Latin-1 letters.
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Vocabulary:
 
 
 class _CachingEncoder:
-    """Cuts texts where white space follows a visible character, and remembers the ids of the resulting words.
+    """Cuts texts at the ends of words, and remembers the ids of each word with the white space before it.
 
     Byte-level and word-level tokenizers never merge across such a place, so the ids equal those of the whole text.
     A tokenizer that treats a probe text differently when it is cut gets whole texts instead.
@@ -56,44 +57,78 @@ class _CachingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
+        tokens = [self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size())]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._opens_word = np.array([token.startswith("Ġ") for token in tokens])
+        self._closes_word = np.array([bool(suffix) and token.endswith(suffix) for token in tokens])
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
         self._cuts_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cuts_words = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        self._words, self._ids = self._words[:0], self._ids[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            # Printable ASCII, and the two-byte characters from U+00C0 on, are surely not white space.
-            ends_visible = (data > 0x20) & (data < 0x7F)
-            ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+        is_cut[1:-1] = self._cuts_words and _ends_word(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy().astype(ID_TYPE, copy=False), ids.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
+        ids = self._look_up(coded.dictionary)
+        id_bounds, occurrences = ids.offsets.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+        counts = np.diff(id_bounds)[occurrences]
+        in_order = ids.values.to_numpy().astype(ID_TYPE, copy=False)[ranges(id_bounds[occurrences], counts)]
+        return in_order, bounds_of(counts)[cuts.searchsorted(text_bounds)]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        while len(self._words) > MAX_CACHED_WORDS or self._words.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
-            # Frequent words are met early, so the older half is the more useful one.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+        while self._words.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
+            # Frequent words are met early, so the older entries are the more useful ones.
+            older = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:older], self._ids[:older]
         wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         places, cached = np.full(len(words), -1), np.flatnonzero(wanted_as >= 0)
         places[wanted_as[cached]] = cached
-        unknown = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        learned = [self._tokenize(unknown[part]) for part in text_slices(unknown, max_bytes=1 << 16, max_rows=256)]
-        self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, *learned])
+
+        unknown = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(False) & self._cuts_words
+        places[np.append(unknown[plain], unknown[~plain])] = len(self._words) + np.arange(len(unknown))
+        new_words = words.take(unknown[plain]), words.take(unknown[~plain])
+        new_ids = [
+            tokenize(some[part].to_pylist())
+            for some, tokenize in zip(new_words, (self._tokenize_together, self._tokenize_apart))
+            for part in text_slices(some, max_bytes=1 << 16, max_rows=256)
+        ]
+        self._words, self._ids = pa.concat_arrays([self._words, *new_words]), pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    def _tokenize_together(self, words: list[str]) -> pa.Array:
+        """Plain words as one text, which takes half the time. The tokens show where each word starts or ends."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        inner = np.flatnonzero(self._closes_word[ids[:-1]] | self._opens_word[ids[1:]]) + 1
+        if len(inner) != len(words) - 1:
+            return self._tokenize_apart(words)
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], inner, [len(ids)]]), ids)
+
+    def _tokenize_apart(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return pa.LargeListArray.from_arrays(bounds_of(counts), np.array(encoding.ids, np.uint32))
 
 
-_encoder = lru_cache(maxsize=1)(_CachingEncoder)
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Marks each byte but the last if white space follows a visible character there, or a stop or comma a letter."""
+    here, after = data[:-1], data[1:]
+    # Printable ASCII, and the two-byte characters from U+00C0 on, are surely not white space.
+    is_visible = (here > 0x20) & (here < 0x7F)
+    is_visible[1:] |= (here[:-1] >= 0xC3) & (here[:-1] <= 0xDF)
+    is_letter = (here >= ord("a")) & (here <= ord("z"))
+    space_follows, stop_follows = ((after == one) | (after == other) for one, other in (b" \n", b".,"))
+    return is_visible & space_follows | is_letter & stop_follows
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, special_as_text: bool) -> _CachingEncoder:
+    # A task has one core, so the tokenizer's own threads would only add hand-overs.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return _CachingEncoder(path, special_as_text)
