@@ -4,10 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.llm import exact_dedup, packing, pii, token_files, warc
+from railtally.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard,
+    mixing,
+    packing,
+    pii,
+    substring_dedup,
+    token_files,
+    toxicity,
+    warc,
+)
 from railtally.llm.tokenizing import Vocabulary
 from railtally.runtime import scratch_folder
 
+# The quarter of the documents whose toxicity labels are never learned from, so that they can measure the model.
+HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 4 = 2, false)"
+
 
 def table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
@@ -17,6 +31,19 @@ def packing_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.named("byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
 
 
+def toxicity_model(spark: SparkSession, corpus_dir: str) -> toxicity.ToxicityModel:
+    labels = table(spark, corpus_dir, "labels").where(f"NOT {HELD_OUT}")
+    return toxicity.fit_toxicity(table(spark, corpus_dir, "documents"), labels)
+
+
+def domain_classifier(spark: SparkSession, corpus_dir: str) -> mixing.DomainClassifier:
+    """The domains are the languages, as learned from the documents that are labelled as being of good quality."""
+    documents = table(spark, corpus_dir, "documents")
+    good = table(spark, corpus_dir, "labels").where("quality = 1")
+    labelled = documents.select("doc_id", "lang").join(good, "doc_id", "left_semi")
+    return mixing.fit_domain_classifier(documents, labelled, domain_col="lang")
+
+
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document: how many spans it has of each core kind, a digest of those spans, and the spans of all kinds."""
 
@@ -42,6 +69,13 @@ def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | Non
     return packing.pack_documents(table(spark, corpus_dir, "documents"), packing_vocabulary(tokenizer_dir)).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document: its toxicity, and the verdicts at the default threshold and at that of its language."""
+    scored = toxicity_model(spark, corpus_dir).score(table(spark, corpus_dir, "documents"))
+    predicted = f"int(score >= {toxicity.DEFAULT_THRESHOLD}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted, "threshold", "rejected")
+
+
 def token_file_contents(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files. Per document, as read back: its place in the stream and its checksum."""
     vocabulary = Vocabulary.named("word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
@@ -55,3 +89,26 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     warc.write_archives(warc.page_chunks(table(spark, corpus_dir, "pages")), folder)
     return warc.describe_records(warc.read_archives(spark, folder)).drop("url")
+
+
+def mixing_rates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document: its domain posteriors, and the rate and copies that even out domains and sources."""
+    documents = table(spark, corpus_dir, "documents")
+    return mixing.fit_mixture(documents, domain_classifier(spark, corpus_dir)).assign(documents)
+
+
+def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document: its component, where a link is a Jaccard similarity of 0.85 or more on four-word shingles."""
+    documents = table(spark, corpus_dir, "documents")
+    return jaccard.near_duplicates(documents, shingle_words=4, threshold=0.85).drop("text_key")
+
+
+def similar_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.95 or more, its component, and whether it stays."""
+    return embedding_dedup.embedding_duplicates(table(spark, corpus_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document: how many words lie in a 20-word window that occurred before, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeated_passages(table(spark, corpus_dir, "documents"))
+    return cleaned.selectExpr("* EXCEPT (kept_text)", "sha2(kept_text, 256) AS kept_sha256")
