@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.llm import (
@@ -19,6 +21,9 @@ from railtally.llm import (
 from railtally.llm.tokenizing import Vocabulary
 from railtally.runtime import scratch_folder
 
+# The reports that SQL can state are there once more, for DuckDB and under the same names.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 # The quarter of the documents whose toxicity labels are never learned from, so that they can measure the model.
 HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 4 = 2, false)"
 
