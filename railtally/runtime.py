@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 # Lists of files, routes or names take about 200 bytes a row, so a broadcast one stays near 100 MB at most.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_VALUE_BYTES = 16 * 1024**2
 # Measured in files, which are about a tenth of the size in memory.
 MAX_BROADCAST_LOOKUP_BYTES = 8 * 1024**2
 MAX_CONCURRENT_ACTIONS = 8
@@ -88,6 +89,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, for large intermediate results. It is removed when the ``with`` block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_child(purpose) as path:
+        yield path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that later steps survive the loss of an executor."""
     shared_folder(df.sparkSession)
@@ -105,12 +113,18 @@ def write_and_reopen(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Ask for a broadcast of a narrow frame if it has few rows; a larger one is joined by shuffle.
+def can_broadcast(row_count: int, value_bytes: int = 0) -> bool:
+    """Whether so many narrow rows, plus so many bytes in values of any length, are few enough."""
+    return row_count <= MAX_BROADCAST_ROWS and value_bytes <= MAX_BROADCAST_VALUE_BYTES
+
+
+def broadcast_if_small(df: DataFrame, row_count: int | None = None, value_bytes: int = 0) -> DataFrame:
+    """Ask for a broadcast of a frame if ``can_broadcast`` allows it, and else for a join by shuffle.
 
     The frame is counted unless ``row_count`` is known, so it should be stored.
     """
-    return F.broadcast(df) if (df.count() if row_count is None else row_count) <= MAX_BROADCAST_ROWS else df
+    is_small = can_broadcast(df.count() if row_count is None else row_count, value_bytes)
+    return F.broadcast(df) if is_small else df.hint("merge")
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
