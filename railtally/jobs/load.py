@@ -26,7 +26,7 @@ from railtally.plans.snapshots import (
     split_files,
     with_known_flag,
 )
-from railtally.runtime import broadcast_if_small, checkpoint, materialize, run_together
+from railtally.runtime import broadcast_if_small, checkpoint, run_together, temporary_folder, write_and_reopen
 from railtally.schemas import LOADED, REJECTED, SKIPPED, Feed
 from railtally.sources.landing import assign_tables, read_landing
 from railtally.sources.snapshot_csv import check_headers, record_lines, with_places
@@ -36,7 +36,7 @@ RESULT_COLUMNS = (*FILE, "table_name", "file_sha256", "rows_in_file", "rows_inse
 
 
 class RejectedFilesError(ValueError):
-    """A strict load met damaged files or unknown columns, and stored nothing."""
+    """A strict load met damaged files, unknown columns or an unregistered dataset, and stored nothing."""
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class PendingLoad:
     """A load whose rows are written but neither logged nor visible.
 
     ``outcome`` has one row for each file, with ``RESULT_COLUMNS`` and, if it was parsed and is sound, its ``header``.
-    The ``reason`` of a rejected file is 'malformed', 'no_such_table' or 'unknown_columns'.
+    The ``reason`` of a rejected file is 'unregistered', 'malformed', 'no_such_table' or 'unknown_columns'.
     """
 
     store: RawStore
@@ -85,32 +85,32 @@ def write_new_rows(
     With ``strict``, a rejected file stops the load before anything is written. With ``create_tables``, a table that
     does not exist takes its columns from its first well-formed file; without it, that table's files are rejected.
     """
-    spark = store.spark
-    steps = {"load": store.begin_load, "columns": store.payload_columns, "files": partial(_parse_unseen, files, store)}
-    started = run_together(spark, steps)
-    load, columns, (inventory, lines) = started["load"], started["columns"], started["files"]
-    same_content = ["dataset_id", "file_sha256"]
-    if create_tables:
-        columns = {**_first_headers(inventory), **columns}
-        # A new table must not lose its first file because the same bytes went to another table.
-        same_content.append("table_name")
-
-    judged = checkpoint(_with_status(inventory, columns, same_content))
-    if strict:
-        _refuse_rejected(judged)
-    inserted = _append_tables(store, load, columns, judged, lines)
+    with temporary_folder(store.spark, "record-lines") as lines_dir:
+        parse = partial(_parse_unseen, files, store, f"{lines_dir}/by-table")
+        started = run_together(store.spark, {"load": store.begin_load, "columns": store.payload_columns, "files": parse})
+        load, columns, (inventory, lines) = started["load"], started["columns"], started["files"]
+        same_content = ["dataset_id", "file_sha256"]
+        if create_tables:
+            columns = {**_first_headers(inventory), **columns}
+            # A new table must not lose its first file because the same bytes went to another table.
+            same_content.append("table_name")
+
+        judged = checkpoint(_with_status(inventory, columns, same_content))
+        if strict:
+            _refuse_rejected(judged)
+        inserted = _append_tables(store, load, columns, judged, lines)
     outcome = derive(judged, _source_file=source_file()).join(inserted, "_source_file", "left")
     outcome = outcome.fillna(0, ["rows_inserted"]).select(*RESULT_COLUMNS, "header")
     return PendingLoad(store, load, columns, checkpoint(outcome))
 
 
-def unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:
+def unseen_rows(files: DataFrame, store: RawStore, feed: Feed, load: Load | None = None) -> DataFrame:
     """The rows of a feed's acceptable files that its table does not hold, in that table's columns."""
     columns = store.columns_of(feed.name)
     if columns is None:
         raise FileNotFoundError(f"The store at {store.path} has no table {feed.name}.")
     lines = record_lines(accepted_files(files, feed.name, columns), columns)
-    return new_rows(lines, storable_names(columns), store.payload_hashes(feed.name, columns))
+    return new_rows(lines, storable_names(columns), store.payload_hashes(feed.name, columns, load))
 
 
 def append_unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:
@@ -119,7 +119,7 @@ def append_unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFra
     This repairs a table whose log claims files that it does not fully hold. It leaves the log as it is.
     """
     load = store.begin_load()
-    appended = load.append_rows(feed.name, unseen_rows(files, store, feed))
+    appended = load.append_rows(feed.name, unseen_rows(files, store, feed, load))
     store.commit(load, {feed.name: store.columns_of(feed.name)})
     return appended
 
@@ -141,17 +141,18 @@ def create_store(files: DataFrame, store: RawStore) -> DataFrame:
     return tables.join(local_frame(store.spark, sizes, "table_name string, rows_total bigint"), "table_name")
 
 
-def _parse_unseen(files: DataFrame, store: RawStore) -> tuple[DataFrame, DataFrame]:
+def _parse_unseen(files: DataFrame, store: RawStore, lines_dir: str) -> tuple[DataFrame, DataFrame]:
     """Every file's digest and shape, and the record lines of just those files that the log does not know.
 
     The lines are stored by table, so each table reads only its own, and a large file's are spread over many tasks.
     """
     fingerprints = checkpoint(with_known_flag(fingerprint_files(files), store.log()))
-    unseen = only_files(files.where("NOT octet_length(content) <=> 0"), fingerprints.where("NOT is_known"))
+    wanted = fingerprints.where("NOT is_known AND table_name IS NOT NULL")
+    unseen = only_files(files.where("NOT octet_length(content) <=> 0"), wanted)
     lines = split_files(unseen).selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, line)")
     header_once = only_if("is_first AND coalesce(position, 0) = 0", "header")
     lines = lines.selectExpr(*FILE, "table_name", f"{header_once} AS header", "record_count", "line")
-    lines = materialize(lines, "record-lines", partition_by=["table_name"])
+    lines = write_and_reopen(lines, lines_dir, partition_by=["table_name"])
     shapes = lines.where("header IS NOT NULL").select(*FILE, "header", "record_count")
     return fingerprints.join(shapes, FILE, "left"), lines.select(*FILE, "table_name", "line")
 
@@ -173,7 +174,8 @@ def _with_status(inventory: DataFrame, columns: Mapping[str, Sequence[str]], sam
     return derive(
         judged,
         rows_in_file=only_if(f"status = '{LOADED}'", "record_count"),
-        reason=f"CASE WHEN status <> '{REJECTED}' THEN NULL WHEN header IS NULL THEN 'malformed' "
+        reason=f"CASE WHEN status <> '{REJECTED}' THEN NULL "
+        "WHEN table_name IS NULL THEN 'unregistered' WHEN header IS NULL THEN 'malformed' "
         f"WHEN {is_one_of('table_name', columns)} THEN 'unknown_columns' ELSE 'no_such_table' END",
     )
 
@@ -184,15 +186,15 @@ def _append_tables(
     """Write the loaded files' new rows, all tables side by side, and count each file's in what was written."""
     loaded = judged.where("rows_in_file > 0")
 
-    def append(table: str, file_count: int) -> DataFrame:
+    def append(table: str, file_count: int, line_count: int) -> DataFrame:
         payload, of_table = columns[table], f"table_name = {literal(table)}"
         places = with_places(loaded.where(of_table).select(*FILE, "header"), payload)
         placed = lines.where(of_table).join(broadcast_if_small(places, file_count), FILE)
-        rows = new_rows(placed, storable_names(payload), store.payload_hashes(table, payload))
+        rows = new_rows(placed, storable_names(payload), store.payload_hashes(table, payload, load), line_count)
         return load.append_rows(table, rows).select("_source_file")
 
-    tables = loaded.groupBy("table_name").count().collect()
-    written = run_together(store.spark, {table: partial(append, table, file_count) for table, file_count in tables})
+    tables = aggregate(loaded, ["table_name"], files="count(*)", lines="sum(rows_in_file)").collect()
+    written = run_together(store.spark, {table: partial(append, table, *sizes) for table, *sizes in tables})
     sources = union_all([local_frame(store.spark, [], "_source_file string"), *written.values()])
     return aggregate(sources, ["_source_file"], rows_inserted="count(*)")
 
@@ -200,4 +202,4 @@ def _append_tables(
 def _refuse_rejected(judged: DataFrame) -> None:
     count, first = judged.where(f"status = '{REJECTED}'").selectExpr("count(*)", f"min({source_file()})").first()
     if count:
-        raise RejectedFilesError(f"{count} file(s) are damaged or have unknown columns, such as {first}.")
+        raise RejectedFilesError(f"{count} file(s) are damaged, unregistered or have unknown columns, such as {first}.")

@@ -9,19 +9,21 @@ from railtally.operators.relational import aggregate, derive
 from railtally.plans.snapshots import FILE, changed_snapshots, fingerprint_files, only_files
 from railtally.runtime import checkpoint
 from railtally.sources.files import Folder
-from railtally.sources.landing import read_landing, write_landing
+from railtally.sources.landing import list_landing, write_landing
+from railtally.sources.large_files import fingerprint_large_files
 
 
 def save_downloads(downloads: DataFrame, landing_dir: str) -> DataFrame:
     """Write the changed downloads to the landing folder, and report every download with its digest and size.
 
     The download before can be in this batch or in the folder. The comparison runs on digests; the content itself goes
-    from its scan straight to the files.
+    from its scan straight to the files. For each download, at most two stored files are opened.
     """
     spark = downloads.sparkSession
     Folder(spark, landing_dir).create()
-    fresh = derive(fingerprint_files(downloads.select(*FILE, "content")), is_download="true")
-    on_disk = derive(fingerprint_files(read_landing(spark, landing_dir)), is_download="false")
+    fresh = checkpoint(derive(fingerprint_files(downloads.select(*FILE, "content")), is_download="true"))
+    compared = _to_compare_with(fresh, list_landing(spark, landing_dir, pattern="*", datasets=fresh))
+    on_disk = derive(fingerprint_large_files(compared), is_download="false")
     # A download under the name of a stored file takes that file's place in the dataset's series.
     series = aggregate(
         fresh.unionByName(on_disk).repartition("dataset_id"),
@@ -36,3 +38,12 @@ def save_downloads(downloads: DataFrame, landing_dir: str) -> DataFrame:
     to_write = outcome.where("saved AND file_sha256 IS DISTINCT FROM stored_sha256")
     write_landing(only_files(downloads, to_write), landing_dir)
     return outcome.select(*FILE, "file_sha256", "size_bytes", "saved")
+
+
+def _to_compare_with(downloads: DataFrame, listed: DataFrame) -> DataFrame:
+    """The stored files that have a download's name, or that come right before one, going by the names alone."""
+    stored = listed.selectExpr(*FILE, "false AS is_download", "struct(uri, size) AS large_file")
+    names = stored.unionByName(downloads.select(*FILE, "is_download"), allowMissingColumns=True)
+    series = aggregate(names.repartition("dataset_id"), FILE, wanted="bool_or(is_download)", large_file="max(large_file)")
+    series = derive(series, wanted="wanted OR lead(wanted) OVER (PARTITION BY dataset_id ORDER BY file_name)")
+    return series.where("wanted AND large_file IS NOT NULL").select(*FILE, "large_file")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Characters that Hadoop paths cannot hold or would read as a pattern, and the ends that make Spark skip a file.
 UNSAFE_IN_NAME = r"[\x00-\x1f%/\\:*?\[\]{}=]|\A[._]|_\Z"
@@ -21,12 +23,6 @@ def escape_name(name: str) -> str:
     return re.sub(UNSAFE_IN_NAME, lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The URIs of ``scan.inputFiles()``, fetched from the JVM in one call instead of one for each file."""
-    mapper = getattr(scan.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
-
-
 class Folder:
     """A folder on a Hadoop file system; it need not exist yet."""
 
@@ -46,6 +42,23 @@ class Folder:
     def has(self, child: str) -> bool:
         return self._system.exists(self._new_path(self / child))
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """Make a folder under a fresh name, and remove just that folder afterwards."""
+        path = self._new_path(self / f"{escape_name(purpose)}-{uuid.uuid4().hex}")
+        self._system.mkdirs(path)
+        try:
+            yield path.toString()
+        finally:
+            self._system.delete(path, True)
+
+    def move(self, child: str, target: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        new_path = self._new_path(self / target)
+        self._system.mkdirs(new_path.getParent())
+        if self._system.exists(new_path) or not self._system.rename(self._new_path(self / child), new_path):
+            raise ConcurrentWriteError(f"{self / child} could not become {self / target}.")
+
     def names(self, pattern: str) -> list[str]:
         """The last path segments of everything that matches a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtally.operators.relational import local_frame
-from railtally.runtime import broadcast_if_small
-from railtally.sources.files import UNSAFE_IN_NAME, Folder, listed_files
+from railtally.runtime import broadcast_if_small, shuffle_partitions
+from railtally.sources.files import UNSAFE_IN_NAME, Folder
 from railtally.sources.large_files import LARGE_FILE_BYTES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -55,10 +57,55 @@ def _scan(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
     return spark.read.load(landing_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
-def _listed_without_row(scan: DataFrame) -> DataFrame:
-    uris = local_frame(scan.sparkSession, [(uri,) for uri in listed_files(scan)], "uri string")
-    listed = uris.selectExpr(*_names_from("uri"), "binary('') AS content")
-    return listed.join(_with_content(scan), ["dataset_id", "file_name"], "left_anti")
+def _arrow_uri(folder: Folder) -> str:
+    uri = quote(folder.uri, safe=":/@")
+    for hadoop, arrow in _ARROW_SCHEMES.items():
+        uri = re.sub(hadoop, arrow, uri)
+    return uri
+
+
+def _without_braces(pattern: str) -> list[str]:
+    """A Hadoop file pattern as the shell patterns that match the same names."""
+    if not (braces := re.search(r"\{([^{}]*)\}", pattern)):
+        return [pattern.replace("[^", "[!")]
+    choices = (pattern[: braces.start()] + choice + pattern[braces.end() :] for choice in braces[1].split(","))
+    return [plain for choice in choices for plain in _without_braces(choice)]
+
+
+def _entries(listed: DataFrame, recursive: bool, pattern: str) -> DataFrame:
+    """Replace each folder, which is a ``uri`` with a null ``size``, by what Spark would see in it."""
+    patterns = _without_braces(pattern)
+
+    # This closure uses nothing else from the package, so the executors need not have it installed.
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for uri in batch["uri"].filter(batch["size"].is_null()).to_pylist():
+                system, path = fs.FileSystem.from_uri(uri)
+                found = [
+                    {"uri": uri + quote(entry.path.removeprefix(path)), "size": entry.size}
+                    for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive))
+                    if not re.search(r"/[._]|\._COPYING_\Z", entry.path.removeprefix(path))
+                    and (any(fnmatchcase(entry.base_name, each) for each in patterns) if entry.is_file else not recursive)
+                ]
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    return listed.select("uri", "size").mapInArrow(expand, "uri string, size long")
+
+
+def list_landing(
+    spark: SparkSession, landing_dir: str, pattern: str = "*.csv", datasets: DataFrame | None = None
+) -> DataFrame:
+    """Each file's ``dataset_id``, ``file_name``, ``uri`` and ``size``, as the executors list them. None is opened.
+
+    With ``datasets``, only the folders of its ``dataset_id`` values are entered.
+    """
+    root = local_frame(spark, [(_arrow_uri(Folder(spark, landing_dir)), None)], "uri string, size long")
+    folders = _entries(root, False, pattern)
+    if datasets is not None:
+        folders = folders.selectExpr("*", *_names_from("concat(uri, '/')")).join(datasets, "dataset_id", "left_semi")
+    files = _entries(folders.repartition(shuffle_partitions(spark)), True, pattern)
+    return files.selectExpr(*_names_from("uri"), "uri", "size")
 
 
 def read_landing(
@@ -71,12 +118,13 @@ def read_landing(
     scan = _scan(spark, landing_dir, pattern)
     has_large = scan.where(f"length > {large_bytes}").count() > 0
     files = _with_content_or_uri(scan, large_bytes) if has_large else _with_content(scan)
-    return files.unionByName(_listed_without_row(scan), allowMissingColumns=True)
+    empty = empty_files(spark, landing_dir, pattern).selectExpr("*", "binary('') AS content")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def empty_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:
     """The files of zero bytes, which Spark lists but gives no row for. Finding them reads no content."""
-    return _listed_without_row(_scan(spark, landing_dir, pattern))
+    return list_landing(spark, landing_dir, pattern).where("size = 0").select("dataset_id", "file_name")
 
 
 def stream_landing(
@@ -89,7 +137,7 @@ def stream_landing(
 
 
 def assign_tables(files: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Add the ``table_name`` that each file feeds, leaving out the files of datasets that are not registered.
+    """Add the ``table_name`` that each file feeds. It is null if the file's dataset is not registered.
 
     ``datasets`` has one row for each ``dataset_id``, or, if it has a ``file_name`` column, for each file.
     """
@@ -97,7 +145,7 @@ def assign_tables(files: DataFrame, datasets: DataFrame) -> DataFrame:
     entries, distinct = datasets.selectExpr("count(dataset_id)", f"count(DISTINCT {', '.join(keys)})").first()
     if entries > distinct:
         raise ValueError("A dataset is registered more than once, so its files would be loaded twice.")
-    return files.join(broadcast_if_small(datasets.select(*keys, "table_name"), entries), keys)
+    return files.join(broadcast_if_small(datasets.select(*keys, "table_name"), entries), keys, "left")
 
 
 def write_landing(files: DataFrame, landing_dir: str) -> None:
@@ -108,9 +156,7 @@ def write_landing(files: DataFrame, landing_dir: str) -> None:
     """
     folder = Folder(files.sparkSession, landing_dir)
     folder.create()
-    root_uri = quote(folder.uri, safe=":/@")
-    for hadoop, arrow in _ARROW_SCHEMES.items():
-        root_uri = re.sub(hadoop, arrow, root_uri)
+    root_uri = _arrow_uri(folder)
 
     # This closure uses nothing else from the package, so the executors need not have it installed.
     def write_partition(rows: Iterator[Row]) -> None:

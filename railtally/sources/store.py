@@ -6,6 +6,7 @@ Layout::
     <store>/<lookup>.parquet or <lookup>.csv     hand-kept lookups
     <store>/loads/<load id>/tables/<table>/      the rows that one load appended
     <store>/loads/<load id>/log/                 that load's log entries
+    <store>/loads/<load id>/history_hashes/      the hashes of the history, kept by the first load of each table
     <store>/_manifests/                          which loads are committed
 
 So a plain folder of Parquet tables is a store without loads. Readers list only the folders of committed loads:
@@ -107,15 +108,19 @@ class RawStore:
         found = run_together(self.spark, {name: partial(self.columns_of, name) for name in (*FEEDS, *self._columns)})
         return {name: columns for name, columns in found.items() if columns}
 
-    def payload_hashes(self, name: str, columns: Sequence[str]) -> DataFrame:
+    def payload_hashes(self, name: str, columns: Sequence[str], load: Load | None = None) -> DataFrame:
         """The ``_row_hash`` that a load would give each stored row.
 
         Only that one column is read of the rows loaded here. The earlier history has digests of another make, so its
-        payloads are hashed afresh, unless ``index_history`` has done that once and for all.
+        payloads are hashed afresh, until a ``load`` or ``index_history`` has stored those hashes for all later ones.
         """
         if name in self._indexes:
             return self._scan("_row_hash string", [self._indexes[name], *self._appended(name)])
-        return self._history_hashes(name, columns).unionByName(self._scan("_row_hash string", self._appended(name)))
+        earlier = self._history_hashes(name, columns)
+        if load and self._history(name):
+            load.history_hashes[name] = f"loads/{load.load_id}/history_hashes/{escape_name(name)}"
+            earlier = write_and_reopen(earlier, self._folder / load.history_hashes[name])
+        return earlier.unionByName(self._scan("_row_hash string", self._appended(name)))
 
     def index_history(self) -> None:
         """Store the hashes of the history from before the first load, so that no later load reads its payloads."""
@@ -161,7 +166,10 @@ class RawStore:
     def commit(self, load: Load, columns: Mapping[str, Sequence[str]], **notes) -> None:
         """Make a load's rows and log entries visible, and record the payload columns of the tables."""
         self._manifest.publish(
-            loads=[*self._loads, load.entry()], columns={**self._columns, **columns}, notes={**self.notes, **notes}
+            loads=[*self._loads, load.entry()],
+            columns={**self._columns, **columns},
+            history_hashes={**self._manifest.content.get("history_hashes", {}), **load.history_hashes},
+            notes={**self.notes, **notes},
         )
 
     def compact(self) -> None:
@@ -236,6 +244,7 @@ class Load:
     folder: str
     tables: set[str] = field(default_factory=set)
     logged: bool = False
+    history_hashes: dict[str, str] = field(default_factory=dict)
 
     @property
     def _timestamp(self) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railtally.functions.expressions import literal
 from railtally.jobs.load import write_new_rows
-from railtally.operators.relational import derive
+from railtally.operators.relational import derive, local_frame
 from railtally.plans.snapshots import FILE
+from railtally.runtime import checkpoint
 from railtally.schemas import REJECTED, ROUTES, Feed
 from railtally.sources.landing import empty_files, stream_landing
 from railtally.sources.published import PublishedTable
@@ -40,28 +41,28 @@ def start_snapshot_ingest(
         if not files.where("large_file IS NOT NULL").count():
             files = files.drop("large_file")
         pending = write_new_rows(derive(files, table_name=literal(feed.name)), store)
-        _report_rejected(store, pending.outcome, batch_id)
+        # A file of zero bytes starts a batch but gives it no row, so those are taken from the folder's listing.
+        empty = empty_files(store.spark, landing_dir, pattern).selectExpr(*FILE, "'empty' AS reason")
+        refused = pending.outcome.where(f"status = '{REJECTED}'").select(*FILE, "reason")
+        _report_rejected(store, refused.unionByName(empty), batch_id)
         pending.commit(batch_id=batch_id)
 
     return start_batches(stream_landing(spark, landing_dir, batch_bytes, pattern), load_batch, store_dir, interval)
 
 
-def rejected_files(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
-    """The files that the stream did not accept, with the ``reason``: 'empty', 'malformed' or 'unknown_columns'.
-
-    Spark never hands a stream a file of zero bytes, so those are taken from the folder's listing.
-    """
-    empty = empty_files(spark, landing_dir).selectExpr(*FILE, "'empty' AS reason")
+def rejected_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The files that the stream did not accept, with the ``reason``: 'empty', 'malformed' or 'unknown_columns'."""
     table = _rejections(RawStore(spark, store_dir))
-    return table.read().unionByName(empty) if table.version else empty
+    return table.read() if table.version else local_frame(spark, [], "dataset_id string, file_name string, reason string")
 
 
 def _rejections(store: RawStore) -> PublishedTable:
     return PublishedTable(store.spark, f"{store.path}/rejected_files")
 
 
-def _report_rejected(store: RawStore, outcome: DataFrame, batch_id: int) -> None:
-    table = _rejections(store)
-    rejected = outcome.where(f"status = '{REJECTED}'").select(*FILE, "reason")
-    if not has_batch(table, batch_id) and not rejected.isEmpty():
-        table.replace(table.read().unionByName(rejected) if table.version else rejected, batch_id=batch_id)
+def _report_rejected(store: RawStore, rejected: DataFrame, batch_id: int) -> None:
+    """Add the files that the table does not list yet, so that a replayed batch adds none."""
+    listed = rejected_files(store.spark, store.path)
+    unlisted = checkpoint(rejected.join(listed, FILE, "left_anti"))
+    if not unlisted.isEmpty():
+        _rejections(store).replace(listed.unionByName(unlisted), batch_id=batch_id)

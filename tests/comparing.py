@@ -22,6 +22,17 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """How many rows each shuffle of a frame wrote when the frame was collected."""
+    counts, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return counts
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
     return exact, tuple(f"{value + 0.0:.6e}" for value in row if isinstance(value, float))

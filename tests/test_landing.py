@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from railtally.jobs.save import save_downloads
-from railtally.sources.landing import read_landing, write_landing
-from tests.builders import download, files_under, frame
+from railtally.sources.landing import list_landing, read_landing, write_landing
+from railtally.sources.large_files import fingerprint_large_files
+from tests.builders import download, files_under, frame, put_file
 
 
 def save(spark, folder, **contents: str) -> dict[str, bool]:
@@ -29,6 +32,35 @@ def test_a_later_run_compares_with_the_folder(spark, tmp_path):
     assert files_under(tmp_path) == {"east/d1.csv": b"a", "east/d3.csv": b"c"}
 
 
+def test_a_download_opens_only_its_predecessor_and_its_namesake(spark, tmp_path, monkeypatch):
+    for name in ("east/d1", "east/d2", "east/d4", "east/d5", "east/d6", "west/d4"):
+        put_file(tmp_path, f"{name}.csv", name)
+    opened = []
+
+    def watched(files):
+        opened.append(sorted(f"{row.dataset_id}/{row.file_name}" for row in files.collect()))
+        return fingerprint_large_files(files)
+
+    monkeypatch.setattr("railtally.jobs.save.fingerprint_large_files", watched)
+
+    assert [save(spark, tmp_path, d3="east/d2"), save(spark, tmp_path, d5="new")] == [{"d3": False}, {"d5": True}]
+    assert opened == [["east/d2.csv"], ["east/d4.csv", "east/d5.csv"]]
+
+
+@pytest.mark.parametrize(("pattern", "count"), [("*", 8), ("*.csv", 6), ("{a,c}[^2].*", 4)])
+def test_the_executors_list_the_files_that_spark_reads_and_the_empty_ones(spark, tmp_path, pattern, count):
+    for dataset, content in (("full", "x"), ("empty", ""), ("_hidden", "")):
+        for name in ("a1.csv", "a2.csv", "b1.csv", "c1.txt", "_draft.csv", ".a1.csv.crc"):
+            put_file(tmp_path, f"{dataset}/{name}", content)
+
+    listed = list_landing(spark, str(tmp_path), pattern)
+
+    sizes = {(*row[:2], len(row.content)) for row in read_landing(spark, str(tmp_path), pattern).collect()}
+    assert set(listed.drop("uri").collect()) == sizes and len(sizes) == count
+    put_file(tmp_path, "later/a1.csv", "")
+    assert listed.count() == count + 1, "the plan holds no list of files"
+
+
 def test_odd_names_survive_and_stay_inside_the_folder(spark, tmp_path):
     names = ["..", "../up", "_hidden", "a b+c", "100%", "%41", "é:[x]*", "k=v"]
     rows = [{"dataset_id": name, "file_name": f"{name}.csv", "content": name[2:]} for name in names]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from railtally.jobs.current_versions import upsert_snapshots
-from railtally.jobs.load import RejectedFilesError, append_unseen_rows, load_snapshots, write_new_rows
+from railtally.jobs.load import RejectedFilesError, append_unseen_rows, load_snapshots, unseen_rows, write_new_rows
 from railtally.operators.versions import latest_version
 from railtally.plans.load_audit import reconcile_log
 from railtally.schemas import LINEAGE, LINES, ROUTE_COMMENT, ROUTES
@@ -16,7 +17,7 @@ from railtally.sources.files import ConcurrentWriteError
 from railtally.sources.landing import assign_tables, read_landing
 from railtally.sources.store import RawStore
 from tests.builders import download, export, files_under, frame, put_file, route_row, write_store
-from tests.comparing import assert_same_frames, assert_same_rows
+from tests.comparing import assert_same_frames, assert_same_rows, physical_plan, shuffled_rows
 
 COMMENT = 'Orage ; voie "B"\nReprise le soir'
 FIRST, SECOND, THIRD = route_row(), route_row(date="2024-02", **{ROUTE_COMMENT: COMMENT}), route_row(date="2024-03")
@@ -49,10 +50,10 @@ def test_a_series_of_snapshots_adds_only_what_is_new(spark, tmp_path):
         "east/5.csv": (export([route_row(date="2024-04")], (*ROUTES.payload, "added")), (None, 0, "rejected")),
         "east/6.csv": ("", (None, 0, "rejected")),
         "east/7.csv": (export([]), (0, 0, "loaded")),
+        "unregistered/1.csv": (export([route_row(date="2024-05")]), (None, 0, "rejected")),
     }
     for name, (text, _) in snapshots.items():
         put_file(landing, name, text)
-    put_file(landing, "unregistered/1.csv", export([route_row(date="2024-05")]))
 
     assert outcomes(load_snapshots(str(landing), store)) == {name: result for name, (_, result) in snapshots.items()}
 
@@ -71,7 +72,7 @@ def test_a_series_of_snapshots_adds_only_what_is_new(spark, tmp_path):
 
     again = outcomes(load_snapshots(str(landing), store))
 
-    assert sorted(again.values(), key=str) == [(None, 0, "rejected")] * 2 + [(None, 0, "skipped_known_file")] * 6
+    assert sorted(again.values(), key=str) == [(None, 0, "rejected")] * 3 + [(None, 0, "skipped_known_file")] * 6
     assert (store.raw(ROUTES).count(), store.log().count()) == (4, 12)
     assert reconcile_log(store.raw_tables(), store.log()).isEmpty()
 
@@ -125,6 +126,30 @@ def test_a_rejected_file_comes_with_its_reason(spark, tmp_path):
     assert [row.reason for row in sorted(result.collect())] == ["malformed", "unknown_columns", "no_such_table"]
 
 
+def test_a_file_of_an_unregistered_dataset_is_rejected_and_stops_a_strict_load(spark, tmp_path):
+    store = new_store(spark, tmp_path / "store")
+    for dataset in ("east", "north"):
+        put_file(tmp_path, f"landing/{dataset}/1.csv", export([FIRST]))
+
+    with pytest.raises(RejectedFilesError, match="north/1.csv"):
+        load_snapshots(f"{tmp_path}/landing", store, strict=True)
+
+    result = load_snapshots(f"{tmp_path}/landing", store)
+    assert dict(result.select("dataset_id", "reason").collect()) == {"east": None, "north": "unregistered"}
+
+
+def test_a_second_load_reads_only_hashes_of_the_history_and_shuffles_only_its_own(spark, tmp_path):
+    history = [route_row(gare_depart=f"STOP {number}") for number in range(500)]
+    store_dir = write_store(tmp_path, route_monthly=history)
+    write_new_rows(files_of(spark, d1=export([FIRST])), RawStore(spark, store_dir)).commit()
+
+    rows = unseen_rows(files_of(spark, d2=export([history[7], FIRST, THIRD])), RawStore(spark, store_dir), ROUTES)
+
+    assert set(re.findall(r"ReadSchema: (\S+)", physical_plan(rows))) == {"struct<_row_hash:string>"}
+    assert [row.date for row in rows.collect()] == ["2024-03"]
+    assert sorted(shuffled_rows(rows)) == [2, 3]
+
+
 def test_a_strict_load_stores_nothing_if_a_file_is_rejected(spark, tmp_path):
     store = new_store(spark, tmp_path)
 
