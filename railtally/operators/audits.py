@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.expressions import is_one_of, labels_or_nulls, literal, only_if
-from railtally.operators.relational import aggregate, derive, fan_out
+from railtally.functions.expressions import labels_or_nulls
+from railtally.operators.relational import aggregate
 
 # Sums of doubles depend a little on the order of adding; a total this close to a limit counts as on it.
 _SUM_NOISE = 1e-9
@@ -24,32 +24,21 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(df, keys, copies="count(*)").where("copies > 1")
 
 
-def duplicate_keys_by_category(df: DataFrame, keys: Sequence[str], category: str, usual: Sequence[str]) -> DataFrame:
-    """The ``duplicate_keys`` of a long table whose key ends in a text column with a few ``usual`` values.
-
-    Those are counted side by side, so the shuffle carries one row for each key and not one for each category too.
-    Any other value is counted in a group of its own.
-    """
-    is_usual = f"coalesce({is_one_of(category, usual)}, false)"
-    grouped = derive(df, _usual=is_usual, _other=only_if(f"NOT {is_usual}", category))
-    counts = {f"_count_{place}": f"count_if({category} = {literal(value)})" for place, value in enumerate(usual)}
-    counts["_count_other"] = "count_if(NOT _usual)"
-    values = [*map(literal, usual), "_other"]
-    rows = ({category: value, "copies": count} for value, count in zip(values, counts, strict=True))
-    return fan_out(aggregate(grouped, [*keys, "_other"], **counts), keys, rows).where("copies > 1")
-
-
-def incomplete_history(df: DataFrame, entity: Sequence[str], period: str) -> DataFrame:
-    """The entities with fewer rows than the table has distinct periods."""
-    periods = aggregate(df, [], table_months=f"count(DISTINCT {period})")
+def incomplete_history(df: DataFrame, entity: Sequence[str], period: str, calendar: DataFrame | None = None) -> DataFrame:
+    """The entities with fewer rows than the table has distinct periods. A ``calendar`` of those saves a scan."""
+    periods = aggregate(df if calendar is None else calendar, [], table_months=f"count(DISTINCT {period})")
     sizes = aggregate(df, entity, row_count="count(*)")
     return sizes.withColumn("table_months", periods.scalar()).where("row_count < table_months")
 
 
+def misses_target(total: str, target: float, tolerance: float) -> str:
+    """Whether a sum of doubles is NaN, or further from the target than the tolerance."""
+    return f"(abs({total} - {target}) > {tolerance + _SUM_NOISE})"
+
+
 def share_totals_off(df: DataFrame, key: str, share: str, target: float, tolerance: float) -> DataFrame:
-    """The keys whose shares add up to NaN, or to a ``total`` further from the target than the tolerance."""
-    totals = aggregate(df, [key], total=f"sum({share})")
-    return totals.where(f"abs(total - {target}) > {tolerance + _SUM_NOISE}")
+    """The keys whose shares add up to a ``total`` that misses the target."""
+    return aggregate(df, [key], total=f"sum({share})").where(misses_target("total", target, tolerance))
 
 
 def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:

@@ -3,24 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.expressions import any_of, is_one_of
-from railtally.operators.audits import duplicate_keys, duplicate_keys_by_category, orphans, share_totals_off, violations
-from railtally.operators.relational import aggregate, local_frame, union_all
+from railtally.functions.expressions import any_of, is_one_of, literal, total
+from railtally.operators.audits import duplicate_keys, misses_target, orphans, share_totals_off, violations
+from railtally.operators.relational import aggregate, fan_out, local_frame, union_all
 
 Models = Mapping[str, DataFrame]
 
 WHOLE_ROW = "*"
 
 
+@dataclass(frozen=True)
+class Tally:
+    """Failures counted by an aggregate over each ``key``, in the rows that meet ``where``.
+
+    With a ``parent``, they count only if that model lacks the key. Tallies of one model and key share a shuffle.
+    """
+
+    key: tuple[str, ...]
+    failures: str
+    where: str = "true"
+    parent: str | None = None
+
+
 @dataclass(frozen=True)
 class Constraint:
     """An expectation on a model: either a condition that marks a failing row, or a function that finds failures.
 
-    ``weight`` says how many failures one found row stands for. Up to ``warn_up_to`` failures are only a warning.
+    The ``tallies`` count its failures without finding them. Up to ``warn_up_to`` failures are only a warning.
     """
 
     model: str
@@ -28,7 +41,7 @@ class Constraint:
     subject: str
     fails_where: str | None = None
     find: Callable[[Models], DataFrame] | None = None
-    weight: str = "1"
+    tallies: tuple[Tally, ...] = ()
     warn_up_to: int = 0
 
     @property
@@ -56,22 +69,30 @@ def expect_unique(model: str, column: str) -> Constraint:
     def find(models: Models) -> DataFrame:
         return duplicate_keys(models[model].where(f"{column} IS NOT NULL"), [column])
 
-    return Constraint(model, "unique", column, find=find)
+    return Constraint(model, "unique", column, find=find, tallies=(Tally((column,), f"int(count({column}) > 1)"),))
 
 
 def expect_primary_key(model: str, column: str) -> tuple[Constraint, Constraint]:
-    return expect_unique(model, column), expect_not_null(model, column)
+    nulls = Tally((column,), f"count(*) - count({column})")
+    return expect_unique(model, column), replace(expect_not_null(model, column), tallies=(nulls,))
 
 
 def expect_unique_combination(model: str, columns: Sequence[str], last_is_usually: Sequence[str] = ()) -> Constraint:
-    """Each repeated combination is one failure. Null equals null. Naming the last column's values only saves time."""
+    """Each repeated combination is one failure. Null equals null.
+
+    Naming the last column's values only saves time: they are counted side by side, grouped by the other columns.
+    """
 
     def find(models: Models) -> DataFrame:
-        if last_is_usually:
-            return duplicate_keys_by_category(models[model], columns[:-1], columns[-1], last_is_usually)
         return duplicate_keys(models[model], columns)
 
-    return Constraint(model, "unique_combination", WHOLE_ROW, find=find)
+    *leading, last = columns
+    tallies = (Tally(tuple(columns), "int(count(*) > 1)"),)
+    if last_is_usually:
+        repeats = total(f"int(count_if({last} = {literal(value)}) > 1)" for value in last_is_usually)
+        unusual = f"{last} IS NULL OR NOT {is_one_of(last, last_is_usually)}"
+        tallies = Tally(tuple(leading), repeats), replace(tallies[0], where=unusual)
+    return Constraint(model, "unique_combination", WHOLE_ROW, find=find, tallies=tallies)
 
 
 def expect_values(model: str, column: str, allowed: Sequence[str]) -> Constraint:
@@ -80,7 +101,8 @@ def expect_values(model: str, column: str, allowed: Sequence[str]) -> Constraint
     def find(models: Models) -> DataFrame:
         return aggregate(models[model].where(f"NOT {is_one_of(column, allowed)}"), [column], row_count="count(*)")
 
-    return Constraint(model, "accepted_values", column, find=find)
+    others = Tally((column,), "max(1)", where=f"NOT {is_one_of(column, allowed)}")
+    return Constraint(model, "accepted_values", column, find=find, tallies=(others,))
 
 
 def expect_parent(model: str, column: str, parent: str) -> Constraint:
@@ -89,7 +111,8 @@ def expect_parent(model: str, column: str, parent: str) -> Constraint:
     def find(models: Models) -> DataFrame:
         return orphans(models[model], models[parent], column)
 
-    return Constraint(model, "relationships", column, find=find, weight="row_count")
+    children = Tally((column,), f"count({column})", parent=parent)
+    return Constraint(model, "relationships", column, find=find, tallies=(children,))
 
 
 def expect_shares_total(model: str, key: str, share: str, tolerance: float, warn_up_to: int = 0) -> Constraint:
@@ -98,23 +121,23 @@ def expect_shares_total(model: str, key: str, share: str, tolerance: float, warn
     def find(models: Models) -> DataFrame:
         return share_totals_off(models[model], key, share, 100, tolerance)
 
-    return Constraint(model, "shares_total", WHOLE_ROW, find=find, warn_up_to=warn_up_to)
+    off = Tally((key,), f"int({misses_target(f'sum({share})', 100, tolerance)})")
+    return Constraint(model, "shares_total", WHOLE_ROW, find=find, tallies=(off,), warn_up_to=warn_up_to)
 
 
 def constraint_report(models: Models, constraints: Sequence[Constraint]) -> DataFrame:
     """One row for each constraint, with its number of failures and the grade 'pass', 'warn' or 'error'.
 
-    All row conditions of a model share one scan, and all counts share the last shuffle.
+    A model's row conditions share one scan, its tallies by one key share one aggregate, and all share the last shuffle.
     """
-    found = [
-        constraint.find(models).selectExpr(f"'{number}' AS check_name", f"bigint({constraint.weight}) AS failures")
-        for number, constraint in enumerate(constraints)
-        if constraint.find
-    ]
     conditions: dict[str, dict[str, str]] = {}
+    groupings: dict[tuple, dict[str, Tally]] = {}
     for number, constraint in enumerate(constraints):
-        if not constraint.find:
+        for tally in constraint.tallies:
+            groupings.setdefault((constraint.model, tally.key, tally.where), {})[str(number)] = tally
+        if not constraint.tallies:
             conditions.setdefault(constraint.model, {})[str(number)] = constraint.fails_where
+    found = [_tallied(models, *grouping, tallies) for grouping, tallies in groupings.items()]
     found += [violations(models[model], rules, ["1L AS failures"]) for model, rules in conditions.items()]
     counts = aggregate(union_all(found), ["check_name"], found="sum(failures)")
 
@@ -130,3 +153,16 @@ def constraint_report(models: Models, constraints: Sequence[Constraint]) -> Data
         "coalesce(found, 0) AS failures",
         "CASE WHEN found IS NULL THEN 'pass' WHEN found <= warn_up_to THEN 'warn' ELSE 'error' END AS status",
     )
+
+
+def _tallied(models: Models, model: str, key: Sequence[str], where: str, tallies: Mapping[str, Tally]) -> DataFrame:
+    """A row of ``check_name`` and ``failures`` for each key and tally that has any."""
+    counts = {f"count_{name}": f"bigint({tally.failures})" for name, tally in tallies.items()}
+    groups, rows = aggregate(models[model].where(where), key, **counts), []
+    for name, tally in tallies.items():
+        failures = f"count_{name}"
+        if tally.parent:
+            known = models[tally.parent].select(*key).distinct().selectExpr("*", f"0L AS excused_{name}")
+            groups, failures = groups.join(known, list(key), "left"), f"coalesce(excused_{name}, {failures})"
+        rows.append({"check_name": literal(name), "failures": failures})
+    return fan_out(groups, [], rows).where("failures > 0")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.expressions import literal
+from railtally.functions.expressions import is_one_of, literal
 from railtally.operators.audits import duplicate_keys, incomplete_history
 from railtally.operators.periods import missing_periods
-from railtally.operators.relational import aggregate, local_frame, union_all
+from railtally.operators.relational import aggregate, derive, local_frame, union_all
 from railtally.plans import raw_checks
 from railtally.plans.raw_checks import RawTables
-from railtally.schemas import FEEDS, INTERCITY, ROUTES
+from railtally.runtime import checkpoint
+from railtally.schemas import FEEDS, INTERCITY, ROUTES, Feed
 
 
 def profile_tables(tables: RawTables) -> DataFrame:
@@ -28,31 +29,43 @@ def profile_tables(tables: RawTables) -> DataFrame:
     return names.join(profiles, "table_name", "left").fillna(0, ["row_count", "months"])
 
 
+def _hits_by_date(raw: DataFrame, feed: Feed) -> DataFrame:
+    """For each date text of a table: how many rows meet the condition of each row check and of each month check."""
+    checks = raw_checks.checks_of(feed, (*raw_checks.ROW_CHECKS, *raw_checks.MISSING_MONTH_CHECKS))
+    hits = ", ".join(f"{literal(check.name)}, count_if({check.condition})" for check in checks)
+    by_date = aggregate(raw_checks.with_numbers(raw, feed), ["date"], hits=f"map({hits})")
+    return derive(by_date, table_name=literal(feed.name))
+
+
 def _findings(tables: RawTables) -> list[DataFrame]:
     """Frames of table, check, how many findings the row stands for, and the missing month if it is one."""
+    dates = checkpoint(union_all(_hits_by_date(tables[name], feed) for name, feed in FEEDS.items()))
 
     def counted(found: DataFrame, labels: tuple[str, str], weight: str = "1L", month: str = "NULL") -> DataFrame:
         return found.selectExpr(*labels, f"{weight} AS weight", f"string({month}) AS missing_month")
 
-    frames = []
-    for name, feed in FEEDS.items():
-        rows = raw_checks.offending_rows(tables[name], raw_checks.checks_of(feed, raw_checks.ROW_CHECKS), [])
-        frames.append(counted(rows, ("table_name", "check_name")))
+    def dates_of(feed: Feed) -> DataFrame:
+        return dates.where(f"table_name = {literal(feed.name)}")
+
+    hits = dates.selectExpr("table_name", "explode(hits) AS (check_name, found)")
+    row_checks = is_one_of("check_name", {check.name: None for check in raw_checks.ROW_CHECKS})
+    by_key = derive(raw_checks.route_key_findings(tables[ROUTES.name]), table_name=literal(ROUTES.name))
+    frames = [counted(found, ("table_name", "check_name"), "found") for found in (hits.where(row_checks), by_key)]
     for check in raw_checks.MISSING_MONTH_CHECKS:
-        gaps = missing_periods(tables[check.feed.name], "date", check.condition)
+        gaps = missing_periods(dates_of(check.feed), "date", f"hits[{literal(check.name)}] > 0")
         frames.append(counted(gaps, check.labels, month="missing_month"))
-    for check in raw_checks.DUPLICATE_KEY_CHECKS:
+    for check in raw_checks.checks_of(INTERCITY, raw_checks.DUPLICATE_KEY_CHECKS):
         frames.append(counted(duplicate_keys(tables[check.feed.name], check.feed.key), check.labels))
     for check in raw_checks.SHORT_HISTORY_CHECKS:
-        frames.append(counted(incomplete_history(tables[check.feed.name], check.feed.entity, "date"), check.labels))
-    overlaps = raw_checks.service_overlap_sizes(tables[ROUTES.name])
-    return [*frames, counted(overlaps, raw_checks.SERVICE_OVERLAP_CHECK.labels, "international_rows * national_rows")]
+        short = incomplete_history(tables[check.feed.name], check.feed.entity, "date", dates_of(check.feed))
+        frames.append(counted(short, check.labels))
+    return frames
 
 
 def count_findings(tables: RawTables, name_changes: DataFrame) -> DataFrame:
     """One row for each check, also if it finds nothing: how much it affects, what to do, and any missing months.
 
-    All row checks of a table share one scan. The checks on keys read only the key columns.
+    All row and month checks of a table share one scan. The checks on keys read only the key columns.
     """
     flagged = {**tables, INTERCITY.name: raw_checks.with_retired_flags(tables[INTERCITY.name], name_changes)}
     check = ["table_name", "check_name"]

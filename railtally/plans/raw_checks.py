@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from railtally.functions.cleaning import outside_percent_range
-from railtally.functions.expressions import all_present, any_of, labels_that_apply, literal, total
+from railtally.functions.expressions import all_present, any_of, labels_that_apply, literal, only_if, total
 from railtally.functions.parsing import as_number
 from railtally.operators.audits import duplicate_keys, incomplete_history, violations
 from railtally.operators.periods import missing_periods
-from railtally.operators.relational import aggregate, lookup_with_default, union_all
+from railtally.operators.relational import aggregate, derive, fan_out, lookup_with_default, union_all
 from railtally.operators.skew import match_categories
 from railtally.runtime import as_lookup
 from railtally.schemas import AXES, FEEDS, INTERCITY, LINES, REGIONS, ROUTE_COUNTS, ROUTE_SHARES, ROUTES, Feed
@@ -231,3 +231,24 @@ def service_overlap_sizes(routes: DataFrame) -> DataFrame:
         national_rows=f"count_if({_NATIONAL})",
     )
     return sizes.where("international_rows > 0 AND national_rows > 0")
+
+
+def route_key_findings(routes: DataFrame) -> DataFrame:
+    """Rows of ``check_name`` and ``found`` that add up to the repeated keys and to the service overlaps, in one shuffle.
+
+    The two services and a null one are counted side by side. Any other service has a group of its own.
+    """
+    keys = aggregate(
+        derive(routes, other_service=only_if(f"NOT ({_INTERNATIONAL} OR {_NATIONAL})", "service")),
+        [*_STATION_PAIR_MONTH, "other_service"],
+        international=f"count_if({_INTERNATIONAL})",
+        national=f"count_if({_NATIONAL})",
+        copies="count(*)",
+    )
+    found = {
+        DUPLICATE_KEY_CHECKS[0]: total(
+            f"bigint({copies} > 1)" for copies in ("international", "national", "copies - international - national")
+        ),
+        SERVICE_OVERLAP_CHECK: only_if(all_present(_STATION_PAIR_MONTH), "international * national"),
+    }
+    return fan_out(keys, [], ({"check_name": literal(check.name), "found": count} for check, count in found.items()))

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 from railtally.cli import QUERIES
-from railtally.runtime import session_setting
+from railtally.operators.constraints import constraint_report
+from railtally.plans import quality_report
+from railtally.plans.build_tests import MART_TESTS
+from railtally.plans.marts import MART_LOOKUPS, MART_SOURCES, star_models
+from railtally.plans.staging import stage_routes
+from railtally.runtime import checkpoint, session_setting
 from railtally.schemas import ROUTES, VERSION_ORDER
+from railtally.sources.store import RawStore
 from tests.comparing import physical_plan
 
 SHUFFLES = {
@@ -40,3 +47,29 @@ def test_monthly_punctuality_reads_three_of_the_twenty_values(spark, sample_stor
 
     assert read == {*ROUTES.key, *VERSION_ORDER, "nb_train_prevu", "nb_annulation", "nb_train_retard_arrivee"}
     assert "PushedFilters: [IsNotNull(date)" in plan
+
+
+def test_the_findings_scan_the_routes_three_times(spark, sample_store, monkeypatch):
+    store, plans = RawStore(spark, sample_store), []
+
+    def noted(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(quality_report, "checkpoint", noted)
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plans.append(physical_plan(quality_report.count_findings(store.raw_tables(), store.lookup("name_changes"))))
+
+    scans = Counter(re.findall(r"Location: .*?/(\w+)_monthly\.parquet", "".join(plans)))
+    assert scans == {"route": 3, "region": 2, "intercity": 2, "line": 1, "axis": 1, "national": 1}
+
+
+def test_the_tests_of_the_cause_fact_share_one_shuffle_by_its_key(spark, sample_store, tmp_path):
+    store = RawStore(spark, sample_store)
+    models = star_models(stage_routes(store.raw(ROUTES)), *map(store.lookup, MART_LOOKUPS))
+    stored = {mart: spark.read.schema(models[mart].schema).parquet(str(tmp_path)) for mart in MART_SOURCES}
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = physical_plan(constraint_report(stored, [test for test in MART_TESTS if test.model == "fact_delay_cause"]))
+
+    assert len(re.findall(r"Exchange hashpartitioning\(punctuality_key#\d+, \d", plan)) == 2, "its own and its parent's"
