@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.jobs.build import Build, build_marts, register_views
+from railtally.jobs.build import Build, build_clean_marts, build_marts, register_views
+from railtally.jobs.dashboard import control_totals, read_dashboard
 from railtally.jobs.fact_refresh import refresh_fact
 from railtally.jobs.forecast import evaluate_forecast, publish_forecast
 from railtally.jobs.load import load_snapshots
@@ -51,6 +52,8 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
     "table": {"choices": FOLLOWERS, "help": "what to maintain"},
     "--strict": {"action": "store_true", "help": "fail on a rejected file or an invalid month"},
+    "--clean": {"action": "store_true", "help": "set failing rows and colliding routes aside, and build from the rest"},
+    "--marts": {"help": "read the released marts in this folder instead of the raw history, if the query can"},
     "--create-tables": {"action": "store_true", "help": "create missing tables from their first file"},
     "--pattern": {"default": "*.csv", "help": "consider only files whose name matches (default: %(default)s)"},
     "--feed": {"choices": FEEDS, "default": ROUTES.name, "help": "table that the files feed (default: %(default)s)"},
@@ -110,13 +113,25 @@ def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild and test the star schema, and release the marts that pass."""
-    return _show_build(build_marts(RawStore(spark, options.store), options.marts, options.strict), options)
+    build = build_clean_marts if options.clean else build_marts
+    return _show_build(build(RawStore(spark, options.store), options.marts, options.strict), options)
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the dashboard's measures from the released marts alone."""
+    _show(read_dashboard(spark, options.marts), options)
+
+
+def _totals(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give each released mart's rows and control total, for readers to check their copy against."""
+    _show(control_totals(spark, options.marts), options)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Save, load, check and build in one run."""
     downloads, store = spark.read.parquet(options.downloads), RawStore(spark, options.store)
-    done = refresh(downloads, store, options.output, strict=options.strict, create_tables=options.create_tables)
+    switches = {name: getattr(options, name) for name in ("strict", "create_tables", "clean")}
+    done = refresh(downloads, store, options.output, **switches)
     return _show_build(done.build, options)
 
 
@@ -138,7 +153,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load snapshot files as they land."""
     feed = FEEDS[options.feed]
     start_snapshot_ingest(spark, options.landing, options.store, feed, options.every).awaitTermination()
-    _show(rejected_files(spark, options.landing, options.store), options)
+    _show(rejected_files(spark, options.store), options)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,7 +164,10 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a store."""
-    _show(QUERIES[options.name](spark, options.store), options)
+    query, from_marts = QUERIES[options.name], {"marts_dir": options.marts} if options.marts else {}
+    if not from_marts.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} needs the raw tables, and cannot be answered from the marts.")
+    _show(query(spark, options.store, **from_marts), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -165,13 +183,15 @@ _COMMANDS = {
     "index": (_index, ["store"]),
     "compact": (_compact, ["store"]),
     "quality": (_quality, ["store", "output"]),
-    "build": (_build, ["store", "marts", "--strict"]),
-    "refresh": (_refresh, ["downloads", "store", "output", "--strict", "--create-tables"]),
+    "build": (_build, ["store", "marts", "--strict", "--clean"]),
+    "dashboard": (_dashboard, ["marts", "--save"]),
+    "totals": (_totals, ["marts"]),
+    "refresh": (_refresh, ["downloads", "store", "output", "--strict", "--create-tables", "--clean"]),
     "refresh-fact": (_refresh_fact, ["store", "output"]),
     "forecast": (_forecast, ["store", "marts"]),
     "watch": (_watch, ["landing", "store", "--feed", "--every"]),
     "follow": (_follow, ["table", "inbox", "output", "--every"]),
-    "query": (_query, ["name", "store", "--save"]),
+    "query": (_query, ["name", "store", "--marts", "--save"]),
     "sql": (_sql, ["statement", "store", "marts", "--save"]),
 }
 

@@ -15,10 +15,15 @@ def sum_where(condition: str, value: str) -> str:
     return f"sum({only_if(condition, value)})"
 
 
-def paired_ratio(numerator: str, denominator: str) -> str:
-    """Aggregate: a sum over a sum, on the rows that have both, so that a blanked value does not count as zero."""
+def paired_sums(numerator: str, denominator: str) -> tuple[str, str]:
+    """Aggregates: both sums over the rows that have both values, so that a blanked value does not count as zero."""
     both = all_present([numerator, denominator])
-    return f"try_divide({sum_where(both, numerator)}, {sum_where(both, denominator)})"
+    return sum_where(both, numerator), sum_where(both, denominator)
+
+
+def paired_ratio(numerator: str, denominator: str) -> str:
+    """Aggregate: one of the ``paired_sums`` over the other."""
+    return f"try_divide({', '.join(paired_sums(numerator, denominator))})"
 
 
 def weighted_mean(value: str, weight: str) -> str:

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from railtally.jobs.quarantine import quarantine_invalid_months
+from railtally.jobs.quarantine import quarantine_invalid_months, set_rows_aside
 from railtally.operators.constraints import constraint_report
-from railtally.operators.relational import local_frame
+from railtally.operators.relational import derive, local_frame
 from railtally.plans.build_tests import MART_TESTS, STAGING_TESTS
 from railtally.plans.marts import MART_LOOKUPS, MART_SOURCES, star_models, star_panel
 from railtally.plans.staging import stage_routes
 from railtally.runtime import checkpoint, run_together
 from railtally.schemas import ROUTES
 from railtally.sources.published import PublishedTable
+from railtally.sources.releases import Releases
 from railtally.sources.store import RawStore
 
 STAGED = "stage_route_monthly"
+CLEAN = "clean_rows"
 GRADES = "test_grades"
 
 _SUMMARY_SCHEMA = "mart string, row_count bigint, failed_tests bigint, released boolean"
@@ -27,7 +29,10 @@ _SUMMARY_SCHEMA = "mart string, row_count bigint, failed_tests bigint, released
 
 @dataclass(frozen=True)
 class Build:
-    """One build: all models by name, with the marts as written, released or not; test grades; a row for each mart."""
+    """One build: all models by name, with the marts as written, released or not; test grades; a row for each mart.
+
+    A released mart can be read through this object until the next release takes its place.
+    """
 
     models: dict[str, DataFrame]
     grades: DataFrame
@@ -39,35 +44,31 @@ class Build:
 
 
 def build_marts(store: RawStore, marts_dir: str, strict: bool = False) -> Build:
-    """Build the five marts in full, each in its own folder under ``marts_dir``.
+    """Build the five marts in full, and release each as the plain Parquet folder ``<marts_dir>/<mart>``.
 
     A mart replaces the one that readers use only if no test of it or of its sources ends in an error. The staged
     panel, the test grades and the rows with an invalid month are published next to the marts; with ``strict`` such a
     row fails the build. The staged and intermediate models become temporary views under their names.
     """
-    spark = store.spark
-    models = star_models(_publish_staged(store, marts_dir, strict), *map(store.lookup, MART_LOOKUPS))
-    tables = {name: PublishedTable(spark, f"{marts_dir}/{name}") for name in (*MART_SOURCES, GRADES)}
-
-    writes = {mart: partial(tables[mart].draft, models[mart]) for mart in MART_SOURCES}
-    drafts = run_together(spark, {**writes, GRADES: lambda: checkpoint(constraint_report(models, STAGING_TESTS))})
-    staging_grades = drafts.pop(GRADES)
-    written = {**models, **{mart: draft.rows for mart, draft in drafts.items()}}
+    raw = store.raw(ROUTES)
+    quarantine_invalid_months(raw, marts_dir, strict)
+    PublishedTable(store.spark, f"{marts_dir}/{STAGED}").replace(stage_routes(raw).drop("_row_hash"))
+    return _build_from(STAGED, store, marts_dir)
 
-    def publish_grades() -> DataFrame:
-        return tables[GRADES].replace(staging_grades.unionByName(constraint_report(written, MART_TESTS)).coalesce(1))
 
-    sizes = run_together(spark, {GRADES: publish_grades, **{mart: written[mart].count for mart in MART_SOURCES}})
-    grades = sizes.pop(GRADES)
+def build_clean_marts(store: RawStore, marts_dir: str, strict: bool = False, raw: DataFrame | None = None) -> Build:
+    """Like ``build_marts``, after setting aside the rows that would fail a test and the routes that share a key.
 
-    failed_tests = _failed_tests(grades)
-    for mart, draft in drafts.items():
-        if not failed_tests[mart]:
-            tables[mart].publish(draft)
-
-    _register({name: model for name, model in models.items() if name not in MART_SOURCES})
-    summary = [(mart, sizes[mart], failed, not failed) for mart, failed in failed_tests.items()]
-    return Build(written, grades, local_frame(spark, summary, _SUMMARY_SCHEMA))
+    Those go to the table ``quarantined_rows`` with their reasons; nothing is repaired. The summary also gives
+    ``rows_kept`` and ``rows_set_aside``. ``raw`` takes the place of the store's route rows, to rebuild a past state.
+    """
+    raw = store.raw(ROUTES) if raw is None else raw
+    quarantine_invalid_months(raw, marts_dir, strict)
+    aside, kept = set_rows_aside(stage_routes(raw), marts_dir, colliding_routes=True)
+    steps = {"build": partial(_build_from, CLEAN, store, marts_dir), "kept": kept.count, "aside": aside.count}
+    done = run_together(store.spark, steps)
+    summary = derive(done["build"].summary, rows_kept=f"{done['kept']}L", rows_set_aside=f"{done['aside']}L")
+    return replace(done["build"], summary=summary)
 
 
 def register_views(store: RawStore, marts_dir: str) -> list[str]:
@@ -75,25 +76,48 @@ def register_views(store: RawStore, marts_dir: str) -> list[str]:
 
     Returns the names. A mart that was never released has none.
     """
-    spark = store.spark
-    staged = PublishedTable(spark, f"{marts_dir}/{STAGED}").read()
-    models = star_models(staged, *map(store.lookup, MART_LOOKUPS))
-    published = {name: PublishedTable(spark, f"{marts_dir}/{name}") for name in (*MART_SOURCES, GRADES)}
+    grades, releases = PublishedTable(store.spark, f"{marts_dir}/{GRADES}"), Releases(store.spark, marts_dir)
+    models = _models(grades.notes.get("panel", STAGED), store, marts_dir)
     views = {
         **store.raw_tables(),
         "load_log": store.log(),
+        GRADES: grades.read(),
         **{name: model for name, model in models.items() if name not in MART_SOURCES},
-        **{name: table.read() for name, table in published.items() if table.version},
+        **{mart: releases.read(mart) for mart in MART_SOURCES if releases.has(mart)},
     }
     _register(views)
     return list(views)
 
 
-def _publish_staged(store: RawStore, marts_dir: str, strict: bool) -> DataFrame:
-    """Stage the routes once for all marts and tests."""
-    raw = store.raw(ROUTES)
-    quarantine_invalid_months(raw, marts_dir, strict)
-    return PublishedTable(store.spark, f"{marts_dir}/{STAGED}").replace(stage_routes(raw).drop("_row_hash"))
+def _models(panel: str, store: RawStore, marts_dir: str) -> dict[str, DataFrame]:
+    staged = PublishedTable(store.spark, f"{marts_dir}/{panel}").read().drop("_row_hash")
+    return star_models(staged, *map(store.lookup, MART_LOOKUPS))
+
+
+def _build_from(panel: str, store: RawStore, marts_dir: str) -> Build:
+    """Draft the marts from the published table named ``panel``, test the drafts, and release those that pass."""
+    spark, models, releases = store.spark, _models(panel, store, marts_dir), Releases(store.spark, marts_dir)
+    for mart in MART_SOURCES:
+        releases.restore(mart)
+
+    writes = {mart: partial(releases.draft, mart, models[mart]) for mart in MART_SOURCES}
+    drafts = run_together(spark, {**writes, GRADES: lambda: checkpoint(constraint_report(models, STAGING_TESTS))})
+    staging_grades = drafts.pop(GRADES)
+    written = {**models, **drafts}
+
+    def publish_grades() -> DataFrame:
+        grades = staging_grades.unionByName(constraint_report(written, MART_TESTS)).coalesce(1)
+        return PublishedTable(spark, f"{marts_dir}/{GRADES}").replace(grades, panel=panel)
+
+    sizes = run_together(spark, {GRADES: publish_grades, **{mart: draft.count for mart, draft in drafts.items()}})
+    grades = sizes.pop(GRADES)
+
+    failed_tests = _failed_tests(grades)
+    written |= {mart: releases.release(mart, draft) for mart, draft in drafts.items() if not failed_tests[mart]}
+
+    _register({name: model for name, model in models.items() if name not in MART_SOURCES})
+    summary = [(mart, sizes[mart], failed, not failed) for mart, failed in failed_tests.items()]
+    return Build(written, grades, local_frame(spark, summary, _SUMMARY_SCHEMA))
 
 
 def _failed_tests(grades: DataFrame) -> dict[str, int]:

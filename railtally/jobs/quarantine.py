@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from railtally.plans.diagnostics import with_quarantine_reasons
+from railtally.plans.diagnostics import with_collision_reason, with_quarantine_reasons
 from railtally.plans.staging import invalid_month_rows
-from railtally.runtime import checkpoint, run_together
+from railtally.runtime import run_together, temporary_folder, write_and_reopen
 from railtally.sources.published import PublishedTable
 
 
@@ -33,14 +33,25 @@ def quarantine_failing_rows(staged: DataFrame, output_dir: str) -> DataFrame:
 
     Returns the quarantined rows. Every staged row is in exactly one of the two tables.
     """
+    return set_rows_aside(staged, output_dir)[0]
+
+
+def set_rows_aside(staged: DataFrame, output_dir: str, colliding_routes: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Publish and return ``quarantined_rows`` and ``clean_rows``.
+
+    With ``colliding_routes``, the routes that would share a key in the marts are quarantined too.
+    """
     spark = staged.sparkSession
-    judged = checkpoint(with_quarantine_reasons(staged))
-    failing, clean = judged.where("size(reasons) > 0"), judged.where("size(reasons) = 0").drop("reasons")
-    written = run_together(
-        spark,
-        {
-            "failing": lambda: PublishedTable(spark, f"{output_dir}/quarantined_rows").replace(failing),
-            "clean": lambda: PublishedTable(spark, f"{output_dir}/clean_rows").replace(clean),
-        },
-    )
-    return written["failing"]
+    with temporary_folder(spark, "judged") as folder:
+        judged = write_and_reopen(with_quarantine_reasons(staged), f"{folder}/rows")
+        if colliding_routes:
+            judged = with_collision_reason(judged)
+        failing, clean = judged.where("size(reasons) > 0"), judged.where("size(reasons) = 0").drop("reasons")
+        written = run_together(
+            spark,
+            {
+                "failing": lambda: PublishedTable(spark, f"{output_dir}/quarantined_rows").replace(failing),
+                "clean": lambda: PublishedTable(spark, f"{output_dir}/clean_rows").replace(clean),
+            },
+        )
+    return written["failing"], written["clean"]

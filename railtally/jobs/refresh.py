@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from railtally.jobs.build import Build, build_marts
+from railtally.jobs.build import Build, build_clean_marts, build_marts
 from railtally.jobs.load import load_snapshots
 from railtally.jobs.quality import publish_quality_report
 from railtally.jobs.save import save_downloads
@@ -32,20 +32,23 @@ def refresh(
     *,
     strict: bool = False,
     create_tables: bool = False,
+    clean: bool = False,
 ) -> Refresh:
     """Take downloads all the way to the marts, using ``landing``, ``quality`` and ``marts`` under ``output_dir``.
 
     Each stage starts from what is stored, so a refresh that stopped anywhere is finished by running it again.
-    The report and the build both need only the finished load, and run side by side.
+    The report and the build both need only the finished load, and run side by side. With ``clean``, the
+    build first sets aside the rows that would hold a mart back.
     """
     landing_dir = f"{output_dir}/landing"
     saved = save_downloads(downloads, landing_dir)
     loaded = load_snapshots(landing_dir, store, datasets, strict=strict, create_tables=create_tables, pattern="*")
+    build = build_clean_marts if clean else build_marts
     done = run_together(
         store.spark,
         {
             "findings": lambda: publish_quality_report(store, f"{output_dir}/quality"),
-            "build": lambda: build_marts(store, f"{output_dir}/marts", strict),
+            "build": lambda: build(store, f"{output_dir}/marts", strict),
         },
     )
     return Refresh(saved, loaded, **done)

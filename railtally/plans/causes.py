@@ -22,7 +22,11 @@ def cause_mix(panel: DataFrame, causes: DataFrame, by: Sequence[str]) -> DataFra
     """
     group = ["service", *by]
     sums = {share: f"sum({allocate_by_share(share, 'trains_late_arrival')})" for share in SHARES}
-    estimates = by_cause(aggregate(panel, group, **sums), group, causes, "est_late_trains")
+    return with_cause_shares(by_cause(aggregate(panel, group, **sums), group, causes, "est_late_trains"), group)
+
+
+def with_cause_shares(estimates: DataFrame, group: Sequence[str]) -> DataFrame:
+    """To one row for each group and cause, add the group's ``est_total`` and the cause's ``est_share`` of it."""
     totalled = derive(estimates, est_total=f"sum(est_late_trains) OVER (PARTITION BY {', '.join(group)})")
     return derive(totalled, est_share="try_divide(est_late_trains, est_total)")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railtally.functions.calendar import year_of
 from railtally.functions.cleaning import outside_percent_range
@@ -24,7 +25,7 @@ from railtally.operators.versions import latest_version, loaded_before
 from railtally.plans.build_tests import LATE_OVER_RAN, SHARE_TOLERANCE
 from railtally.plans.marts import ROUTE_KEY, route_history
 from railtally.plans.staging import BLANKING_RULES, INVALID_MONTH, TYPED_VALUES, type_keys
-from railtally.runtime import checkpoint
+from railtally.runtime import broadcast_if_small, checkpoint
 from railtally.schemas import ROUTE, ROUTE_MONTH, ROUTES, SERVICES, SHARES
 
 # Why a staged row can be set aside. ``copies`` is the number of staged rows with its key.
@@ -86,6 +87,15 @@ def with_quarantine_reasons(staged: DataFrame) -> DataFrame:
     return derive(_with_copies(staged), reasons=labels_that_apply(QUARANTINE_REASONS)).drop("copies")
 
 
+def with_collision_reason(judged: DataFrame) -> DataFrame:
+    """Give the reason 'route_key_collision' to the sound rows of routes that share a key with another sound route."""
+    sound = "size(reasons) = 0"
+    shared = route_key_collisions(route_history(judged.where(sound))).selectExpr("route_key AS shared_key").distinct()
+    marked = judged.join(broadcast_if_small(checkpoint(shared)), F.expr(f"{ROUTE_KEY} = shared_key"), "left")
+    reasons = f"IF({sound} AND shared_key IS NOT NULL, array('route_key_collision'), reasons)"
+    return derive(marked, reasons=reasons).drop("shared_key")
+
+
 def cleaning_impact(raw: DataFrame) -> DataFrame:
     """How many rows each staging rule drops or changes. A row can count under several rules."""
     changes = {

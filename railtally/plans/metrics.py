@@ -1,6 +1,6 @@
 """Punctuality, delay and cancellation metrics.
 
-``panel`` is ``route_panel`` over the raw table, or ``star_panel`` over the marts. Every metric stays within one
+``panel`` is ``route_panel`` over the raw table, or ``mart_panel`` over the marts. Every metric stays within one
 service, because the same trains can be reported as both National and International.
 """
 
@@ -22,6 +22,11 @@ from railtally.schemas import ROUTE
 
 TRAIN_SUMS = {"trains_ran": "sum(trains_ran)", "trains_late_arrival": "sum(trains_late_arrival)"}
 RATE = on_time_rate("trains_late_arrival", "trains_ran")
+# Each rate's trains, and those that they are a share of. Rows that cancel more than they plan have no trains that ran.
+SEVERITY_RATES = {
+    "cancellation_rate": (only_if("trains_ran IS NOT NULL", "trains_cancelled"), "trains_planned"),
+    **{f"late_{kind}_rate": (f"trains_late_{kind}", "trains_ran") for kind in ("departure", "15", "30", "60")},
+}
 
 OVER_ROUTE_MONTHS = f"PARTITION BY {', '.join(ROUTE)} ORDER BY {month_index()}"
 
@@ -55,13 +60,7 @@ def severity_rates(panel: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Rows that cancel more trains than they plan stay out of the cancellation rate.
     """
-    lateness = ("late_departure", "late_15", "late_30", "late_60")
-    return aggregate(
-        panel,
-        ["service", *by],
-        cancellation_rate=paired_ratio(only_if("trains_ran IS NOT NULL", "trains_cancelled"), "trains_planned"),
-        **{f"{kind}_rate": paired_ratio(f"trains_{kind}", "trains_ran") for kind in lateness},
-    )
+    return aggregate(panel, ["service", *by], **{name: paired_ratio(*ratio) for name, ratio in SEVERITY_RATES.items()})
 
 
 def route_pair_punctuality(panel: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally.plans import staging
+from railtally.plans.dashboard import mart_panel
+from railtally.plans.marts import with_minutes
 from railtally.schemas import ROUTES
+from railtally.sources.releases import Releases
 from railtally.sources.store import RawStore
 
 # Where queries that compare the store with its own past look back to, unless told otherwise.
@@ -24,5 +27,12 @@ def route_panel(spark: SparkSession, store_dir: str) -> DataFrame:
     return staging.route_panel(raw_routes(spark, store_dir))
 
 
+def metric_panel(spark: SparkSession, store_dir: str, marts_dir: str | None) -> DataFrame:
+    """The panel with its total minutes: from the released marts if their folder is given, else staged from the store."""
+    if marts_dir is None:
+        return with_minutes(route_panel(spark, store_dir))
+    return mart_panel(*map(Releases(spark, marts_dir).read, ("fact_punctuality", "dim_route")))
+
+
 def lookup(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     return RawStore(spark, store_dir).lookup(name)

@@ -1,4 +1,7 @@
-"""The figures of the punctuality dashboard. Each is a sum over a sum, within one service."""
+"""The figures of the punctuality dashboard. Each is a sum over a sum, within one service.
+
+With ``marts_dir``, a query reads the released marts there instead of staging the raw history again.
+"""
 
 from __future__ import annotations
 
@@ -7,60 +10,63 @@ from pyspark.sql import DataFrame, SparkSession
 from railtally.functions.calendar import quarter_label, year_of
 from railtally.functions.routes import ENDS
 from railtally.operators.relational import derive
-from railtally.plans import causes, disruptions, metrics
-from railtally.plans.marts import with_minutes
-from railtally.queries.inputs import lookup, route_panel
+from railtally.plans import causes, dashboard, disruptions, metrics
+from railtally.queries.inputs import lookup, metric_panel, route_panel
+from railtally.sources.releases import Releases
 
 
-def punctuality_by_month(spark: SparkSession, store_dir: str) -> DataFrame:
+def punctuality_by_month(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give the share of trains that arrived on time, for each service and month."""
-    return metrics.punctuality(route_panel(spark, store_dir), ["month_start"])
+    return metrics.punctuality(metric_panel(spark, store_dir, marts_dir), ["month_start"])
 
 
-def weighted_delay_averages(spark: SparkSession, store_dir: str) -> DataFrame:
+def weighted_delay_averages(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give each route's yearly average delay and journey time, weighted by trains."""
-    return metrics.weighted_averages(with_minutes(metrics.with_year(route_panel(spark, store_dir))), [*ENDS, "year"])
+    panel = metric_panel(spark, store_dir, marts_dir)
+    return metrics.weighted_averages(metrics.with_year(panel), [*ENDS, "year"])
 
 
-def cancellation_and_severity_rates(spark: SparkSession, store_dir: str) -> DataFrame:
+def cancellation_and_severity_rates(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give the rates of cancellation, late departure and long delay for each service and quarter."""
-    quarters = derive(route_panel(spark, store_dir), year=year_of(), quarter=quarter_label())
+    quarters = derive(metric_panel(spark, store_dir, marts_dir), year=year_of(), quarter=quarter_label())
     return metrics.severity_rates(quarters, ["year", "quarter"])
 
 
-def route_pair_punctuality(spark: SparkSession, store_dir: str) -> DataFrame:
+def route_pair_punctuality(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give punctuality for each station pair, with both directions combined."""
-    return metrics.route_pair_punctuality(route_panel(spark, store_dir))
+    return metrics.route_pair_punctuality(metric_panel(spark, store_dir, marts_dir))
 
 
-def punctuality_cube(spark: SparkSession, store_dir: str) -> DataFrame:
+def punctuality_cube(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give each service's totals for every combination of year, season and capital-hub flag."""
-    return metrics.punctuality_cube(route_panel(spark, store_dir))
+    return metrics.punctuality_cube(metric_panel(spark, store_dir, marts_dir))
 
 
-def country_corridor_punctuality(spark: SparkSession, store_dir: str) -> DataFrame:
+def country_corridor_punctuality(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give yearly punctuality between countries."""
-    return metrics.corridor_punctuality(route_panel(spark, store_dir), lookup(spark, store_dir, "foreign_stations"))
+    panel = metric_panel(spark, store_dir, marts_dir)
+    return metrics.corridor_punctuality(panel, lookup(spark, store_dir, "foreign_stations"))
 
 
-def worst_routes_by_year(spark: SparkSession, store_dir: str) -> DataFrame:
+def worst_routes_by_year(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Rank the ten least punctual routes of each service and year."""
-    return metrics.worst_routes(route_panel(spark, store_dir))
+    return metrics.worst_routes(metric_panel(spark, store_dir, marts_dir))
 
 
-def station_punctuality(spark: SparkSession, store_dir: str) -> DataFrame:
+def station_punctuality(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give each station's yearly departure and arrival punctuality."""
-    return metrics.station_punctuality(route_panel(spark, store_dir))
+    return metrics.station_punctuality(metric_panel(spark, store_dir, marts_dir))
 
 
-def rolling_route_punctuality(spark: SparkSession, store_dir: str) -> DataFrame:
+def rolling_route_punctuality(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give each route's punctuality over the trailing twelve calendar months."""
-    return metrics.rolling_punctuality(route_panel(spark, store_dir))
+    return metrics.rolling_punctuality(metric_panel(spark, store_dir, marts_dir))
 
 
-def route_year_over_year(spark: SparkSession, store_dir: str) -> DataFrame:
+def route_year_over_year(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Compare each route's monthly punctuality with the same month a year before."""
-    return metrics.year_over_year(route_panel(spark, store_dir), lookup(spark, store_dir, "disrupted_months"))
+    panel = metric_panel(spark, store_dir, marts_dir)
+    return metrics.year_over_year(panel, lookup(spark, store_dir, "disrupted_months"))
 
 
 def approx_delay_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -68,10 +74,14 @@ def approx_delay_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
     return metrics.delay_quantiles(route_panel(spark, store_dir))
 
 
-def cause_mix(spark: SparkSession, store_dir: str) -> DataFrame:
+def cause_mix(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Estimate each cause's share of the late trains of a service and year."""
-    panel = metrics.with_year(route_panel(spark, store_dir))
-    mix = causes.cause_mix(panel, lookup(spark, store_dir, "delay_causes"), ["year"])
+    panel = metrics.with_year(metric_panel(spark, store_dir, marts_dir))
+    if marts_dir is None:
+        mix = causes.cause_mix(panel, lookup(spark, store_dir, "delay_causes"), ["year"])
+    else:
+        cause_marts = map(Releases(spark, marts_dir).read, ("fact_delay_cause", "dim_delay_cause"))
+        mix = dashboard.cause_mix_of_facts(panel, *cause_marts, ["year"])
     return mix.select("service", "year", "cause_key", "cause_label_en", "est_late_trains", "est_share")
 
 
@@ -80,22 +90,24 @@ def dominant_cause_by_route(spark: SparkSession, store_dir: str) -> DataFrame:
     return causes.dominant_cause(route_panel(spark, store_dir), lookup(spark, store_dir, "delay_causes"))
 
 
-def incident_comment_digest(spark: SparkSession, store_dir: str) -> DataFrame:
+def incident_comment_digest(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Turn the arrival comments into a monthly list of incidents, with the routes that cite each."""
-    return causes.incident_digest(route_panel(spark, store_dir))
+    return causes.incident_digest(metric_panel(spark, store_dir, marts_dir))
 
 
-def detect_disrupted_months(spark: SparkSession, store_dir: str) -> DataFrame:
+def detect_disrupted_months(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Flag months with under 75% of February 2020's planned National trains, next to the hand-kept list."""
     listed = lookup(spark, store_dir, "disrupted_months")
-    return disruptions.detect_disrupted_months(route_panel(spark, store_dir), listed)
+    return disruptions.detect_disrupted_months(metric_panel(spark, store_dir, marts_dir), listed)
 
 
-def undisrupted_trend(spark: SparkSession, store_dir: str) -> DataFrame:
+def undisrupted_trend(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Give each service's yearly punctuality with and without the disrupted months."""
-    return disruptions.undisrupted_trend(route_panel(spark, store_dir), lookup(spark, store_dir, "disrupted_months"))
+    panel = metric_panel(spark, store_dir, marts_dir)
+    return disruptions.undisrupted_trend(panel, lookup(spark, store_dir, "disrupted_months"))
 
 
-def disruption_impact(spark: SparkSession, store_dir: str) -> DataFrame:
+def disruption_impact(spark: SparkSession, store_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Measure each disrupted month against the same calendar month in undisrupted years."""
-    return disruptions.disruption_impact(route_panel(spark, store_dir), lookup(spark, store_dir, "disrupted_months"))
+    panel = metric_panel(spark, store_dir, marts_dir)
+    return disruptions.disruption_impact(panel, lookup(spark, store_dir, "disrupted_months"))

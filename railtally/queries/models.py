@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.jobs.build import build_marts
+from railtally.jobs.build import build_clean_marts, build_marts
+from railtally.jobs.dashboard import read_dashboard
 from railtally.jobs.quarantine import quarantine_invalid_months
 from railtally.operators.constraints import constraint_report
 from railtally.operators.versions import latest_version
@@ -77,6 +78,20 @@ def build_star_schema(
     return build_marts(RawStore(spark, store_dir), output_dir or scratch_folder(spark, "marts"), strict).summary
 
 
+def release_clean_marts(
+    spark: SparkSession, store_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Set failing rows and colliding routes aside, then build, test and release the five marts from the rest."""
+    return build_clean_marts(RawStore(spark, store_dir), output_dir or scratch_folder(spark, "marts"), strict).summary
+
+
+def dashboard_kpis_from_marts(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Release clean marts, and give the dashboard's measures for each station pair and year from those alone."""
+    marts_dir = output_dir or scratch_folder(spark, "marts")
+    build_clean_marts(RawStore(spark, store_dir), marts_dir)
+    return read_dashboard(spark, marts_dir)
+
+
 def staging_test_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """Grade the 17 tests on the staged panel, the intermediate models and the lookups."""
     return constraint_report(_models(spark, store_dir), STAGING_TESTS)

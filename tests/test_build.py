@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
-from railtally.jobs.build import build_marts, register_views
+from railtally.jobs.build import build_clean_marts, build_marts, register_views
+from railtally.jobs.dashboard import control_totals, read_dashboard
 from railtally.jobs.refresh import refresh
 from railtally.operators import constraints
 from railtally.operators.relational import local_frame
 from railtally.plans.marts import MART_SOURCES
 from railtally.plans.metrics import punctuality
+from railtally.queries import metrics
 from railtally.queries.ingestion import refresh_warehouse
 from railtally.queries.plain_sql import statements
+from railtally.sources.files import Folder
 from railtally.sources.published import PublishedTable
+from railtally.sources.releases import Releases
 from railtally.sources.store import RawStore
-from tests.builders import route_row, shares, write_store
+from tests.builders import files_under, route_row, shares, write_store
 from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows, connect
 
 
@@ -49,6 +54,7 @@ def test_naming_the_usual_values_does_not_change_which_combinations_repeat(spark
     plain, hinted = (constraints.expect_unique_combination("long", ["key", "kind"], usual) for usual in ("", "abc"))
 
     assert_same_frames(hinted.failing_rows(models), plain.failing_rows(models))
+    assert [grade.failures for grade in constraints.constraint_report(models, [plain, hinted]).collect()] == [6, 6]
 
 
 def test_a_warning_releases_and_an_error_keeps_the_earlier_mart(spark, tmp_path):
@@ -70,6 +76,73 @@ def test_a_warning_releases_and_an_error_keeps_the_earlier_mart(spark, tmp_path)
     assert (spark.table("fact_punctuality").count(), spark.table("fact_delay_cause").count()) == (6, 30)
 
 
+def test_a_plain_reader_finds_exactly_the_last_release(spark, tmp_path):
+    def planned_after_building(name: str, *rows: dict) -> list[int]:
+        build_marts(RawStore(spark, write_store(tmp_path / name, route_monthly=rows)), f"{tmp_path}/marts")
+        assert pq.read_table(tmp_path / "marts/dim_delay_cause").num_rows == 6
+        return pq.read_table(tmp_path / "marts/fact_punctuality")["trains_planned"].to_pylist()
+
+    assert set(control_totals(spark, f"{tmp_path}/marts").drop("mart").collect()) == {(0, None)}
+    assert planned_after_building("first", route_row()) == [100]
+    assert planned_after_building("second", route_row(nb_train_prevu="200")) == [200]
+    assert planned_after_building("failing", route_row(nb_train_prevu="300"), route_row(service="Fret")) == [200]
+
+    assert_same_rows(
+        control_totals(spark, f"{tmp_path}/marts").collect(),
+        zip(MART_SOURCES, [1, 6, 1, 1, 6], [200.0, 20.0, 1.0, 0.0, 21.0]),
+    )
+
+
+def test_a_release_that_fails_halfway_puts_the_earlier_one_back(spark, tmp_path, monkeypatch):
+    releases, move = Releases(spark, str(tmp_path)), Folder.move
+    releases.release("table", releases.draft("table", spark.range(3)))
+
+    def move_all_but_drafts(folder, child, target):
+        if child.startswith("_drafts"):
+            raise OSError("stopped")
+        move(folder, child, target)
+
+    monkeypatch.setattr(Folder, "move", move_all_but_drafts)
+    with pytest.raises(OSError, match="stopped"):
+        releases.release("table", releases.draft("table", spark.range(4)))
+
+    assert pq.read_table(tmp_path / "table").num_rows == 3
+
+
+def test_a_clean_build_sets_failing_rows_and_colliding_routes_aside(spark, tmp_path):
+    ends = [("A-B", "C"), ("A", "B-C"), ("X-Y", "Z")]
+    rows = [route_row(gare_depart=origin, gare_arrivee=destination) for origin, destination in ends]
+    rows += [route_row(gare_depart="X", gare_arrivee="Y-Z", nb_train_retard_arrivee="97"), route_row(service=None)]
+    store = RawStore(spark, write_store(tmp_path / "store", route_monthly=rows))
+
+    summary = build_clean_marts(store, f"{tmp_path}/marts").summary
+
+    assert_same_rows(summary.collect(), [(*mart, 0, True, 2, 3) for mart in zip(MART_SOURCES, [1, 6, 2, 1, 6])])
+    aside = PublishedTable(spark, f"{tmp_path}/marts/quarantined_rows").read().select("origin_station", "reasons")
+    collision = ["route_key_collision"]
+    assert dict(aside.collect()) == {"A-B": collision, "A": collision, "X": ["late_over_ran"]}
+    register_views(store, f"{tmp_path}/marts")
+    assert spark.table("stage_route_monthly").count() == 2
+
+
+def test_the_marts_give_the_figures_of_a_clean_store(spark, tmp_path):
+    rows = [
+        route_row(),
+        route_row(date="2023-12", nb_annulation="50", retard_moyen_arrivee=None),
+        route_row(gare_arrivee="ZELL", nb_train_retard_arrivee="40", **shares("0", "100", *"0000")),
+        route_row(service="International", nb_train_retard_arrivee=None),
+    ]
+    store_dir, marts_dir = write_store(tmp_path / "store", route_monthly=rows), f"{tmp_path}/marts"
+    build_marts(RawStore(spark, store_dir), marts_dir)
+    before = files_under(marts_dir)
+
+    for query in (metrics.punctuality_by_month, metrics.weighted_delay_averages, metrics.cause_mix):
+        assert_same_frames(query(spark, f"{tmp_path}/no-store", marts_dir), query(spark, store_dir))
+    rates = read_dashboard(spark, marts_dir).where("kpi = 'punctuality_rate' AND route_pair = 'AVALE ↔ ZELL'")
+    assert rates.select("numerator", "denominator", "value").collect() == [(56, 96, 56 / 96)]
+    assert files_under(marts_dir) == before
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, messy_store, tmp_path_factory):
     folder = tmp_path_factory.mktemp("refreshed")

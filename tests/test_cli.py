@@ -19,7 +19,8 @@ def test_from_files_to_sql(spark, tmp_path, capsys):
     assert main(["load", landing, store]) == 0
     assert main(["quality", store, f"{tmp_path}/quality"]) == 0
     assert main(["build", store, marts]) == 0
-    assert main(["query", "punctuality_by_month", store, "--save", f"{tmp_path}/rates"]) == 0
+    assert main(["query", "punctuality_by_month", store]) == 0
+    assert main(["query", "punctuality_by_month", store, "--marts", marts, "--save", f"{tmp_path}/rates"]) == 0
     star_join = "SELECT destination_country, trains_on_time FROM fact_punctuality JOIN dim_route USING (route_key)"
     assert main(["sql", star_join, store, marts]) == 0
 
@@ -31,6 +32,8 @@ def test_a_build_that_holds_a_mart_back_says_so_in_its_exit_status(spark, tmp_pa
     store = write_store(tmp_path / "store", route_monthly=[route_row(service="Fret")])
 
     assert main(["build", store, f"{tmp_path}/marts"]) == HELD_BACK
+    assert main(["build", store, f"{tmp_path}/marts", "--clean"]) == 0
+    assert main(["dashboard", f"{tmp_path}/marts"]) == main(["totals", f"{tmp_path}/marts"]) == 0
 
 
 def test_help_describes_every_query(capsys):
