@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from railtally.functions.expressions import is_one_of
 from railtally.functions.parsing import as_month
 from railtally.jobs.load import unseen_rows
-from railtally.operators.relational import aggregate, derive, with_sort_hash
-from railtally.runtime import checkpoint, run_together
+from railtally.operators.relational import aggregate, derive, union_all, with_sort_hash
+from railtally.runtime import broadcast_if_small, checkpoint, run_together
 from railtally.schemas import VERSION_ORDER, Feed
 from railtally.sources.published import MonthlyTable, month_folder
 from railtally.sources.store import RawStore
 
-# Readers broadcast an 8-byte hash for each pending row.
-MAX_PENDING_ROWS = 2_000_000
+# A month is rewritten once its deltas exceed this share of its rows.
+REWRITE_SHARE = 0.25
 
 # The versions of the table that first stored a key and that last brought a row for it.
 MERGE_COLUMNS = ("_inserted_in", "_merged_in")
@@ -31,50 +32,85 @@ def rows_by_month(raw: DataFrame) -> dict[str, int]:
     return dict(raw.selectExpr(f"{month_folder(_MONTH)} AS month").groupBy("month").count().collect())
 
 
+def _in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    return rows.where(is_one_of(month_folder(_MONTH), sorted(months)))
+
+
 class CurrentVersions:
     """Each key's newest raw row with its ``versions_seen``, stored by month.
 
-    A few revisions scattered over the years would touch every month. So changes first gather in a small pending part,
-    which readers apply, and months are rewritten only when more than ``max_pending_rows`` have come together.
+    A few revisions scattered over the years touch every month. So a batch is stored as a delta, which readers apply,
+    and a month is rewritten only when its deltas exceed ``rewrite_share`` of it. What is written therefore stays in
+    proportion to what arrives, whatever the size of the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_pending_rows: int = MAX_PENDING_ROWS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], rewrite_share: float = REWRITE_SHARE) -> None:
         self.table = MonthlyTable(spark, path)
         self._keys = keys
-        self._max_pending_rows = max_pending_rows
+        self._rewrite_share = rewrite_share
 
     def merge(self, rows: DataFrame, **notes) -> None:
         """Merge raw rows in, in one step for readers. The order in which rows arrive does not matter."""
-        version = f"{self.table.version + 1}L"
-        changes = derive(rows, versions_seen="1L", _inserted_in=version, _merged_in=version)
-        if not self.table.version:
-            self.table.replace_months(self._combine(changes), _MONTH, **notes)
-            return
-
-        if (pending := self.table.read_pending()) is not None:
-            changes = changes.unionByName(pending)
-        sizes = rows_by_month(changes)
-        if sum(sizes.values()) <= self._max_pending_rows:
-            self.table.replace_pending(self._combine(changes), **notes)
-        else:
-            self.table.replace_months(self._combine(changes.unionByName(self.table.read(sizes))), _MONTH, **notes)
+        changes, arriving = self._as_changes(rows), Counter(rows_by_month(rows))
+        sizes, deltas, written = self.table.notes.get("month_rows", {}), self._deltas(), {}
+        waiting = sum(deltas.values(), arriving)
+        due = {month for month, count in waiting.items() if count > self._rewrite_share * sizes.get(month, 0)}
+        if due:
+            rewritten = self._combine(union_all([_in_months(changes, due), *self._stored_parts(due)]))
+            written = self.table.write_months(rewritten, _MONTH)
+            sizes, deltas = sizes | self.table.row_counts(written), self._deltas(waiting.keys() - due)
+
+        if fresh := Counter({month: count for month, count in arriving.items() if month not in due}):
+            # Taking in the latest deltas while they are no larger keeps their number logarithmic.
+            parts = [_in_months(changes, fresh)]
+            while deltas and [*deltas.values()][-1].total().bit_length() <= fresh.total().bit_length():
+                folder, counts = deltas.popitem()
+                parts.append(_in_months(self.table.read_delta(folder), counts))
+                fresh += counts
+            deltas[self.table.write_delta(self._combine(union_all(parts)))] = fresh
+        self.table.publish(written, changes.schema, month_rows=sizes, deltas=deltas, **notes)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """One row for each key, in all months or in the given month folders. Only changed keys are shuffled."""
-        settled, pending = self.table.read(months), self.table.read_pending()
-        if pending is None:
+        """One row for each key, in all months or in the given month folders."""
+        settled, *deltas = self._stored_parts(months) or [self.table.read()]
+        if not deltas:
             return settled
-        if months is not None:
-            pending = pending.where(is_one_of(month_folder(_MONTH), months))
+        pending, count = union_all(deltas), sum(counts.total() for counts in self._deltas(months).values())
+        unchanged, changed = (self._by_keys_of(settled, pending, count, how) for how in ("left_anti", "left_semi"))
+        return unchanged.unionByName(self._combine(changed.unionByName(pending)))
+
+    def effect_of(self, rows: DataFrame) -> DataFrame:
+        """What merging the rows would change: their keys' current rows with ``sign`` -1, and the next ones with 1."""
+        changes = self._as_changes(rows)
+        if not self.table.version:
+            return derive(self._combine(changes), sign="1L")
+        months = rows_by_month(rows)
+        stored = self._by_keys_of(union_all(self._stored_parts(months)), rows, sum(months.values()), "left_semi")
+        before = checkpoint(self._combine(stored))
+        return derive(before, sign="-1L").unionByName(derive(self._combine(before.unionByName(changes)), sign="1L"))
+
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
+        version = f"{self.table.version + 1}L"
+        return derive(rows, versions_seen="1L", _inserted_in=version, _merged_in=version)
+
+    def _deltas(self, months: Collection[str] | None = None) -> dict[str, Counter]:
+        """The folder of each delta, oldest first, with the rows that still wait in it for these months."""
+        waiting = {
+            folder: Counter({month: count for month, count in counts.items() if months is None or month in months})
+            for folder, counts in self.table.notes.get("deltas", {}).items()
+        }
+        return {folder: counts for folder, counts in waiting.items() if counts}
+
+    def _stored_parts(self, months: Collection[str] | None) -> list[DataFrame]:
+        """The settled rows of the months, and then their rows in each delta; nothing if there is no table yet."""
+        deltas = (_in_months(self.table.read_delta(folder), counts) for folder, counts in self._deltas(months).items())
+        return [self.table.read(months), *deltas] if self.table.version else []
+
+    def _by_keys_of(self, stored: DataFrame, changes: DataFrame, count: int, how: str) -> DataFrame:
         # Where hashes collide, an unchanged row takes the way of the changed ones and comes out as it went in.
         key_hash = f"xxhash64({', '.join(self._keys)})"
-        changed_keys = F.broadcast(pending.selectExpr(f"{key_hash} AS _changed"))
-        unchanged, changed = (
-            settled.join(changed_keys, F.expr(f"{key_hash} = _changed"), how) for how in ("left_anti", "left_semi")
-        )
-        return unchanged.unionByName(self._combine(changed.unionByName(pending)))
+        changed_keys = broadcast_if_small(changes.selectExpr(f"{key_hash} AS _changed").distinct(), count)
+        return stored.join(changed_keys, F.expr(f"{key_hash} = _changed"), how)
 
     def _combine(self, candidates: DataFrame) -> DataFrame:
         """An aggregate, so that the versions of a crowded key are reduced before the shuffle."""

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,14 +24,6 @@ def month_folder(month: str) -> str:
     return f"coalesce({month_label(month)}, '{NO_MONTH}')"
 
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet shown to the table's readers."""
-
-    folder: str
-    rows: DataFrame
-
-
 class _ManifestTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -75,24 +66,18 @@ class PublishedTable(_ManifestTable):
     def read(self) -> DataFrame:
         return self._scan([self._entry("folder")])
 
-    def draft(self, df: DataFrame) -> Draft:
-        folder = self._fresh_folder()
-        return Draft(folder, write_and_reopen(df, self._folder / folder))
-
-    def publish(self, draft: Draft, **notes) -> None:
-        self._manifest.publish(folder=draft.folder, schema=draft.rows.schema.jsonValue(), notes=notes)
-
     def replace(self, df: DataFrame, **notes) -> DataFrame:
         """Write and publish the rows, and return them as read back."""
-        draft = self.draft(df)
-        self.publish(draft, **notes)
-        return draft.rows
+        folder = self._fresh_folder()
+        written = write_and_reopen(df, self._folder / folder)
+        self._manifest.publish(folder=folder, schema=written.schema.jsonValue(), notes=notes)
+        return written
 
 
 class MonthlyTable(_ManifestTable):
     """A table stored by month, in which some months are replaced while the files of the others stay.
 
-    It can also hold pending rows, which its writer has yet to work into their months.
+    It can also hold deltas: rows that its writer has yet to work into their months.
     """
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
@@ -100,24 +85,35 @@ class MonthlyTable(_ManifestTable):
         stored = self._entry("months")
         return self._scan([stored[month] for month in (stored if months is None else months) if month in stored])
 
-    def read_pending(self) -> DataFrame | None:
-        folder = self._entry("pending")
-        return self._scan([folder]) if folder else None
+    def read_delta(self, folder: str) -> DataFrame:
+        return self._scan([folder])
 
-    def replace_pending(self, df: DataFrame, **notes) -> None:
+    def write_delta(self, df: DataFrame) -> str:
+        """Write rows of any months to one new folder, and return its name for the writer to publish in its notes."""
         folder = self._fresh_folder()
         df.write.parquet(self._folder / folder)
-        self._manifest.publish(pending=folder, notes=notes)
+        return folder
 
-    def replace_months(self, df: DataFrame, month: str, **notes) -> None:
-        """Make ``df`` the whole content of the months that occur in it, and leave nothing pending.
-
-        ``month`` is the expression for a row's date.
-        """
+    def write_months(self, df: DataFrame, month: str) -> dict[str, str]:
+        """Write the rows by month, for ``publish``. ``month`` is the expression for a row's date."""
         folder = self._fresh_folder()
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
         by_month = derive(df, in_month=month_folder(month)).hint("rebalance", "in_month")
         by_month.write.partitionBy("in_month").parquet(self._folder / folder)
-        written = {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(f"{folder}/in_month=*")}
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(f"{folder}/in_month=*")}
+
+    def row_counts(self, written: dict[str, str]) -> dict[str, int]:
+        """The rows in each month of one ``write_months``, from the files' footers."""
+        if not written:
+            return {}
+        folder = self._folder / next(iter(written.values())).partition("/")[0]
+        return dict(self.spark.read.schema("in_month string").parquet(folder).groupBy("in_month").count().collect())
+
+    def publish(self, written: dict[str, str], schema: StructType, **notes) -> None:
+        """Let the written months take the place of the stored ones."""
         months = {**self._manifest.content.get("months", {}), **written}
-        self._manifest.publish(months=months, pending=None, schema=df.schema.jsonValue(), notes=notes)
+        self._manifest.publish(months=months, schema=schema.jsonValue(), notes=notes)
+
+    def replace_months(self, df: DataFrame, month: str, **notes) -> None:
+        """Make ``df`` the whole content of the months that occur in it."""
+        self.publish(self.write_months(df, month), df.schema, **notes)

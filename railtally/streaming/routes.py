@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from railtally.functions.expressions import is_one_of
-from railtally.jobs.current_versions import MERGE_COLUMNS, CurrentVersions, rows_by_month
+from railtally.functions.expressions import only_if
+from railtally.jobs.current_versions import MERGE_COLUMNS, CurrentVersions
 from railtally.operators.relational import aggregate, derive, melt
-from railtally.plans.metrics import punctuality
+from railtally.plans.metrics import RATE, TRAIN_SUMS
 from railtally.plans.raw_checks import ROW_CHECKS, checks_of, with_numbers
 from railtally.plans.staging import clean_routes, type_routes, with_complete_key
 from railtally.runtime import session_setting
 from railtally.schemas import ROUTES, VERSION_ORDER
-from railtally.sources.published import PublishedTable, month_folder
+from railtally.sources.published import PublishedTable
 from railtally.streaming.batches import BATCH_BYTES, has_batch, start_batches
 
 # The published counts that punctuality is computed from.
 _PUNCTUALITY_COUNTS = ("nb_train_prevu", "nb_annulation", "nb_train_retard_arrivee")
+_SERVICE_MONTH = ("service", "month_start")
 _STATE_PARTITIONS = "4"
 
 
@@ -46,26 +47,40 @@ def read_current_versions(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_monthly_punctuality(rows: DataFrame, table_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep a published table of punctuality for each service and month.
 
-    A revision has to take back what the older version added, so the job also keeps each key's current counts. After a
-    batch, the months that it touched are summed again from those, and the other months' results are carried over.
+    A revision has to take back what the older version added, so the job also keeps each key's current counts. A batch
+    subtracts the old counts of just its own keys and adds the new ones. ``read_monthly_punctuality`` gives the result.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        result = PublishedTable(batch.sparkSession, table_dir)
+        totals = PublishedTable(batch.sparkSession, table_dir)
         counts = CurrentVersions(batch.sparkSession, f"{table_dir}/current_counts", ROUTES.key)
+        # The totals go first, because they need the counts as they were before this batch.
+        if not has_batch(totals, batch_id):
+            terms = _signed_terms(counts.effect_of(batch))
+            terms = terms.unionByName(totals.read()) if totals.version else terms
+            sums = {name: f"sum({name})" for name in terms.columns if name not in _SERVICE_MONTH}
+            totals.replace(aggregate(terms, _SERVICE_MONTH, **sums), batch_id=batch_id)
         if not has_batch(counts.table, batch_id):
             counts.merge(batch, batch_id=batch_id)
-        if has_batch(result, batch_id):
-            return
-        touched = sorted(rows_by_month(batch))
-        unused = {column: "string(NULL)" for column in ROUTES.values if column not in _PUNCTUALITY_COUNTS}
-        staged = clean_routes(type_routes(derive(with_complete_key(counts.read(touched)), **unused)))
-        months = punctuality(staged, ["month_start"])
-        if result.version:
-            months = months.unionByName(result.read().where(f"NOT {is_one_of(month_folder('month_start'), touched)}"))
-        result.replace(months, batch_id=batch_id)
-
-    return start_batches(rows.select(*ROUTES.key, *_PUNCTUALITY_COUNTS, *VERSION_ORDER), update, table_dir, interval)
+
+    needed = with_complete_key(rows).select(*ROUTES.key, *_PUNCTUALITY_COUNTS, *VERSION_ORDER)
+    return start_batches(needed, update, table_dir, interval)
+
+
+def read_monthly_punctuality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table of ``start_monthly_punctuality``. A sum whose values were all taken back is null again."""
+    sums = (f"{only_if(f'{name}_values > 0', name)} AS {name}" for name in TRAIN_SUMS)
+    return derive(PublishedTable(spark, table_dir).read().selectExpr(*_SERVICE_MONTH, *sums), punctuality_rate=RATE)
+
+
+def _signed_terms(effect: DataFrame) -> DataFrame:
+    """What each row adds to, or takes from, the train sums and their numbers of values."""
+    unused = {column: "string(NULL)" for column in ROUTES.values if column not in _PUNCTUALITY_COUNTS}
+    return clean_routes(type_routes(derive(effect, **unused), carry=("sign",)), carry=("sign",)).selectExpr(
+        *_SERVICE_MONTH,
+        *(f"sign * {name} AS {name}" for name in TRAIN_SUMS),
+        *(f"sign * int({name} IS NOT NULL) AS {name}_values" for name in TRAIN_SUMS),
+    )
 
 
 def violation_counts(rows: DataFrame) -> DataFrame:

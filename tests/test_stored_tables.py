@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,13 +22,12 @@ from tests.builders import download, export, files_under, frame, put_file, route
 from tests.comparing import assert_same_frames, assert_same_rows
 
 
-def test_a_failed_or_unpublished_write_leaves_the_table_as_it_was(spark, tmp_path):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3))
 
-    table.draft(spark.range(4))
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(spark.range(5).selectExpr("IF(id < 4, id, raise_error('stopped')) AS id"))
 
@@ -83,18 +83,18 @@ def test_a_fact_refresh_rewrites_only_the_touched_months(spark, tmp_path):
     assert files_under(tmp_path) == files
 
 
-def test_changes_wait_until_there_are_enough_to_rewrite_their_months(spark, tmp_path):
-    current = CurrentVersions(spark, str(tmp_path), ROUTES.key, max_pending_rows=3)
+def test_changes_wait_until_there_are_enough_to_rewrite_their_month(spark, tmp_path):
     old = {"_loaded_at": datetime(2020, 1, 1)}
     batches = [
         [route_row(date=month) for month in ("2024-01", "2024-02", None)],
         [route_row(), route_row(date=None, **old)],
-        [route_row(date="2024-03")],
-        [route_row(**old)],
+        [route_row(), route_row(date="2024-02")],
+        [route_row(**old), route_row(date=None)],
     ]
     arrived, files = [], []
 
     for batch in batches:
+        current = CurrentVersions(spark, str(tmp_path), ROUTES.key, rewrite_share=2)
         current.merge(routes_frame(spark, *batch))
         arrived += batch
         raw = routes_frame(spark, *arrived)
@@ -103,8 +103,27 @@ def test_changes_wait_until_there_are_enough_to_rewrite_their_months(spark, tmp_
         files.append(set(current.table.read().inputFiles()))
 
     assert files[0] == files[1] == files[2]
-    assert ["2024-02" in path for path in files[2] & files[3]] == [True]
-    assert current.table.read_pending() is None
+    assert ["2024-01" in path for path in files[3] - files[2]] == [True]
+    assert [*current.table.notes["deltas"].values()] == [{"none": 1, "2024-02": 1}, {"none": 1}]
+
+
+@pytest.mark.parametrize("routes", [100, 10_000])
+def test_a_batch_over_all_months_writes_only_its_own_rows(spark, tmp_path, routes):
+    def versions(count: int, load: int):
+        month, lineage = "concat(2020 + id % 2, '-', 1 + id DIV 2 % 12) AS date", ("_source_file", "_row_hash")
+        columns = [month, "id DIV 24 AS route", f"{load} AS _loaded_at", *(f"'' AS {name}" for name in lineage)]
+        return spark.range(24 * count).selectExpr(*columns)
+
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    current = CurrentVersions(spark, str(tmp_path), ["date", "route"])
+    current.merge(versions(routes, load=1))
+
+    current.merge(versions(routes // 100, load=2))
+
+    assert rows_on_disk() == 24 * (routes + routes // 100)
+    assert dict(current.read().groupBy("_loaded_at").count().collect()) == {1: 24 * routes * 0.99, 2: 24 * routes / 100}
 
 
 def test_merging_the_same_rows_again_changes_no_payload(spark, tmp_path):

@@ -18,8 +18,8 @@ from railtally.sources.published import PublishedTable
 from railtally.sources.store import RawStore
 from railtally.streaming import routes
 from railtally.streaming.ingest import rejected_files, start_snapshot_ingest
-from tests.builders import arrow_table, put_file, route_row
-from tests.comparing import assert_same_frames
+from tests.builders import arrow_table, put_file, route_row, shares, write_store
+from tests.comparing import assert_same_frames, assert_same_rows
 
 
 @contextmanager
@@ -68,7 +68,7 @@ def test_current_versions(spark, messy_store, tmp_path):
 def test_monthly_punctuality(spark, messy_store, tmp_path):
     table_dir = follow(spark, messy_store, tmp_path, routes.start_monthly_punctuality)
 
-    assert_same_frames(PublishedTable(spark, table_dir).read(), punctuality_by_month(spark, messy_store))
+    assert_same_frames(routes.read_monthly_punctuality(spark, table_dir), punctuality_by_month(spark, messy_store))
 
 
 def test_a_revision_takes_back_the_only_value_of_a_sum(spark, tmp_path):
@@ -80,15 +80,42 @@ def test_a_revision_takes_back_the_only_value_of_a_sum(spark, tmp_path):
         pq.write_table(arrow_table(ROUTES.name, batch), inbox / f"{number}.parquet")
         routes.start_monthly_punctuality(routes.route_row_stream(spark, str(inbox)), table_dir).awaitTermination()
 
-    months = PublishedTable(spark, table_dir).read().orderBy("month_start")
+    months = routes.read_monthly_punctuality(spark, table_dir).orderBy("month_start")
     assert [(row.trains_ran, row.trains_late_arrival) for row in months.collect()] == [(96, None), (96, 20)]
 
 
-def test_violation_counts(spark, messy_store, tmp_path):
-    table_dir = follow(spark, messy_store, tmp_path, routes.start_violation_counts)
+def test_violation_counts(spark, tmp_path):
+    faults = {
+        "cancelled_over_planned": {"nb_annulation": "101"},
+        "zero_planned": {"nb_train_prevu": "0", "nb_annulation": "0"},
+        "negative_count": {"nb_train_depart_retard": "-1"},
+        "buckets_not_nested": {"nb_train_retard_sup_60": "7"},
+        "negative_late_delay": {"retard_moyen_depart": "-2"},
+        "negative_all_delay": {"retard_moyen_tous_trains_arrivee": "-1"},
+        "mirrored_column": {"retard_moyen_trains_retard_sup15": "5"},
+        "causes_absent": shares(*"000000"),
+        "causes_bad_total": shares(*"999999"),
+        "rate_range": shares("101", "-1", *"0000"),
+    }
+    rows = [route_row(_load_id="dirty", **fault) for n, fault in enumerate(faults.values(), 1) for _ in range(12 * n)]
+    rows += [route_row(_load_id=load) for load in ["dirty"] * 40 + ["sound"] * 5]
+    store_dir = write_store(tmp_path / "store", route_monthly=rows)
 
-    expected = routes.violation_counts(RawStore(spark, messy_store).raw(ROUTES))
-    assert_same_frames(PublishedTable(spark, table_dir).read(), expected)
+    table_dir = follow(spark, store_dir, tmp_path, routes.start_violation_counts)
+
+    expected = [("dirty", check, 700, 12 * n, 12 * n / 700) for n, check in enumerate(faults, 1)]
+    expected += [("sound", check, 5, 0, 0.0) for check in faults]
+    assert_same_rows(PublishedTable(spark, table_dir).read().collect(), expected)
+
+
+def test_an_empty_file_that_arrives_alone_is_stored_as_rejected(spark, tmp_path):
+    for name in ("east/1.txt", "east/2.txt", "east/3.csv"):
+        put_file(tmp_path / "landing", name, "")
+        start_snapshot_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/store", pattern="*.txt").awaitTermination()
+
+    stored = PublishedTable(spark, f"{tmp_path}/store/rejected_files").read()
+
+    assert sorted(stored.collect()) == [("east", "1.txt", "empty"), ("east", "2.txt", "empty")]
 
 
 def test_snapshot_ingest(spark, messy_store, tmp_path):
@@ -110,7 +137,7 @@ def test_snapshot_ingest(spark, messy_store, tmp_path):
     records = snapshot_records(files, ROUTES)
     assert_same_frames(stored.drop("_source_file"), records.drop("_source_file").distinct())
     assert set(stored.collect()) <= set(records.collect())
-    rejected = rejected_files(spark, str(landing), store_dir)
+    rejected = rejected_files(spark, store_dir)
     refused = validate_files(files, {ROUTES.name: ROUTES.payload}).where("NOT accepted")
     assert_same_frames(rejected.drop("reason"), refused.select("dataset_id", "file_name"))
     assert {row.reason for row in rejected.collect()} == {"empty", "malformed", "unknown_columns"}
