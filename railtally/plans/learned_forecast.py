@@ -2,16 +2,15 @@
 
 A route has a level of its own, drifts around it for a few months at a time, and follows the season. So the model
 takes the season out of past months, lets a linear regression weigh the level against the latest drift, and puts the
-target month's season back. Every fitting step is one aggregate of bounded size over all routes.
+target month's season back. Some months move all routes at once and defy the season; averaging with the three-month
+rule limits the harm that they do. Every fitting step is one aggregate of bounded size over all routes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 
 from railtally.functions.calendar import month_index
@@ -19,7 +18,7 @@ from railtally.functions.measures import on_time_rate, weighted_mean
 from railtally.operators.relational import aggregate, derive
 from railtally.plans.forecast import earlier_sum, rule_forecast
 from railtally.plans.metrics import OVER_ROUTE_MONTHS
-from railtally.runtime import checkpoint
+from railtally.runtime import broadcast_if_small, checkpoint
 from railtally.schemas import ROUTE
 
 HOLDOUT_MONTHS = 12
@@ -32,10 +31,25 @@ DRIFT_SPANS = (1, 3, 12)
 DRIFT_PERSISTENCE = 0.8
 # How far a route's true late share typically moves in a month, relative to its size.
 RELATIVE_VOLATILITY = 0.2
-# With fewer examples than this, the default weights are safer than fitted ones.
-MIN_EXAMPLES = 200
-
-FEATURES = ("level", *(f"drift_{span}" for span in DRIFT_SPANS))
+# The three-month rule's part in the forecast.
+RULE_SHARE = 0.4
+# The interval comes from the errors in so many of the latest months, of a model that was fitted before them. Each of
+# its ends is put where it would have held in this share of those months.
+CALIBRATION_MONTHS = 24
+MONTHS_TO_HOLD = 0.75
+
+# What is believed before any example is seen. The ridge penalty draws the weights towards these about as strongly as
+# seventy typical examples would, and the quantiles of a month's errors are drawn as if by twenty more.
+PRIOR_WEIGHTS = {"constant": 0.0, "level": 1.0, "drift_1": 0.4, "drift_3": 0.3, "drift_12": 0.1, "network_drift": 0.0}
+RIDGE_PENALTY = 0.05
+PRIOR_QUANTILES = (-1.28, 0.0, 1.28)
+PRIOR_ERRORS = 20
+# The constant feature is the size of a typical drift, so that the penalty holds its weight as much as the others.
+_CONSTANT = 0.03
+# Months have four-digit years.
+_MAX_MONTHS = 120_000
+
+FEATURES = tuple(PRIOR_WEIGHTS)
 
 
 def _clamp(value: str, low: float, high: float) -> str:
@@ -58,17 +72,20 @@ class Seasons:
 class LatenessModel:
     """Regression weights for ``FEATURES``, and the low, middle and high quantile of the error in units of spread."""
 
-    intercept: float = 0.0
-    weights: tuple[float, ...] = (1.0, 0.4, 0.3, 0.1)
-    error_quantiles: tuple[float, float, float] = (-1.28, 0.0, 1.28)
+    weights: tuple[float, ...]
+    error_quantiles: tuple[float, ...] = PRIOR_QUANTILES
 
     def with_estimate(self, examples: DataFrame) -> DataFrame:
-        """Add the ``expected`` late share and its ``spread``, which is wider for few trains and short histories."""
+        """Add the ``expected`` late share and its ``spread``.
+
+        That is wider for few trains, for short histories, and where the regression and the rule disagree.
+        """
         terms = " + ".join(f"{weight}D * {feature}" for weight, feature in zip(self.weights, FEATURES, strict=True))
-        estimated = derive(examples, expected=_clamp(f"season * ({self.intercept}D + {terms})", 0.001, 0.999))
+        combined = f"regressed + {RULE_SHARE}D * (least(1 - baseline_rate, 1) - regressed)"
+        estimated = derive(derive(examples, regressed=f"season * ({terms})"), expected=_clamp(combined, 0.001, 0.999))
         chance = "expected * (1 - expected) / usual_ran"
         change = f"pow({RELATIVE_VOLATILITY}D * expected, 2) * (2 - freshness + 1 / months_observed)"
-        return derive(estimated, spread=f"sqrt({chance} + {change})")
+        return derive(estimated, spread=f"sqrt({chance} + {change} + pow(expected - regressed, 2))")
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the median punctuality, ``predicted_rate``, and the interval from ``low_rate`` to ``high_rate``."""
@@ -99,7 +116,7 @@ def fit_seasons(weighed: DataFrame) -> Seasons:
 
 
 def build_examples(weighed: DataFrame, seasons: Seasons) -> DataFrame:
-    """Each row that has earlier observations on its route, with features computed from those alone."""
+    """Each row that has earlier observations on its route, with features computed from earlier months alone."""
     adjusted = derive(weighed, season=seasons.factor, evidence=f"trust * late_share / {seasons.factor}")
     prior_trust, prior_evidence = (0.5, 0.5 * seasons.overall) if seasons.overall is not None else (0.0, 0.0)
     recent = {f"{value}_{span}": earlier_sum(value, span) for span in DRIFT_SPANS for value in ("evidence", "trust")}
@@ -116,37 +133,60 @@ def build_examples(weighed: DataFrame, seasons: Seasons) -> DataFrame:
     drifts = {
         f"drift_{span}": f"{freshness} * (evidence_{span} - level * trust_{span}) / {span}" for span in DRIFT_SPANS
     }
-    return derive(history.where("months_observed > 0"), freshness=freshness, **drifts).drop(*recent, "evidence")
+    examples = derive(history.where("months_observed > 0"), freshness=freshness, constant=f"{_CONSTANT}D", **drifts)
+    return _with_network_drift(checkpoint(examples.drop(*recent)))
+
+
+def _with_network_drift(examples: DataFrame) -> DataFrame:
+    """Add the part of the latest drift that all routes had in common, which fades faster than a route's own."""
+    months = aggregate(examples, ["month_start"], excess="sum(evidence - trust * level) / (sum(trust * level) + 1)")
+    before = derive(months, excess="coalesce(round(lag(excess) OVER (ORDER BY month_start), 6), 0)")
+    joined = examples.join(broadcast_if_small(checkpoint(before), _MAX_MONTHS), "month_start")
+    return derive(joined, network_drift="level * excess").drop("excess", "evidence")
 
 
 def fit_model(examples: DataFrame) -> LatenessModel:
-    """Fit the weights by weighted least squares, then take the interval from the errors that they leave."""
-    if examples.count() < MIN_EXAMPLES:
-        return LatenessModel()
-    labelled = examples.selectExpr(*FEATURES, "trust", "late_share / season AS label")
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    fitted = LinearRegression(weightCol="trust", solver="normal", regParam=1e-6).fit(assembled)
-    model = LatenessModel(round(fitted.intercept, 6), tuple(round(float(weight), 6) for weight in fitted.coefficients))
-    return replace(model, error_quantiles=_error_quantiles(model.with_estimate(examples)))
+    """Fit the weights by ridge regression, and the interval from errors on months that a fit has not seen.
+
+    There is no least number of examples: the fewer there are, the closer both stay to their priors.
+    """
+    columns = (*FEATURES, "(late_share / season)")
+    products = ", ".join(f"sum(trust * {feature} * {column})" for feature in FEATURES for column in columns)
+    months = sorted(aggregate(examples, ["month_start"], moments=f"array({products})").collect())
+    model = _ridge_fit([month.moments for month in months])
+    if not months:
+        return model
+    earlier = _ridge_fit([month.moments for month in months[:-CALIBRATION_MONTHS]])
+    unseen = examples.where(examples["month_start"] >= months[-CALIBRATION_MONTHS:][0].month_start)
+    return replace(model, error_quantiles=_error_quantiles(earlier.with_estimate(unseen)))
+
+
+def _ridge_fit(moments: list[list[float]]) -> LatenessModel:
+    """Solve the normal equations, from each month's summed products of the features and the label."""
+    sums = np.reshape(moments, (-1, len(FEATURES), len(FEATURES) + 1)).sum(axis=0)
+    penalty = RIDGE_PENALTY * np.eye(len(FEATURES))
+    weights = np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1] + penalty @ list(PRIOR_WEIGHTS.values()))
+    return LatenessModel(tuple(weights.round(6).tolist()))
 
 
 def _error_quantiles(estimated: DataFrame) -> tuple[float, ...]:
-    """Quantiles from a histogram of 2,001 bins, which unlike a sketch comes out the same on any partitioning."""
-    binned = estimated.selectExpr(f"rint(100 * {_clamp('(late_share - expected) / spread', -10, 10)}) / 100 AS error")
-    errors, counts = zip(*sorted(binned.groupBy("error").count().collect()), strict=True)
-    running = list(accumulate(counts))
+    """Quantiles from each month's histogram of 2,001 bins, which unlike a sketch is the same on any partitioning."""
+    binned = derive(estimated, error=f"rint(100 * {_clamp('(late_share - expected) / spread', -10, 10)}) / 100")
+    bars = aggregate(binned, ["month_start", "error"], examples="count(*)")
     tail = (1 - INTERVAL_COVERAGE) / 2
-    return tuple(
-        next(error for error, seen in zip(errors, running, strict=True) if seen >= share * running[-1])
-        for share in (tail, 0.5, 1 - tail)
-    )
+    quantiles = f"percentile(error, array({tail}D, 0.5D, {1 - tail}D), examples)"
+    _, counts, found = zip(*aggregate(bars, ["month_start"], n="sum(examples)", found=quantiles).collect(), strict=True)
+    counts = np.array(counts)[:, None]
+    low, middle, high = ((counts * found + PRIOR_ERRORS * np.array(PRIOR_QUANTILES)) / (counts + PRIOR_ERRORS)).T
+    chosen = np.quantile(low, 1 - MONTHS_TO_HOLD), middle.mean(), np.quantile(high, MONTHS_TO_HOLD)
+    return tuple(np.round(chosen, 6).tolist())
 
 
 def holdout_predictions(observed: DataFrame, target: DataFrame, months: int = HOLDOUT_MONTHS) -> DataFrame:
     """Fit on the observations before the last ``months`` and predict each of those, next to the three-month rule."""
     first_held_out = target.selectExpr(f"add_months(target_month, {-months})").scalar()
     weighed = checkpoint(_weighed(observed).withColumn("held_out", observed["month_start"] >= first_held_out))
-    examples = checkpoint(build_examples(weighed, fit_seasons(weighed.where("NOT held_out"))))
+    examples = build_examples(weighed, fit_seasons(weighed.where("NOT held_out")))
     model = fit_model(examples.where("NOT held_out"))
     return model.predict(examples.where("held_out")).selectExpr(
         *ROUTE,
@@ -163,9 +203,10 @@ def holdout_errors(predictions: DataFrame) -> DataFrame:
     return aggregate(
         predictions,
         ["service"],
-        route_months="count(*)",
-        model_error=weighted_mean("abs(predicted_rate - actual_rate)", "trains_ran"),
+        observations="count(*)",
+        trains_ran="sum(trains_ran)",
         baseline_error=weighted_mean("abs(baseline_rate - actual_rate)", "trains_ran"),
+        model_error=weighted_mean("abs(predicted_rate - actual_rate)", "trains_ran"),
     )
 
 
@@ -174,7 +215,7 @@ def forecast_with_intervals(observed: DataFrame, target: DataFrame) -> DataFrame
     weighed = checkpoint(_weighed(observed))
     upcoming = weighed.select(*ROUTE).distinct().withColumn("month_start", target.scalar())
     series = weighed.unionByName(upcoming, allowMissingColumns=True)
-    examples = checkpoint(build_examples(series, fit_seasons(weighed)))
+    examples = build_examples(series, fit_seasons(weighed))
     model = fit_model(examples.where("ran IS NOT NULL"))
     return model.predict(examples.where("ran IS NULL")).selectExpr(
         *ROUTE, "month_start AS target_month", "months_observed", "predicted_rate", "low_rate", "high_rate"

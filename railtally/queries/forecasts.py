@@ -27,6 +27,12 @@ def learned_forecast_holdout(spark: SparkSession, store_dir: str, output_dir: st
     return predictions
 
 
+def forecast_holdout_error(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each service's error over the held-out twelve months, of the rule and of the learned model."""
+    _, errors = evaluate_forecast(RawStore(spark, store_dir), output_dir or scratch_folder(spark, "marts"))
+    return errors
+
+
 def learned_next_month_forecast(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on all history and publish each route's punctuality for next month, with an 80% interval."""
     return publish_forecast(RawStore(spark, store_dir), output_dir or scratch_folder(spark, "marts"))

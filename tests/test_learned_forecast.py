@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from railtally.jobs.forecast import evaluate_forecast, forecast_inputs
-from railtally.operators.relational import derive
+from railtally.operators.relational import derive, local_frame
+from railtally.plans import learned_forecast
 from railtally.plans.forecast import forecast_by_rule
 from railtally.plans.learned_forecast import forecast_with_intervals, holdout_predictions
 from railtally.queries.forecasts import forecast_next_month, learned_forecast_holdout, learned_next_month_forecast
@@ -27,7 +30,12 @@ def test_the_model_beats_the_rule_on_the_last_year(spark, data_dir, tmp_path, si
         f"forecast AS baseline_rate FROM ({statements()['scored_observations']}) WHERE year(month_start) = 2025"
     )
     assert assert_matches_sql(predictions.drop("predicted_rate"), held_out, data_dir / size) >= 500
-    assert errors.where("route_months >= 500").selectExpr("bool_and(model_error < baseline_error)").first()[0]
+    assert errors.where("observations >= 500").selectExpr("bool_and(model_error < baseline_error)").first()[0]
+    for service, observations, trains, *both in errors.collect():
+        rows = [row for row in predictions.collect() if row.service == service]
+        missed = [sum(row.trains_ran * abs(row[rate] - row.actual_rate) for row in rows) for rate in (-2, -1)]
+        assert (observations, trains) == (len(rows), sum(row.trains_ran for row in rows))
+        assert both == pytest.approx([total / trains for total in missed])
 
 
 def test_a_prediction_ignores_its_own_and_later_months(spark, sample_store):
@@ -42,10 +50,15 @@ def test_a_prediction_ignores_its_own_and_later_months(spark, sample_store):
     assert_same_frames(until_june(altered), until_june(observed))
 
 
-def test_intervals_cover_about_four_in_five_of_an_unseen_month(spark, data_dir):
-    observed = checkpoint(forecast_inputs(RawStore(spark, str(data_dir / "sf0.1")))[0])
-    target = observed.selectExpr("max(month_start) AS target_month")
-    past, last = (observed.where(f"month_start {sign} '{target.first()[0]}'") for sign in "<=")
+@pytest.fixture(scope="module")
+def observed(spark, data_dir):
+    return checkpoint(forecast_inputs(RawStore(spark, str(data_dir / "sf0.1")))[0])
+
+
+def judge_forecast_of(observed, month: str) -> tuple[float, float]:
+    """The share of routes within their interval, and the error relative to the rule's, from the months before."""
+    target = observed.sparkSession.range(1).selectExpr(f"DATE '{month}-01' AS target_month")
+    past, last = (observed.where(f"month_start {sign} '{month}-01'") for sign in "<=")
 
     forecasts = forecast_with_intervals(past, target).join(forecast_by_rule(past, target), list(ROUTE))
     routes, covered, error_ratio = (
@@ -57,8 +70,38 @@ def test_intervals_cover_about_four_in_five_of_an_unseen_month(spark, data_dir):
         )
         .first()
     )
+    assert routes >= 500
+    return covered, error_ratio
+
+
+def test_intervals_cover_about_four_in_five_of_an_unseen_month(observed):
+    covered, error_ratio = judge_forecast_of(observed, "2025-12")
+
+    assert 0.7 <= covered <= 0.9 and error_ratio < 1
+
+
+@pytest.mark.parametrize("month", ["2022-04", "2024-01", "2024-02", "2024-07", "2025-07"])
+def test_the_forecast_holds_in_months_that_defy_or_overdo_their_season(observed, month):
+    covered, error_ratio = judge_forecast_of(observed, month)
+
+    assert 0.65 <= covered <= 0.92 and error_ratio <= 1.1
+
+
+def test_even_a_few_examples_move_the_weights_and_more_move_them_further(spark):
+    def weight_of_last_month(examples: int) -> float:
+        """Every route swings back and forth, out of step with the next, so the last month points the wrong way."""
+        rows = [
+            ("National", "AVALE", str(route), date(2024, month, 1), 300, 30 + 30 * ((route + month) % 2))
+            for route in range(examples // 5)
+            for month in range(1, 7)
+        ]
+        schema = f"{' string, '.join(ROUTE)} string, month_start date, ran bigint, late bigint"
+        weighed = learned_forecast._weighed(local_frame(spark, rows, schema))
+        seasons = learned_forecast.fit_seasons(weighed)
+        model = learned_forecast.fit_model(learned_forecast.build_examples(weighed, seasons))
+        return model.weights[learned_forecast.FEATURES.index("drift_1")]
 
-    assert routes >= 500 and 0.7 <= covered <= 0.9 and error_ratio < 1
+    assert weight_of_last_month(50) + 0.1 < weight_of_last_month(10) < learned_forecast.PRIOR_WEIGHTS["drift_1"]
 
 
 def test_every_observed_route_of_a_messy_store_gets_an_ordered_interval(spark, messy_store, tmp_path):
