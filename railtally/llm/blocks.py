@@ -3,6 +3,10 @@
 The texts are written to the shared folder once and never shuffled. In each pass a task reads a block together with the
 rows addressed to it. Hashes travel in packets, one for each block and bucket, so they cost their own bytes and not a
 Spark row each. A block sends a hash once however often it holds it, which keeps a frequent one from crowding a bucket.
+
+A packet holds about ``block_bytes * keys_per_bucket / corpus bytes`` hashes. The defaults suit small executors and some
+hundred gigabytes. For a larger corpus raise both, as far as a task's memory allows: it needs roughly 16 times
+``block_bytes``, and 64 bytes for each key of a bucket.
 """
 
 from __future__ import annotations
@@ -21,15 +25,16 @@ from pyspark.sql import functions as F
 
 from railtally.llm.files import attempt_file_name, create_file, open_file
 from railtally.llm.frames import Batches, id_and_text, map_batches, map_groups, stored
-from railtally.llm.words import binary_runs, run_starts, small_batches, text_bytes
-from railtally.runtime import broadcast_if_small, scratch_folder
+from railtally.llm.words import SLICE_BYTES, SLICE_ROWS, binary_runs, run_starts, small_batches, text_bytes
+from railtally.runtime import broadcast_if_small
 
 BLOCK_BYTES = 8 * 1024**2
 KEYS_PER_BUCKET = 1_000_000
 # A document's address is its block's number followed by this many bits for its place in the block.
-PLACE_BITS = 16
+PLACE_BITS = 20
 
-_ORDINAL_BITS = 20
+_ORDINAL_BITS = 18
+_TYPICAL_WORD_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -48,26 +53,30 @@ class Block:
 
 
 class TextBlocks:
-    """The staged corpus: files of about ``block_bytes`` of text, and a catalog of them."""
+    """The staged corpus: files of about ``block_bytes`` of text in a shared folder, and a catalog of them."""
 
-    def __init__(self, docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES) -> None:
-        folder = self._folder = scratch_folder(docs.sparkSession, "blocks")
+    def __init__(self, docs: DataFrame, id_col: str, text_col: str, folder: str, block_bytes: int) -> None:
+        self._folder = folder
 
         def write(batches: Batches) -> Batches:
             options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-            for ordinal, batch in enumerate(small_batches(batches, block_bytes, 1 << PLACE_BITS)):
+            for ordinal, batch in enumerate(_filled(batches, block_bytes)):
                 name = attempt_file_name(ordinal, ".arrow")
-                with create_file(f"{folder}/{name}") as file, pa.ipc.new_file(file, batch.schema, options=options) as out:
-                    out.write(batch.sort_by([("doc_id", "ascending"), ("text_key", "ascending")]))
+                with create_file(f"{folder}/{name}") as file:
+                    with pa.ipc.new_file(file, batch.schema, options=options) as writer:
+                        writer.write(batch.sort_by([("doc_id", "ascending"), ("text_key", "ascending")]))
                 number = (TaskContext.get().partitionId() << _ORDINAL_BITS) + ordinal
                 size = pc.sum(pc.binary_length(batch["text"])).as_py()
                 yield pa.record_batch({"block": [number], "file": [name], "n_bytes": [size]})
 
         texts = id_and_text(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
         self._catalog = stored(map_batches(texts, write, "block long, file string, n_bytes long"), "catalog")
-        self.count, self.n_bytes = self._catalog.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
+        self.count, n_bytes = self._catalog.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
+        self.estimated_words = n_bytes // _TYPICAL_WORD_BYTES
 
-    def map(self, function: Callable[[Block, Batches], Batches], schema: str, mail: DataFrame | None = None) -> DataFrame:
+    def map(
+        self, function: Callable[[Block, Batches], Batches], schema: str, mail: DataFrame | None = None
+    ) -> DataFrame:
         """Run ``function`` on every block, or on those to which rows of ``mail`` are addressed by its ``block``."""
         folder, work = self._folder, self._catalog.select("block", "file")
         if mail is not None:
@@ -82,11 +91,22 @@ class TextBlocks:
         return map_groups(work, ["block"], self.count, visit, schema)
 
 
+def _filled(batches: Batches, block_bytes: int) -> Batches:
+    """The rows in batches of about ``block_bytes``, whatever the size of the batches that Spark sends."""
+    pending = small_batches(batches, min(block_bytes // 8, SLICE_BYTES))
+    for first in pending:
+        held, size, rows = [first], first.nbytes, len(first)
+        while size < block_bytes and rows + SLICE_ROWS <= 1 << PLACE_BITS and (more := next(pending, None)):
+            held.append(more)
+            size, rows = size + more.nbytes, rows + len(more)
+        yield pa.concat_batches(held)
+
+
 class DistinctKeys:
     """A block's distinct hashes, in the order in which it sends them and in which the answers come back.
 
     The high half of a hash picks the bucket and only the low half is sent as its key. So a bucket can take two hashes
-    for one, about once in 4,000 keys, but never one for two.
+    for one, about once in 4,000 keys at the default size, but never one for two.
     """
 
     def __init__(self, hashes: np.ndarray) -> None:

@@ -8,7 +8,7 @@
 
 A crowd of near copies would still give all its pairs. So each group is first tried against one pivot for each prefix
 shingle, which connects the crowd with linear work. Then all remaining candidates are tried, except those that are
-connected already. The components are exactly those of the full join.
+connected already. The components are exactly those of the full join, whose pairs ``similarity_join`` gives.
 """
 
 from __future__ import annotations
@@ -37,11 +37,11 @@ from railtally.llm.blocks import (
 from railtally.llm.components import connected_components
 from railtally.llm.frames import Batches, keep_documents, map_groups, stored
 from railtally.llm.words import LOWER_CASE, Words, binary_runs, bounds_of, ranges, run_starts, window_hashes
+from railtally.runtime import temporary_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-_TYPICAL_WORD_BYTES = 6
 _PROFILES = "address long, doc_id long, text_key long, size long, set_digest binary, prefix array<long>"
 
 
@@ -64,25 +64,19 @@ def near_duplicates(
     linked with nothing. Long texts are used in full. A null id comes after all others. Repeated rows are linked like
     any copies, and one of them is kept. Other columns are ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle has at least one word, and the threshold lies above 0 and at most at 1.")
-    blocks = TextBlocks(docs, id_col, text_col, block_bytes)
-    measure = _Measure(shingle_words, *Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-    profiles = _profiles(blocks, measure, bucket_count(blocks.n_bytes // _TYPICAL_WORD_BYTES, keys_per_bucket))
-    sets = stored(_distinct_sets(profiles), "sets")
-    groups = stored(_groups(sets), "groups")
-    members = stored(sets.select("member", "group_key").join(groups, "group_key").select("member", "group"), "members")
-    postings = _postings(groups, measure)
-
-    roots = connected_components(_verified(_pivot_candidates(postings, members, measure), blocks, measure))
-    remaining = _remaining_candidates(postings, stored(_with_root(members, roots), "members"), measure)
-    roots = connected_components(roots.union(_verified(remaining, blocks, measure)))
+    measure = _Measure.of(shingle_words, threshold)
+    with temporary_folder(docs.sparkSession, "blocks") as folder:
+        blocks = TextBlocks(docs, id_col, text_col, folder, block_bytes)
+        profiles = _profiles(blocks, measure, keys_per_bucket)
+        sets, members, postings = _grouped(profiles, measure)
+        roots = connected_components(_verified(_pivot_candidates(postings, members, measure), blocks, measure))
+        remaining = _remaining_candidates(postings, stored(_with_root(members, roots), "members"), measure)
+        roots = connected_components(roots.union(_verified(remaining, blocks, measure)))
 
     sets = stored(_with_root(sets.select("member", "set_digest", "first", "copies"), roots), "sets")
     named = stored(sets.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("copies")), "named")
     sets = stored(sets.select("set_digest", "root").join(named, "root"), "sets")
-    linkable = profiles.where("set_digest IS NOT NULL").join(sets, "set_digest")
-    return linkable.unionByName(profiles.where("set_digest IS NULL"), allowMissingColumns=True).selectExpr(
+    return _by_document(profiles, sets).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(first.doc_id, doc_id) AS component_id",
@@ -103,6 +97,41 @@ def drop_near_duplicates(
     return keep_documents(docs, near_duplicates(docs, shingle_words, threshold, id_col, text_col), id_col, text_col)
 
 
+def similarity_join(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+    keys_per_bucket: int = KEYS_PER_BUCKET,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``near_duplicates``, as pairs and membership. Odd rows are treated in the same way.
+
+    Documents with the same shingle set are a class, named after its smallest id. The pairs are ``class_id`` and
+    ``other_class_id``, once for each two classes that link. The membership gives each row's ``doc_id``, ``class_id``
+    and ``n_links`` to other rows. A crowd of different texts that all link has quadratically many pairs.
+    """
+    measure = _Measure.of(shingle_words, threshold)
+    with temporary_folder(docs.sparkSession, "blocks") as folder:
+        blocks = TextBlocks(docs, id_col, text_col, folder, block_bytes)
+        profiles = _profiles(blocks, measure, keys_per_bucket)
+        sets, members, postings = _grouped(profiles, measure)
+        unconnected = members.withColumn("root", F.col("member"))
+        links = _verified(_remaining_candidates(postings, unconnected, measure), blocks, measure)
+
+    others = sets.selectExpr("member AS other", "first AS other_first", "copies AS other_copies")
+    links = links.selectExpr("stack(2, sender, member, member, sender) AS (member, other)").join(others, "other")
+    pairs = links.join(sets, "member").where("first < other_first")
+    classes = sets.join(links.groupBy("member").agg(F.sum("other_copies").alias("linked")), "member", "left")
+    classes = classes.selectExpr("set_digest", "first", "copies - 1 + coalesce(linked, 0) AS n_links")
+    rows = _by_document(profiles, stored(classes, "classes"))
+    return (
+        pairs.selectExpr("first.doc_id AS class_id", "other_first.doc_id AS other_class_id"),
+        rows.selectExpr("doc_id", "coalesce(first.doc_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"),
+    )
+
+
 @dataclass(frozen=True)
 class _Measure:
     """Jaccard similarity of at least ``numerator / denominator``, in whole numbers so that ties are exact."""
@@ -111,6 +140,12 @@ class _Measure:
     numerator: int
     denominator: int
 
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> _Measure:
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("A shingle has at least one word, and the threshold lies above 0 and at most at 1.")
+        return cls(shingle_words, *Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingle hashes in ascending order, and the bounds of each text among them."""
         words = Words.of(texts, LOWER_CASE)
@@ -142,16 +177,17 @@ class _Measure:
         return self.enough(f"least(rest, {other}.rest)", "size", f"{other}.size")
 
 
-def _profiles(blocks: TextBlocks, measure: _Measure, buckets: int) -> DataFrame:
+def _profiles(blocks: TextBlocks, measure: _Measure, keys_per_bucket: int) -> DataFrame:
     """Each document's set size and, if others have any shingle of its prefix, those shingles and its set's digest."""
+    buckets = bucket_count(blocks.estimated_words, keys_per_bucket)
 
     def send(block: Block, _: Batches) -> Batches:
         keys = DistinctKeys(measure.shingle_sets(block.docs["text"])[0])
-        yield keys.packets(block, buckets, further=(keys.counts() - 1).astype(np.uint16))
+        yield keys.packets(block, buckets, further=(keys.counts() - 1).astype(np.uint32))
 
     def answer(packets: pa.Table) -> pa.Table:
         _, key = np.unique(unpacked(packets["keys"], np.uint32), return_inverse=True)
-        documents = np.bincount(key, unpacked(packets["further"], np.uint16) + 1.0)
+        documents = np.bincount(key, unpacked(packets["further"], np.uint32) + 1.0)
         # A logarithmic scale fits a byte, and is 0 only for a shingle of one document.
         return replies(packets, np.rint(4 * np.log2(documents))[key])
 
@@ -176,23 +212,26 @@ def _profiles(blocks: TextBlocks, measure: _Measure, buckets: int) -> DataFrame:
         )
 
     packets = blocks.map(send, "bucket long, block long, keys binary, further binary")
-    answers = stored(map_groups(packets, ["bucket"], buckets, answer, "bucket long, block long, answers binary"), "counts")
-    return stored(blocks.map(profile, _PROFILES, answers), "profiles")
+    answers = map_groups(packets, ["bucket"], buckets, answer, "bucket long, block long, answers binary")
+    return stored(blocks.map(profile, _PROFILES, stored(answers, "frequencies")), "profiles")
 
 
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One ``member`` for each distinct set that may link, with the ``first`` of its ``copies`` in order of id."""
-    sets = profiles.where("set_digest IS NOT NULL").groupBy("set_digest", "size", "prefix")
-    return sets.agg(
+def _grouped(profiles: DataFrame, measure: _Measure) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct sets that may link, the ``group`` of each, and the groups' postings.
+
+    A set is represented by one ``member``, and knows the ``first`` of its ``copies`` in order of id. Sets with equal
+    size and prefix are a group, which has the number of its first member.
+    """
+    copies = profiles.where("set_digest IS NOT NULL").groupBy("set_digest", "size", "prefix")
+    sets = copies.agg(
         F.expr("min(address) AS member"),
         F.expr("min(struct(doc_id IS NULL AS lacks_id, doc_id, text_key, address)) AS first"),
         F.expr("count(*) AS copies"),
-    ).selectExpr("*", "unhex(md5(concat(size, string(prefix)))) AS group_key")
-
-
-def _groups(sets: DataFrame) -> DataFrame:
-    """The sets with equal size and prefix, numbered after their first member."""
-    return sets.groupBy("group_key", "size", "prefix").agg(F.min("member").alias("group"))
+    )
+    sets = stored(sets.selectExpr("*", "unhex(md5(concat(size, string(prefix)))) AS group_key"), "sets")
+    groups = stored(sets.groupBy("group_key", "size", "prefix").agg(F.min("member").alias("group")), "groups")
+    members = stored(sets.select("member", "group_key").join(groups, "group_key").select("member", "group"), "members")
+    return sets, members, _postings(groups, measure)
 
 
 def _postings(groups: DataFrame, measure: _Measure) -> DataFrame:
@@ -264,6 +303,12 @@ def _verified(candidates: DataFrame, blocks: TextBlocks, measure: _Measure) -> D
     return stored(blocks.map(compare, "sender long, member long", sent), "links")
 
 
+def _by_document(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each document with the columns of its set, which are null if it cannot link."""
+    linkable = profiles.where("set_digest IS NOT NULL").join(sets, "set_digest")
+    return linkable.unionByName(profiles.where("set_digest IS NULL"), allowMissingColumns=True)
+
+
 def _with_root(members: DataFrame, roots: DataFrame) -> DataFrame:
     known = members.join(roots.withColumnRenamed("node", "member"), "member", "left")
     return known.withColumn("root", F.coalesce("root", "member"))

@@ -8,7 +8,7 @@ again, until no candidate survives or the length that was asked for is reached.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +29,12 @@ from railtally.llm.blocks import (
 )
 from railtally.llm.frames import Batches, map_groups, stored
 from railtally.llm.words import Words, bounds_of, run_starts, window_hashes
+from railtally.runtime import scratch_folder
 
 WINDOW_WORDS = 20
 # Most windows that are shorter than this repeat by chance, so counting them would rule out too little.
 FIRST_LEVEL_WORDS = 5
 
-_TYPICAL_WORD_BYTES = 6
 _REPLIES = "bucket long, block long, answers binary, candidates binary, n_repeated long"
 
 
@@ -61,7 +61,7 @@ def remove_repeated_passages(
     lengths = [window]
     while (half := (lengths[0] + 1) // 2) >= FIRST_LEVEL_WORDS:
         lengths.insert(0, half)
-    blocks = TextBlocks(docs, id_col, text_col, block_bytes)
+    blocks = TextBlocks(docs, id_col, text_col, scratch_folder(docs.sparkSession, "blocks"), block_bytes)
     *_, (level, answered) = _climb(blocks, (_Level(length, length == window) for length in lengths), keys_per_bucket)
 
     def cut(block: Block, mail: Batches) -> Batches:
@@ -95,7 +95,7 @@ def repeat_lengths(
     These levels use short keys, which count about one in 4,000 candidates too many. Odd rows are treated as in
     ``remove_repeated_passages``.
     """
-    blocks = TextBlocks(docs, id_col, text_col, block_bytes)
+    blocks = TextBlocks(docs, id_col, text_col, scratch_folder(docs.sparkSession, "blocks"), block_bytes)
 
     def count(block: Block, mail: Batches) -> Batches:
         words, by_level = Words.of(block.docs["text"]), pa.Table.from_batches(mail)
@@ -116,7 +116,7 @@ def repeat_lengths(
 
 def _climb(blocks: TextBlocks, levels: Iterator[_Level], keys_per_bucket: int) -> Iterator[tuple[_Level, DataFrame]]:
     """Each level with the buckets' replies, up to the first level at which nothing repeats."""
-    below, answered, survivors = None, None, blocks.n_bytes // _TYPICAL_WORD_BYTES
+    below, answered, survivors = None, None, blocks.estimated_words
     for level in levels:
         buckets = bucket_count(survivors, keys_per_bucket)
         packets = blocks.map(level.sender(below, buckets), level.packet_schema, answered)
@@ -139,7 +139,7 @@ class _Level:
         order = "checks binary, doc_ids binary, " if self.later_only else ""
         return f"bucket long, block long, keys binary, {order}candidates binary, n_repeated long"
 
-    def sender(self, below: _Level | None, buckets: int):
+    def sender(self, below: _Level | None, buckets: int) -> Callable[[Block, Batches], Batches]:
         """The pass that sends a block's candidates to their buckets."""
 
         def send(block: Block, mail: Batches) -> Batches:
@@ -163,7 +163,7 @@ class _Level:
 
         return send
 
-    def answerer(self):
+    def answerer(self) -> Callable[[pa.Table], pa.Table]:
         """The step that tells, for each key of a bucket, whether another block has it, or has it earlier."""
 
         def answer(packets: pa.Table) -> pa.Table:

@@ -9,22 +9,19 @@ from random import Random
 import pytest
 
 from railtally.llm import jaccard
-from railtally.llm.jaccard import drop_near_duplicates, near_duplicates
+from railtally.llm.jaccard import drop_near_duplicates, near_duplicates, similarity_join
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable, split_words
 
 
-def all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
-    worded = [split_words((text or "").encode().lower().decode()) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in worded]
-    links = [
-        (i, j)
-        for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
-        if a and 100 * len(a & b) >= percent * len(a | b)
-    ]
-    roots = smallest_reachable(range(len(texts)), links)
-    sizes = Counter(roots.values())
-    return [(doc_id, len(sets[doc_id]), root, sizes[root], doc_id == root) for doc_id, root in roots.items()]
+def shingle_set(text: str | None, width: int) -> frozenset:
+    words = split_words((text or "").encode().lower().decode())
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
+def all_links(sets: list[frozenset], percent: int) -> list[tuple[int, int]]:
+    pairs = itertools.combinations(enumerate(sets), 2)
+    return [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
 
 
 def edited(random: Random, text: str, edits: int) -> str:
@@ -35,9 +32,8 @@ def edited(random: Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (1, 60), (2, 100)])
-def test_families_of_edited_texts(spark, width, percent):
-    random, texts = Random(width), [*ODD_TEXTS, "ONE", "one two", "É", "é"]
+def families_of_edited_texts(seed: int) -> list[str | None]:
+    random, texts = Random(seed), [*ODD_TEXTS, "ONE", "one two", "É", "é"]
     footer = prose(random, 25)
     for _ in range(25):
         family = [prose(random, random.choice([3, 8, 30, 90])) + random.choice(["", f" {footer}"])]
@@ -46,10 +42,32 @@ def test_families_of_edited_texts(spark, width, percent):
         texts += family
     texts += [" ".join(random.choices("abcdefghijklmnopqrst", k=random.randrange(12))) for _ in range(150)]
     random.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (1, 60), (2, 100)])
+def test_components_are_those_of_all_pairs(spark, width, percent):
+    texts = families_of_edited_texts(width)
+    docs, sets = documents(spark, enumerate(texts)), [shingle_set(text, width) for text in texts]
+
+    found = near_duplicates(docs, width, percent / 100, block_bytes=9000, keys_per_bucket=4000)
+
+    roots = smallest_reachable(range(len(texts)), all_links(sets, percent))
+    sizes = Counter(roots.values())
+    expected = [(doc_id, len(sets[doc_id]), root, sizes[root], doc_id == root) for doc_id, root in roots.items()]
+    assert_same_rows(found.drop("text_key").collect(), expected)
+
+
+def test_the_full_join_loses_no_link(spark):
+    texts = families_of_edited_texts(0)
+    sets = [shingle_set(text, 2) for text in texts]
 
-    found = near_duplicates(documents(spark, enumerate(texts)), width, percent / 100, block_bytes=9000, keys_per_bucket=4000)
+    pairs, membership = similarity_join(documents(spark, enumerate(texts)), 2, 0.75, block_bytes=9000)
 
-    assert_same_rows(found.drop("text_key").collect(), all_pairs(texts, width, percent))
+    links, classes = all_links(sets, 75), [sets.index(own) if own else at for at, own in enumerate(sets)]
+    n_links = Counter(itertools.chain(*links))
+    assert_same_rows(pairs.collect(), [link for link in links if all(classes[end] == end for end in link)])
+    assert_same_rows(membership.collect(), [(at, class_id, n_links[at]) for at, class_id in enumerate(classes)])
 
 
 def test_a_tie_links_and_odd_rows_have_their_stated_results(spark):
