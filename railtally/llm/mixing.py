@@ -84,7 +84,7 @@ def fit_domain_classifier(
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted rates, as the steps that lead to them. Totals are by domain, then by source, then for other sources."""
+    """The fitted rates, as the steps that lead to them. Totals are by domain, by source, and for other sources."""
 
     classifier: DomainClassifier
     sources: tuple[str, ...]

@@ -77,7 +77,8 @@ def pack_documents(
             owner, start = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces) * sequence_length
             length = np.minimum(doc_tokens[owner] - start, sequence_length)
             columns = {"doc_id": batch["doc_id"].take(owner), "start": start, "length": length}
-            yield pa.record_batch(columns | {"doc_tokens": doc_tokens[owner], "ids": binary_runs(ids, bounds_of(length))})
+            columns |= {"doc_tokens": doc_tokens[owner], "ids": binary_runs(ids, bounds_of(length))}
+            yield pa.record_batch(columns)
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids_crc32", "piece")])
@@ -86,8 +87,8 @@ def pack_documents(
         return pa.table({"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    pieces = map_batches(id_and_text(docs, id_col, text_col), cut, schema)
-    pieces = stored(pieces.selectExpr("*", "crc32(ids) AS ids_crc32", "monotonically_increasing_id() AS piece"), "pieces")
+    pieces = map_batches(id_and_text(docs, id_col, text_col), cut, schema).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
 
     # The whole sequences of a long document share a bin with nothing, so they may go to any group.
     groups = max(1, math.ceil(pieces.count() / pieces_per_group))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.expressions import literal, quoted
+
 CONTEXT_CHARS = 40
 SUPPORT_BONUS = 0.3
 DOUBT_PENALTY = 0.2
@@ -26,7 +28,8 @@ def _let(name: str, value: str, body: str) -> str:
 def _running(values: str, combine: str) -> str:
     """The running totals of an array under ``combine`` of ``mine`` and ``earlier``, in log2(size) passes."""
     reaches = "transform(sequence(0, int(log2(size(items) + 1))), bit -> shiftleft(1, bit))"
-    one_pass = f"transform(totals, (mine, at) -> IF(at < reach, mine, {_let('earlier', 'totals[at - reach]', combine)}))"
+    combined = _let("earlier", "totals[at - reach]", combine)
+    one_pass = f"transform(totals, (mine, at) -> IF(at < reach, mine, {combined}))"
     return _let("items", values, f"aggregate({reaches}, items, (totals, reach) -> {one_pass})")
 
 
@@ -207,7 +210,8 @@ def redact_personal_data(
     """
     covered = _running("concat(array(0), transform(spans, span -> span.end))", "greatest(mine, earlier)")
     gap = "array_join(slice(letters, covered[n] + 1, span.start - covered[n]), '')"
-    marked = f"transform(spans, (span, n) -> IF(span.start < covered[n], '', concat({gap}, '<', upper(span.kind), '>')))"
+    mark = "concat('<', upper(span.kind), '>')"
+    marked = f"transform(spans, (span, n) -> IF(span.start < covered[n], '', concat({gap}, {mark})))"
     rebuilt = f"concat(array_join({marked}, ''), substring(body, element_at(covered, -1) + 1))"
     rebuilt = _let("letters", "split(body, '')", _let("covered", covered, rebuilt))
     redacted = _let("spans", _spans(recognizers, min_score), f"IF(size(spans) = 0, body, {rebuilt})")
@@ -215,11 +219,7 @@ def redact_personal_data(
 
 
 def _text(text_col: str) -> str:
-    return f"coalesce(string(`{text_col}`), '')"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"coalesce(string({quoted(text_col)}), '')"
 
 
 def _spans(recognizers: Sequence[Recognizer], min_score: float) -> str:
@@ -236,18 +236,18 @@ def _confirmed_spans(recognizer: Recognizer, rank: int) -> str:
     Spark reports no match positions, so they are added up from the lengths of the matches and of the gaps between
     them. The gaps are also the context, which therefore ends at the neighbouring match.
     """
-    pattern = _literal(recognizer.pattern)
+    pattern = literal(recognizer.pattern)
     ends = _running("transform(matches, (hit, n) -> length(gaps[n]) + length(hit))", "mine + earlier")
     context = f"concat(substring(gaps[n], -{CONTEXT_CHARS}), ' ', substring(gaps[n + 1], 1, {CONTEXT_CHARS}))"
-    support, doubt = (_literal(rf"(?iu)(?<!\pL)(?:{words})(?!\pL)") for words in (recognizer.support, recognizer.doubt))
+    support, doubt = (literal(rf"(?iu)(?<!\pL)(?:{words})(?!\pL)") for words in (recognizer.support, recognizer.doubt))
     change = f"IF(near RLIKE {support}, {SUPPORT_BONUS}, 0) - IF(near RLIKE {doubt}, {DOUBT_PENALTY}, 0)"
     score = _let("near", context, f"double(least(1, {recognizer.score} + {change}))")
     span = (
         f"named_struct('start', ends[n] - length(matches[n]), 'rank', {rank}, 'end', ends[n], "
-        f"'kind', {_literal(recognizer.kind)}, 'score', {score})"
+        f"'kind', {literal(recognizer.kind)}, 'score', {score})"
     )
     located = _let("gaps", f"split(body, {pattern}, -1)", _let("ends", ends, f"transform(confirmed, n -> {span})"))
     confirmed = f"filter(transform(matches, (hit, n) -> IF({recognizer.validator('hit')}, n, -1)), n -> n >= 0)"
     spans = _let("confirmed", confirmed, f"IF(size(confirmed) > 0, {located}, NULL)")
     proposed = _let("matches", f"regexp_extract_all(body, {pattern}, 0)", spans)
-    return f"IF(contains(body, {_literal(recognizer.marker)}), {proposed}, NULL)"
+    return f"IF(contains(body, {literal(recognizer.marker)}), {proposed}, NULL)"

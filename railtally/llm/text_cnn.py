@@ -34,7 +34,7 @@ EMBEDDING_RATE = 0.02
 _MARGIN = max(FILTER_WIDTHS) - 1
 _EMBEDDING_SIZE = ROWS_PER_WORD * ROW_SIZE
 _POSITIONS_AT_ONCE = 8192
-# Standard deviations by which the evidence is discounted. It is high because millions of rows could stand out by chance.
+# Standard deviations by which the evidence is discounted. It is high because millions of rows get their chance.
 _CAUTION = 3.0
 
 

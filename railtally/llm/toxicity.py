@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.expressions import quoted
 from railtally.llm.frames import id_and_text, labelled_sample, ship_package, stored, text_of
 from railtally.llm.text_cnn import TextCnn
 from railtally.runtime import broadcast_if_small
@@ -44,7 +45,7 @@ class ToxicityModel:
         empty. Other columns pass through, except that those with these three names are replaced.
         """
         joined, threshold = self._with_threshold(docs, lang_col)
-        others = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("score", "threshold")]
+        others = [docs[quoted(name)] for name in docs.columns if name.lower() not in ("score", "threshold")]
         score = _score(self.network, docs, text_col)
         scored = joined.select(*others, score.alias("score"), threshold.alias("threshold"))
         return scored.withColumn("rejected", F.expr("score >= threshold"))

@@ -21,7 +21,8 @@ def build_graph(vectors: np.ndarray, degree: int, seed: int = 0) -> np.ndarray:
     count, random = len(vectors), np.random.default_rng(seed)
     nearest = min(2 * degree, count - 1)
     near = [np.argpartition(-vectors[part] @ vectors.T, nearest)[:, : nearest + 1].copy() for part in _parts(count)]
-    graph = robust_prune(vectors, np.hstack([np.vstack(near), random.integers(count, size=(count, degree // 2))]), degree)
+    far = random.integers(count, size=(count, degree // 2))
+    graph = robust_prune(vectors, np.hstack([np.vstack(near), far]), degree)
     sources, slots = np.nonzero(graph >= 0)
     closest_first = np.argsort(slots, kind="stable")
     chosen_by = as_graph(graph[sources, slots][closest_first], sources[closest_first], count)[:, :degree]
@@ -64,7 +65,7 @@ def pair_dots(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_
 
 
 class RangeSearch:
-    """Finds the nodes within a cosine of each query: greedily at first, then outwards for as long as nodes are within."""
+    """Finds the nodes within a cosine of each query: greedily at first, then outwards while nodes are within."""
 
     def __init__(self, vectors: np.ndarray, graph: np.ndarray) -> None:
         self._vectors, self._graph = vectors, graph

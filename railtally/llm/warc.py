@@ -101,8 +101,9 @@ def page_chunks(
         "declared_digest",
         "IF(revisits, X'', payload) AS payload",
     )
+    starts = f"sequence(1, greatest(length(whole), 1), {chunk_bytes})"
+    cut = f"transform({starts}, at -> substring(whole, at, {chunk_bytes}))"
     # The outer lambda takes the payload out of its row once, instead of once for each chunk.
-    cut = f"transform(sequence(1, greatest(length(whole), 1), {chunk_bytes}), at -> substring(whole, at, {chunk_bytes}))"
     chunks = f"posexplode(transform(array(payload), whole -> {cut})[0]) AS (chunk_number, chunk)"
     is_last = f"(chunk_number + 1L) * {chunk_bytes} >= declared_bytes AS is_last"
     return records.selectExpr("* EXCEPT (payload)", chunks).selectExpr("*", is_last)

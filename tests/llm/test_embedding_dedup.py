@@ -68,7 +68,8 @@ def test_a_failed_audit_widens_the_search_or_fails_the_job(spark):
 
     with pytest.raises(LowRecallError):
         embedding_duplicates(given, settings=GraphSettings(cluster_rows=40, overlap=1, max_widenings=0))
-    assert embedding_duplicates(given, settings=GraphSettings(cluster_rows=40, overlap=1)).first().audited_recall >= 0.95
+    widened = embedding_duplicates(given, settings=GraphSettings(cluster_rows=40, overlap=1))
+    assert widened.first().audited_recall >= 0.95
 
 
 def test_odd_vectors(spark):
@@ -90,7 +91,9 @@ def test_odd_vectors(spark):
 
 @pytest.mark.parametrize("vectors", [[], [None], [[1.0]]])
 def test_tables_with_nothing_to_compare(spark, vectors):
-    assert embedding_duplicates(embeddings(spark, enumerate(vectors))).collect() == [(0, 0, 0, True, 1.0)] * len(vectors)
+    found = embedding_duplicates(embeddings(spark, enumerate(vectors)))
+
+    assert found.collect() == [(0, 0, 0, True, 1.0)] * len(vectors)
 
 
 def test_the_report_has_a_row_for_every_vector(spark, sample_store):

@@ -58,6 +58,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus_needs_little_padding(spark, sample_store):
-    tokens, sequences = packed_pieces(spark, sample_store).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    pieces = packed_pieces(spark, sample_store)
 
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert tokens > 0.99 * 1024 * sequences

@@ -31,7 +31,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_store, monke
 
     inputs = list(given.values())
     assert list(given) == ["toxicity", "exact_dedup", "near_dedup", "mixing", "packing"] and len(inputs[0]) == 1000
-    assert all(set(later) < set(earlier) and len(later) > len(earlier) / 2 for earlier, later in zip(inputs, inputs[1:]))
+    for earlier, later in zip(inputs, inputs[1:]):
+        assert set(later) < set(earlier) and len(later) > len(earlier) / 2
     assert sorted(row.doc_id for row in pieces.where("start = 0").collect()) == sorted(set(inputs[-1]))
 
 

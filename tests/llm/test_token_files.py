@@ -88,4 +88,6 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_report_on_the_sample_corpus(spark, sample_store):
     stream = plain_stream(sorted(table(spark, sample_store, "documents").select("doc_id", "text").collect()))
 
-    assert sorted(token_file_contents(spark, sample_store).collect()) == [(*row[:3], zlib.crc32(row[3])) for row in stream]
+    report = token_file_contents(spark, sample_store)
+
+    assert sorted(report.collect()) == [(*row[:3], zlib.crc32(row[3])) for row in stream]

@@ -112,4 +112,6 @@ def test_scores_ignore_held_out_labels_languages_and_sources(spark, data_dir, tm
     flipped = derive(table(spark, corpus, "labels"), toxic=f"IF({HELD_OUT}, 1 - toxic, toxic)")
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
 
-    assert_same_frames(*(toxicity_scores(spark, folder).select("doc_id", "score") for folder in (corpus, str(tmp_path))))
+    given, altered = (toxicity_scores(spark, folder) for folder in (corpus, str(tmp_path)))
+
+    assert_same_frames(altered.select("doc_id", "score"), given.select("doc_id", "score"))

@@ -41,8 +41,8 @@ def test_odd_pages_and_revisits(spark, tmp_path):
     assert_same_rows(
         warc.describe_records(warc.read_archives(spark, str(tmp_path), chunk_bytes=333)).drop("url").collect(),
         [
-            (page_id, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if original else "response", original)
-            for page_id, html, original in expected
+            (page_id, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if first else "response", first)
+            for page_id, html, first in expected
             for payload in [(html or "").encode()]
         ],
     )
