@@ -107,7 +107,7 @@ def _build_from(panel: str, store: RawStore, marts_dir: str) -> Build:
 
     def publish_grades() -> DataFrame:
         grades = staging_grades.unionByName(constraint_report(written, MART_TESTS)).coalesce(1)
-        return PublishedTable(spark, f"{marts_dir}/{GRADES}").replace(grades, panel=panel)
+        return PublishedTable(spark, f"{marts_dir}/{GRADES}").replace(grades, panel=panel, build=releases.build)
 
     sizes = run_together(spark, {GRADES: publish_grades, **{mart: draft.count for mart, draft in drafts.items()}})
     grades = sizes.pop(GRADES)

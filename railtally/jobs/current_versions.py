@@ -44,7 +44,9 @@ class CurrentVersions:
     proportion to what arrives, whatever the size of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], rewrite_share: float = REWRITE_SHARE) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], rewrite_share: float = REWRITE_SHARE
+    ) -> None:
         self.table = MonthlyTable(spark, path)
         self._keys = keys
         self._rewrite_share = rewrite_share

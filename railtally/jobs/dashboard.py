@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.jobs.build import GRADES
 from railtally.operators.relational import aggregate, local_frame, union_all
 from railtally.plans.dashboard import dashboard_kpis
 from railtally.plans.marts import MART_SOURCES
+from railtally.sources.published import PublishedTable
 from railtally.sources.releases import Releases
 
 # For each mart, a column whose sum lets a reader confirm that it has the whole release.
@@ -19,14 +21,16 @@ CONTROL_COLUMNS = {
 }
 
 
-def read_dashboard(spark: SparkSession, marts_dir: str) -> DataFrame:
-    """The dashboard's measures. All five marts must have been released."""
-    releases = Releases(spark, marts_dir)
-    return dashboard_kpis({mart: releases.read(mart) for mart in MART_SOURCES})
+def read_dashboard(spark: SparkSession, marts_dir: str, as_built: bool = False) -> DataFrame:
+    """The dashboard's measures from the five released marts or, with ``as_built``, from those of the last build."""
+    last_build = PublishedTable(spark, f"{marts_dir}/{GRADES}").notes.get("build")
+    releases = Releases(spark, marts_dir, last_build)
+    read = releases.read_as_built if as_built else releases.read
+    return dashboard_kpis({mart: read(mart) for mart in MART_SOURCES})
 
 
 def control_totals(spark: SparkSession, marts_dir: str) -> DataFrame:
-    """Each mart's ``row_count`` and ``control_total`` as a plain Parquet reader finds them now; 0 rows if unreleased."""
+    """Each mart's ``row_count`` and ``control_total`` as a plain reader finds them now; 0 rows if unreleased."""
     releases = Releases(spark, marts_dir)
     rows = [local_frame(spark, [(mart, 0, None) for mart in CONTROL_COLUMNS], "mart string, found int, value double")]
     rows += [

@@ -87,7 +87,8 @@ def write_new_rows(
     """
     with temporary_folder(store.spark, "record-lines") as lines_dir:
         parse = partial(_parse_unseen, files, store, f"{lines_dir}/by-table")
-        started = run_together(store.spark, {"load": store.begin_load, "columns": store.payload_columns, "files": parse})
+        steps = {"load": store.begin_load, "columns": store.payload_columns, "files": parse}
+        started = run_together(store.spark, steps)
         load, columns, (inventory, lines) = started["load"], started["columns"], started["files"]
         same_content = ["dataset_id", "file_sha256"]
         if create_tables:

@@ -44,6 +44,8 @@ def _to_compare_with(downloads: DataFrame, listed: DataFrame) -> DataFrame:
     """The stored files that have a download's name, or that come right before one, going by the names alone."""
     stored = listed.selectExpr(*FILE, "false AS is_download", "struct(uri, size) AS large_file")
     names = stored.unionByName(downloads.select(*FILE, "is_download"), allowMissingColumns=True)
-    series = aggregate(names.repartition("dataset_id"), FILE, wanted="bool_or(is_download)", large_file="max(large_file)")
+    series = aggregate(
+        names.repartition("dataset_id"), FILE, wanted="bool_or(is_download)", large_file="max(large_file)"
+    )
     series = derive(series, wanted="wanted OR lead(wanted) OVER (PARTITION BY dataset_id ORDER BY file_name)")
     return series.where("wanted AND large_file IS NOT NULL").select(*FILE, "large_file")

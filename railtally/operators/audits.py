@@ -24,7 +24,9 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(df, keys, copies="count(*)").where("copies > 1")
 
 
-def incomplete_history(df: DataFrame, entity: Sequence[str], period: str, calendar: DataFrame | None = None) -> DataFrame:
+def incomplete_history(
+    df: DataFrame, entity: Sequence[str], period: str, calendar: DataFrame | None = None
+) -> DataFrame:
     """The entities with fewer rows than the table has distinct periods. A ``calendar`` of those saves a scan."""
     periods = aggregate(df if calendar is None else calendar, [], table_months=f"count(DISTINCT {period})")
     sizes = aggregate(df, entity, row_count="count(*)")

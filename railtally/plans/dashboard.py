@@ -33,7 +33,8 @@ def mart_panel(fact: DataFrame, routes: DataFrame) -> DataFrame:
 def cause_mix_of_facts(panel: DataFrame, cause_fact: DataFrame, causes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``cause_mix``. A cause row reaches its month and route through ``punctuality_key``."""
     group = ["service", *by]
-    placed = cause_fact.where("est_late_trains IS NOT NULL").join(panel.select("punctuality_key", *group), "punctuality_key")
+    known = cause_fact.where("est_late_trains IS NOT NULL")
+    placed = known.join(panel.select("punctuality_key", *group), "punctuality_key")
     estimates = aggregate(placed, [*group, "cause_key"], est_late_trains="sum(est_late_trains)")
     return with_cause_shares(estimates, group).join(as_lookup(causes), "cause_key", "left")
 

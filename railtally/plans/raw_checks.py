@@ -234,7 +234,7 @@ def service_overlap_sizes(routes: DataFrame) -> DataFrame:
 
 
 def route_key_findings(routes: DataFrame) -> DataFrame:
-    """Rows of ``check_name`` and ``found`` that add up to the repeated keys and to the service overlaps, in one shuffle.
+    """Rows of ``check_name`` and ``found`` that add up to the repeated keys and the service overlaps, in one shuffle.
 
     The two services and a null one are counted side by side. Any other service has a group of its own.
     """

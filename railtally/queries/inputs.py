@@ -28,7 +28,7 @@ def route_panel(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def metric_panel(spark: SparkSession, store_dir: str, marts_dir: str | None) -> DataFrame:
-    """The panel with its total minutes: from the released marts if their folder is given, else staged from the store."""
+    """The panel with its total minutes: from the released marts if their folder is given, else from the store."""
     if marts_dir is None:
         return with_minutes(route_panel(spark, store_dir))
     return mart_panel(*map(Releases(spark, marts_dir).read, ("fact_punctuality", "dim_route")))

@@ -86,10 +86,10 @@ def release_clean_marts(
 
 
 def dashboard_kpis_from_marts(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Release clean marts, and give the dashboard's measures for each station pair and year from those alone."""
+    """Build clean marts, and give the dashboard's measures for each station pair and year from those alone."""
     marts_dir = output_dir or scratch_folder(spark, "marts")
     build_clean_marts(RawStore(spark, store_dir), marts_dir)
-    return read_dashboard(spark, marts_dir)
+    return read_dashboard(spark, marts_dir, as_built=True)
 
 
 def staging_test_report(spark: SparkSession, store_dir: str) -> DataFrame:

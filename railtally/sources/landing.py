@@ -19,6 +19,7 @@ from railtally.sources.large_files import LARGE_FILE_BYTES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _URI = "_metadata.file_path"
+_HIDDEN_FROM_SPARK = r"/[._]|\._COPYING_\Z"
 # Hadoop's way of naming a file system, where Arrow has another.
 _ARROW_SCHEMES = {"^s3a://": "s3://", "^file:/+": "file:///"}
 
@@ -76,17 +77,19 @@ def _entries(listed: DataFrame, recursive: bool, pattern: str) -> DataFrame:
     """Replace each folder, which is a ``uri`` with a null ``size``, by what Spark would see in it."""
     patterns = _without_braces(pattern)
 
-    # This closure uses nothing else from the package, so the executors need not have it installed.
+    # These closures use nothing else from the package, so the executors need not have it installed.
+    def is_wanted(entry: fs.FileInfo) -> bool:
+        return any(fnmatchcase(entry.base_name, each) for each in patterns) if entry.is_file else not recursive
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch["size"].is_valid())
             for uri in batch["uri"].filter(batch["size"].is_null()).to_pylist():
                 system, path = fs.FileSystem.from_uri(uri)
                 found = [
-                    {"uri": uri + quote(entry.path.removeprefix(path)), "size": entry.size}
-                    for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive))
-                    if not re.search(r"/[._]|\._COPYING_\Z", entry.path.removeprefix(path))
-                    and (any(fnmatchcase(entry.base_name, each) for each in patterns) if entry.is_file else not recursive)
+                    {"uri": uri + quote(below), "size": entry.size}
+                    for entry in filter(is_wanted, system.get_file_info(fs.FileSelector(path, recursive=recursive)))
+                    if not re.search(_HIDDEN_FROM_SPARK, below := entry.path.removeprefix(path))
                 ]
                 yield pa.RecordBatch.from_pylist(found, batch.schema)
 

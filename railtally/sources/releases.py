@@ -20,12 +20,13 @@ from railtally.sources.files import Folder
 
 
 class Releases:
-    """The released tables of a folder, and one build's drafts of them."""
+    """The released tables of a folder, and the drafts of one ``build``, by default a new one."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, build: str | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._drafts = f"_drafts/{uuid.uuid4().hex[:12]}"
+        self.build = build or uuid.uuid4().hex[:12]
+        self._drafts = f"_drafts/{self.build}"
 
     def has(self, name: str) -> bool:
         return self._folder.has(name)
@@ -35,6 +36,11 @@ class Releases:
             raise FileNotFoundError(f"Nothing is released at {self._folder / name}.")
         return self._spark.read.parquet(self._folder / name)
 
+    def read_as_built(self, name: str) -> DataFrame:
+        """The build's draft if it was held back, and else the release."""
+        draft = f"{self._drafts}/{name}"
+        return self.read(draft if self.has(draft) else name)
+
     def draft(self, name: str, df: DataFrame) -> DataFrame:
         """Write the rows where no reader of the table looks, and return them as read back."""
         return write_and_reopen(df, self._folder / f"{self._drafts}/{name}")

@@ -53,7 +53,9 @@ def start_snapshot_ingest(
 def rejected_files(spark: SparkSession, store_dir: str) -> DataFrame:
     """The files that the stream did not accept, with the ``reason``: 'empty', 'malformed' or 'unknown_columns'."""
     table = _rejections(RawStore(spark, store_dir))
-    return table.read() if table.version else local_frame(spark, [], "dataset_id string, file_name string, reason string")
+    if not table.version:
+        return local_frame(spark, [], "dataset_id string, file_name string, reason string")
+    return table.read()
 
 
 def _rejections(store: RawStore) -> PublishedTable:

@@ -20,18 +20,20 @@ EXTERNAL, INFRASTRUCTURE = CAUSE_KEYS[:2]
 def traffic(month: str, origin: str, destination: str, planned: int, cancelled: int, late: int, **more) -> dict:
     """Unless ``more`` says otherwise, 30 trains leave late and every delay has an external cause."""
     counts = {"nb_train_prevu": str(planned), "nb_annulation": str(cancelled), "nb_train_retard_arrivee": str(late)}
-    return route_row(date=month, gare_depart=origin, gare_arrivee=destination, **counts | shares("100", *"00000") | more)
+    values = counts | shares("100", *"00000") | more
+    return route_row(date=month, gare_depart=origin, gare_arrivee=destination, **values)
 
 
 @pytest.fixture(scope="module")
 def traffic_store(tmp_path_factory) -> str:
     """March 2024 is disrupted, and ZELL lies abroad. The hub's January was revised from 10 late trains to 30."""
+    revised = {"_loaded_at": LATE_LOAD, ROUTE_COMMENT: "Neige\r\n Panne \nNeige"}
     inbound = {"retard_moyen_tous_trains_arrivee": "-20", **shares("25", "75", *"0000")}
     rows = [
         traffic("2020-02", HUB, "BRUME", 200, 0, 20),
         traffic("2023-03", HUB, "BRUME", 150, 50, 20),
         traffic("2024-01", HUB, "BRUME", 300, 0, 10),
-        traffic("2024-01", HUB, "BRUME", 300, 0, 30, _loaded_at=LATE_LOAD, **{ROUTE_COMMENT: "Neige\r\n Panne \nNeige"}),
+        traffic("2024-01", HUB, "BRUME", 300, 0, 30, **revised),
         traffic("2024-01", "BRUME", HUB, 100, 0, 40, **inbound, **{ROUTE_COMMENT: "Neige"}),
         traffic("2024-03", HUB, "BRUME", 120, 20, 50, _loaded_at=LATE_LOAD, retard_moyen_tous_trains_arrivee="9"),
         traffic("2024-01", "BRUME", "ZELL", 60, 10, 25, service=ABROAD),
@@ -51,7 +53,10 @@ TRAFFIC_ANSWERS = {
     ),
     "cancellation_and_severity_rates": (
         "year = 2024",
-        [(NATIONAL, 2024, "T1", 20 / 520, 0.18, 0.072, 0.036, 0.012), (ABROAD, 2024, "T1", 1 / 6, 0.6, 0.24, 0.12, 0.04)],
+        [
+            (NATIONAL, 2024, "T1", 20 / 520, 0.18, 0.072, 0.036, 0.012),
+            (ABROAD, 2024, "T1", 1 / 6, 0.6, 0.24, 0.12, 0.04),
+        ],
     ),
     "route_pair_punctuality": (
         "true",
@@ -147,7 +152,8 @@ def faulty_store(tmp_path_factory) -> str:
         return raw_row(_row_hash=name, date=month, region=label, taux_de_regularite=rate, **counts)
 
     def intercity(name: str, origin: str, ran: str) -> dict:
-        return raw_row(_row_hash=name, date="2024-01", depart=origin, arrivee="BRUME", nombre_de_trains_ayant_circule=ran)
+        key = {"date": "2024-01", "depart": origin, "arrivee": "BRUME"}
+        return raw_row(_row_hash=name, **key, nombre_de_trains_ayant_circule=ran)
 
     routes = {
         "limits": {"nb_annulation": "100", "retard_moyen_depart": "0", "retard_moyen_trains_retard_sup15": "5.0"},
@@ -166,7 +172,11 @@ def faulty_store(tmp_path_factory) -> str:
             region("withheld", "2024-01", "Neuf", "60", "50", None),
         ],
         line_monthly=[raw_row(**dict(zip(columns, line))) for line in lines],
-        intercity_monthly=[intercity("idle", "Avale", "0.0"), intercity("busy", "Avale", "5"), intercity("old", "OLD", "5")],
+        intercity_monthly=[
+            intercity("idle", "Avale", "0.0"),
+            intercity("busy", "Avale", "5"),
+            intercity("old", "OLD", "5"),
+        ],
         name_changes=[
             {"old_name": "Vieux", "new_name": "Neuf", "kind": "region", "changed_on": JANUARY},
             {"old_name": "OLD", "new_name": "NEW", "kind": "station", "changed_on": JANUARY},
@@ -178,7 +188,12 @@ def faulty_store(tmp_path_factory) -> str:
 FINDINGS = {
     "dq_route_counts": (
         "_row_hash check_name",
-        [("counts", check) for check in ("cancelled_over_planned", "zero_planned", "negative_count", "buckets_not_nested")],
+        [
+            ("counts", "cancelled_over_planned"),
+            ("counts", "zero_planned"),
+            ("counts", "negative_count"),
+            ("counts", "buckets_not_nested"),
+        ],
     ),
     "dq_route_delays": (
         "_row_hash check_name",

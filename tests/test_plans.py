@@ -68,8 +68,9 @@ def test_the_tests_of_the_cause_fact_share_one_shuffle_by_its_key(spark, sample_
     store = RawStore(spark, sample_store)
     models = star_models(stage_routes(store.raw(ROUTES)), *map(store.lookup, MART_LOOKUPS))
     stored = {mart: spark.read.schema(models[mart].schema).parquet(str(tmp_path)) for mart in MART_SOURCES}
+    tests = [test for test in MART_TESTS if test.model == "fact_delay_cause"]
 
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        plan = physical_plan(constraint_report(stored, [test for test in MART_TESTS if test.model == "fact_delay_cause"]))
+        plan = physical_plan(constraint_report(stored, tests))
 
     assert len(re.findall(r"Exchange hashpartitioning\(punctuality_key#\d+, \d", plan)) == 2, "its own and its parent's"
