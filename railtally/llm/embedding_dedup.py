@@ -8,14 +8,16 @@
 4. Some nodes are compared with all others by brute force. If too few of their links were found, the search is repeated
    with more overlap and a wider beam.
 
-A search returns link counts and spanning stars, never the pairs, so a crowd of near copies adds no rows for its pairs.
+A search returns link counts and spanning stars, never the pairs. A crowd of near copies would still take quadratic
+work, so the nodes within half the linking angle of a crowd's centre form a core. They all link with each other by the
+triangle inequality, and are searched only by the nodes outside it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +27,20 @@ from pyspark.sql import functions as F
 
 from railtally.llm.components import connected_components, spanning_stars
 from railtally.llm.frames import Batches, map_batches, map_groups, stored
-from railtally.llm.vector_graph import RangeSearch, as_graph, build_graph, medoid, pair_dots
+from railtally.llm.vector_graph import RangeSearch, as_graph, build_graph, medoid
+from railtally.llm.vectors import by_length, cosines, k_means, matrix_of, nearest_clusters, projected, unit
 from railtally.llm.words import bounds_of
 from railtally.runtime import broadcast_if_small
 
 MIN_COSINE = 0.95
 
-# Clusters are found in a random projection to two halves of this size, whatever the length of the vectors.
-_HALF_SIZE = 32
 # The search works in single precision, and passes through nodes that are a little out of range.
 _SEARCH_SLACK = 0.01
 _QUERIES_AT_ONCE = 256
+_ROWS_AT_ONCE = 1024
+# So many vectors of the sample are tried as members of a crowd, which finds any that holds a fiftieth of the rows.
+_CROWD_PROBES = 256
+_NO_CORE = -1
 _FINDS = "node long, n_links long, root long"
 
 
@@ -74,7 +79,9 @@ def embedding_duplicates(
     different lengths. Repeated rows link with each other. A null id comes after all others. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows = embeddings.select(embeddings[id_col].cast("long"), embeddings[vector_col].cast("array<double>"))
+    # Single-precision vectors are stored and shuffled as they are, and widened only inside the tasks.
+    kind = "array<float>" if dict(embeddings.dtypes)[vector_col] == "array<float>" else "array<double>"
+    rows = embeddings.select(embeddings[id_col].cast("long"), embeddings[vector_col].cast(kind))
     is_usable = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
     digest = f"IF({is_usable}, struct(xxhash64(vector) AS high, xxhash64(1, vector) AS low), NULL) AS digest"
     rows = stored(rows.toDF("vec_id", "vector").selectExpr("*", digest), "vectors")
@@ -82,49 +89,100 @@ def embedding_duplicates(
     nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = stored(nodes.selectExpr("*", "digest.low AS lot", "monotonically_increasing_id() AS node"), "nodes")
 
-    sample = nodes.orderBy("lot").select("node", "copies", "vector")
-    audited, training = (sample.limit(size).toArrow() for size in (settings.audit_rows, settings.training_rows))
-    true_links = _true_link_counts(nodes, audited, min_cosine)
+    drawn = nodes.orderBy("lot").select("node", "vector").limit(max(settings.audit_rows, settings.training_rows))
+    sample = drawn.toArrow()
+    true_links = _true_link_counts(nodes, sample.take(np.arange(min(settings.audit_rows, len(sample)))), min_cosine)
     for _ in range(settings.max_widenings + 1):
-        finds = _search(*_shards(nodes, training["vector"], settings), min_cosine, settings)
+        assigned = _assign(nodes, sample["vector"][: settings.training_rows].combine_chunks(), min_cosine, settings)
+        finds = stored(_search(*_shards(assigned, settings), min_cosine, settings).union(_in_cores(assigned)), "finds")
         if (recall := _recall(finds, true_links)) >= settings.min_recall:
             return _verdicts(rows, nodes, finds).withColumn("audited_recall", F.lit(recall))
         settings = replace(settings, overlap=2 * settings.overlap, beam_width=2 * settings.beam_width)
     raise LowRecallError(f"The search found {recall:.1%} of the audited links.")
 
 
-def _shards(nodes: DataFrame, training: pa.ChunkedArray, settings: GraphSettings) -> tuple[DataFrame, int]:
-    """A row for each node and shard, with the ``neighbours`` that the node has in all its shards; and their number.
+def _assign(nodes: DataFrame, training: pa.Array, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    """Each node with its nearest ``clusters``, and the ``core`` that it lies in, if any.
 
     A cluster is a pair of centroids, one for each half of the projection. So a few thousand centroids give millions of
     clusters, and assigning a vector costs only the root of their number.
     """
-    per_half = math.ceil(math.sqrt(nodes.count() * settings.overlap / settings.cluster_rows))
-    codebooks = [_k_means(half, per_half) for half in np.hsplit(_projected(training.combine_chunks()), 2)]
+    n_nodes = nodes.count()
+    per_half = math.ceil(math.sqrt(n_nodes * settings.overlap / settings.cluster_rows))
+    codebooks = [k_means(half, per_half) for half in np.hsplit(projected(training), 2)]
+    crowd_in_sample = max(2, settings.cluster_rows / 2 * len(training) / max(n_nodes, 1))
+    centres = _crowd_centres(training, min_cosine, crowd_in_sample)
+    # The cosine of half the linking angle, and a margin for rounding.
+    core_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
 
     def assign(batches: Batches) -> Batches:
-        for batch in (batch[at : at + 1024] for batch in batches for at in range(0, len(batch), 1024)):
-            nearest = _nearest_clusters(_projected(batch["vector"]), codebooks, settings.overlap)
-            clusters = nearest + (pc.list_value_length(batch["vector"]).to_numpy().astype(np.int64)[:, None] << 32)
-            yield batch.append_column("clusters", _lists(clusters))
+        for batch in _bounded(batches):
+            lengths = pc.list_value_length(batch["vector"]).to_numpy().astype(np.int64)
+            clusters = nearest_clusters(projected(batch["vector"]), codebooks, settings.overlap)
+            cores = np.full(len(batch), _NO_CORE)
+            for length, (places, vectors) in by_length(batch["vector"]).items():
+                directions = unit(vectors)
+                for number, centre in enumerate(centres):
+                    if len(centre) == length:
+                        cores[places[directions @ centre >= core_cosine]] = number
+            batch = batch.append_column("clusters", _lists(clusters + (lengths[:, None] << 32)))
+            yield batch.append_column("core", pa.array(cores))
+
+    schema = f"node long, lot long, copies long, vector {dict(nodes.dtypes)['vector']}, clusters array<long>, core long"
+    return stored(map_batches(nodes.select("node", "lot", "copies", "vector"), assign, schema), "assigned")
+
+
+def _crowd_centres(training: pa.Array, min_cosine: float, least_size: float) -> list[np.ndarray]:
+    """The mean directions of the large groups of near copies in a random sample."""
+    centres = []
+    for places, vectors in by_length(training).values():
+        directions, is_free = unit(vectors), np.ones(len(vectors), bool)
+        for probe in np.flatnonzero(places < _CROWD_PROBES):
+            crowd = is_free & (directions @ directions[probe] >= min_cosine)
+            if crowd.sum() >= least_size:
+                centres.append(unit(directions[crowd].sum(axis=0, keepdims=True))[0])
+                is_free &= ~crowd
+    return centres
+
+
+def _in_cores(assigned: DataFrame) -> DataFrame:
+    """The links within each core, counted without comparing any vectors."""
+    members = assigned.where(f"core != {_NO_CORE}").select("node", "copies", "core")
+    cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    return members.join(broadcast_if_small(cores, _CROWD_PROBES), "core").selectExpr("node", "rows - copies", "root")
+
+
+def _shards(assigned: DataFrame, settings: GraphSettings) -> tuple[DataFrame, int]:
+    """A row for each node and shard, with the ``neighbours`` that the node has in all its shards; and their number.
+
+    A cluster's shards are numbered by ``part``. The nodes of one core, or of none, have the parts from ``first_part``
+    up to ``end_part``.
+    """
+    sizes = assigned.selectExpr("explode(clusters) AS cluster", "core").groupBy("cluster", "core").count()
+    parts = f"ceil(count / {settings.shard_rows})"
+    sizes = sizes.selectExpr(
+        "cluster",
+        "core",
+        f"sum({parts}) OVER (PARTITION BY cluster ORDER BY core) - {parts} AS first_part",
+        f"sum({parts}) OVER (PARTITION BY cluster ORDER BY core) AS end_part",
+        f"sum({parts}) OVER (PARTITION BY cluster) AS parts",
+    )
+    sizes = stored(sizes, "clusters")
+    n_sizes, n_shards = sizes.selectExpr("count(*)", "coalesce(sum(end_part - first_part), 0)").first()
+
+    def in_shards(df: DataFrame) -> DataFrame:
+        placed = df.selectExpr("*", "explode(clusters) AS cluster")
+        placed = placed.join(broadcast_if_small(sizes, n_sizes), ["cluster", "core"])
+        return placed.selectExpr("*", "first_part + pmod(lot, end_part - first_part) AS part")
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot")
-        graph = build_graph(_unit(_matrix(shard["vector"])).astype(np.float32), settings.degree)
+        graph = build_graph(unit(matrix_of(shard["vector"])).astype(np.float32), settings.degree)
         neighbours = np.where(graph >= 0, shard["node"].to_numpy()[graph], -1)
         return pa.table({"node": shard["node"], "neighbours": _lists(neighbours)})
 
-    schema = "node long, lot long, copies long, vector array<double>, clusters array<long>"
-    assigned = stored(map_batches(nodes.select("node", "lot", "copies", "vector"), assign, schema), "assigned")
-    sizes = assigned.selectExpr("explode(clusters) AS cluster").groupBy("cluster").count()
-    sizes = stored(sizes.selectExpr("cluster", f"ceil(count / {settings.shard_rows}) AS parts"), "clusters")
-    n_clusters, n_shards = sizes.selectExpr("count(*)", "coalesce(sum(parts), 0)").first()
-
-    def in_shards(df: DataFrame) -> DataFrame:
-        placed = df.selectExpr("*", "explode(clusters) AS cluster").join(broadcast_if_small(sizes, n_clusters), "cluster")
-        return placed.selectExpr("*", "pmod(lot, parts) AS part")
-
-    lists = map_groups(in_shards(assigned), ["cluster", "part"], n_shards, build, "node long, neighbours array<long>")
+    members = in_shards(assigned).select("cluster", "part", "node", "lot", "vector")
+    lists = map_groups(members, ["cluster", "part"], n_shards, build, "node long, neighbours array<long>")
     united = lists.groupBy("node").agg(F.expr("array_distinct(flatten(collect_list(neighbours))) AS neighbours"))
     return in_shards(assigned.join(united.hint("merge"), "node")), n_shards
 
@@ -132,32 +190,40 @@ def _shards(nodes: DataFrame, training: pa.ChunkedArray, settings: GraphSettings
 def _search(members: DataFrame, n_shards: int, min_cosine: float, settings: GraphSettings) -> DataFrame:
     """For each node and search: the rows that it links with, and a ``root`` that it is connected to.
 
-    Each shard is searched by its own nodes, and separately by those of each earlier shard of its cluster. A pair counts
-    only in the first cluster that its nodes share, and for both of them.
+    Each shard is searched by its own nodes, and separately by those of each earlier shard of its cluster, unless both
+    lie in one core. A pair counts only in the first cluster that its nodes share, and for both of them.
     """
 
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("part", "descending"), ("lot", "ascending")]).combine_chunks()
-        ids, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
-        indexed, asking = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("searched", "asking"))
-        vectors, clusters = _matrix(tile["vector"]), _matrix(tile["clusters"])
-        unit, roots, n_links = _unit(vectors).astype(np.float32), np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        if len(indexed):
-            index, start = RangeSearch(unit[indexed], _graph_among(tile[: len(indexed)])), medoid(unit[indexed])
-            for queries in np.split(asking, range(_QUERIES_AT_ONCE, len(asking), _QUERIES_AT_ONCE)):
-                entries = np.column_stack([np.full(len(queries), start), np.where(queries < len(indexed), queries, -1)])
-                query, found = np.nonzero(index.within(unit[queries], entries, min_cosine - _SEARCH_SLACK, settings.beam_width))
-                query, found = _first_met_here(queries[query], found, clusters, tile["cluster"][0].as_py())
-                is_link = _cosines(vectors, query, found) >= min_cosine
-                query, found = query[is_link], found[is_link]
-                np.add.at(n_links, np.append(query, found), copies[np.append(found, query)])
-                leaves, hubs = spanning_stars(np.append(query, np.arange(len(ids))), np.append(found, roots))
-                roots[leaves] = hubs
+        ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for queries, found in _links_in_tile(tile, min_cosine, settings.beam_width):
+            np.add.at(n_links, np.append(queries, found), copies[np.append(found, queries)])
+            leaves, hubs = spanning_stars(np.append(queries, np.arange(len(ids))), np.append(found, roots))
+            roots[leaves] = hubs
         return pa.table({"node": ids, "n_links": n_links, "root": ids[roots]}).filter(n_links > 0)
 
-    tiles = members.selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
-    tiles = tiles.selectExpr("*", "least(part, other) AS asking", "greatest(part, other) AS searched")
-    return stored(map_groups(tiles, ["cluster", "asking", "searched"], n_shards, search, _FINDS), "finds")
+    others = f"filter(sequence(0, parts - 1), other -> core = {_NO_CORE} OR other < first_part OR other >= end_part)"
+    tiles = members.selectExpr("* EXCEPT (core, first_part, end_part, parts)", f"explode({others}) AS other")
+    tiles = tiles.selectExpr("* EXCEPT (other)", "least(part, other) AS asking", "greatest(part, other) AS searched")
+    return map_groups(tiles, ["cluster", "asking", "searched"], n_shards, search, _FINDS)
+
+
+def _links_in_tile(tile: pa.Table, min_cosine: float, beam_width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The verified links between the asking rows and the searched shard, which comes first, a few queries at a time."""
+    indexed, asking = (np.flatnonzero(pc.equal(tile["part"], tile[side])) for side in ("searched", "asking"))
+    if not len(indexed):
+        return
+    vectors, clusters = matrix_of(tile["vector"]), matrix_of(tile["clusters"])
+    directions = unit(vectors).astype(np.float32)
+    index, start = RangeSearch(directions[indexed], _graph_among(tile[: len(indexed)])), medoid(directions[indexed])
+    for queries in np.split(asking, range(_QUERIES_AT_ONCE, len(asking), _QUERIES_AT_ONCE)):
+        entries = np.column_stack([np.full(len(queries), start), np.where(queries < len(indexed), queries, -1)])
+        query, found = np.nonzero(index.within(directions[queries], entries, min_cosine - _SEARCH_SLACK, beam_width))
+        query, found = _first_met_here(queries[query], found, clusters, tile["cluster"][0].as_py())
+        is_link = cosines(vectors, query, found) >= min_cosine
+        yield query[is_link], found[is_link]
 
 
 def _graph_among(shard: pa.Table) -> np.ndarray:
@@ -182,15 +248,16 @@ def _true_link_counts(nodes: DataFrame, audited: pa.Table, min_cosine: float) ->
     shared = nodes.sparkSession.sparkContext.broadcast(audited)
 
     def count(batches: Batches) -> Batches:
-        ids, queries = shared.value["node"].to_numpy(), _by_length(shared.value["vector"].combine_chunks())
+        ids, queries = shared.value["node"].to_numpy(), by_length(shared.value["vector"].combine_chunks())
         counts = np.zeros(len(ids), np.int64)
-        for batch in (batch[at : at + 1024] for batch in batches for at in range(0, len(batch), 1024)):
-            others = _by_length(batch["vector"])
+        for batch in _bounded(batches):
+            others = by_length(batch["vector"])
             for length in queries.keys() & others.keys():
                 (asking, asked), (places, vectors) = queries[length], others[length]
-                query, found = np.nonzero(_unit(asked) @ _unit(vectors).T >= min_cosine)
+                query, found = np.nonzero(unit(asked) @ unit(vectors).T >= min_cosine)
                 query, found = asking[query], places[found]
-                np.add.at(counts, query, batch["copies"].to_numpy()[found] * (batch["node"].to_numpy()[found] != ids[query]))
+                is_other = batch["node"].to_numpy()[found] != ids[query]
+                np.add.at(counts, query, batch["copies"].to_numpy()[found] * is_other)
         yield pa.record_batch({"node": ids, "n_links": counts}).filter(counts > 0)
 
     counts = map_batches(nodes.select("node", "copies", "vector"), count, "node long, n_links long")
@@ -220,72 +287,10 @@ def _verdicts(rows: DataFrame, nodes: DataFrame, finds: DataFrame) -> DataFrame:
     )
 
 
-def _k_means(points: np.ndarray, count: int, iterations: int = 10) -> np.ndarray:
-    """Centroids of points that are in random order."""
-    centroids = points[:count].copy()
-    for _ in range(iterations if len(centroids) else 0):
-        parts = np.split(points, range(1024, len(points), 1024))
-        nearest = np.concatenate([_distances(part, centroids).argmin(axis=1) for part in parts])
-        sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
-        np.add.at(sums, nearest, points)
-        centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centroids
-
-
-def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Squared distances, less a constant for each point."""
-    return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
-
-
-def _nearest_clusters(points: np.ndarray, codebooks: list[np.ndarray], count: int) -> np.ndarray:
-    numbers, distances = np.zeros((len(points), 1), np.int64), np.zeros((len(points), 1))
-    for half, codebook in zip(np.hsplit(points, 2), codebooks):
-        distances = (distances[:, :, None] + _distances(half, codebook)[:, None, :]).reshape(len(points), -1)
-        best = np.argpartition(distances, min(count, distances.shape[1]) - 1)[:, :count]
-        numbers = np.take_along_axis(numbers, best // len(codebook), axis=1) * len(codebook) + best % len(codebook)
-        distances = np.take_along_axis(distances, best, axis=1)
-    return numbers
-
-
-def _projected(vectors: pa.Array) -> np.ndarray:
-    points = np.empty((len(vectors), 2 * _HALF_SIZE))
-    for length, (places, matrix) in _by_length(vectors).items():
-        points[places] = _unit(matrix) @ _projection(length)
-    return points
-
-
-@lru_cache(maxsize=8)
-def _projection(length: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(0).normal(size=(max(length, 2 * _HALF_SIZE), 2 * _HALF_SIZE)))[0][:length]
-
-
-def _by_length(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each length: the places of the vectors that have it, and their matrix."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    places = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
-    return {length: (rows, _matrix(vectors.take(rows))) for length, rows in places.items()}
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix without their negative entries."""
     return pa.ListArray.from_arrays(bounds_of((matrix >= 0).sum(axis=1)).astype(np.int32), matrix[matrix >= 0])
 
 
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each vector times a power of two, which changes no digit and keeps its squares from overflowing."""
-    return np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = _rescaled(vectors)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    vectors = _rescaled(vectors)
-    norms = np.linalg.norm(vectors, axis=1)
-    return pair_dots(vectors, vectors, left, right) / (norms[left] * norms[right])
+def _bounded(batches: Batches) -> Batches:
+    return (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from railtally.llm import embedding_dedup
 from railtally.llm.embedding_dedup import GraphSettings, LowRecallError, embedding_duplicates
 from railtally.llm.queries import similar_embeddings
 from railtally.llm.vector_graph import RangeSearch, build_graph, medoid, robust_prune
@@ -63,6 +64,23 @@ def test_recall_against_all_pairs(spark, settings):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_a_tight_crowd_is_counted_exactly_without_pairing_its_shards(spark, monkeypatch):
+    random, moved, map_groups = np.random.default_rng(13), [], embedding_dedup.map_groups
+    vectors = np.vstack([1 + 0.05 * random.normal(size=(3000, 64)), random.normal(size=(300, 64))])
+
+    def counting(rows, *others):
+        moved.append(rows.count())
+        return map_groups(rows, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting)
+    given = embeddings(spark, enumerate(vectors.tolist()))
+
+    found = embedding_duplicates(given, settings=GraphSettings(cluster_rows=4000, shard_rows=300))
+
+    assert found.where("n_links > 0").groupBy("n_links", "component_id").count().collect() == [(2999, 0, 3000)]
+    assert max(moved) <= 2 * 4 * len(vectors)
+
+
 def test_a_failed_audit_widens_the_search_or_fails_the_job(spark):
     given = embeddings(spark, enumerate(planted_vectors(400, crowd=0).tolist()))
 
