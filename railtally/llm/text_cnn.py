@@ -1,12 +1,12 @@
 """A convolutional classifier of whole texts (Kim, 2014), in numpy.
 
-A word's embedding is made of rows of one hashed table: three for the word, so that one collision does not confuse it
-with another, and one for its first letters, which it shares with its inflections. Filters of several widths slide over
-the embeddings, and each filter's maximum over the text feeds a logistic unit.
+A word is embedded by hashing it, and its first letters, which it shares with its inflections. Filters of several widths
+slide over the embeddings, and each filter's maximum over the text feeds a logistic unit.
 
 Max pooling passes a gradient to only a few words of a text, too few to discover rare telling words from a random start.
-So the first number of each row is not learned by gradient: it is counted, as the evidence that the row goes with the
-label. While a text is trained on, its own share of the counts is left out.
+So one number of each embedding is not learned by gradient: it is counted, as the evidence that the word goes with the
+label. It is the median of three hashed counts, or else any long text would be condemned by a collision. While a text is
+trained on, its own share of the counts is left out.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from railtally.llm.words import WITHOUT_PUNCTUATION, Words, mix, run_starts, text_slices
+from railtally.llm.words import SLICE_BYTES, WITHOUT_PUNCTUATION, Words, mix, run_starts, text_slices
 
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-TABLE_ROWS = 1 << 21
-ROW_SIZE = 4
-ROWS_PER_WORD = 4
+COUNTER_BITS = 21
+TABLE_ROWS = 1 << 18
+ROW_SIZE = 7
 STEM_BYTES = 5
 
 EPOCHS = 1
@@ -32,7 +32,9 @@ LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.02
 
 _MARGIN = max(FILTER_WIDTHS) - 1
-_EMBEDDING_SIZE = ROWS_PER_WORD * ROW_SIZE
+_COUNTERS = 1 << COUNTER_BITS
+# The evidence and a table row, for the word and for its stem.
+_EMBEDDING_SIZE = 2 * (1 + ROW_SIZE)
 _POSITIONS_AT_ONCE = 8192
 # Standard deviations by which the evidence is discounted. It is high because millions of rows get their chance.
 _CAUTION = 3.0
@@ -57,6 +59,7 @@ class Adam:
 class TextCnn:
     """``filters`` has a row for each filter, laid out for the widest one; a narrower filter is zero at its end."""
 
+    evidence: np.ndarray
     table: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -70,8 +73,10 @@ class TextCnn:
         widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
         in_filter = np.arange((_MARGIN + 1) * _EMBEDDING_SIZE) < _EMBEDDING_SIZE * widths[:, None]
         filters = random.normal(0, 0.1, in_filter.shape)
-        filters[:, ::ROW_SIZE] += random.uniform(0, 2, filters[:, ::ROW_SIZE].shape) / widths[:, None]
+        on_evidence = filters[:, :: 1 + ROW_SIZE]
+        on_evidence += random.uniform(0, 4, on_evidence.shape) / widths[:, None]
         model = cls(
+            evidence=np.zeros(_COUNTERS, np.float32),
             table=np.zeros((TABLE_ROWS, ROW_SIZE), np.float32),
             filters=(filters * in_filter).astype(np.float32),
             filter_bias=np.zeros(len(widths), np.float32),
@@ -81,44 +86,45 @@ class TextCnn:
         if len(np.unique(labels)) < 2:
             return model
 
-        model.table[:, 0], evidence_without_own = _evidence(texts, labels)
+        model.evidence, evidence_without_own = _evidence(texts, labels)
         optimizer = Adam(model.filters, model.filter_bias, model.weights, model.bias)
         steps = max(MIN_STEPS, EPOCHS * len(labels) // BATCH_SIZE)
         for step, batch in enumerate(np.resize(random.permutation(len(labels)), (steps, BATCH_SIZE))):
-            rows, bounds = _table_rows(texts.take(batch))
+            slots, bounds = _slots(texts.take(batch))
             label_at = np.append(np.repeat(labels[batch], np.diff(bounds)), [0] * _MARGIN)
-            evidence = evidence_without_own[label_at[:, None], rows]
-            (to_filters, *dense), touched, to_rows = model.gradients(rows, bounds, evidence, labels[batch])
+            evidence = evidence_without_own[label_at[:, None], slots]
+            (to_filters, *dense), touched, to_rows = model.gradients(slots, bounds, evidence, labels[batch])
             decay = 1 - step / steps
             optimizer.step(LEARNING_RATE * decay, to_filters * in_filter, *dense)
-            np.subtract.at(model.table[:, 1:], touched, EMBEDDING_RATE * decay * to_rows[:, 1:])
+            np.subtract.at(model.table, touched, EMBEDDING_RATE * decay * to_rows)
             model.table[0] = 0
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text, from all of its words."""
-        pooled = [self._pool(*_table_rows(texts[part])) for part in text_slices(texts)]
+        pooled = [self._pool(*_slots(texts[part])) for part in text_slices(texts)]
         return self._probability(np.concatenate(pooled)) if pooled else np.empty(0)
 
-    def gradients(self, rows: np.ndarray, bounds: np.ndarray, evidence: np.ndarray, labels: np.ndarray) -> tuple:
+    def gradients(self, slots: np.ndarray, bounds: np.ndarray, evidence: np.ndarray, labels: np.ndarray) -> tuple:
         """Of the mean cross-entropy: by the dense parameters, and then which table rows it depends on and by those."""
         where = np.zeros((len(labels), len(self.filters)), np.int64)
-        peaks = self._pool(rows, bounds, evidence, where)
+        peaks = self._pool(slots, bounds, evidence, where)
         hidden, error = np.maximum(peaks + self.filter_bias, 0), (self._probability(peaks) - labels) / len(labels)
         to_peaks = error[:, None] * self.weights * (hidden > 0)
         windows = (where[..., None] + np.arange(_MARGIN + 1)).ravel()
-        seen = self._embed(rows[windows], evidence[windows]).reshape(*where.shape, -1)
+        seen = self._embed(slots[:, windows], evidence[:, windows]).reshape(*where.shape, -1)
         dense = np.einsum("tf,tfe->fe", to_peaks, seen), to_peaks.sum(axis=0), error @ hidden, error.sum()
-        return dense, rows[windows].ravel(), (to_peaks[..., None] * self.filters).reshape(-1, ROW_SIZE)
+        to_rows = (to_peaks[..., None] * self.filters).reshape(-1, 1 + ROW_SIZE)[:, 1:]
+        return dense, slots[0, windows].ravel() % TABLE_ROWS, to_rows
 
-    def _embed(self, rows: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
-        embedded = self.table.take(rows, axis=0)
-        if evidence is not None:
-            embedded[..., 0] = evidence
-        return embedded.reshape(len(rows), _EMBEDDING_SIZE)
+    def _embed(self, slots: np.ndarray, evidence: np.ndarray | None) -> np.ndarray:
+        first, second, third = self.evidence.take(slots) if evidence is None else evidence
+        median = np.clip(third, np.minimum(first, second), np.maximum(first, second))
+        learned = self.table.take(slots[0] & (TABLE_ROWS - 1), axis=0)
+        return np.concatenate([median[..., None], learned], axis=2).reshape(-1, _EMBEDDING_SIZE)
 
     def _pool(
-        self, rows: np.ndarray, bounds: np.ndarray, evidence: np.ndarray | None = None, where: np.ndarray | None = None
+        self, slots: np.ndarray, bounds: np.ndarray, evidence: np.ndarray | None = None, where: np.ndarray | None = None
     ) -> np.ndarray:
         """Each filter's highest response in each text, a stretch of positions at a time. Fills ``where`` if given."""
         peaks = np.full((len(bounds) - 1, len(self.filters)), -np.inf, np.float32)
@@ -126,7 +132,7 @@ class TextCnn:
         for start in range(0, bounds[-1], _POSITIONS_AT_ONCE):
             size = min(_POSITIONS_AT_ONCE, bounds[-1] - start)
             stretch = slice(start, start + size + _MARGIN)
-            embedded = self._embed(rows[stretch], None if evidence is None else evidence[stretch])
+            embedded = self._embed(slots[:, stretch], None if evidence is None else evidence[:, stretch])
             responses = sum(tap @ embedded[shift : shift + size].T for shift, tap in enumerate(taps))
             texts = np.arange(bounds.searchsorted(start, "right") - 1, bounds.searchsorted(start + size))
             firsts = (bounds[texts] - start).clip(min=0)
@@ -141,27 +147,25 @@ class TextCnn:
         return np.exp(-np.logaddexp(0, -(np.maximum(peaks + self.filter_bias, 0) @ self.weights + self.bias)))
 
 
-def _table_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The table rows of each position, and the bounds of each text's positions. Row 0 pads between texts."""
+def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Three hash slots for each position's word and stem, and the bounds of each text. Slot 0 pads between texts."""
     words = Words.of(texts, WITHOUT_PUNCTUATION)
-    whole, stem = mix(words.hashes()), mix(words.hashes(STEM_BYTES) + np.uint64(1))
     bounds = words.bounds + _MARGIN * np.arange(len(texts) + 1)
-    rows = np.zeros((bounds[-1] + _MARGIN, ROWS_PER_WORD), np.int32)
+    hashes = np.zeros((bounds[-1] + _MARGIN, 2), np.uint64)
     positions = np.arange(len(words)) + _MARGIN * (words.owners() + 1)
-    for slot, bits in enumerate((whole, whole >> 21, whole >> 42, stem)):
-        rows[positions, slot] = np.maximum(bits.astype(np.int32) & (TABLE_ROWS - 1), 1)
-    return rows, bounds
+    hashes[positions, 0], hashes[positions, 1] = words.hashes(), mix(words.hashes(STEM_BYTES))
+    return np.stack([(hashes >> COUNTER_BITS * part).astype(np.int32) for part in range(3)]) & (_COUNTERS - 1), bounds
 
 
 def _evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's evidence for label 1, and the same as it would be with one text less of label 0, or of label 1."""
-    counts = np.zeros((2, TABLE_ROWS), np.float32)
-    for part in text_slices(texts):
-        rows, bounds = _table_rows(texts[part])
+    """Each slot's evidence for label 1, and the same as it would be with one text less of label 0, or of label 1."""
+    counts = np.zeros((2, _COUNTERS), np.float32)
+    for part in text_slices(texts, SLICE_BYTES // 4):
+        slots, bounds = _slots(texts[part])
         owners = np.repeat(np.arange(part.start, part.stop), np.diff(bounds))
-        uses = np.sort(owners[:, None] * TABLE_ROWS + rows[: bounds[-1]], axis=None)
-        owner, row = np.divmod(uses[run_starts(uses)], TABLE_ROWS)
-        np.add.at(counts.reshape(-1), labels[owner] * TABLE_ROWS + row, np.float32(1))
+        uses = np.sort(owners[:, None] * _COUNTERS + slots[:, : bounds[-1]], axis=None)
+        owner, slot = np.divmod(uses[run_starts(uses)], _COUNTERS)
+        np.add.at(counts.reshape(-1), labels[owner] * _COUNTERS + slot, np.float32(1))
     counts[:, 0] = 0
     zeros, ones = counts
     usual = float((ones.sum() + 1) / (counts.sum() + 2))

@@ -48,18 +48,19 @@ def test_a_score_covers_the_whole_text_and_nothing_else(network, monkeypatch):
 
 def test_gradients_match_finite_differences():
     random, labels = np.random.default_rng(16), np.array([1, 0, 1])
-    rows, bounds = text_cnn._table_rows(pa.array(["one two three four", "two five", "six"]))
+    slots, bounds = text_cnn._slots(pa.array(["one two three four", "two five", "six"]))
     shapes = [(text_cnn.TABLE_ROWS, text_cnn.ROW_SIZE), (6, 48), 6, 6, 1]
-    model, evidence = TextCnn(*(random.normal(0, 0.3, shape) for shape in shapes)), random.random(rows.shape)
+    parameters = [random.normal(0, 0.3, shape) for shape in shapes]
+    model, evidence = TextCnn(np.empty(0), *parameters), random.random(slots.shape)
 
     def loss() -> float:
-        probability = model._probability(model._pool(rows, bounds, evidence))
+        probability = model._probability(model._pool(slots, bounds, evidence))
         return -np.log(np.where(labels, probability, 1 - probability)).mean()
 
-    dense, touched, to_rows = model.gradients(rows, bounds, evidence, labels)
+    dense, touched, to_rows = model.gradients(slots, bounds, evidence, labels)
     to_table = np.zeros_like(model.table)
-    np.add.at(to_table[:, 1:], touched, to_rows[:, 1:])
-    for parameter, gradient in zip(vars(model).values(), [to_table, *dense], strict=True):
+    np.add.at(to_table, touched, to_rows)
+    for parameter, gradient in zip(parameters, [to_table, *dense], strict=True):
         before, step = loss(), 1e-4 * random.normal(size=parameter.shape)
         parameter += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=0.03)
