@@ -20,6 +20,7 @@ from railtally.plans.snapshots import (
     FILE,
     LOAD_ORDER,
     accepted_files,
+    distinct_lines,
     fingerprint_files,
     new_rows,
     only_files,
@@ -111,7 +112,7 @@ def unseen_rows(files: DataFrame, store: RawStore, feed: Feed, load: Load | None
     if columns is None:
         raise FileNotFoundError(f"The store at {store.path} has no table {feed.name}.")
     lines = record_lines(accepted_files(files, feed.name, columns), columns)
-    return new_rows(lines, storable_names(columns), store.payload_hashes(feed.name, columns, load))
+    return _not_stored(lines, store, feed.name, columns, load)
 
 
 def append_unseen_rows(files: DataFrame, store: RawStore, feed: Feed) -> DataFrame:
@@ -142,6 +143,15 @@ def create_store(files: DataFrame, store: RawStore) -> DataFrame:
     return tables.join(local_frame(store.spark, sizes, "table_name string, rows_total bigint"), "table_name")
 
 
+def _not_stored(
+    lines: DataFrame, store: RawStore, table: str, columns: Sequence[str], load: Load | None, count: int | None = None
+) -> DataFrame:
+    """The ``new_rows`` among ``count`` record lines. The two sides of the comparison are prepared side by side."""
+    hashes = partial(store.payload_hashes, table, columns, load)
+    sides = run_together(store.spark, {"lines": partial(distinct_lines, lines, count), "hashes": hashes})
+    return new_rows(*sides["lines"], storable_names(columns), sides["hashes"])
+
+
 def _parse_unseen(files: DataFrame, store: RawStore, lines_dir: str) -> tuple[DataFrame, DataFrame]:
     """Every file's digest and shape, and the record lines of just those files that the log does not know.
 
@@ -191,7 +201,7 @@ def _append_tables(
         payload, of_table = columns[table], f"table_name = {literal(table)}"
         places = with_places(loaded.where(of_table).select(*FILE, "header"), payload)
         placed = lines.where(of_table).join(broadcast_if_small(places, file_count), FILE)
-        rows = new_rows(placed, storable_names(payload), store.payload_hashes(table, payload, load), line_count)
+        rows = _not_stored(placed, store, table, payload, load, line_count)
         return load.append_rows(table, rows).select("_source_file")
 
     tables = aggregate(loaded, ["table_name"], files="count(*)", lines="sum(rows_in_file)").collect()
