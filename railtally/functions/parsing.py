@@ -8,6 +8,8 @@ from railtally.functions.expressions import only_if
 # Limiting the alphabet shuts those out at a third of the cost of matching the whole grammar.
 _DECIMAL_OR_INFINITY = r"\A(?:[-+.0123456789eE \t\n\x0B\f\r]+|\s*+[+-]?(?i:infinity|inf)\s*+)\z"
 _NOT_A_NUMBER = r"\A\s*+[+-]?(?i:nan)\s*+\z"
+# Nearly all counts look like this, and reading them without a double takes under half the time.
+_PLAIN_COUNT = r"\A[0-9]{1,9}+\z"
 _MONTH = r"\A[0-9]{4}-(?:1[0-2]|0?[1-9])\z"
 _PADDED_MONTH = r"\A[0-9]{4}-(?:1[0-2]|0[1-9])\z"
 
@@ -22,7 +24,7 @@ def as_number(text: str) -> str:
 
 def as_count(text: str) -> str:
     """An int from any number, rounded half away from zero; null if it is not finite or needs over 32 bits."""
-    return f"try_cast(round({as_number(text)}) AS int)"
+    return f"IF({text} RLIKE r'{_PLAIN_COUNT}', try_cast({text} AS int), try_cast(round({as_number(text)}) AS int))"
 
 
 def is_month(text: str) -> str:
