@@ -49,7 +49,7 @@ def remove_repeated_passages(
     """Remove every word that lies in a window whose words also start earlier, in this or a lower-numbered document.
 
     For each row it gives ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the other words with one space
-    between them. Words are split at ASCII white space and compared as written, by more than 96 bits of hash for each
+    between them. Words are split at ASCII white space and compared as written, by at least 64 bits of hash for each
     window. A longer repeat is covered by its windows, so the doubling need not go beyond ``window``.
 
     A null or empty text has no words, and long texts are processed in full. A null id comes after all others. Rows
