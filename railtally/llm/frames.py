@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import pickle
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,7 @@ from railtally.llm.files import create_file
 from railtally.runtime import broadcast_if_small, scratch_folder, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
+Model = TypeVar("Model")
 
 # Rows can be whole documents, so the writer must look at its buffers often and keep them small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024**2, "parquet.page.size.row.check.min": 4}
@@ -42,8 +45,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function of this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and its next task may need this memory for numpy instead.
+        pa.default_memory_pool().release_unused()
+
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(df: DataFrame, keys: list[str], groups: int, function: Callable, schema: str) -> DataFrame:
@@ -103,7 +113,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col:
     return untouched.union(once.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
 
 
-def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A repeatable random sample of whole texts with their ``label``, within both bounds, for fitting a classifier.
 
     Both frames have ``doc_id``; ``labels`` has one row for each. Only the ids are shuffled.
@@ -115,4 +125,17 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
     # This window sees at most ``max_rows`` narrow rows.
     so_far = F.sum("bytes").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     fitting = sample.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_bytes)
-    return sample.join(F.broadcast(fitting), "doc_id", "left_semi").drop("bytes").toArrow().sort_by("doc_id")
+    return sample.join(F.broadcast(fitting), "doc_id", "left_semi").drop("bytes")
+
+
+def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Array, pa.Array], Model]) -> Model:
+    """Run ``fit(texts, labels)`` on a ``labelled_sample`` in one task, so that only the model comes back."""
+
+    def train(batches: Batches) -> Batches:
+        rows = pa.concat_batches(batches).sort_by("doc_id")
+        yield pa.record_batch({"model": [pickle.dumps(fit(rows["text"], rows["label"]))]})
+
+    if sample.isEmpty():
+        return fit(pa.array([], pa.string()), pa.array([]))
+    ((model,),) = map_batches(sample.repartition(1), train, "model binary").collect()
+    return pickle.loads(model)

@@ -10,7 +10,7 @@ documents only through one short vector, so no rate is stored: a task replays th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.frames import Batches, id_and_text, labelled_sample, map_batches, ship_package, stored, text_of
+from railtally.llm.frames import (
+    Batches,
+    fit_on_executor,
+    id_and_text,
+    labelled_sample,
+    map_batches,
+    ship_package,
+    stored,
+    text_of,
+)
 from railtally.llm.text_cnn import Adam
 from railtally.llm.tokenizing import Vocabulary
 from railtally.llm.words import LOWER_CASE, Words, text_slices
@@ -67,14 +76,16 @@ def fit_domain_classifier(
     known = labels.select(labels[id_col].cast("long").alias("doc_id"), labels[domain_col].cast("string").alias("label"))
     known = known.dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
     sample = labelled_sample(id_and_text(docs, id_col, text_col), known, max_training_rows, max_training_bytes)
-    if not len(sample):
-        return DomainClassifier(("all",), np.zeros((FEATURES + 1, 1), np.float32))
+    return fit_on_executor(sample, _fit_softmax)
+
 
-    texts, random = sample["text"], np.random.default_rng(0)
-    features = np.concatenate([_features(Words.of(texts[part], LOWER_CASE)) for part in text_slices(texts)])
-    domains, truth = np.unique(sample["label"].to_pylist(), return_inverse=True)
+def _fit_softmax(texts: pa.Array, labels: pa.Array) -> DomainClassifier:
+    if not len(texts):
+        return DomainClassifier(("all",), np.zeros((FEATURES + 1, 1), np.float32))
+    features = np.concatenate([_features(Words.of(texts[part], LOWER_CASE)) for part in _slices(texts)])
+    domains, truth = np.unique(labels.to_pylist(), return_inverse=True)
     weights = np.zeros((FEATURES + 1, len(domains)), np.float32)
-    optimizer = Adam(weights)
+    optimizer, random = Adam(weights), np.random.default_rng(0)
     for step, batch in enumerate(random.integers(len(truth), size=(_TRAINING_STEPS, 256))):
         errors = _softmax(features[batch] @ weights)
         errors[np.arange(len(batch)), truth[batch]] -= 1
@@ -132,7 +143,7 @@ class Mixture:
     def describe(self, texts: pa.Array, sources: pa.Array) -> Batches:
         """Each text's ``n_tokens`` and ``posteriors``, and the number of its ``source``."""
         numbers = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
-        for part in text_slices(texts):
+        for part in _slices(texts):
             words = Words.of(texts[part], LOWER_CASE)
             n_tokens = np.diff(self.vocabulary.encode(texts[part])[1]) if self.vocabulary else words.counts
             posteriors = self.classifier.posteriors(words)
@@ -260,6 +271,11 @@ def _draw(docs: DataFrame, seed: int, id_col: str, text_col: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(f"mix {seed}"), docs[id_col], text_of(docs, text_col)), 1 << 40) / (1 << 40)
 
 
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    """Few texts at a time, since their features are dense however short they are."""
+    return text_slices(texts, max_rows=512)
+
+
 def _features(words: Words) -> np.ndarray:
     """The root of each hash bucket's share of a text's words, and a constant."""
     cells = words.owners() * (FEATURES + 1) + (words.hashes() & (FEATURES - 1)).astype(np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.expressions import quoted
-from railtally.llm.frames import id_and_text, labelled_sample, ship_package, stored, text_of
+from railtally.llm.frames import fit_on_executor, id_and_text, labelled_sample, ship_package, stored, text_of
 from railtally.llm.text_cnn import TextCnn
 from railtally.runtime import broadcast_if_small
 
@@ -80,11 +80,10 @@ def fit_toxicity(
     known = stored(known.dropna().groupBy("doc_id").agg(F.max("label").alias("label")), "labels")
     trainable = known.where(f"pmod(xxhash64('calibration', doc_id), {CALIBRATION_FOLDS}) != 0")
     sample = labelled_sample(id_and_text(docs, id_col, text_col), trainable, max_training_rows, max_training_bytes)
-    trained_on = docs.sparkSession.createDataFrame(sample.select(["doc_id"]))
-    network = TextCnn.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    network = fit_on_executor(sample, lambda texts, toxic: TextCnn.fit(texts, toxic.to_numpy(zero_copy_only=False)))
     network = docs.sparkSession.sparkContext.broadcast(network)
 
-    unseen = broadcast_if_small(known.join(F.broadcast(trained_on), "doc_id", "left_anti"), known.count())
+    unseen = broadcast_if_small(known.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti"), known.count())
     examples = docs.select(docs[id_col].cast("long"), docs[text_col], docs[lang_col].cast("string"))
     examples = examples.toDF("doc_id", "text", "lang").where("lang IS NOT NULL").join(unseen, "doc_id")
     scored = examples.select("lang", "label", _score(network, examples, "text").alias("score"))
