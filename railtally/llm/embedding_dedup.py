@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.llm.components import connected_components, spanning_stars
-from railtally.llm.frames import Batches, map_batches, map_groups, stored
+from railtally.llm.frames import Batches, lowest_lots, map_batches, map_groups, stored
 from railtally.llm.vector_graph import RangeSearch, as_graph, build_graph, medoid
 from railtally.llm.vectors import by_length, cosines, k_means, matrix_of, nearest_clusters, projected, unit
 from railtally.llm.words import bounds_of
@@ -89,8 +89,8 @@ def embedding_duplicates(
     nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = stored(nodes.selectExpr("*", "digest.low AS lot", "monotonically_increasing_id() AS node"), "nodes")
 
-    drawn = nodes.orderBy("lot").select("node", "vector").limit(max(settings.audit_rows, settings.training_rows))
-    sample = drawn.toArrow()
+    sample_rows = max(settings.audit_rows, settings.training_rows)
+    sample = lowest_lots(nodes, F.col("lot"), sample_rows, nodes.count()).select("node", "vector").toArrow()
     true_links = _true_link_counts(nodes, sample.take(np.arange(min(settings.audit_rows, len(sample)))), min_cosine)
     for _ in range(settings.max_widenings + 1):
         assigned = _assign(nodes, sample["vector"][: settings.training_rows].combine_chunks(), min_cosine, settings)

@@ -113,13 +113,22 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col:
     return untouched.union(once.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
 
 
+def lowest_lots(df: DataFrame, lot: Column, count: int, total: int) -> DataFrame:
+    """Of ``total`` rows, the ``count`` with the lowest ``lot``, a 64-bit hash, in its order.
+
+    A plain top-k would gather ``count`` rows from every partition, so the lots that cannot be among them go first.
+    """
+    share = min((1.5 * count + 100) / max(total, 1), 1)
+    return df.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(count)
+
+
 def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """A repeatable random sample of whole texts with their ``label``, within both bounds, for fitting a classifier.
 
     Both frames have ``doc_id``; ``labels`` has one row for each. Only the ids are shuffled.
     """
-    present = labels.join(texts.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    present = stored(labels.join(texts.select("doc_id"), "doc_id", "left_semi"), "labelled")
+    drawn = lowest_lots(present, F.xxhash64("doc_id"), max_rows, present.count())
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     sample = stored(sample.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= max_bytes), "sample")
     # This window sees at most ``max_rows`` narrow rows.

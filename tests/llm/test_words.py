@@ -1,4 +1,4 @@
-"""Word splitting, hashing, tokenizing and connected components, against slow and obvious versions."""
+"""Word splitting, hashing, tokenizing, sampling and connected components, against slow and obvious versions."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from railtally.llm.components import connected_components
+from railtally.llm.frames import labelled_sample
 from railtally.llm.tokenizing import Vocabulary
 from railtally.llm.words import Words, text_slices, window_hashes
 from railtally.operators.relational import local_frame
@@ -66,6 +67,17 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     assert ids.tolist() == [1, 9, 9]
 
 
+@pytest.mark.parametrize(("max_rows", "max_bytes", "expected"), [(40, 10**6, 40), (40, 100, 20), (9000, 10**6, 2500)])
+def test_a_training_sample_is_the_lowest_hashes_within_both_bounds(spark, max_rows, max_bytes, expected):
+    texts = spark.range(0, 5000, 2).selectExpr("id AS doc_id", "'fives' AS text")
+    labels = spark.range(5000).selectExpr("id AS doc_id", "1 AS label")
+
+    sample = labelled_sample(texts, labels, max_rows, max_bytes)
+
+    lowest = texts.selectExpr("doc_id", "xxhash64(doc_id) AS lot").orderBy("lot").take(expected)
+    assert sorted(row.doc_id for row in sample.collect()) == sorted(row.doc_id for row in lowest)
+
+
 @pytest.mark.parametrize("edges_at_once", [3, 10_000])
 def test_components_of_a_chain_a_hub_and_random_edges(spark, edges_at_once):
     random = Random(2)
