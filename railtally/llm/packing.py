@@ -70,7 +70,8 @@ def pack_documents(
     """
 
     def cut(batches: Batches) -> Batches:
-        for batch in small_batches(batches, ENCODE_BYTES, max_rows=1 << 16):
+        # The ids of a batch go back to Spark uncompressed, so the batches are half the usual size.
+        for batch in small_batches(batches, ENCODE_BYTES // 2, max_rows=1 << 16):
             ids, bounds = vocabulary.encode(batch["text"])
             doc_tokens = np.diff(bounds)
             n_pieces = -(-doc_tokens // sequence_length)

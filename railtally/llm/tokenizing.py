@@ -15,12 +15,12 @@ from railtally.llm.words import bounds_of, ranges, text_bytes, text_slices
 
 # Token ids travel between steps as binaries of this type.
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 4 * 1024**2
+ENCODE_BYTES = 8 * 1024**2
 MAX_CACHED_BYTES = 32 * 1024**2
 
 _PROBE = "It's 12  o'clock,\n\n naïve\tone.Two, \nΟΔΟΣ of the\xa0 end... "
-# A space and some ASCII or Latin-1 letters.
-_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+# A space or line feed, and some ASCII or Latin-1 letters.
+_PLAIN_WORD = r"\A[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,8 @@ class _CachingEncoder:
         self._tokenizer.encode_special_tokens = special_as_text
         tokens = [self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size())]
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._opens_word = np.array([token.startswith("Ġ") for token in tokens])
+        # These two letters stand for a space and a line feed in a byte-level vocabulary.
+        self._opens_word = np.array([token.startswith(("Ġ", "Ċ")) for token in tokens])
         self._closes_word = np.array([bool(suffix) and token.endswith(suffix) for token in tokens])
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
         self._cuts_words = True
@@ -123,6 +124,8 @@ def _ends_word(data: np.ndarray) -> np.ndarray:
     is_visible = (here > 0x20) & (here < 0x7F)
     is_visible[1:] |= (here[:-1] >= 0xC3) & (here[:-1] <= 0xDF)
     is_letter = (here >= ord("a")) & (here <= ord("z"))
+    # The small Latin-1 letters, among which lies the division sign.
+    is_letter[1:] |= (here[:-1] == 0xC3) & (here[1:] >= 0x9F) & (here[1:] != 0xB7)
     space_follows, stop_follows = ((after == one) | (after == other) for one, other in (b" \n", b".,"))
     return is_visible & space_follows | is_letter & stop_follows
 

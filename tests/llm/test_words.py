@@ -49,7 +49,7 @@ def test_cached_words_give_the_ids_of_the_whole_text(name, special_as_text, monk
     vocabulary = Vocabulary(Vocabulary.named(name, 0).path, 7, special_as_text)
     tokenizer, random = Tokenizer.from_file(vocabulary.path), Random(1)
     tokenizer.encode_special_tokens = special_as_text
-    parts = [*"   \n\n\t\r.,'!1é×ßİΣ中😀\x85\xa0 　́\x1c\x00", "the", "Word", "'s", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r.,'!1é×÷ßİΣ中😀\x85\xa0 　́\x1c\x00", "the", "Word", "'s", "'ll", "<|endoftext|>"]
 
     for _ in range(10):
         texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(300)] + [prose(random, 900)]
