@@ -1,7 +1,8 @@
 """A convolutional classifier of whole texts (Kim, 2014), in numpy.
 
-A word is embedded by hashing it, and its first letters, which it shares with its inflections. Filters of several widths
-slide over the embeddings, and each filter's maximum over the text feeds a logistic unit.
+A word is case-folded and embedded by hashing it and two stems, which it shares with its inflections. Filters of
+several widths slide over the embeddings, and each filter's maxima over the text feed a logistic unit. The runners-up
+are pooled along with the highest (k-max pooling; Kalchbrenner et al., 2014), to tell one stray word from several.
 
 Max pooling passes a gradient to only a few words of a text, too few to discover rare telling words from a random start.
 So one number of each embedding is not learned by gradient: it is counted, as the evidence that the word goes with the
@@ -11,7 +12,7 @@ trained on, its own share of the counts is left out.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,10 @@ FILTERS_PER_WIDTH = 8
 COUNTER_BITS = 21
 TABLE_ROWS = 1 << 18
 ROW_SIZE = 7
+MAXIMA = 3
+# A word's stems are its first bytes, and the word without its last bytes.
 STEM_BYTES = 5
+ENDING_BYTES = 2
 
 EPOCHS = 1
 MIN_STEPS = 300
@@ -33,11 +37,11 @@ EMBEDDING_RATE = 0.02
 
 _MARGIN = max(FILTER_WIDTHS) - 1
 _COUNTERS = 1 << COUNTER_BITS
-# The evidence and a table row, for the word and for its stem.
-_EMBEDDING_SIZE = 2 * (1 + ROW_SIZE)
+# The evidence and a table row, for the word and for each of its stems.
+_EMBEDDING_SIZE = 3 * (1 + ROW_SIZE)
 _POSITIONS_AT_ONCE = 8192
 # Standard deviations by which the evidence is discounted. It is high because millions of rows get their chance.
-_CAUTION = 3.0
+_CAUTION = 2.5
 
 
 class Adam:
@@ -57,7 +61,10 @@ class Adam:
 
 @dataclass
 class TextCnn:
-    """``filters`` has a row for each filter, laid out for the widest one; a narrower filter is zero at its end."""
+    """``filters`` has a row for each filter, laid out for the widest one; a narrower filter is zero at its end.
+
+    ``weights`` has a row for the filters' highest responses, one for their second highest, and so on.
+    """
 
     evidence: np.ndarray
     table: np.ndarray
@@ -80,7 +87,7 @@ class TextCnn:
             table=np.zeros((TABLE_ROWS, ROW_SIZE), np.float32),
             filters=(filters * in_filter).astype(np.float32),
             filter_bias=np.zeros(len(widths), np.float32),
-            weights=np.zeros(len(widths), np.float32),
+            weights=np.zeros((MAXIMA, len(widths)), np.float32),
             bias=np.log([(labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9)]),
         )
         if len(np.unique(labels)) < 2:
@@ -102,18 +109,18 @@ class TextCnn:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text, from all of its words."""
-        pooled = [self._pool(*_slots(texts[part])) for part in text_slices(texts)]
+        pooled = [self._pool(*_slots(texts[part]))[0] for part in text_slices(texts, SLICE_BYTES // 2)]
         return self._probability(np.concatenate(pooled)) if pooled else np.empty(0)
 
     def gradients(self, slots: np.ndarray, bounds: np.ndarray, evidence: np.ndarray, labels: np.ndarray) -> tuple:
         """Of the mean cross-entropy: by the dense parameters, and then which table rows it depends on and by those."""
-        where = np.zeros((len(labels), len(self.filters)), np.int64)
-        peaks = self._pool(slots, bounds, evidence, where)
+        peaks, where = self._pool(slots, bounds, evidence)
         hidden, error = np.maximum(peaks + self.filter_bias, 0), (self._probability(peaks) - labels) / len(labels)
-        to_peaks = error[:, None] * self.weights * (hidden > 0)
+        to_peaks = error[:, None, None] * self.weights * (hidden > 0)
         windows = (where[..., None] + np.arange(_MARGIN + 1)).ravel()
         seen = self._embed(slots[:, windows], evidence[:, windows]).reshape(*where.shape, -1)
-        dense = np.einsum("tf,tfe->fe", to_peaks, seen), to_peaks.sum(axis=0), error @ hidden, error.sum()
+        to_filters, to_weights = np.einsum("tkf,tkfe->fe", to_peaks, seen), np.einsum("t,tkf->kf", error, hidden)
+        dense = to_filters, to_peaks.sum(axis=(0, 1)), to_weights, error.sum()
         to_rows = (to_peaks[..., None] * self.filters).reshape(-1, 1 + ROW_SIZE)[:, 1:]
         return dense, slots[0, windows].ravel() % TABLE_ROWS, to_rows
 
@@ -123,44 +130,61 @@ class TextCnn:
         learned = self.table.take(slots[0] & (TABLE_ROWS - 1), axis=0)
         return np.concatenate([median[..., None], learned], axis=2).reshape(-1, _EMBEDDING_SIZE)
 
-    def _pool(
-        self, slots: np.ndarray, bounds: np.ndarray, evidence: np.ndarray | None = None, where: np.ndarray | None = None
-    ) -> np.ndarray:
-        """Each filter's highest response in each text, a stretch of positions at a time. Fills ``where`` if given."""
-        peaks = np.full((len(bounds) - 1, len(self.filters)), -np.inf, np.float32)
-        taps = np.hsplit(self.filters, _MARGIN + 1)
+    def _pool(self, slots: np.ndarray, bounds: np.ndarray, evidence: np.ndarray | None = None) -> tuple:
+        """The highest responses by text, rank and filter, and their positions, a stretch of positions at a time."""
+        peaks = np.full((len(bounds) - 1, *self.weights.shape), -np.inf, self.filters.dtype)
+        where, taps = np.zeros(peaks.shape, np.int64), np.hsplit(self.filters, _MARGIN + 1)
         for start in range(0, bounds[-1], _POSITIONS_AT_ONCE):
             size = min(_POSITIONS_AT_ONCE, bounds[-1] - start)
             stretch = slice(start, start + size + _MARGIN)
             embedded = self._embed(slots[:, stretch], None if evidence is None else evidence[:, stretch])
             responses = sum(tap @ embedded[shift : shift + size].T for shift, tap in enumerate(taps))
             texts = np.arange(bounds.searchsorted(start, "right") - 1, bounds.searchsorted(start + size))
-            firsts = (bounds[texts] - start).clip(min=0)
-            highest = np.maximum.reduceat(responses, firsts, axis=1).T
-            if where is not None:
-                places = [own.argmax(axis=1) for own in np.hsplit(responses, firsts[1:])] + firsts[:, None]
-                where[texts] = np.where(highest > peaks[texts], start + places, where[texts])
-            peaks[texts] = np.maximum(peaks[texts], highest)
-        return peaks
+            highest, places = _maxima(responses, (bounds[texts] - start).clip(min=0), len(self.weights))
+            highest, places = np.hstack([peaks[texts], highest]), np.hstack([where[texts], start + places])
+            best = np.argsort(-highest, axis=1, kind="stable")[:, : len(self.weights)]
+            peaks[texts], where[texts] = (np.take_along_axis(values, best, axis=1) for values in (highest, places))
+        return peaks, where
 
     def _probability(self, peaks: np.ndarray) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -(np.maximum(peaks + self.filter_bias, 0) @ self.weights + self.bias)))
+        logits = (np.maximum(peaks + self.filter_bias, 0) * self.weights).sum(axis=(1, 2)) + self.bias
+        return np.exp(-np.logaddexp(0, -logits))
+
+
+def _maxima(responses: np.ndarray, firsts: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take the ``count`` highest values out of each row in each run of columns. Gives them and their columns.
+
+    Both are by run, rank and row. A run that is too short is filled up with minus infinity.
+    """
+    lengths, rows = np.diff(firsts, append=responses.shape[1]), np.arange(len(responses))
+    runs, shape = np.repeat(np.arange(len(firsts)), lengths), (len(firsts), count, len(rows))
+    values, columns = np.empty(shape, responses.dtype), np.empty(shape, np.int64)
+    for rank in range(count):
+        highest = np.maximum.reduceat(responses, firsts, axis=1)
+        row, column = np.divmod(np.flatnonzero(responses == np.repeat(highest, lengths, axis=1)), len(runs))
+        values[:, rank], columns[runs[column], rank, row] = highest.T, column
+        responses[rows, columns[:, rank]] = -np.inf
+    return values, columns
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Three hash slots for each position's word and stem, and the bounds of each text. Slot 0 pads between texts."""
-    words = Words.of(texts, WITHOUT_PUNCTUATION)
+    """Three hash slots for each position's word and stems, and the bounds of each text. Slot 0 pads between texts."""
+    # Spark lets invalid UTF-8 through, which Arrow's own case mapping would refuse.
+    folded = [text.decode(errors="replace").casefold() for text in texts.cast(pa.large_binary()).to_pylist()]
+    words = Words.of(pa.array(folded, pa.large_string()), WITHOUT_PUNCTUATION)
     bounds = words.bounds + _MARGIN * np.arange(len(texts) + 1)
-    hashes = np.zeros((bounds[-1] + _MARGIN, 2), np.uint64)
     positions = np.arange(len(words)) + _MARGIN * (words.owners() + 1)
-    hashes[positions, 0], hashes[positions, 1] = words.hashes(), mix(words.hashes(STEM_BYTES))
+    forms = words.lengths, words.lengths.clip(max=STEM_BYTES), (words.lengths - ENDING_BYTES).clip(min=1)
+    hashes = np.zeros((bounds[-1] + _MARGIN, len(forms)), np.uint64)
+    for form, lengths in enumerate(forms):
+        hashes[positions, form] = mix(replace(words, lengths=lengths).hashes() + np.uint64(form))
     return np.stack([(hashes >> COUNTER_BITS * part).astype(np.int32) for part in range(3)]) & (_COUNTERS - 1), bounds
 
 
 def _evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each slot's evidence for label 1, and the same as it would be with one text less of label 0, or of label 1."""
     counts = np.zeros((2, _COUNTERS), np.float32)
-    for part in text_slices(texts, SLICE_BYTES // 4):
+    for part in text_slices(texts, SLICE_BYTES // 8):
         slots, bounds = _slots(texts[part])
         owners = np.repeat(np.arange(part.start, part.stop), np.diff(bounds))
         uses = np.sort(owners[:, None] * _COUNTERS + slots[:, : bounds[-1]], axis=None)

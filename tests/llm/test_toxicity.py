@@ -46,15 +46,44 @@ def test_a_score_covers_the_whole_text_and_nothing_else(network, monkeypatch):
     assert [score >= 0.3 for score in alone] == [False, True, False, False, True, False]
 
 
+def test_several_telling_words_are_told_from_a_stray_one():
+    random, labels = Random(22), np.arange(900) % 5 == 0
+
+    def text(rude_words: int) -> str:
+        return " smurgle ".join(prose(random, 24 // (rude_words + 1)) for _ in range(rude_words + 1))
+
+    texts = pa.array([text(3 if label else random.random() < 0.15) for label in labels])
+
+    assert ((TextCnn.fit(texts[:600], labels[:600]).scores(texts[600:]) >= 0.3) == labels[600:]).all()
+
+
+def test_case_is_folded_in_any_script_and_invalid_bytes_are_scored(network):
+    shouted, spoken = (text_cnn._slots(pa.array([text]))[0] for text in ("ÉTÉ GROSS ШУМ", "été groß шум"))
+    damaged = pa.array([b"\xff\xc3 smurgle"]).view(pa.string())
+
+    assert (shouted == spoken).all() and network.scores(damaged)[0] >= 0.3
+
+
+def test_pooling_takes_the_highest_values_of_each_run():
+    responses, firsts = np.random.default_rng(23).integers(6, size=(4, 30)).astype(float), np.array([0, 1, 3, 20])
+
+    values, columns = text_cnn._maxima(responses.copy(), firsts, 3)
+
+    for own, found, places in zip(np.hsplit(responses, firsts[1:]), values, columns, strict=True):
+        expected = -np.sort(-own)[:, :3].T
+        assert (found[: len(expected)] == expected).all() and np.isneginf(found[len(expected) :]).all()
+        assert (responses[np.arange(4), places[: len(expected)]] == expected).all()
+
+
 def test_gradients_match_finite_differences():
     random, labels = np.random.default_rng(16), np.array([1, 0, 1])
     slots, bounds = text_cnn._slots(pa.array(["one two three four", "two five", "six"]))
-    shapes = [(text_cnn.TABLE_ROWS, text_cnn.ROW_SIZE), (6, 48), 6, 6, 1]
+    shapes = [(text_cnn.TABLE_ROWS, text_cnn.ROW_SIZE), (6, 72), 6, (text_cnn.MAXIMA, 6), 1]
     parameters = [random.normal(0, 0.3, shape) for shape in shapes]
     model, evidence = TextCnn(np.empty(0), *parameters), random.random(slots.shape)
 
     def loss() -> float:
-        probability = model._probability(model._pool(slots, bounds, evidence))
+        probability = model._probability(model._pool(slots, bounds, evidence)[0])
         return -np.log(np.where(labels, probability, 1 - probability)).mean()
 
     dense, touched, to_rows = model.gradients(slots, bounds, evidence, labels)
