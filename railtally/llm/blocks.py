@@ -1,18 +1,12 @@
 """A corpus staged as blocks of texts, for operators that go over it several times and compare hashes across it.
 
 The texts are written to the shared folder once and never shuffled. In each pass a task reads a block together with the
-rows addressed to it. Hashes travel in packets, one for each block and bucket, so they cost their own bytes and not a
-Spark row each. A block sends a hash once however often it holds it, which keeps a frequent one from crowding a bucket.
-
-A packet holds about ``block_bytes * keys_per_bucket / corpus bytes`` hashes. The defaults suit small executors and some
-hundred gigabytes. For a larger corpus raise both, as far as a task's memory allows: it needs roughly 16 times
-``block_bytes``, and 64 bytes for each key of a bucket.
+rows addressed to it, such as the replies of an ``Exchange``. It needs roughly 16 times ``block_bytes`` of memory.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,11 +19,10 @@ from pyspark.sql import functions as F
 
 from railtally.llm.files import attempt_file_name, create_file, open_file
 from railtally.llm.frames import Batches, id_and_text, map_batches, map_groups, stored
-from railtally.llm.words import SLICE_BYTES, SLICE_ROWS, binary_runs, run_starts, small_batches, text_bytes
+from railtally.llm.words import SLICE_BYTES, SLICE_ROWS, small_batches
 from railtally.runtime import broadcast_if_small
 
 BLOCK_BYTES = 8 * 1024**2
-KEYS_PER_BUCKET = 1_000_000
 # A document's address is its block's number followed by this many bits for its place in the block.
 PLACE_BITS = 20
 
@@ -100,57 +93,3 @@ def _filled(batches: Batches, block_bytes: int) -> Batches:
             held.append(more)
             size, rows = size + more.nbytes, rows + len(more)
         yield pa.concat_batches(held)
-
-
-class DistinctKeys:
-    """A block's distinct hashes, in the order in which it sends them and in which the answers come back.
-
-    The high half of a hash picks the bucket and only the low half is sent as its key. So a bucket can take two hashes
-    for one, about once in 4,000 keys at the default size, but never one for two.
-    """
-
-    def __init__(self, hashes: np.ndarray) -> None:
-        self._order = np.argsort(hashes)
-        self._starts = np.flatnonzero(run_starts(hashes[self._order]))
-        self._hashes = hashes[self._order[self._starts]]
-
-    def counts(self) -> np.ndarray:
-        return np.diff(self._starts, append=len(self._order))
-
-    def firsts(self) -> np.ndarray:
-        """Where each of them first occurs among the hashes given."""
-        return np.minimum.reduceat(self._order, self._starts)
-
-    def per_occurrence(self, values: np.ndarray) -> np.ndarray:
-        """Spread one value for each distinct hash over all the hashes given."""
-        spread = np.empty(len(self._order), values.dtype)
-        spread[self._order] = np.repeat(values, self.counts())
-        return spread
-
-    def packets(self, block: Block, buckets: int, **attached: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``bucket``, ``block``, ``keys`` and the attached values. There is always at least one."""
-        bucket = ((self._hashes >> 32) * buckets >> 32).astype(np.int64)
-        used = np.unique(bucket) if len(bucket) else np.array([block.number % buckets])
-        bounds = np.append(bucket.searchsorted(used), len(bucket))
-        packed = {name: binary_runs(values, bounds) for name, values in attached.items()}
-        keys = binary_runs(self._hashes.astype(np.uint32), bounds)
-        return pa.record_batch({"bucket": used, "block": np.full(len(used), block.number), "keys": keys, **packed})
-
-
-def bucket_count(keys: int, keys_per_bucket: int) -> int:
-    return max(1, math.ceil(keys / keys_per_bucket))
-
-
-def unpacked(packets: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(text_bytes(packets)[0].tobytes(), kind)
-
-
-def replies(packets: pa.Table, answers: np.ndarray) -> pa.Table:
-    """Address one byte for each key of a bucket back to the block that sent the key."""
-    bounds = text_bytes(packets["keys"])[1] // np.dtype(np.uint32).itemsize
-    return packets.select(["bucket", "block"]).append_column("answers", binary_runs(answers.astype(np.uint8), bounds))
-
-
-def answers_in(mail: pa.Table) -> np.ndarray:
-    """The answers to a block's distinct keys, in their order."""
-    return unpacked(mail.sort_by("bucket")["answers"], np.uint8)

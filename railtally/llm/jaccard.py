@@ -22,19 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from railtally.llm.blocks import (
-    BLOCK_BYTES,
-    KEYS_PER_BUCKET,
-    PLACE_BITS,
-    Block,
-    DistinctKeys,
-    TextBlocks,
-    answers_in,
-    bucket_count,
-    replies,
-    unpacked,
-)
+from railtally.llm.blocks import BLOCK_BYTES, PLACE_BITS, Block, TextBlocks
 from railtally.llm.components import connected_components
+from railtally.llm.exchange import KEYS_PER_BUCKET, DistinctKeys, Exchange, answers_in
 from railtally.llm.frames import Batches, keep_documents, map_groups, stored
 from railtally.llm.words import LOWER_CASE, Words, binary_runs, bounds_of, ranges, run_starts, window_hashes
 from railtally.runtime import temporary_folder
@@ -179,17 +169,16 @@ class _Measure:
 
 def _profiles(blocks: TextBlocks, measure: _Measure, keys_per_bucket: int) -> DataFrame:
     """Each document's set size and, if others have any shingle of its prefix, those shingles and its set's digest."""
-    buckets = bucket_count(blocks.estimated_words, keys_per_bucket)
+    exchange = Exchange.sized(blocks.estimated_words, keys_per_bucket, further=np.uint32)
 
     def send(block: Block, _: Batches) -> Batches:
         keys = DistinctKeys(measure.shingle_sets(block.docs["text"])[0])
-        yield keys.packets(block, buckets, further=(keys.counts() - 1).astype(np.uint32))
+        yield exchange.packets(block.number, keys, further=keys.counts() - 1)
 
-    def answer(packets: pa.Table) -> pa.Table:
-        _, key = np.unique(unpacked(packets["keys"], np.uint32), return_inverse=True)
-        documents = np.bincount(key, unpacked(packets["further"], np.uint32) + 1.0)
+    def answer(keys: np.ndarray, further: np.ndarray) -> np.ndarray:
+        _, key = np.unique(keys, return_inverse=True)
         # A logarithmic scale fits a byte, and is 0 only for a shingle of one document.
-        return replies(packets, np.rint(4 * np.log2(documents))[key])
+        return np.rint(4 * np.log2(np.bincount(key, further + 1.0)))[key]
 
     def profile(block: Block, mail: Batches) -> Batches:
         shingles, bounds = measure.shingle_sets(block.docs["text"])
@@ -211,9 +200,8 @@ def _profiles(blocks: TextBlocks, measure: _Measure, keys_per_bucket: int) -> Da
             }
         )
 
-    packets = blocks.map(send, "bucket long, block long, keys binary, further binary")
-    answers = map_groups(packets, ["bucket"], buckets, answer, "bucket long, block long, answers binary")
-    return stored(blocks.map(profile, _PROFILES, stored(answers, "frequencies")), "profiles")
+    frequencies = exchange.replies(blocks.map(send, exchange.packet_schema), answer)
+    return stored(blocks.map(profile, _PROFILES, frequencies.drop("n_marked")), "profiles")
 
 
 def _grouped(profiles: DataFrame, measure: _Measure) -> tuple[DataFrame, DataFrame, DataFrame]:

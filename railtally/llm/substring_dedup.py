@@ -16,18 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.blocks import (
-    BLOCK_BYTES,
-    KEYS_PER_BUCKET,
-    Block,
-    DistinctKeys,
-    TextBlocks,
-    answers_in,
-    bucket_count,
-    replies,
-    unpacked,
-)
-from railtally.llm.frames import Batches, map_groups, stored
+from railtally.llm.blocks import BLOCK_BYTES, Block, TextBlocks
+from railtally.llm.exchange import KEYS_PER_BUCKET, DistinctKeys, Exchange, answers_in, unpacked
+from railtally.llm.frames import Batches
 from railtally.llm.words import Words, bounds_of, run_starts, window_hashes
 from railtally.runtime import scratch_folder
 
@@ -35,8 +26,6 @@ WINDOW_WORDS = 20
 # Most windows that are shorter than this repeat by chance, so counting them would rule out too little.
 FIRST_LEVEL_WORDS = 5
 
-_REPLIES = "bucket long, block long, answers binary, candidates binary, n_repeated long"
-
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -118,11 +107,9 @@ def _climb(blocks: TextBlocks, levels: Iterator[_Level], keys_per_bucket: int) -
     """Each level with the buckets' replies, up to the first level at which nothing repeats."""
     below, answered, survivors = None, None, blocks.estimated_words
     for level in levels:
-        buckets = bucket_count(survivors, keys_per_bucket)
-        packets = blocks.map(level.sender(below, buckets), level.packet_schema, answered)
-        answered = stored(map_groups(packets, ["bucket"], buckets, level.answerer(), _REPLIES), "level")
+        answered = level.replies(blocks, below, answered, survivors, keys_per_bucket)
         yield level, answered
-        below, survivors = level, answered.selectExpr("sum(n_repeated)").first()[0]
+        below, survivors = level, answered.selectExpr("sum(n_repeated + n_marked)").first()[0]
         if not survivors:
             return
 
@@ -134,13 +121,12 @@ class _Level:
     length: int
     later_only: bool = False
 
-    @property
-    def packet_schema(self) -> str:
-        order = "checks binary, doc_ids binary, " if self.later_only else ""
-        return f"bucket long, block long, keys binary, {order}candidates binary, n_repeated long"
-
-    def sender(self, below: _Level | None, buckets: int) -> Callable[[Block, Batches], Batches]:
-        """The pass that sends a block's candidates to their buckets."""
+    def replies(
+        self, blocks: TextBlocks, below: _Level | None, answered: DataFrame | None, n_keys: int, keys_per_bucket: int
+    ) -> DataFrame:
+        """Ask whether other blocks have the windows whose halves were marked at the level ``below``."""
+        order = {"checks": np.uint64, "doc_ids": np.int64} if self.later_only else {}
+        exchange = Exchange.sized(n_keys, keys_per_bucket, **order)
 
         def send(block: Block, mail: Batches) -> Batches:
             words = Words.of(block.docs["text"])
@@ -154,34 +140,15 @@ class _Level:
                 doc_ids = block.docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
                 attached["checks"] = window_hashes(hashes, self.length, seed=1)[earliest]
                 attached["doc_ids"] = doc_ids[words.owners()[earliest]]
-            packets, counts = keys.packets(block, buckets, **attached), keys.counts()
+            packets, counts = exchange.packets(block.number, keys, **attached), keys.counts()
             # The block's note of its candidates goes out with the first packet and comes back with the answers.
             others = len(packets) - 1
             note = pa.array([np.packbits(candidates).tobytes(), *[b""] * others])
             in_block = pa.array([int(counts[counts > 1].sum()), *[0] * others])
             yield packets.append_column("candidates", note).append_column("n_repeated", in_block)
 
-        return send
-
-    def answerer(self) -> Callable[[pa.Table], pa.Table]:
-        """The step that tells, for each key of a bucket, whether another block has it, or has it earlier."""
-
-        def answer(packets: pa.Table) -> pa.Table:
-            packets = packets.sort_by("block")
-            keys = unpacked(packets["keys"], np.uint32)
-            if self.later_only:
-                checks, doc_ids = unpacked(packets["checks"], np.uint64), unpacked(packets["doc_ids"], np.int64)
-                order, elsewhere = np.lexsort((doc_ids, checks, keys)), np.empty(len(keys), bool)
-                elsewhere[order] = ~run_starts(keys[order], checks[order])
-            else:
-                distinct = DistinctKeys(keys)
-                elsewhere = distinct.per_occurrence(distinct.counts() > 1)
-            n_repeated = packets["n_repeated"].to_numpy().copy()
-            n_repeated[0] += elsewhere.sum()
-            answers = replies(packets, elsewhere).append_column("candidates", packets["candidates"])
-            return answers.append_column("n_repeated", pa.array(n_repeated))
-
-        return answer
+        packets = blocks.map(send, f"{exchange.packet_schema}, candidates binary, n_repeated long", answered)
+        return exchange.replies(packets, _occurs_earlier if self.later_only else _occurs_elsewhere)
 
     def marked(self, word_hashes: np.ndarray, mail: Batches) -> np.ndarray:
         """Marks the words of a block at which a marked window starts, given this level's replies."""
@@ -194,3 +161,14 @@ class _Level:
             repeated[keys.firsts()] = elsewhere
         marks[np.flatnonzero(marks)] = repeated
         return marks
+
+
+def _occurs_elsewhere(keys: np.ndarray) -> np.ndarray:
+    distinct = DistinctKeys(keys)
+    return distinct.per_occurrence(distinct.counts() > 1)
+
+
+def _occurs_earlier(keys: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    order, earlier = np.lexsort((doc_ids, checks, keys)), np.empty(len(keys), bool)
+    earlier[order] = ~run_starts(keys[order], checks[order])
+    return earlier

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from railtally.llm import jaccard
+from railtally.llm import exchange, jaccard
 from railtally.llm.jaccard import drop_near_duplicates, near_duplicates, similarity_join
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable, split_words
@@ -45,12 +45,16 @@ def families_of_edited_texts(seed: int) -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (1, 60), (2, 100)])
-def test_components_are_those_of_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(
+    ("width", "percent", "relayed"), [(4, 85, False), (5, 80, False), (1, 60, False), (2, 100, False), (3, 80, True)]
+)
+def test_components_are_those_of_all_pairs(spark, monkeypatch, width, percent, relayed):
+    if relayed:
+        monkeypatch.setattr(exchange, "MAX_DIRECT_BUCKETS", 1)
     texts = families_of_edited_texts(width)
     docs, sets = documents(spark, enumerate(texts)), [shingle_set(text, width) for text in texts]
 
-    found = near_duplicates(docs, width, percent / 100, block_bytes=9000, keys_per_bucket=4000)
+    found = near_duplicates(docs, width, percent / 100, block_bytes=9000, keys_per_bucket=500 if relayed else 4000)
 
     roots = smallest_reachable(range(len(texts)), all_links(sets, percent))
     sizes = Counter(roots.values())

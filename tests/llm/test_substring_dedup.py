@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from railtally.llm import exchange
 from railtally.llm.substring_dedup import remove_repeated_passages, repeat_lengths
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, split_words
@@ -24,8 +25,10 @@ def remove_slowly(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("window", [1, 7, 20, 37])
-def test_texts_made_of_overlapping_excerpts(spark, window):
+@pytest.mark.parametrize(("window", "relayed"), [(1, False), (7, False), (20, False), (37, False), (20, True)])
+def test_texts_made_of_overlapping_excerpts(spark, monkeypatch, window, relayed):
+    if relayed:
+        monkeypatch.setattr(exchange, "MAX_DIRECT_BUCKETS", 1)
     random = Random(window)
     source = prose(random, 600).split()
 
@@ -39,7 +42,7 @@ def test_texts_made_of_overlapping_excerpts(spark, window):
     rows = [*enumerate(texts, -5), (500, twice), (500, twice), (None, texts[2])]
     docs = documents(spark, random.sample(rows, len(rows)))
 
-    cleaned = remove_repeated_passages(docs, window, block_bytes=5000, keys_per_bucket=9000)
+    cleaned = remove_repeated_passages(docs, window, block_bytes=5000, keys_per_bucket=300 if relayed else 9000)
 
     assert_same_rows(cleaned.collect(), remove_slowly(rows, window))
 
