@@ -99,11 +99,13 @@ class TextCnn:
         for step, batch in enumerate(np.resize(random.permutation(len(labels)), (steps, BATCH_SIZE))):
             slots, bounds = _slots(texts.take(batch))
             label_at = np.append(np.repeat(labels[batch], np.diff(bounds)), [0] * _MARGIN)
-            evidence = evidence_without_own[label_at[:, None], slots]
+            evidence = evidence_without_own.take(label_at[:, None] * _COUNTERS + slots)
             (to_filters, *dense), touched, to_rows = model.gradients(slots, bounds, evidence, labels[batch])
             decay = 1 - step / steps
             optimizer.step(LEARNING_RATE * decay, to_filters * in_filter, *dense)
-            np.subtract.at(model.table, touched, EMBEDDING_RATE * decay * to_rows)
+            # numpy scatters quickly only along one axis and within one type.
+            cells = (touched[:, None] * ROW_SIZE + np.arange(ROW_SIZE)).ravel()
+            np.subtract.at(model.table.ravel(), cells, (EMBEDDING_RATE * decay * to_rows).astype(np.float32).ravel())
             model.table[0] = 0
         return model
 
