@@ -4,18 +4,19 @@ A classifier that is trained on a labelled table gives each document its domain
 its memberships ``m``. A document of ``n`` tokens at rate ``r`` adds ``n * r * m`` to the expected token totals. The
 rates minimise the weighted squared distance of those totals from their targets, subject to ``0 <= r <= max_rate``.
 
-That is solved by accelerated projected gradient descent, with one Spark job for each step. A step depends on the other
-documents only through one short vector, so no rate is stored: a task replays the steps for the documents that it has.
+That is solved by accelerated projected gradient descent, with one pass over the memberships for each step. A step
+depends on the other documents only through a short vector for the domains and one number for the document's source. So
+no rate is stored: a task replays the steps for the documents that it has. There can be any number of sources, since
+their totals, targets and steps stay in a table that is joined to the documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ from railtally.llm.frames import (
 from railtally.llm.text_cnn import Adam
 from railtally.llm.tokenizing import Vocabulary
 from railtally.llm.words import LOWER_CASE, Words, text_slices
+from railtally.operators.relational import local_frame
+from railtally.runtime import broadcast_if_small
 
 MAX_TRAINING_ROWS = 6_000
 MAX_TRAINING_BYTES = 24 * 1024**2
@@ -39,8 +42,6 @@ FEATURES = 2048
 # Without given targets, weights follow the natural token shares to this power, which lifts the small ones.
 SMOOTHING = 0.7
 MAX_RATE = 4.0
-# Without given targets, only so many of the largest sources get one each. The others share one.
-MAX_SOURCES = 100
 MAX_STEPS = 60
 TOLERANCE = 0.002
 
@@ -93,27 +94,54 @@ def _fit_softmax(texts: pa.Array, labels: pa.Array) -> DomainClassifier:
     return DomainClassifier(tuple(domains.tolist()), weights)
 
 
+@dataclass(frozen=True)
+class _Descent:
+    """The part of the descent that all sources share: where it starts, and each step's vector for the domains."""
+
+    max_rate: float
+    start_rate: float
+    steps: tuple[np.ndarray, ...] = ()
+
+    def rates(self, posteriors: np.ndarray, source_steps: pa.Array, fixed_rates: pa.Array) -> pa.Array:
+        """Replay the descent: move with momentum, step against the gradient, and project onto the allowed range."""
+        rates = before = np.full(len(posteriors), self.start_rate, float)
+        for number, (step, own) in enumerate(zip(self.steps, _matrix(source_steps, len(self.steps)).T)):
+            ahead = rates + _momentum(number) * (rates - before)
+            rates, before = np.clip(ahead - posteriors @ step - own, 0, self.max_rate), rates
+        return fixed_rates.fill_null(pa.array(rates))
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted rates, as the steps that lead to them. Totals are by domain, by source, and for other sources."""
+    """The fitted rates, as the steps that lead to them. The arrays hold token totals by domain.
+
+    ``sources`` has a row for each ``source``, null included: the same totals, its own part of the ``steps``, and a
+    ``fixed_rate`` if its target leaves no choice. ``unseen_rate`` is the fixed rate, if any, of a source not in it.
+    """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...]
     vocabulary: Vocabulary | None
-    max_rate: float
-    start_rate: float = 1.0
-    steps: tuple[np.ndarray, ...] = ()
-    available: np.ndarray | None = None
-    target: np.ndarray | None = None
-    expected: np.ndarray | None = None
+    sources: DataFrame
+    n_sources: int
+    name_bytes: int
+    descent: _Descent
+    available: np.ndarray
+    target: np.ndarray
+    expected: np.ndarray
+    unseen_rate: float | None = None
 
     def totals(self) -> pa.Table:
-        """The available, target and expected tokens of each domain and source. A target out of reach shows here."""
+        """The available, target and expected tokens of each domain and source. A target out of reach shows here.
+
+        This collects a row for each source. With very many, read ``sources`` instead.
+        """
+        names, domains = ("available", "target", "expected"), self.classifier.domains
+        sources = self.sources.select("source", *names).toArrow().sort_by("source")
         return pa.table(
             {
-                "kind": ["domain"] * len(self.classifier.domains) + ["source"] * (len(self.sources) + 1),
-                "name": [*self.classifier.domains, *self.sources, None],
-                **{name: getattr(self, name) for name in ("available", "target", "expected")},
+                "kind": ["domain"] * len(domains) + ["source"] * len(sources),
+                "name": [*domains, *sources["source"].to_pylist()],
+                **{name: np.append(getattr(self, name), sources[name]) for name in names},
             }
         )
 
@@ -123,57 +151,46 @@ class Mixture:
         """For each row: ``doc_id``, ``source``, ``n_tokens``, its likeliest ``domain``, its ``posteriors`` in the order
         of the classifier's domains, its ``rate``, and its ``copies``, which is the rate rounded up or down at random.
 
-        A null text counts as empty, and a long one is used in full. A null source is one of the other sources. The
-        draw depends on id and text alone, so repeated rows count each and get equal results, and an id may be null.
-        Other columns are ignored, and an empty table gives no rows.
+        A null text counts as empty, and a long one is used in full. Null is a source of its own. The draw depends on
+        id and text alone, so repeated rows count each and get equal results, and an id may be null. Other columns are
+        ignored, and an empty table gives no rows.
         """
-        source, draw = docs[source_col].cast("string"), _draw(docs, seed, id_col, text_col)
-        rated = docs.select(docs[id_col], source, self._rated(docs, text_col, source_col), draw)
-        rated = rated.toDF("doc_id", "source", "rated", "draw")
-        return rated.selectExpr("doc_id", "source", "rated.*", "floor(rated.rate + draw) AS copies")
+        rated = self._rated(docs, docs[id_col], seed, id_col, text_col, source_col)
+        return rated.selectExpr("row AS doc_id", "source", "rated.*", "floor(rated.rate + draw) AS copies")
 
     def sample(
         self, docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
     ) -> DataFrame:
         """The mixed corpus: each row, with exactly its own columns, as many times as ``assign`` gives it copies."""
-        copies = F.floor(self._rated(docs, text_col, source_col)["rate"] + _draw(docs, seed, id_col, text_col))
-        repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
-        return docs.select(F.struct("*").alias("row"), repeats).select("row.*")
-
-    def describe(self, texts: pa.Array, sources: pa.Array) -> Batches:
-        """Each text's ``n_tokens`` and ``posteriors``, and the number of its ``source``."""
-        numbers = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
-        for part in _slices(texts):
-            words = Words.of(texts[part], LOWER_CASE)
-            n_tokens = np.diff(self.vocabulary.encode(texts[part])[1]) if self.vocabulary else words.counts
-            posteriors = self.classifier.posteriors(words)
-            listed = pa.FixedSizeListArray.from_arrays(posteriors.ravel(), posteriors.shape[1])
-            columns = {"n_tokens": n_tokens, "posteriors": listed.cast(pa.list_(pa.float64())), "source": numbers[part]}
-            yield pa.record_batch(columns)
-
-    def memberships(self, described: pa.RecordBatch) -> np.ndarray:
-        posteriors = described["posteriors"].flatten().to_numpy().reshape(len(described), -1)
-        return np.hstack([posteriors, np.eye(len(self.sources) + 1)[described["source"].to_numpy()]])
-
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """Replay the descent: move with momentum, step against the gradient, and project onto the allowed range."""
-        rates = before = np.full(len(memberships), self.start_rate)
-        for number, step in enumerate(self.steps):
-            ahead = rates + _momentum(number) * (rates - before)
-            rates, before = np.clip(ahead - memberships @ step, 0, self.max_rate), rates
-        return rates
-
-    def _rated(self, docs: DataFrame, text_col: str, source_col: str) -> Column:
-        def rated(texts: pa.Array, sources: pa.Array) -> pa.Array:
-            described, domains = pa.concat_batches(self.describe(texts, sources)), pa.array(self.classifier.domains)
-            memberships = self.memberships(described)
-            likeliest = domains.take(memberships[:, : len(domains)].argmax(axis=1))
-            columns = [described["n_tokens"], likeliest, described["posteriors"], pa.array(self.rates(memberships))]
+        rated = self._rated(docs, F.struct(docs["*"]), seed, id_col, text_col, source_col)
+        return rated.selectExpr("row", "explode(array_repeat(0, int(floor(rated.rate + draw))))").select("row.*")
+
+    def _rated(self, docs: DataFrame, row: Column, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+        classifier, vocabulary, descent = self.classifier, self.vocabulary, self.descent
+
+        def rated(texts: pa.Array, source_steps: pa.Array, fixed_rates: pa.Array) -> pa.Array:
+            described = pa.concat_batches(_describe(texts, classifier, vocabulary))
+            posteriors = _matrix(described["posteriors"], len(classifier.domains))
+            likeliest = pa.array(classifier.domains).take(posteriors.argmax(axis=1))
+            rates = descent.rates(posteriors, source_steps, fixed_rates)
+            columns = [described["n_tokens"], likeliest, described["posteriors"], rates]
             return pa.StructArray.from_arrays(columns, ["n_tokens", "domain", "posteriors", "rate"])
 
         ship_package(docs.sparkSession)
         function = F.arrow_udf(rated, "n_tokens long, domain string, posteriors array<double>, rate double")
-        return function(text_of(docs, text_col), docs[source_col].cast("string"))
+        joined, *terms = self._joined(docs, source := docs[source_col].cast("string"))
+        columns = [row, source, function(text_of(docs, text_col), *terms), _draw(docs, seed, id_col, text_col)]
+        return joined.select(columns).toDF("row", "source", "rated", "draw")
+
+    def _joined(self, rows: DataFrame, source: Column) -> tuple[DataFrame, Column, Column]:
+        """The rows joined with their sources, and the columns that hold a row's source steps and fixed rate."""
+        known = self.sources.selectExpr("source AS name", "steps AS source_steps", "fixed_rate AS source_rate")
+        size = self.name_bytes + 8 * len(self.descent.steps) * self.n_sources
+        return (
+            rows.join(broadcast_if_small(known, self.n_sources, size), source.eqNullSafe(known["name"]), "left"),
+            F.coalesce(known["source_steps"], F.array_repeat(F.lit(0.0), len(self.descent.steps))),
+            F.when(known["source_steps"].isNull(), self.unseen_rate).otherwise(known["source_rate"]),
+        )
 
 
 def fit_mixture(
@@ -195,60 +212,157 @@ def fit_mixture(
     is a ``vocabulary``. Targets that cannot be met are approached as far as possible. A corpus without tokens keeps
     the rate 1.
     """
-    if source_weights is None:
-        named = docs.select(docs[source_col].cast("string").alias("source")).dropna().groupBy("source").count()
-        sources = sorted(row.source for row in named.orderBy(F.desc("count"), "source").take(MAX_SOURCES))
-    else:
-        sources = sorted(source_weights)
-    mixture = Mixture(classifier, tuple(sources), vocabulary, max_rate, start_rate=min(1.0, max_rate))
-    described, size = _described(docs, mixture, text_col, source_col), len(classifier.domains) + len(sources) + 1
-
-    overlap = _summed(described, mixture, lambda n, m: (m.T * n) @ m, size**2).reshape(size, size)
-    # A document's posteriors add up to 1, and so do its sources.
-    available = overlap.sum(axis=1) / 2
-    by_domain, by_source = np.split(available, [len(classifier.domains)])
-    if not (total := by_source.sum()):
-        return replace(mixture, available=available, target=available, expected=available)
-    shares = np.append(
-        _shares(classifier.domains, domain_weights, by_domain, smoothing),
-        _shares((*sources, None), source_weights, by_source, smoothing),
-    )
+    described, width = _described(docs, classifier, vocabulary, text_col, source_col), len(classifier.domains)
+    sources = _weighted_sources(described, width, source_weights, smoothing)
+    sums = [F.sum(F.octet_length("source")), F.sum("weight"), _vector_sum("available", "mean", width)]
+    n_sources, name_bytes, total_weight, available = sources.agg(F.count("*"), *sums).first()
+    available, sizes = np.array(available), (n_sources, name_bytes or 0)
+    if not (total := float(available.sum())):
+        sources = sources.selectExpr("*", "0D AS target", "0D AS expected", "double(NULL) AS fixed_rate")
+        descent = _Descent(max_rate, min(1.0, max_rate))
+        return Mixture(classifier, vocabulary, sources, *sizes, descent, available, available, available)
+
+    shares = _shares(classifier.domains, domain_weights, available, smoothing)
+    sources = sources.withColumn("share", F.col("weight") / total_weight)
     if budget is None:
         supplied = (shares > 0) & (available > 0)
-        budget = (_HEADROOM * max_rate * available[supplied] / shares[supplied]).min(initial=total)
-    start_rate, target = min(budget / total, max_rate), budget * shares
-    mixture = replace(mixture, start_rate=start_rate, available=available, target=target)
-
-    # Weighting the squares by the inverse overlap makes 1 the right step size in every direction.
-    weighting = np.linalg.pinv(overlap, 1e-7, hermitian=True)
-    expected = before = start_rate * available
-    for number in range(MAX_STEPS):
-        ahead = expected + _momentum(number) * (expected - before)
-        mixture = replace(mixture, steps=(*mixture.steps, weighting @ (ahead - target)))
-        expected, before = _summed(described, mixture, lambda n, m: (n * mixture.rates(m)) @ m, size), expected
-        slack = TOLERANCE * np.maximum(target, budget / 1000)
-        if (abs(expected - target) <= slack).all() or (abs(expected - before) <= slack / 20).all():
-            break
-    return replace(mixture, expected=expected)
+        scarcest = sources.where("share > 0 AND available > 0").selectExpr("min(available / share)").first()[0]
+        scarcest = (available[supplied] / shares[supplied]).min(initial=scarcest or np.inf)
+        budget = min(total, _HEADROOM * max_rate * float(scarcest))
+    descent = _Descent(max_rate, min(budget / total, max_rate))
+    unseen_rate = None if source_weights is None else 0.0
+    sources = sources.withColumns(
+        {
+            "target": F.col("share") * budget,
+            "expected": F.col("available") * descent.start_rate,
+            "fixed_rate": F.when(F.col("share") == 0, unseen_rate).cast("double"),
+        }
+    )
+    totals = available, budget * shares, descent.start_rate * available
+    return _descend(Mixture(classifier, vocabulary, sources, *sizes, descent, *totals, unseen_rate), described)
 
 
-def _described(docs: DataFrame, mixture: Mixture, text_col: str, source_col: str) -> DataFrame:
+def _descend(mixture: Mixture, described: DataFrame) -> Mixture:
+    """Add steps until every domain and source is at its target, or none moves any more.
+
+    Weighting the squares by the inverse overlap of the memberships makes 1 the right step size in every direction.
+    Sources do not overlap each other, so they can be eliminated from that system. What remains for the domains is the
+    scatter of the posteriors within the sources, and each source's step follows from theirs and from its own totals.
+    """
+    width, target, natural = len(mixture.target), mixture.target, mixture.available / mixture.available.sum()
+    weighting, slack = _inverse_scatter(mixture, described), TOLERANCE * np.maximum(target, target.sum() / 1000)
+    at_start = F.col("available") * F.coalesce("fixed_rate", F.lit(mixture.descent.start_rate))
+    sources = mixture.sources.withColumns({"expected": at_start, "before": at_start})
+    sources, before = sources.withColumn("by_domain", F.expr("transform(mean, share -> share * expected)")), None
+    for number in range(MAX_STEPS + 1):
+        ahead = f"expected + {_momentum(number)}D * (expected - before)"
+        sources = sources.withColumn("excess", F.expr(f"{ahead} - target"))
+        *vectors, n_off, n_moving = sources.agg(
+            _vector_sum("1", "by_domain", width),
+            _vector_sum("excess", "mean", width),
+            F.expr(f"count_if(abs(expected - target) > {TOLERANCE}D * target)"),
+            F.expr(f"count_if(abs(expected - before) > {TOLERANCE}D * target / 20)"),
+        ).first()
+        expected, from_sources = np.array(vectors)
+        moved = expected - before if number else np.zeros(width)
+        is_met = not n_off and (abs(expected - target) <= slack).all()
+        is_still = number and not n_moving and (abs(moved) <= slack / 20).all()
+        if is_met or is_still or number == MAX_STEPS:
+            break
+        step = weighting @ (expected + _momentum(number) * moved - target - from_sources)
+        # A constant in the step cancels out. This one leaves an average document of an unseen source where it is.
+        step -= natural @ step
+        from_domains = " + ".join(f"mean[{at}] * {value!r}D" for at, value in enumerate(step.tolist()))
+        own = F.expr(f"coalesce(try_divide(excess, available), 0) - ({from_domains})")
+        descent = replace(mixture.descent, steps=(*mixture.descent.steps, step))
+        mixture = replace(mixture, descent=descent, sources=sources.withColumn("steps", F.array_append("steps", own)))
+        sources, before = _with_expected(mixture, described), expected
+    return replace(mixture, sources=sources, expected=expected)
+
+
+def _describe(texts: pa.Array, classifier: DomainClassifier, vocabulary: Vocabulary | None) -> Batches:
+    """Each text's ``n_tokens`` and ``posteriors``."""
+    for part in _slices(texts):
+        words = Words.of(texts[part], LOWER_CASE)
+        n_tokens = np.diff(vocabulary.encode(texts[part])[1]) if vocabulary else words.counts
+        posteriors = classifier.posteriors(words)
+        listed = pa.FixedSizeListArray.from_arrays(posteriors.ravel(), posteriors.shape[1])
+        yield pa.record_batch({"n_tokens": n_tokens, "posteriors": listed.cast(pa.list_(pa.float64()))})
+
+
+def _described(
+    docs: DataFrame, classifier: DomainClassifier, vocabulary: Vocabulary | None, text_col: str, source_col: str
+) -> DataFrame:
     def describe(batches: Batches) -> Batches:
-        return (part for batch in batches for part in mixture.describe(batch["text"], batch["source"]))
+        for batch in filter(len, batches):
+            described = pa.concat_batches(_describe(batch["text"], classifier, vocabulary))
+            yield described.append_column("source", batch["source"])
 
     rows = docs.select(text_of(docs, text_col).alias("text"), docs[source_col].cast("string").alias("source"))
-    return stored(map_batches(rows, describe, "n_tokens long, posteriors array<double>, source int"), "memberships")
+    return stored(map_batches(rows, describe, "n_tokens long, posteriors array<double>, source string"), "memberships")
+
+
+def _weighted_sources(
+    described: DataFrame, width: int, weights: Mapping[str, float] | None, smoothing: float
+) -> DataFrame:
+    """Each source with its ``available`` tokens, their ``mean`` posteriors, its ``weight``, and no ``steps`` yet."""
+    sums = F.sum("n_tokens").alias("tokens"), _vector_sum("n_tokens", "posteriors", width).alias("by_domain")
+    sources = described.groupBy("source").agg(*sums)
+    if weights is None:
+        sources = sources.withColumn("weight", F.when(F.col("tokens") > 0, F.pow("tokens", float(smoothing))))
+    else:
+        given = list(zip(weights, _shares(tuple(weights), weights, np.empty(0), smoothing).tolist()))
+        given = local_frame(described.sparkSession, given, "source string, weight double")
+        sources = sources.join(given, "source", "full")
+    means = ", ".join(f"coalesce(try_divide(by_domain[{at}], tokens), 0D)" for at in range(width))
+    columns = "coalesce(tokens, 0D) AS available", f"array({means}) AS mean", "coalesce(weight, 0D) AS weight"
+    return stored(sources.selectExpr("source", *columns, "CAST(array() AS array<double>) AS steps"), "sources")
 
 
-def _summed(described: DataFrame, mixture: Mixture, term: Callable, size: int) -> np.ndarray:
-    """The sum over all batches of ``term(n_tokens, memberships)``, flattened. Each task sends one row for each cell."""
+def _inverse_scatter(mixture: Mixture, described: DataFrame) -> np.ndarray:
+    """The pseudo-inverse of the scatter of the posteriors around their source's mean, over the rates still to fit."""
+    width = len(mixture.available)
 
     def add_up(batches: Batches) -> Batches:
-        terms = (term(batch["n_tokens"].to_numpy(), mixture.memberships(batch)).ravel() for batch in batches)
-        yield pa.record_batch({"cell": np.arange(size), "part": sum(terms, np.zeros(size))})
+        scatter = np.zeros((width, width))
+        for batch in batches:
+            centred = _matrix(batch["posteriors"], width) - _matrix(batch["mean"], width)
+            scatter += (centred.T * batch["n_tokens"].to_numpy()) @ centred
+        yield pa.record_batch({"cell": np.arange(width**2), "part": scatter.ravel()})
+
+    means = mixture.sources.where("fixed_rate IS NULL").selectExpr("source AS name", "mean")
+    means = broadcast_if_small(means, mixture.n_sources, mixture.name_bytes + 8 * width * mixture.n_sources)
+    rows = described.join(means, F.expr("source <=> name")).select("n_tokens", "posteriors", "mean")
+    sums = dict(map_batches(rows, add_up, "cell long, part double").groupBy("cell").sum("part").collect())
+    values, vectors = np.linalg.eigh(np.reshape([sums.get(cell, 0.0) for cell in range(width**2)], (width, width)))
+    # Measured against the corpus, since the whole scatter is rounding noise if each source's documents are alike.
+    is_real = values > 1e-7 * mixture.available.sum()
+    return (vectors[:, is_real] / values[is_real]) @ vectors[:, is_real].T
+
+
+def _with_expected(mixture: Mixture, described: DataFrame) -> DataFrame:
+    """The sources with the tokens ``expected`` after the last step, also ``by_domain``, and those ``before`` it."""
+    descent, width = mixture.descent, len(mixture.available)
+
+    def rates(posteriors: pa.Array, source_steps: pa.Array, fixed_rates: pa.Array) -> pa.Array:
+        return descent.rates(_matrix(posteriors, width), source_steps, fixed_rates)
+
+    joined, *terms = mixture._joined(described, described["source"])
+    rated = joined.withColumn("tokens", F.col("n_tokens") * F.arrow_udf(rates, "double")("posteriors", *terms))
+    sums = F.sum("tokens").alias("expected"), _vector_sum("tokens", "posteriors", width).alias("by_domain")
+    sums = rated.groupBy(F.col("source").alias("summed")).agg(*sums)
+    sources = mixture.sources.drop("before", "by_domain").withColumnRenamed("expected", "before")
+    sources = sources.join(sums, F.expr("source <=> summed"), "left")
+    return stored(sources.drop("summed").fillna(0, "expected"), "sources")
+
+
+def _vector_sum(factor: str, vectors: str, width: int) -> Column:
+    sums = ", ".join(f"coalesce(sum({factor} * {vectors}[{at}]), 0D)" for at in range(width))
+    return F.expr(f"array({sums})")
+
 
-    sums = dict(map_batches(described, add_up, "cell long, part double").groupBy("cell").sum("part").collect())
-    return np.array([sums.get(cell, 0.0) for cell in range(size)])
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
 def _shares(names: tuple, weights: Mapping[str, float] | None, available: np.ndarray, smoothing: float) -> np.ndarray:

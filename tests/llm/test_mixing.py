@@ -55,6 +55,34 @@ def test_expected_totals_match_the_targets(corpus, max_rate):
     assert sum(row.n_tokens * row.copies for row in rows) == pytest.approx(9000, rel=0.15)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_each_of_over_a_thousand_sources_gets_its_own_target(spark, corpus, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("railtally.runtime.MAX_BROADCAST_ROWS", -1)
+    texts = [prose(Random(20), 10, letters) for letters in ALPHABETS.values()]
+    sizes = {None: 2} | {f"site {at}": 1 if at < 1100 else 5 for at in range(1150)}
+    rows = [(text, source) for source, size in sizes.items() for text in texts * size]
+    docs = documents(spark, [(at, *row) for at, row in enumerate(rows)], ", source string")
+
+    assigned = fit_mixture(docs, corpus[1]).assign(docs).collect()
+
+    scale = sum(sizes.values()) / sum(size**0.7 for size in sizes.values())
+    by_source = Counter()
+    for row in assigned:
+        by_source[row.source] += row.n_tokens * row.rate
+    assert len(assigned) == len(rows)
+    assert by_source == pytest.approx({source: 30 * scale * size**0.7 for source, size in sizes.items()}, rel=0.005)
+
+
+@pytest.mark.parametrize(("weights", "rate"), [(None, 1), ({"web": 1, "absent": 1}, 0)])
+def test_a_source_that_the_fit_did_not_see_is_rated_by_domain_or_left_out(corpus, weights, rate):
+    docs, classifier, _ = corpus
+
+    rows = fit_mixture(docs, classifier, None, weights).assign(docs.selectExpr("doc_id", "text", "'new' AS source"))
+
+    assert rows.selectExpr("count(*)", "sum(n_tokens * rate) / sum(n_tokens)").first() == (1100, pytest.approx(rate))
+
+
 def test_a_target_out_of_reach_is_approached_and_shown(corpus):
     docs, classifier, _ = corpus
 
