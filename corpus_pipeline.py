@@ -42,6 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large sources and domains towards smoothed target weights, without bringing copies back.
 
+    A source that is too small for its target stays whole, and the others make up for it.
+
     A null text has no tokens, a long one counts in full, and null sources share one target. Repeated rows stay or go
     together. All columns stay as they are, whatever their names, and an empty table stays empty.
     """

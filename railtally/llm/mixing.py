@@ -45,7 +45,7 @@ MAX_RATE = 4.0
 MAX_STEPS = 60
 TOLERANCE = 0.002
 
-# The default budget stays this far below what the scarcest domain could supply, since memberships overlap.
+# A domain is asked for only so much of what it could supply, since memberships overlap.
 _HEADROOM = 0.95
 _TRAINING_STEPS = 300
 
@@ -127,15 +127,17 @@ class Mixture:
     descent: _Descent
     available: np.ndarray
     target: np.ndarray
+    planned: np.ndarray
     expected: np.ndarray
     unseen_rate: float | None = None
 
     def totals(self) -> pa.Table:
-        """The available, target and expected tokens of each domain and source. A target out of reach shows here.
+        """The available, target, planned and expected tokens of each domain and source.
 
-        This collects a row for each source. With very many, read ``sources`` instead.
+        A target out of reach shows here: ``planned`` is the target after the shortfalls were spread. This collects a
+        row for each source. With very many, read ``sources`` instead.
         """
-        names, domains = ("available", "target", "expected"), self.classifier.domains
+        names, domains = ("available", "target", "planned", "expected"), self.classifier.domains
         sources = self.sources.select("source", *names).toArrow().sort_by("source")
         return pa.table(
             {
@@ -207,10 +209,13 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates over all documents, so that the expected ``budget`` of tokens is split as both sets of weights say.
 
-    A name that given weights leave out gets none; without weights, the natural shares are raised to ``smoothing``. The
-    default budget is the size of the corpus, or less if ``max_rate`` could not supply it. Tokens are words unless there
-    is a ``vocabulary``. Targets that cannot be met are approached as far as possible. A corpus without tokens keeps
-    the rate 1.
+    A name that given weights leave out gets none; without weights, the natural shares are raised to ``smoothing``. A
+    source that cannot supply its target is kept whole at ``max_rate``, and its shortfall is spread over the others by
+    their weights. So is the shortfall of a domain. Where domains and sources conflict, the sources' totals hold.
+
+    The default budget is the size of the corpus, or less if ``max_rate`` could not supply it from the tokens that lie
+    within their domain's share of that size. It does not depend on the sources, and a scarce domain lowers it only by
+    what that domain lacks. Tokens are words unless there is a ``vocabulary``. A corpus without tokens keeps the rate 1.
     """
     described, width = _described(docs, classifier, vocabulary, text_col, source_col), len(classifier.domains)
     sources = _weighted_sources(described, width, source_weights, smoothing)
@@ -218,56 +223,84 @@ def fit_mixture(
     n_sources, name_bytes, total_weight, available = sources.agg(F.count("*"), *sums).first()
     available, sizes = np.array(available), (n_sources, name_bytes or 0)
     if not (total := float(available.sum())):
-        sources = sources.selectExpr("*", "0D AS target", "0D AS expected", "double(NULL) AS fixed_rate")
+        sources = sources.withColumns(dict.fromkeys(["target", "planned", "expected"], F.lit(0.0)))
         descent = _Descent(max_rate, min(1.0, max_rate))
-        return Mixture(classifier, vocabulary, sources, *sizes, descent, available, available, available)
+        sources = sources.withColumn("fixed_rate", F.lit(None).cast("double"))
+        return Mixture(classifier, vocabulary, sources, *sizes, descent, available, available, available, available)
 
     shares = _shares(classifier.domains, domain_weights, available, smoothing)
-    sources = sources.withColumn("share", F.col("weight") / total_weight)
     if budget is None:
-        supplied = (shares > 0) & (available > 0)
-        scarcest = sources.where("share > 0 AND available > 0").selectExpr("min(available / share)").first()[0]
-        scarcest = (available[supplied] / shares[supplied]).min(initial=scarcest or np.inf)
-        budget = min(total, _HEADROOM * max_rate * float(scarcest))
-    descent = _Descent(max_rate, min(budget / total, max_rate))
+        budget = min(total, _HEADROOM * max_rate * float(np.minimum(available, total * shares).sum()))
+    sources = sources.withColumn("target", F.col("weight") / total_weight * budget)
+    in_reach = min(budget, max_rate * float(available[shares > 0].sum()))
     unseen_rate = None if source_weights is None else 0.0
-    sources = sources.withColumns(
-        {
-            "target": F.col("share") * budget,
-            "expected": F.col("available") * descent.start_rate,
-            "fixed_rate": F.when(F.col("share") == 0, unseen_rate).cast("double"),
-        }
-    )
-    totals = available, budget * shares, descent.start_rate * available
+    sources = _planned_sources(sources, in_reach, max_rate, unseen_rate)
+    planned = _planned_domains(sources, shares, max_rate)
+    descent = _Descent(max_rate, min(budget / total, max_rate))
+    totals = available, budget * shares, planned, descent.start_rate * available
     return _descend(Mixture(classifier, vocabulary, sources, *sizes, descent, *totals, unseen_rate), described)
 
 
+def _planned_sources(sources: DataFrame, budget: float, max_rate: float, unweighted_rate: float | None) -> DataFrame:
+    """Split the budget by weight into ``planned`` tokens. Sources that run short or are left out get a ``fixed_rate``.
+
+    Each pass hands what the short ones leave to the others, until that makes no further source run short.
+    """
+    supply, weight = F.col("available") * max_rate, F.col("weight")
+    level, n_short = 0.0, -1
+    while True:
+        is_short = supply <= weight * level * (1 + 1e-9)
+        sums = F.count_if(is_short), F.sum(F.when(is_short, supply).otherwise(0)), F.sum(F.when(~is_short, weight))
+        count, from_short, other_weight = sources.where(weight > 0).agg(*sums).first()
+        if count <= n_short or not other_weight:
+            break
+        level, n_short = max(level, (budget - from_short) / other_weight), count
+    fixed_rate = F.when(weight == 0, unweighted_rate).when(is_short, float(max_rate))
+    return sources.withColumns({"planned": F.least(supply, weight * level), "fixed_rate": fixed_rate})
+
+
+def _planned_domains(sources: DataFrame, shares: np.ndarray, max_rate: float) -> np.ndarray:
+    """Split the sources' planned tokens by ``shares``, between what the fixed rates give and what the rest can add."""
+    parts = "available * fixed_rate", "IF(fixed_rate IS NULL, available, 0)"
+    budget, *sums = sources.agg(F.sum("planned"), *(_vector_sum(part, "mean", len(shares)) for part in parts)).first()
+    (least, free), wanted = np.array(sums), shares > 0
+    if not free[wanted].any():
+        return least
+    most = least + free * max(_HEADROOM * max_rate, (budget - least.sum()) / free[wanted].sum())
+    # The total is linear in the level between those at which a domain meets one of its bounds.
+    levels = np.sort(np.array([least, most])[:, wanted] / shares[wanted], axis=None)
+    level = np.interp(budget, np.clip(levels[:, None] * shares, least, most).sum(axis=1), levels)
+    return np.clip(level * shares, least, most)
+
+
 def _descend(mixture: Mixture, described: DataFrame) -> Mixture:
-    """Add steps until every domain and source is at its target, or none moves any more.
+    """Add steps until every domain and source has its planned tokens, or none moves any more.
 
     Weighting the squares by the inverse overlap of the memberships makes 1 the right step size in every direction.
     Sources do not overlap each other, so they can be eliminated from that system. What remains for the domains is the
     scatter of the posteriors within the sources, and each source's step follows from theirs and from its own totals.
     """
-    width, target, natural = len(mixture.target), mixture.target, mixture.available / mixture.available.sum()
+    width, target, natural = len(mixture.planned), mixture.planned, mixture.available / mixture.available.sum()
     weighting, slack = _inverse_scatter(mixture, described), TOLERANCE * np.maximum(target, target.sum() / 1000)
     at_start = F.col("available") * F.coalesce("fixed_rate", F.lit(mixture.descent.start_rate))
     sources = mixture.sources.withColumns({"expected": at_start, "before": at_start})
     sources, before = sources.withColumn("by_domain", F.expr("transform(mean, share -> share * expected)")), None
-    for number in range(MAX_STEPS + 1):
+    for number in range(2 * MAX_STEPS + 1):
         ahead = f"expected + {_momentum(number)}D * (expected - before)"
-        sources = sources.withColumn("excess", F.expr(f"{ahead} - target"))
+        sources = sources.withColumn("excess", F.expr(f"{ahead} - planned"))
         *vectors, n_off, n_moving = sources.agg(
             _vector_sum("1", "by_domain", width),
             _vector_sum("excess", "mean", width),
-            F.expr(f"count_if(abs(expected - target) > {TOLERANCE}D * target)"),
-            F.expr(f"count_if(abs(expected - before) > {TOLERANCE}D * target / 20)"),
+            F.expr(f"count_if(abs(expected - planned) > {TOLERANCE}D * planned)"),
+            F.expr(f"count_if(abs(expected - before) > {TOLERANCE}D * planned / 20)"),
         ).first()
         expected, from_sources = np.array(vectors)
         moved = expected - before if number else np.zeros(width)
-        is_met = not n_off and (abs(expected - target) <= slack).all()
-        is_still = number and not n_moving and (abs(moved) <= slack / 20).all()
-        if is_met or is_still or number == MAX_STEPS:
+        if number == MAX_STEPS or (number and not n_moving and (abs(moved) <= slack / 20).all()):
+            # Domains that stay out of reach pull the sources off their totals, so the last steps serve those alone.
+            weighting = np.zeros_like(weighting)
+        domains_are_done = not weighting.any() or (abs(expected - target) <= slack).all()
+        if (domains_are_done and not n_off) or number == 2 * MAX_STEPS:
             break
         step = weighting @ (expected + _momentum(number) * moved - target - from_sources)
         # A constant in the step cancels out. This one leaves an average document of an unseen source where it is.

@@ -83,6 +83,39 @@ def test_a_source_that_the_fit_did_not_see_is_rated_by_domain_or_left_out(corpus
     assert rows.selectExpr("count(*)", "sum(n_tokens * rate) / sum(n_tokens)").first() == (1100, pytest.approx(rate))
 
 
+def kept_share(rows):
+    return sum(row.n_tokens * row.rate for row in rows) / sum(row.n_tokens for row in rows)
+
+
+def test_a_tiny_or_null_source_stays_whole_and_barely_changes_the_kept_share(spark, corpus):
+    docs = corpus[0].where("source IS NOT NULL")
+    before = kept_share(fit_mixture(docs, corpus[1], max_rate=1.0).assign(docs).collect())
+
+    for source in ("tiny", None):
+        more = docs.union(documents(spark, [(5000, "ab ba", source)], ", source string"))
+        rows = fit_mixture(more, corpus[1], max_rate=1.0).assign(more).collect()
+
+        assert kept_share(rows) == pytest.approx(before, abs=0.005)
+        assert [(row.rate, row.copies) for row in rows if row.source == source] == [(1, 1)]
+
+
+def test_the_shortfall_of_small_sources_is_spread_by_weight(spark, corpus):
+    sizes = {"a": 1, "b": 22, "c": 100, "d": 100}
+    docs = documents(spark, [(at, "ab " * sizes[name], name) for at, name in enumerate(sizes)], ", source string")
+
+    mixture = fit_mixture(docs, corpus[1], None, {"a": 1, "b": 1, "c": 1, "d": 2}, budget=101, max_rate=1.0)
+
+    assert [row.n_tokens * row.rate for row in sorted(mixture.assign(docs).collect())] == pytest.approx([1, 22, 26, 52])
+
+
+def test_sources_keep_their_totals_when_the_domains_ask_for_the_opposite(corpus):
+    docs = corpus[0].where("doc_id < 900").selectExpr("doc_id", "text", "IF(text < 'c', 'forge', 'press') AS source")
+
+    mixture = fit_mixture(docs, corpus[1], {"code": 1, "law": 1, "news": 2}, {"forge": 4, "press": 1}, 20_000, 1.0)
+
+    assert mixture.totals()["expected"].to_pylist()[-2:] == pytest.approx([16_000, 4000], rel=0.002)
+
+
 def test_a_target_out_of_reach_is_approached_and_shown(corpus):
     docs, classifier, _ = corpus
 
