@@ -5,8 +5,8 @@
    shards are united.
 3. Every node is a query in every shard of its clusters. The search starts at the medoid, and also at the node itself in
    its own shard, and expands for as long as it finds nodes in range. Finds are verified in double precision.
-4. Some nodes are compared with all others by brute force. If too few of their links were found, the search is repeated
-   with more overlap and a wider beam.
+4. Random nodes are compared with all others by brute force, until enough of them have links that only the search can
+   find. If too few of those links were found, the search is repeated with more overlap and a wider beam.
 
 A search returns link counts and spanning stars, never the pairs. A crowd of near copies would still take quadratic
 work, so the nodes within half the linking angle of a crowd's centre form a core. They all link with each other by the
@@ -22,7 +22,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from railtally.llm.components import connected_components, spanning_stars
@@ -30,6 +30,7 @@ from railtally.llm.frames import Batches, lowest_lots, map_batches, map_groups,
 from railtally.llm.vector_graph import RangeSearch, as_graph, build_graph, medoid
 from railtally.llm.vectors import by_length, cosines, k_means, matrix_of, nearest_clusters, projected, unit
 from railtally.llm.words import bounds_of
+from railtally.operators.relational import local_frame
 from railtally.runtime import broadcast_if_small
 
 MIN_COSINE = 0.95
@@ -50,7 +51,11 @@ class LowRecallError(RuntimeError):
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``training_rows`` bounds the sample that places the clusters, and ``audit_rows`` the nodes that are audited."""
+    """``training_rows`` bounds the sample that places the clusters.
+
+    The audit starts with about ``audit_rows`` nodes outside the cores, and as many inside. It grows until
+    ``audit_linked_rows`` of those outside have a link or none is left, so the rarer links are, the more it compares.
+    """
 
     cluster_rows: int = 1024
     shard_rows: int = 4096
@@ -61,6 +66,7 @@ class GraphSettings:
     audit_rows: int = 2048
     min_recall: float = 0.95
     max_widenings: int = 3
+    audit_linked_rows: int = 256
 
 
 def embedding_duplicates(
@@ -73,7 +79,8 @@ def embedding_duplicates(
     """For each row: ``vec_id``, ``n_links``, ``component_id``, ``kept``, and the run's ``audited_recall``.
 
     Two rows are linked if the search finds them and their cosine is at least ``min_cosine``; a tie counts. A component
-    is named after its smallest id, and the rows with that id are kept.
+    is named after its smallest id, and the rows with that id are kept. The recall covers only links that have to be
+    searched for, not those between identical vectors or within a core. It is null if the audit saw no such link.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors of
     different lengths. Repeated rows link with each other. A null id comes after all others. Other columns are ignored,
@@ -89,14 +96,17 @@ def embedding_duplicates(
     nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = stored(nodes.selectExpr("*", "digest.low AS lot", "monotonically_increasing_id() AS node"), "nodes")
 
-    sample_rows = max(settings.audit_rows, settings.training_rows)
-    sample = lowest_lots(nodes, F.col("lot"), sample_rows, nodes.count()).select("node", "vector").toArrow()
-    true_links = _true_link_counts(nodes, sample.take(np.arange(min(settings.audit_rows, len(sample)))), min_cosine)
-    for _ in range(settings.max_widenings + 1):
-        assigned = _assign(nodes, sample["vector"][: settings.training_rows].combine_chunks(), min_cosine, settings)
-        finds = stored(_search(*_shards(assigned, settings), min_cosine, settings).union(_in_cores(assigned)), "finds")
-        if (recall := _recall(finds, true_links)) >= settings.min_recall:
-            return _verdicts(rows, nodes, finds).withColumn("audited_recall", F.lit(recall))
+    sample = lowest_lots(nodes, F.col("lot"), settings.training_rows, nodes.count()).select("vector").toArrow()
+    for widenings in range(settings.max_widenings + 1):
+        assigned = _assign(nodes, sample["vector"].combine_chunks(), min_cosine, settings)
+        if not widenings:
+            # Widening leaves the cores as they are, so one audit serves all searches.
+            true_links = _audit(assigned, min_cosine, settings)
+        searched = _search(*_shards(assigned, settings), min_cosine, settings).withColumn("searched", F.lit(True))
+        finds = stored(searched.union(_in_cores(assigned).withColumn("searched", F.lit(False))), "finds")
+        recall = _recall(finds.where("searched"), true_links)
+        if recall is None or recall >= settings.min_recall:
+            return _verdicts(rows, nodes, finds).withColumn("audited_recall", F.lit(recall).cast("double"))
         settings = replace(settings, overlap=2 * settings.overlap, beam_width=2 * settings.beam_width)
     raise LowRecallError(f"The search found {recall:.1%} of the audited links.")
 
@@ -243,32 +253,60 @@ def _first_met_here(left: np.ndarray, right: np.ndarray, clusters: np.ndarray, c
     return left, right
 
 
-def _true_link_counts(nodes: DataFrame, audited: pa.Table, min_cosine: float) -> DataFrame:
-    """The links of the audited nodes, from comparing them with every block of nodes."""
+def _audit(assigned: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
+    """The drawn nodes that have links for the search to find, with ``in_core`` and their number of ``true_links``."""
+    nodes = assigned.selectExpr("node", "lot", "copies", "vector", "core", f"core != {_NO_CORE} AS in_core")
+    n_inside, n_outside = nodes.selectExpr("count_if(in_core)", "count_if(NOT in_core)").first()
+    turn = f"pmod(lot, greatest(IF(in_core, {n_inside}, {n_outside}), 1))"
+    linked, end = [], max(settings.audit_rows, 1)
+    drawn = nodes.where(f"{turn} < {end}")
+    while True:
+        linked += _true_link_counts(nodes, drawn.select("node", "core", "vector").toArrow(), min_cosine)
+        if end >= n_outside or sum(not row.in_core for row in linked) >= settings.audit_linked_rows:
+            return local_frame(nodes.sparkSession, linked, "node long, in_core boolean, true_links long")
+        # No draw holds more vectors in memory than the training sample does.
+        start, end = end, end + max(min(3 * end, settings.training_rows), 1)
+        drawn = nodes.where(f"NOT in_core AND {turn} >= {start} AND {turn} < {end}")
+
+
+def _true_link_counts(nodes: DataFrame, audited: pa.Table, min_cosine: float) -> list[Row]:
+    """The links of the audited nodes apart from those within a core, from comparing them with every block of nodes."""
     shared = nodes.sparkSession.sparkContext.broadcast(audited)
 
     def count(batches: Batches) -> Batches:
-        ids, queries = shared.value["node"].to_numpy(), by_length(shared.value["vector"].combine_chunks())
-        counts = np.zeros(len(ids), np.int64)
+        ids, cores = shared.value["node"].to_numpy(), shared.value["core"].to_numpy()
+        queries = by_length(shared.value["vector"].combine_chunks())
+        queries = {length: (asking, unit(asked)) for length, (asking, asked) in queries.items()}
+        counts, in_core = np.zeros(len(ids), np.int64), cores != _NO_CORE
         for batch in _bounded(batches):
             others = by_length(batch["vector"])
             for length in queries.keys() & others.keys():
                 (asking, asked), (places, vectors) = queries[length], others[length]
-                query, found = np.nonzero(unit(asked) @ unit(vectors).T >= min_cosine)
-                query, found = asking[query], places[found]
-                is_other = batch["node"].to_numpy()[found] != ids[query]
-                np.add.at(counts, query, batch["copies"].to_numpy()[found] * is_other)
-        yield pa.record_batch({"node": ids, "n_links": counts}).filter(counts > 0)
-
-    counts = map_batches(nodes.select("node", "copies", "vector"), count, "node long, n_links long")
-    return stored(counts.groupBy("node").agg(F.sum("n_links").alias("true_links")), "audit")
-
-
-def _recall(finds: DataFrame, true_links: DataFrame) -> float:
-    """The share found of all audited links, or the mean share for each node if that is lower. It is 1 without links."""
+                directions = unit(vectors).T
+                for at in range(0, len(asking), _ROWS_AT_ONCE):
+                    query, found = np.nonzero(asked[at : at + _ROWS_AT_ONCE] @ directions >= min_cosine)
+                    query, found = asking[at + query], places[found]
+                    is_other = batch["node"].to_numpy()[found] != ids[query]
+                    shares_core = in_core[query] & (batch["core"].to_numpy()[found] == cores[query])
+                    np.add.at(counts, query, batch["copies"].to_numpy()[found] * (is_other & ~shares_core))
+        yield pa.record_batch({"node": ids, "in_core": in_core, "n_links": counts}).filter(counts > 0)
+
+    compared = nodes.select("node", "core", "copies", "vector")
+    counts = map_batches(compared, count, "node long, in_core boolean, n_links long")
+    linked = counts.groupBy("node", "in_core").agg(F.sum("n_links").alias("true_links")).collect()
+    shared.unpersist()
+    return linked
+
+
+def _recall(finds: DataFrame, true_links: DataFrame) -> float | None:
+    """The share found of all audited links, or the mean share for each node if that is lower. None without links.
+
+    Nodes inside and outside the cores are judged apart and the worse counts, so that a crowd cannot hide the others.
+    """
     found = finds.join(F.broadcast(true_links), "node", "left_semi").groupBy("node").agg(F.sum("n_links").alias("n"))
-    both = true_links.join(found, "node", "left").selectExpr("true_links", "least(coalesce(n, 0), true_links) AS n")
-    return both.selectExpr("coalesce(least(sum(n) / sum(true_links), avg(n / true_links)), 1D)").first()[0]
+    both = true_links.join(found, "node", "left").withColumn("n", F.expr("least(coalesce(n, 0), true_links)"))
+    recalls = both.groupBy("in_core").agg(F.expr("least(sum(n) / sum(true_links), avg(n / true_links)) AS recall"))
+    return recalls.agg(F.min("recall")).first()[0]
 
 
 def _verdicts(rows: DataFrame, nodes: DataFrame, finds: DataFrame) -> DataFrame:

@@ -90,6 +90,19 @@ def test_a_failed_audit_widens_the_search_or_fails_the_job(spark):
     assert widened.first().audited_recall >= 0.95
 
 
+@pytest.mark.parametrize(("crowd", "pairs", "audit_rows"), [(700, 7, 2048), (0, 1, 8)])
+def test_neither_a_crowd_nor_the_rarity_of_links_hides_a_blind_search(spark, monkeypatch, crowd, pairs, audit_rows):
+    random, search = np.random.default_rng(14), embedding_dedup._search
+    singles = random.normal(size=(400, 64))
+    copies = singles[:pairs] + 0.1 * random.normal(size=(pairs, 64))
+    vectors = np.vstack([singles, copies, 1 + 0.05 * random.normal(size=(crowd, 64))])
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *given: search(*given).limit(0))
+    settings = GraphSettings(audit_rows=audit_rows, max_widenings=0)
+
+    with pytest.raises(LowRecallError, match=" 0.0%"):
+        embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), settings=settings)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(10, [1e300, 0.0]), (11, [4.0, 3.0]), (12, [-1.0, 0.0]), (12, [-1.0, 0.0]), (13, [1.0, 0.0, 0.0])]
@@ -111,7 +124,7 @@ def test_odd_vectors(spark):
 def test_tables_with_nothing_to_compare(spark, vectors):
     found = embedding_duplicates(embeddings(spark, enumerate(vectors)))
 
-    assert found.collect() == [(0, 0, 0, True, 1.0)] * len(vectors)
+    assert found.collect() == [(0, 0, 0, True, None)] * len(vectors)
 
 
 def test_the_report_has_a_row_for_every_vector(spark, sample_store):
