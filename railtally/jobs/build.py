@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from railtally.jobs.quarantine import quarantine_invalid_months, set_rows_aside
 from railtally.operators.constraints import constraint_report
-from railtally.operators.relational import derive, local_frame
+from railtally.operators.relational import derive, local_frame, union_all
 from railtally.plans.build_tests import MART_TESTS, STAGING_TESTS
 from railtally.plans.marts import MART_LOOKUPS, MART_SOURCES, star_models, star_panel
-from railtally.plans.staging import stage_routes
+from railtally.plans.staging import stage_apart
 from railtally.runtime import checkpoint, run_together
 from railtally.schemas import ROUTES
 from railtally.sources.published import PublishedTable
@@ -52,7 +52,7 @@ def build_marts(store: RawStore, marts_dir: str, strict: bool = False) -> Build:
     """
     raw = store.raw(ROUTES)
     quarantine_invalid_months(raw, marts_dir, strict)
-    PublishedTable(store.spark, f"{marts_dir}/{STAGED}").replace(stage_routes(raw).drop("_row_hash"))
+    PublishedTable(store.spark, f"{marts_dir}/{STAGED}").replace(union_all(stage_apart(raw)).drop("_row_hash"))
     return _build_from(STAGED, store, marts_dir)
 
 
@@ -64,7 +64,8 @@ def build_clean_marts(store: RawStore, marts_dir: str, strict: bool = False, raw
     """
     raw = store.raw(ROUTES) if raw is None else raw
     quarantine_invalid_months(raw, marts_dir, strict)
-    aside, kept = set_rows_aside(stage_routes(raw), marts_dir, colliding_routes=True)
+    alone, contested = stage_apart(raw)
+    aside, kept = set_rows_aside(contested, marts_dir, colliding_routes=True, alone=alone)
     steps = {"build": partial(_build_from, CLEAN, store, marts_dir), "kept": kept.count, "aside": aside.count}
     done = run_together(store.spark, steps)
     summary = derive(done["build"].summary, rows_kept=f"{done['kept']}L", rows_set_aside=f"{done['aside']}L")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from railtally.plans.diagnostics import with_collision_reason, with_quarantine_reasons
+from railtally.operators.relational import filter_computed
+from railtally.plans.diagnostics import SOUND, with_collision_reason, with_quarantine_reasons
 from railtally.plans.staging import invalid_month_rows
 from railtally.runtime import run_together, temporary_folder, write_and_reopen
 from railtally.sources.published import PublishedTable
@@ -28,25 +29,32 @@ def quarantine_invalid_months(raw: DataFrame, output_dir: str, strict: bool = Fa
     return invalid
 
 
-def quarantine_failing_rows(staged: DataFrame, output_dir: str) -> DataFrame:
+def quarantine_failing_rows(staged: DataFrame, output_dir: str, alone: DataFrame | None = None) -> DataFrame:
     """Split the staged panel into the tables ``quarantined_rows``, with reasons, and ``clean_rows``.
 
-    Returns the quarantined rows. Every staged row is in exactly one of the two tables.
+    Returns the quarantined rows. Every staged row is in exactly one of the two tables. For ``alone``, see
+    ``set_rows_aside``.
     """
-    return set_rows_aside(staged, output_dir)[0]
+    return set_rows_aside(staged, output_dir, alone=alone)[0]
 
 
-def set_rows_aside(staged: DataFrame, output_dir: str, colliding_routes: bool = False) -> tuple[DataFrame, DataFrame]:
+def set_rows_aside(
+    staged: DataFrame, output_dir: str, colliding_routes: bool = False, alone: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Publish and return ``quarantined_rows`` and ``clean_rows``.
 
-    With ``colliding_routes``, the routes that would share a key in the marts are quarantined too.
+    With ``colliding_routes``, the routes that would share a key in the marts are quarantined too. ``alone`` holds
+    further staged rows that share their key with no other, as ``stage_apart`` finds them. They go straight to their
+    table, without a shuffle or a temporary copy.
     """
     spark = staged.sparkSession
     with temporary_folder(spark, "judged") as folder:
         judged = write_and_reopen(with_quarantine_reasons(staged), f"{folder}/rows")
+        if alone is not None:
+            judged = judged.unionByName(with_quarantine_reasons(alone, keys_are_unique=True))
         if colliding_routes:
             judged = with_collision_reason(judged)
-        failing, clean = judged.where("size(reasons) > 0"), judged.where("size(reasons) = 0").drop("reasons")
+        failing, clean = filter_computed(judged, f"NOT {SOUND}"), filter_computed(judged, SOUND).drop("reasons")
         written = run_together(
             spark,
             {

@@ -8,8 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from railtally.functions.expressions import any_of, is_one_of, literal, total
+from railtally.functions.keys import packed_key
 from railtally.operators.audits import duplicate_keys, misses_target, orphans, share_totals_off, violations
-from railtally.operators.relational import aggregate, fan_out, local_frame, union_all
+from railtally.operators.relational import aggregate, derive, fan_out, local_frame, union_all
+from railtally.operators.repeats import suspect_rows
 
 Models = Mapping[str, DataFrame]
 
@@ -21,12 +23,15 @@ class Tally:
     """Failures counted by an aggregate over each ``key``, in the rows that meet ``where``.
 
     With a ``parent``, they count only if that model lacks the key. Tallies of one model and key share a shuffle.
+    A text key is packed for it, so the aggregate may count the key but not read it. A tally ``of_repeats`` still finds
+    a failure when the rows of several keys are taken together, so it can look at hashes of the keys first.
     """
 
     key: tuple[str, ...]
     failures: str
     where: str = "true"
     parent: str | None = None
+    of_repeats: bool = False
 
 
 @dataclass(frozen=True)
@@ -87,11 +92,11 @@ def expect_unique_combination(model: str, columns: Sequence[str], last_is_usuall
         return duplicate_keys(models[model], columns)
 
     *leading, last = columns
-    tallies = (Tally(tuple(columns), "int(count(*) > 1)"),)
+    tallies = (Tally(tuple(columns), "int(count(*) > 1)", of_repeats=True),)
     if last_is_usually:
         repeats = total(f"int(count_if({last} = {literal(value)}) > 1)" for value in last_is_usually)
         unusual = f"{last} IS NULL OR NOT {is_one_of(last, last_is_usually)}"
-        tallies = Tally(tuple(leading), repeats), replace(tallies[0], where=unusual)
+        tallies = Tally(tuple(leading), repeats, of_repeats=True), replace(tallies[0], where=unusual)
     return Constraint(model, "unique_combination", WHOLE_ROW, find=find, tallies=tallies)
 
 
@@ -137,7 +142,10 @@ def constraint_report(models: Models, constraints: Sequence[Constraint]) -> Data
             groupings.setdefault((constraint.model, tally.key, tally.where), {})[str(number)] = tally
         if not constraint.tallies:
             conditions.setdefault(constraint.model, {})[str(number)] = constraint.fails_where
-    found = [_tallied(models, *grouping, tallies) for grouping, tallies in groupings.items()]
+    found = []
+    for grouping in sorted(groupings, key=lambda each: not _parents(groupings[each])):
+        if grouping in groupings:
+            found.append(_take_tallies(models, groupings, *grouping))
     found += [violations(models[model], rules, ["1L AS failures"]) for model, rules in conditions.items()]
     counts = aggregate(union_all(found), ["check_name"], found="sum(failures)")
 
@@ -155,14 +163,40 @@ def constraint_report(models: Models, constraints: Sequence[Constraint]) -> Data
     )
 
 
-def _tallied(models: Models, model: str, key: Sequence[str], where: str, tallies: Mapping[str, Tally]) -> DataFrame:
-    """A row of ``check_name`` and ``failures`` for each key and tally that has any."""
-    counts = {f"count_{name}": f"bigint({tally.failures})" for name, tally in tallies.items()}
-    groups, rows = aggregate(models[model].where(where), key, **counts), []
-    for name, tally in tallies.items():
-        failures = f"count_{name}"
-        if tally.parent:
-            known = models[tally.parent].select(*key).distinct().selectExpr("*", f"0L AS excused_{name}")
-            groups, failures = groups.join(known, list(key), "left"), f"coalesce(excused_{name}, {failures})"
-        rows.append({"check_name": literal(name), "failures": failures})
+def _parents(tallies: Mapping[str, Tally]) -> list[str]:
+    return sorted({tally.parent for tally in tallies.values() if tally.parent})
+
+
+def _is_one_text(rows: DataFrame, key: Sequence[str]) -> bool:
+    return len(key) == 1 and (key[0], "string") in rows.dtypes
+
+
+def _take_tallies(
+    models: Models, groupings: dict[tuple, dict[str, Tally]], model: str, key: tuple[str, ...], where: str
+) -> DataFrame:
+    """Take a grouping out, and give a row of ``check_name`` and ``failures`` for each key and tally that has any.
+
+    A parent's keys are shuffled for the join anyway, so its own tallies on that key are taken out and counted too.
+    """
+    tallies = groupings.pop((model, key, where))
+    is_text = all(_is_one_text(models[name], key) for name in (model, *_parents(tallies)))
+    packing = {column: packed_key(column) for column in key if is_text}
+    groups = _counted(derive(models[model].where(where), **packing), key, tallies)
+    failures = {name: f"count_{name}" for name in tallies}
+    for number, parent in enumerate(_parents(tallies)):
+        grouping, excused = (parent, key, "true"), f"excused_{number}"
+        own = {} if _parents(groupings.get(grouping, {})) else groupings.pop(grouping, {})
+        known = _counted(derive(models[parent], **packing), key, own, every_key=True)
+        groups = groups.join(known.selectExpr("*", f"0L AS {excused}"), list(key), "full" if own else "left")
+        failures |= {name: f"count_{name}" for name in own}
+        failures |= {name: f"coalesce({excused}, count_{name})" for name in tallies if tallies[name].parent == parent}
+    rows = ({"check_name": literal(name), "failures": count} for name, count in failures.items())
     return fan_out(groups, [], rows).where("failures > 0")
+
+
+def _counted(rows: DataFrame, key: Sequence[str], tallies: Mapping[str, Tally], every_key: bool = False) -> DataFrame:
+    """Each key with the counts of its tallies. Keys without failures may be missing, unless ``every_key`` is wanted."""
+    counts = {f"count_{name}": f"bigint({tally.failures})" for name, tally in tallies.items()}
+    if not every_key and all(tally.of_repeats for tally in tallies.values()):
+        rows = suspect_rows(rows, key, any_of(f"{count} > 0" for count in counts.values()))
+    return aggregate(rows, key, **counts) if counts else rows.select(*key).distinct()

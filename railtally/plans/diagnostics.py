@@ -38,6 +38,7 @@ QUARANTINE_REASONS = {
     "share_range": any_of(map(outside_percent_range, SHARES)),
     "share_total": f"abs({total(SHARES)} - 100) > {SHARE_TOLERANCE}",
 }
+SOUND = "size(reasons) = 0"
 
 # A share fits a denominator if it comes to a whole number of trains, give or take this much.
 WHOLE_TRAIN_TOLERANCE = 0.01
@@ -82,17 +83,21 @@ def orphan_facts(raw: DataFrame, dimensions_built_at: str) -> DataFrame:
     )
 
 
-def with_quarantine_reasons(staged: DataFrame) -> DataFrame:
-    """Add ``reasons``: every way in which the row breaks a build test, and so an empty list for a sound row."""
-    return derive(_with_copies(staged), reasons=labels_that_apply(QUARANTINE_REASONS)).drop("copies")
+def with_quarantine_reasons(staged: DataFrame, keys_are_unique: bool = False) -> DataFrame:
+    """Add ``reasons``: every way in which the row breaks a build test, and so an empty list for a sound row.
+
+    Counting a key's copies takes a shuffle, which is spared if the caller knows that ``keys_are_unique``.
+    """
+    counted = derive(staged, copies="1") if keys_are_unique else _with_copies(staged)
+    return derive(counted, reasons=labels_that_apply(QUARANTINE_REASONS)).drop("copies")
 
 
 def with_collision_reason(judged: DataFrame) -> DataFrame:
     """Give the reason 'route_key_collision' to the sound rows of routes that share a key with another sound route."""
-    sound = "size(reasons) = 0"
-    shared = route_key_collisions(route_history(judged.where(sound))).selectExpr("route_key AS shared_key").distinct()
+    routes = route_history(filter_computed(judged, SOUND))
+    shared = route_key_collisions(routes).selectExpr("route_key AS shared_key").distinct()
     marked = judged.join(broadcast_if_small(checkpoint(shared)), F.expr(f"{ROUTE_KEY} = shared_key"), "left")
-    reasons = f"IF({sound} AND shared_key IS NOT NULL, array('route_key_collision'), reasons)"
+    reasons = f"IF({SOUND} AND shared_key IS NOT NULL, array('route_key_collision'), reasons)"
     return derive(marked, reasons=reasons).drop("shared_key")
 
 

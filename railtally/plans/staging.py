@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from railtally.functions.cleaning import guarded_difference, null_below, null_empty_shares, null_unless_nested
 from railtally.functions.expressions import all_present
 from railtally.functions.parsing import as_count, as_month, as_number, is_month, trimmed_or_null
+from railtally.operators.repeats import split_repeated
 from railtally.operators.versions import latest_version
 from railtally.schemas import (
     ROUTE_COMMENT,
@@ -100,6 +101,16 @@ def stage_routes(raw: DataFrame) -> DataFrame:
     return clean_routes(type_routes(latest_version(raw, ROUTES.key)))
 
 
+def stage_apart(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``stage_routes`` in two parts, for jobs that store all of their columns.
+
+    The first has rows whose month and route no other raw row names, in any spelling. They have neither versions nor
+    copies, so they are staged where they lie. Only the second part is shuffled.
+    """
+    alone, contested = split_repeated(raw, TYPED_KEYS.values())
+    return clean_routes(type_routes(alone)), stage_routes(contested)
+
+
 def stage_keys(raw: DataFrame) -> DataFrame:
     """The month and route of every staged row. All versions of a row agree on those, so none has to be chosen."""
     return type_keys(raw.select(*ROUTES.key).distinct())

@@ -47,7 +47,8 @@ def invalid_month_rows(spark: SparkSession, store_dir: str) -> DataFrame:
 def quarantine_failing_rows(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the staged rows that break build tests and the clean rows as two tables, and list the former."""
     folder = output_dir or scratch_folder(spark, "quarantine")
-    failing = quarantine.quarantine_failing_rows(staged_routes(spark, store_dir), folder)
+    alone, contested = staging.stage_apart(raw_routes(spark, store_dir))
+    failing = quarantine.quarantine_failing_rows(contested, folder, alone)
     return failing.select("_row_hash", *ROUTE_MONTH, "reasons")
 
 

@@ -8,6 +8,7 @@ from railtally.jobs.build import build_clean_marts, build_marts
 from railtally.jobs.dashboard import read_dashboard
 from railtally.jobs.quarantine import quarantine_invalid_months
 from railtally.operators.constraints import constraint_report
+from railtally.operators.relational import union_all
 from railtally.operators.versions import latest_version
 from railtally.plans import marts, staging
 from railtally.plans.build_tests import MART_TESTS, STAGING_TESTS
@@ -105,5 +106,5 @@ def mart_test_report(spark: SparkSession, store_dir: str) -> DataFrame:
 def _models(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
     """The models over a panel that is staged once for all tests."""
     store = RawStore(spark, store_dir)
-    staged = materialize(staging.stage_routes(store.raw(ROUTES)).drop("_row_hash"), "staged")
+    staged = materialize(union_all(staging.stage_apart(store.raw(ROUTES))).drop("_row_hash"), "staged")
     return marts.star_models(staged, *map(store.lookup, marts.MART_LOOKUPS))

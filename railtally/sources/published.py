@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from railtally.functions.calendar import month_label
 from railtally.operators.relational import derive, local_frame
-from railtally.runtime import write_and_reopen
+from railtally.runtime import table_codec, write_and_reopen
 from railtally.sources.files import Folder, Manifest
 
 NO_MONTH = "none"
@@ -69,7 +69,7 @@ class PublishedTable(_ManifestTable):
     def replace(self, df: DataFrame, **notes) -> DataFrame:
         """Write and publish the rows, and return them as read back."""
         folder = self._fresh_folder()
-        written = write_and_reopen(df, self._folder / folder)
+        written = write_and_reopen(df, self._folder / folder, codec=table_codec(self.spark))
         self._manifest.publish(folder=folder, schema=written.schema.jsonValue(), notes=notes)
         return written
 

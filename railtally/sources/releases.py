@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.runtime import write_and_reopen
+from railtally.runtime import table_codec, write_and_reopen
 from railtally.sources.files import Folder
 
 
@@ -43,7 +43,7 @@ class Releases:
 
     def draft(self, name: str, df: DataFrame) -> DataFrame:
         """Write the rows where no reader of the table looks, and return them as read back."""
-        return write_and_reopen(df, self._folder / f"{self._drafts}/{name}")
+        return write_and_reopen(df, self._folder / f"{self._drafts}/{name}", codec=table_codec(self._spark))
 
     def release(self, name: str, draft: DataFrame) -> DataFrame:
         """Put a draft in the place of the table, and return its rows as read from there."""

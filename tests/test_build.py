@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from railtally.jobs import quarantine
 from railtally.jobs.build import build_clean_marts, build_marts, register_views
 from railtally.jobs.dashboard import control_totals, read_dashboard
 from railtally.jobs.refresh import refresh
@@ -17,12 +18,13 @@ from railtally.plans.metrics import punctuality
 from railtally.queries import metrics
 from railtally.queries.ingestion import refresh_warehouse
 from railtally.queries.plain_sql import statements
+from railtally.runtime import session_setting, write_and_reopen
 from railtally.sources.files import Folder
 from railtally.sources.published import PublishedTable
 from railtally.sources.releases import Releases
 from railtally.sources.store import RawStore
 from tests.builders import files_under, route_row, shares, write_store
-from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows, connect
+from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows, connect, shuffled_rows
 
 
 def test_each_kind_of_constraint_counts_its_own_kind_of_failure(spark):
@@ -57,6 +59,64 @@ def test_naming_the_usual_values_does_not_change_which_combinations_repeat(spark
     assert [grade.failures for grade in constraints.constraint_report(models, [plain, hinted]).collect()] == [6, 6]
 
 
+def test_keys_that_only_look_like_one_digest_stay_apart(spark):
+    digest = "0a" + "61" * 15
+    alike = [digest.upper(), digest[1:], f"{digest} ", bytes.fromhex(digest).decode(), "é" * 16, "", " "]
+    models = {
+        "child": local_frame(spark, [(key,) for key in (digest, *alike, None)], "key string"),
+        "parent": local_frame(spark, [(digest,), ("childless",), ("childless",), (None,), (None,)], "key string"),
+    }
+    tests = [test for model in models for test in constraints.expect_primary_key(model, "key")]
+
+    report = constraints.constraint_report(models, [*tests, constraints.expect_parent("child", "key", "parent")])
+
+    assert {(grade.model, grade.test): grade.failures for grade in report.collect()} == {
+        ("child", "unique"): 0,
+        ("child", "not_null"): 1,
+        ("child", "relationships"): len(alike),
+        ("parent", "unique"): 1,
+        ("parent", "not_null"): 2,
+    }
+
+
+def test_combinations_with_one_hash_are_no_repeat(spark):
+    models = {"pairs": local_frame(spark, [("a", None), (None, "a")], "one string, other string")}
+
+    report = constraints.constraint_report(models, [constraints.expect_unique_combination("pairs", ["one", "other"])])
+
+    assert models["pairs"].selectExpr("xxhash64(one, other)").distinct().count() == 1
+    assert report.first().failures == 0
+
+
+def test_the_keys_of_a_parent_are_shuffled_once_for_all_tests(spark):
+    sizes = {"parent": 700, "child": 701}
+    models = {name: spark.range(size).selectExpr("md5(string(id)) AS key") for name, size in sizes.items()}
+    tests = [*constraints.expect_primary_key("parent", "key"), constraints.expect_parent("child", "key", "parent")]
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        report = constraints.constraint_report(models, tests)
+        assert sorted(grade.failures for grade in report.collect()) == [0, 0, 1]
+
+    assert sorted(count for count in shuffled_rows(report) if count > 100) == [700, 701]
+
+
+def test_a_clean_build_makes_no_temporary_copy_of_rows_without_a_rival(spark, tmp_path, monkeypatch):
+    rows = [route_row(gare_depart=f"STOP {number}") for number in (*range(50), 0, "1 ")]
+    store, copied = RawStore(spark, write_store(tmp_path / "store", route_monthly=rows)), []
+
+    def noted(df, path):
+        written = write_and_reopen(df, path)
+        copied.append(written.count())
+        return written
+
+    monkeypatch.setattr(quarantine, "write_and_reopen", noted)
+    summary = build_clean_marts(store, f"{tmp_path}/marts").summary.first()
+
+    assert (summary.rows_kept, summary.rows_set_aside, copied) == (49, 2, [3])
+    facts = [pq.read_metadata(path) for path in tmp_path.glob("marts/fact_*/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in facts if file.num_rows} == {"ZSTD"}
+
+
 def test_a_warning_releases_and_an_error_keeps_the_earlier_mart(spark, tmp_path):
     def build(short_totals: int):
         rows = [route_row(date=f"2024-{n + 1}", **shares("90", *"00000")) for n in range(short_totals)]
