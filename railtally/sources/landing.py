@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtally.operators.relational import local_frame
-from railtally.runtime import broadcast_if_small, shuffle_partitions
+from railtally.runtime import broadcast_if_small, limit_listing_tasks, shuffle_partitions
 from railtally.sources.files import UNSAFE_IN_NAME, Folder
 from railtally.sources.large_files import LARGE_FILE_BYTES
 
@@ -55,6 +55,7 @@ def _with_content_or_uri(scan: DataFrame, large_bytes: int) -> DataFrame:
 
 
 def _scan(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
+    limit_listing_tasks(spark)
     return spark.read.load(landing_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
@@ -134,6 +135,7 @@ def stream_landing(
     spark: SparkSession, landing_dir: str, batch_bytes: int, pattern: str = "*.csv", large_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
     """The non-empty files of ``read_landing`` as a stream. Files are told apart by path, and none is too old."""
+    limit_listing_tasks(spark)
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     scan = reader.load(landing_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
     return _with_content_or_uri(scan, large_bytes)

@@ -11,7 +11,7 @@ from railtally.operators.relational import aggregate, derive, melt
 from railtally.plans.metrics import RATE, TRAIN_SUMS
 from railtally.plans.raw_checks import ROW_CHECKS, checks_of, with_numbers
 from railtally.plans.staging import clean_routes, type_routes, with_complete_key
-from railtally.runtime import session_setting
+from railtally.runtime import limit_listing_tasks, session_setting
 from railtally.schemas import ROUTES, VERSION_ORDER
 from railtally.sources.published import PublishedTable
 from railtally.streaming.batches import BATCH_BYTES, has_batch, start_batches
@@ -24,6 +24,7 @@ _STATE_PARTITIONS = "4"
 
 def route_row_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Raw route rows from the Parquet files that appear anywhere under a folder."""
+    limit_listing_tasks(spark)
     reader = spark.readStream.schema(ROUTES.schema)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(folder)
 

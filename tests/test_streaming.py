@@ -18,7 +18,7 @@ from railtally.sources.published import PublishedTable
 from railtally.sources.store import RawStore
 from railtally.streaming import routes
 from railtally.streaming.ingest import rejected_files, start_snapshot_ingest
-from tests.builders import arrow_table, put_file, route_row, shares, write_store
+from tests.builders import arrow_table, export, put_file, route_row, shares, write_store
 from tests.comparing import assert_same_frames, assert_same_rows
 
 
@@ -118,6 +118,21 @@ def test_an_empty_file_that_arrives_alone_is_stored_as_rejected(spark, tmp_path)
     assert sorted(stored.collect()) == [("east", "1.txt", "empty"), ("east", "2.txt", "empty")]
 
 
+def test_arriving_files_are_not_listed_by_a_task_each(spark, tmp_path):
+    session, tracker, datasets = spark.newSession(), spark.sparkContext.statusTracker(), 100
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    for number in range(datasets):
+        put_file(tmp_path / "landing", f"set{number}/1.csv", export([route_row(gare_depart=f"STOP {number}")]))
+
+    stream = start_snapshot_ingest(session, f"{tmp_path}/landing", f"{tmp_path}/store")
+    stream.awaitTermination()
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < datasets / 4
+    assert RawStore(spark, f"{tmp_path}/store").raw(ROUTES).count() == datasets
+
+
 def test_snapshot_ingest(spark, messy_store, tmp_path):
     landing, store_dir = tmp_path / "landing", str(tmp_path / "store")
     files = RawStore(spark, messy_store).downloads().where("table_name = 'route_monthly'")
