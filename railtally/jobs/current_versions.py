@@ -12,6 +12,7 @@ from railtally.functions.expressions import is_one_of
 from railtally.functions.parsing import as_month
 from railtally.jobs.load import unseen_rows
 from railtally.operators.relational import aggregate, derive, union_all, with_sort_hash
+from railtally.operators.repeats import split_repeated
 from railtally.runtime import broadcast_if_small, checkpoint, run_together
 from railtally.schemas import VERSION_ORDER, Feed
 from railtally.sources.published import MonthlyTable, month_folder
@@ -58,8 +59,7 @@ class CurrentVersions:
         waiting = sum(deltas.values(), arriving)
         due = {month for month, count in waiting.items() if count > self._rewrite_share * sizes.get(month, 0)}
         if due:
-            rewritten = self._combine(union_all([_in_months(changes, due), *self._stored_parts(due)]))
-            written = self.table.write_months(rewritten, _MONTH)
+            written = self._rewrite(_in_months(changes, due), due)
             sizes, deltas = sizes | self.table.row_counts(written), self._deltas(waiting.keys() - due)
 
         if fresh := Counter({month: count for month, count in arriving.items() if month not in due}):
@@ -91,6 +91,17 @@ class CurrentVersions:
         before = checkpoint(self._combine(stored))
         return derive(before, sign="-1L").unionByName(derive(self._combine(before.unionByName(changes)), sign="1L"))
 
+    def _rewrite(self, changes: DataFrame, months: Collection[str]) -> dict[str, str]:
+        """Write the months anew with their deltas and the changes worked in.
+
+        Only the rows of repeated keys are combined, and a settled row that nothing touches is copied without a shuffle.
+        """
+        settled, *deltas = self._stored_parts(months) or [changes.limit(0)]
+        rows = derive(union_all([changes, *deltas]), _settled="false").unionByName(derive(settled, _settled="true"))
+        alone, contested = split_repeated(rows, self._keys)
+        inserted, kept = (alone.where(which).drop("_settled") for which in ("NOT _settled", "_settled"))
+        return self.table.write_months(inserted.unionByName(self._combine(contested.drop("_settled"))), _MONTH, kept)
+
     def _as_changes(self, rows: DataFrame) -> DataFrame:
         version = f"{self.table.version + 1}L"
         return derive(rows, versions_seen="1L", _inserted_in=version, _merged_in=version)

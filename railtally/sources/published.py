@@ -91,15 +91,20 @@ class MonthlyTable(_ManifestTable):
     def write_delta(self, df: DataFrame) -> str:
         """Write rows of any months to one new folder, and return its name for the writer to publish in its notes."""
         folder = self._fresh_folder()
-        df.write.parquet(self._folder / folder)
+        df.write.parquet(self._folder / folder, compression=table_codec(self.spark))
         return folder
 
-    def write_months(self, df: DataFrame, month: str) -> dict[str, str]:
-        """Write the rows by month, for ``publish``. ``month`` is the expression for a row's date."""
+    def write_months(self, df: DataFrame, month: str, kept: DataFrame | None = None) -> dict[str, str]:
+        """Write the rows by month, for ``publish``. ``month`` is the expression for a row's date.
+
+        ``kept`` are further rows that come from this table. They lie by month already, so they are not shuffled.
+        """
         folder = self._fresh_folder()
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
         by_month = derive(df, in_month=month_folder(month)).hint("rebalance", "in_month")
-        by_month.write.partitionBy("in_month").parquet(self._folder / folder)
+        if kept is not None:
+            by_month = by_month.unionByName(derive(kept, in_month=month_folder(month)))
+        by_month.write.partitionBy("in_month").parquet(self._folder / folder, compression=table_codec(self.spark))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(f"{folder}/in_month=*")}
 
     def row_counts(self, written: dict[str, str]) -> dict[str, int]:

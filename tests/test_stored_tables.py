@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from railtally.jobs.current_versions import CurrentVersions, upsert_snapshots
 from railtally.jobs.fact_refresh import refresh_fact
@@ -19,7 +20,7 @@ from railtally.sources.lookups import read_lookup, write_lookup
 from railtally.sources.published import MonthlyTable, PublishedTable
 from railtally.sources.store import RawStore
 from tests.builders import download, export, files_under, frame, put_file, route_row, routes_frame, write_store
-from tests.comparing import assert_same_frames, assert_same_rows
+from tests.comparing import assert_same_frames, assert_same_rows, shuffled_rows
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -126,6 +127,28 @@ def test_a_batch_over_all_months_writes_only_its_own_rows(spark, tmp_path, route
     assert dict(current.read().groupBy("_loaded_at").count().collect()) == {1: 24 * routes * 0.99, 2: 24 * routes / 100}
 
 
+def test_rewriting_a_month_shuffles_no_stored_row_that_the_batch_leaves_alone(spark, tmp_path, monkeypatch):
+    def versions(stops: range, month: int) -> list[dict]:
+        return [route_row(gare_depart=f"STOP {stop}", _loaded_at=datetime(2024, month, 1)) for stop in stops]
+
+    def noted(writer, *arguments, **options):
+        writer._df.collect()
+        shuffled.extend(shuffled_rows(writer._df))
+        write(writer, *arguments, **options)
+
+    stored, batch = versions(range(100), month=5), versions(range(98, 130), month=6) + versions(range(1), month=4)
+    current, write, shuffled = CurrentVersions(spark, str(tmp_path), ROUTES.key), DataFrameWriter.parquet, []
+    current.merge(routes_frame(spark, *stored))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    current.merge(routes_frame(spark, *batch))
+
+    raw = routes_frame(spark, *stored, *batch)
+    assert_same_frames(current.table.read().select(raw.columns), latest_version(raw, ROUTES.key))
+    assert dict(current.read().groupBy("versions_seen").count().collect()) == {1: 127, 2: 3}
+    assert sorted(shuffled) == [6, len(batch)]
+
+
 def test_merging_the_same_rows_again_changes_no_payload(spark, tmp_path):
     store = RawStore(spark, write_store(tmp_path / "store", route_monthly=[route_row(), route_row(date="2024-02")]))
     snapshot = export([route_row(nb_annulation="9"), route_row(date="2024-03")])
