@@ -6,14 +6,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from railtally.functions.expressions import literal
+from railtally.functions.expressions import is_one_of, literal, only_if
+from railtally.functions.keys import packed_key
 from railtally.functions.measures import paired_sums
-from railtally.operators.relational import aggregate, derive, fan_out
+from railtally.operators.relational import aggregate, derive, fan_out, melt
 from railtally.plans.causes import with_cause_shares
 from railtally.plans.marts import AVERAGES
 from railtally.plans.metrics import SEVERITY_RATES
 from railtally.runtime import as_lookup
-from railtally.schemas import ROUTE
+from railtally.schemas import CAUSE_KEYS, ROUTE
 
 Marts = Mapping[str, DataFrame]
 
@@ -31,11 +32,22 @@ def mart_panel(fact: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def cause_mix_of_facts(panel: DataFrame, cause_fact: DataFrame, causes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``cause_mix``. A cause row reaches its month and route through ``punctuality_key``."""
-    group = ["service", *by]
-    known = cause_fact.where("est_late_trains IS NOT NULL")
-    placed = known.join(panel.select("punctuality_key", *group), "punctuality_key")
-    estimates = aggregate(placed, [*group, "cause_key"], est_late_trains="sum(est_late_trains)")
+    """Like ``cause_mix``. A cause row reaches its month and route through ``punctuality_key``.
+
+    The customary causes of a key are summed side by side and travel as one row. Any other cause keeps its own rows.
+    """
+    group, key = ["service", *by], "punctuality_key"
+    places = derive(panel.select(key, *group), punctuality_key=packed_key(key))
+    known = derive(cause_fact.where("est_late_trains IS NOT NULL"), punctuality_key=packed_key(key))
+    is_usual = is_one_of("cause_key", CAUSE_KEYS)
+
+    sums = {cause: f"sum({only_if(f'cause_key = {literal(cause)}', 'est_late_trains')})" for cause in CAUSE_KEYS}
+    usual = aggregate(known.where(is_usual), [key], **sums).join(places, key)
+    usual = aggregate(usual, group, **{cause: f"sum({cause})" for cause in CAUSE_KEYS})
+    usual = melt(usual, group, CAUSE_KEYS, "cause_key", "est_late_trains").where("est_late_trains IS NOT NULL")
+
+    others = known.where(f"cause_key IS NULL OR NOT {is_usual}").join(places, key)
+    estimates = usual.unionByName(aggregate(others, [*group, "cause_key"], est_late_trains="sum(est_late_trains)"))
     return with_cause_shares(estimates, group).join(as_lookup(causes), "cause_key", "left")
 
 
