publish_mart_releases: write clean and failing rows in one pass

Symptom: A clean build read and parsed every raw route row once for clean_rows and once more for quarantined_rows.
Evidence: On 953,000 raw rows, those writes of the two clean builds read 3.96 million rows in 16 scans and 12 stages and took 89 task CPU s, 37 of them for the few failing rows.
Fix: One write, without a sort, puts the two kinds of rows into two folders. The clean one is published as it is, and only the failing rows are read back to get their reasons.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3427 -> 2951 s, shuffle 3.04 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 8.33 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 16702 -> 13129 s, shuffle 18.64 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 58.95 -> 50.32 GB, longest task 59 -> 61 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3479 -> 2884 s, shuffle 2.83 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 8.04 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from railtally.operators.relational import filter_computed
-from railtally.plans.diagnostics import SOUND, with_collision_reason, with_quarantine_reasons
+from railtally.operators.relational import derive, filter_computed
+from railtally.plans.diagnostics import SOUND, explain_set_aside, with_collision_reason, with_quarantine_reasons
 from railtally.plans.staging import invalid_month_rows
-from railtally.runtime import run_together, temporary_folder, write_and_reopen
+from railtally.runtime import temporary_folder, write_and_reopen
 from railtally.sources.published import PublishedTable
 
 
@@ -44,22 +44,18 @@ def set_rows_aside(
     """Publish and return ``quarantined_rows`` and ``clean_rows``.
 
     With ``colliding_routes``, the routes that would share a key in the marts are quarantined too. ``alone`` holds
-    further staged rows that share their key with no other, as ``stage_apart`` finds them. They go straight to their
-    table, without a shuffle or a temporary copy.
+    further staged rows that share their key with no other, as ``stage_apart`` finds them. They are not shuffled, one
+    pass over them serves both tables, and the clean ones are written only once.
     """
     spark = staged.sparkSession
+    quarantined, clean = (PublishedTable(spark, f"{output_dir}/{name}") for name in ("quarantined_rows", "clean_rows"))
     with temporary_folder(spark, "judged") as folder:
-        judged = write_and_reopen(with_quarantine_reasons(staged), f"{folder}/rows")
+        compared = write_and_reopen(with_quarantine_reasons(staged), f"{folder}/rows")
+        failing, judged = filter_computed(compared, f"NOT {SOUND}"), filter_computed(compared, SOUND)
         if alone is not None:
             judged = judged.unionByName(with_quarantine_reasons(alone, keys_are_unique=True))
         if colliding_routes:
             judged = with_collision_reason(judged)
-        failing, clean = filter_computed(judged, f"NOT {SOUND}"), filter_computed(judged, SOUND).drop("reasons")
-        written = run_together(
-            spark,
-            {
-                "failing": lambda: PublishedTable(spark, f"{output_dir}/quarantined_rows").replace(failing),
-                "clean": lambda: PublishedTable(spark, f"{output_dir}/clean_rows").replace(clean),
-            },
-        )
-    return written["failing"], written["clean"]
+        # Both parts get the same columns, and the files of the clean rows have none for reasons.
+        with clean.replace_with_flagged(derive(judged, is_clean=SOUND).drop("reasons"), "is_clean") as aside:
+            return quarantined.replace(failing.unionByName(explain_set_aside(aside))), clean.read()

@@ -39,6 +39,7 @@ QUARANTINE_REASONS = {
     "share_total": f"abs({total(SHARES)} - 100) > {SHARE_TOLERANCE}",
 }
 SOUND = "size(reasons) = 0"
+_COLLISION = "array('route_key_collision')"
 
 # A share fits a denominator if it comes to a whole number of trains, give or take this much.
 WHOLE_TRAIN_TOLERANCE = 0.01
@@ -97,10 +98,16 @@ def with_collision_reason(judged: DataFrame) -> DataFrame:
     routes = route_history(filter_computed(judged, SOUND))
     shared = route_key_collisions(routes).selectExpr("route_key AS shared_key").distinct()
     marked = judged.join(broadcast_if_small(checkpoint(shared)), F.expr(f"{ROUTE_KEY} = shared_key"), "left")
-    reasons = f"IF({SOUND} AND shared_key IS NOT NULL, array('route_key_collision'), reasons)"
+    reasons = f"IF({SOUND} AND shared_key IS NOT NULL, {_COLLISION}, reasons)"
     return derive(marked, reasons=reasons).drop("shared_key")
 
 
+def explain_set_aside(aside: DataFrame) -> DataFrame:
+    """Add ``reasons`` to rows with unique keys that were set aside. One without a fault has a colliding route."""
+    judged = with_quarantine_reasons(aside, keys_are_unique=True)
+    return derive(judged, reasons=f"IF({SOUND}, {_COLLISION}, reasons)")
+
+
 def cleaning_impact(raw: DataFrame) -> DataFrame:
     """How many rows each staging rule drops or changes. A row can count under several rules."""
     changes = {

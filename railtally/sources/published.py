@@ -6,14 +6,15 @@ Nothing is overwritten or deleted, so a job may read the table that it replaces,
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railtally.functions.calendar import month_label
 from railtally.operators.relational import derive, local_frame
-from railtally.runtime import table_codec, write_and_reopen
+from railtally.runtime import session_setting, table_codec, write_and_reopen
 from railtally.sources.files import Folder, Manifest
 
 NO_MONTH = "none"
@@ -73,6 +74,25 @@ class PublishedTable(_ManifestTable):
         self._manifest.publish(folder=folder, schema=written.schema.jsonValue(), notes=notes)
         return written
 
+    @contextmanager
+    def replace_with_flagged(self, df: DataFrame, flag: str) -> Iterator[DataFrame]:
+        """Publish the rows whose boolean column ``flag`` is true, and lend the others to a ``with`` block.
+
+        One pass over ``df`` writes both parts, and neither keeps the flag.
+        """
+        with self._folder.temporary_child("parts") as temporary:
+            # Spark sorts a task's rows by their folder, unless it may keep more files open than there are folders.
+            with session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+                parts = write_and_reopen(df, f"{temporary}/rows", [flag], table_codec(self.spark))
+            flagged, folder = f"{temporary}/rows/{flag}=true", self._fresh_folder()
+            others = parts.where(f"{flag} IS NOT TRUE").drop(flag)
+            if self._folder.has(flagged):
+                self._folder.move(flagged, folder)
+                self._manifest.publish(folder=folder, schema=others.schema.jsonValue(), notes={})
+            else:
+                self.replace(others.limit(0))
+            yield others
+
 
 class MonthlyTable(_ManifestTable):
     """A table stored by month, in which some months are replaced while the files of the others stay.

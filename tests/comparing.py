@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(tables_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -33,6 +34,23 @@ def shuffled_rows(df: DataFrame) -> list[int]:
     return counts
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm, tracker = context._jsc.sc(), context.statusTracker()
+    jvm.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, jvm.statusTracker().getJobIdsForTag(tag))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    # Skipped stages read nothing, and a long session forgets them first.
+    ran = [stage.stageId for stage in stages if stage and stage.numCompletedTasks]
+    return sum(jvm.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
     return exact, tuple(f"{value + 0.0:.6e}" for value in row if isinstance(value, float))
