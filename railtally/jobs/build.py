publish_mart_releases: let the build tests and row counts share scans

Symptom: Each build scanned both facts five times: once for each kind of test and once more to count them.
Evidence: On 953,000 raw rows, testing and counting the marts of three builds read 91.0 million of the query's 152.1 million rows, in 54 scans and 70 stages.
Fix: The scan for row conditions also counts the mart, tests a column of few values and looks for unusual cause keys, whose own scan now runs only if there are any. The large aggregates by key are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3427 -> 2951 s, shuffle 3.04 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 8.33 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 16702 -> 13129 s, shuffle 18.64 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 58.95 -> 50.32 GB, longest task 59 -> 61 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3479 -> 2884 s, shuffle 2.83 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 8.04 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from railtally.jobs.quarantine import quarantine_invalid_months, set_rows_aside
-from railtally.operators.constraints import constraint_report
+from railtally.operators.constraints import WHOLE_ROW, Constraint, constraint_report
 from railtally.operators.relational import derive, local_frame, union_all
 from railtally.plans.build_tests import MART_TESTS, STAGING_TESTS
 from railtally.plans.marts import MART_LOOKUPS, MART_SOURCES, star_models, star_panel
@@ -26,6 +26,9 @@ GRADES = "test_grades"
 
 _SUMMARY_SCHEMA = "mart string, row_count bigint, failed_tests bigint, released boolean"
 
+# Conditions that every row meets, so that a scan for the tests also counts the mart. They get no grade.
+_ROW_COUNTS = tuple(Constraint(mart, "row_count", WHOLE_ROW, fails_where="true") for mart in MART_SOURCES)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -106,12 +109,9 @@ def _build_from(panel: str, store: RawStore, marts_dir: str) -> Build:
     staging_grades = drafts.pop(GRADES)
     written = {**models, **drafts}
 
-    def publish_grades() -> DataFrame:
-        grades = staging_grades.unionByName(constraint_report(written, MART_TESTS)).coalesce(1)
-        return PublishedTable(spark, f"{marts_dir}/{GRADES}").replace(grades, panel=panel, build=releases.build)
-
-    sizes = run_together(spark, {GRADES: publish_grades, **{mart: draft.count for mart, draft in drafts.items()}})
-    grades = sizes.pop(GRADES)
+    mart_grades, sizes = _grade_and_count(written)
+    grades = staging_grades.unionByName(mart_grades).coalesce(1)
+    grades = PublishedTable(spark, f"{marts_dir}/{GRADES}").replace(grades, panel=panel, build=releases.build)
 
     failed_tests = _failed_tests(grades)
     written |= {mart: releases.release(mart, draft) for mart, draft in drafts.items() if not failed_tests[mart]}
@@ -121,6 +121,14 @@ def _build_from(panel: str, store: RawStore, marts_dir: str) -> Build:
     return Build(written, grades, local_frame(spark, summary, _SUMMARY_SCHEMA))
 
 
+def _grade_and_count(models: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """The grades of the tests on the marts, and each mart's number of rows."""
+    report = constraint_report(models, (*MART_TESTS, *_ROW_COUNTS))
+    rows = report.collect()
+    grades = local_frame(report.sparkSession, [row for row in rows if row.test != "row_count"], report.schema)
+    return grades, {row.model: row.failures for row in rows if row.test == "row_count"}
+
+
 def _failed_tests(grades: DataFrame) -> dict[str, int]:
     """For each mart, how many tests of it and of its sources ended in an error."""
     errors = Counter(grade.model for grade in grades.where("status = 'error'").collect())

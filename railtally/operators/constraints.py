@@ -25,6 +25,7 @@ class Tally:
     With a ``parent``, they count only if that model lacks the key. Tallies of one model and key share a shuffle.
     A text key is packed for it, so the aggregate may count the key but not read it. A tally ``of_repeats`` still finds
     a failure when the rows of several keys are taken together, so it can look at hashes of the keys first.
+    One with ``few_keys`` is a single aggregate call, and has so few groups that row conditions can be counted in them.
     """
 
     key: tuple[str, ...]
@@ -32,6 +33,11 @@ class Tally:
     where: str = "true"
     parent: str | None = None
     of_repeats: bool = False
+    few_keys: bool = False
+
+
+# Named tallies, by their model, key and ``where``.
+Groupings = dict[tuple[str, tuple[str, ...], str], dict[str, Tally]]
 
 
 @dataclass(frozen=True)
@@ -106,17 +112,20 @@ def expect_values(model: str, column: str, allowed: Sequence[str]) -> Constraint
     def find(models: Models) -> DataFrame:
         return aggregate(models[model].where(f"NOT {is_one_of(column, allowed)}"), [column], row_count="count(*)")
 
-    others = Tally((column,), "max(1)", where=f"NOT {is_one_of(column, allowed)}")
+    others = Tally((column,), "max(1)", where=f"NOT {is_one_of(column, allowed)}", few_keys=True)
     return Constraint(model, "accepted_values", column, find=find, tallies=(others,))
 
 
-def expect_parent(model: str, column: str, parent: str) -> Constraint:
-    """Each row whose non-null value is absent from the parent's column of that name is one failure."""
+def expect_parent(model: str, column: str, parent: str, few_values: bool = False) -> Constraint:
+    """Each row whose non-null value is absent from the parent's column of that name is one failure.
+
+    Saying that the column has ``few_values`` only saves time: the model's row conditions then share this test's scan.
+    """
 
     def find(models: Models) -> DataFrame:
         return orphans(models[model], models[parent], column)
 
-    children = Tally((column,), f"count({column})", parent=parent)
+    children = Tally((column,), f"count({column})", parent=parent, few_keys=few_values)
     return Constraint(model, "relationships", column, find=find, tallies=(children,))
 
 
@@ -134,15 +143,19 @@ def constraint_report(models: Models, constraints: Sequence[Constraint]) -> Data
     """One row for each constraint, with its number of failures and the grade 'pass', 'warn' or 'error'.
 
     A model's row conditions share one scan, its tallies by one key share one aggregate, and all share the last shuffle.
+    A tally with few keys joins that scan, which runs at once if its outcome can spare another.
     """
     conditions: dict[str, dict[str, str]] = {}
-    groupings: dict[tuple, dict[str, Tally]] = {}
+    groupings: Groupings = {}
     for number, constraint in enumerate(constraints):
         for tally in constraint.tallies:
             groupings.setdefault((constraint.model, tally.key, tally.where), {})[str(number)] = tally
         if not constraint.tallies:
             conditions.setdefault(constraint.model, {})[str(number)] = constraint.fails_where
     found = []
+    for (model, key, where), tallies in list(groupings.items()):
+        if model in conditions and (model, key, where) in groupings and all(each.few_keys for each in tallies.values()):
+            found.append(_take_with_conditions(models, groupings, model, key, where, conditions.pop(model)))
     for grouping in sorted(groupings, key=lambda each: not _parents(groupings[each])):
         if grouping in groupings:
             found.append(_take_tallies(models, groupings, *grouping))
@@ -171,17 +184,50 @@ def _is_one_text(rows: DataFrame, key: Sequence[str]) -> bool:
     return len(key) == 1 and (key[0], "string") in rows.dtypes
 
 
+def _take_with_conditions(
+    models: Models, groupings: Groupings, model: str, key: tuple[str, ...], where: str, rules: Mapping[str, str]
+) -> DataFrame:
+    """Take a grouping out and count it in one scan with the row conditions ``rules``.
+
+    The scan also looks for the rows that the model's other groupings are limited to, and drops those that have none.
+    """
+    limited = {
+        f"rows_{number}": (name, other_key, condition)
+        for number, (name, other_key, condition) in enumerate(groupings)
+        if name == model and condition not in ("true", where)
+    }
+    probes = {name: condition for name, (_, _, condition) in limited.items()}
+    found = _take_tallies(models, groupings, model, key, where, {**rules, **probes})
+    if not probes:
+        return found
+    totals = dict(aggregate(found, ["check_name"], failures="sum(failures)").collect())
+    for name in probes.keys() - totals.keys():
+        del groupings[limited[name]]
+    return local_frame(found.sparkSession, list(totals.items()), "check_name string, failures bigint")
+
+
 def _take_tallies(
-    models: Models, groupings: dict[tuple, dict[str, Tally]], model: str, key: tuple[str, ...], where: str
+    models: Models,
+    groupings: Groupings,
+    model: str,
+    key: tuple[str, ...],
+    where: str,
+    rules: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Take a grouping out, and give a row of ``check_name`` and ``failures`` for each key and tally that has any.
 
     A parent's keys are shuffled for the join anyway, so its own tallies on that key are taken out and counted too.
+    ``rules`` are row conditions to count in the same groups. Those are few then, and their keys not worth packing.
     """
-    tallies = groupings.pop((model, key, where))
+    rows, tallies = models[model].where(where), groupings.pop((model, key, where))
+    if rules:
+        rows = violations(models[model], {**rules, "tallied": where}, key)
+        only_tallied = "FILTER (WHERE check_name = 'tallied')"
+        tallies = {name: replace(tally, failures=f"{tally.failures} {only_tallied}") for name, tally in tallies.items()}
+        tallies |= {name: Tally(key, f"count_if(check_name = {literal(name)})") for name in rules}
     is_text = all(_is_one_text(models[name], key) for name in (model, *_parents(tallies)))
-    packing = {column: packed_key(column) for column in key if is_text}
-    groups = _counted(derive(models[model].where(where), **packing), key, tallies)
+    packing = {column: packed_key(column) for column in key if is_text and not rules}
+    groups = _counted(derive(rows, **packing), key, tallies)
     failures = {name: f"count_{name}" for name in tallies}
     for number, parent in enumerate(_parents(tallies)):
         grouping, excused = (parent, key, "true"), f"excused_{number}"

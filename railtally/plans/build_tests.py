@@ -48,7 +48,7 @@ MART_TESTS = (
     expect_not_null("fact_punctuality", "month_start"),
     expect_not_null("fact_punctuality", "route_key"),
     expect_not_null("fact_punctuality", "trains_planned"),
-    expect_parent("fact_punctuality", "month_start", "dim_date"),
+    expect_parent("fact_punctuality", "month_start", "dim_date", few_values=True),
     expect_parent("fact_punctuality", "route_key", "dim_route"),
     expect_range("fact_punctuality", "trains_planned", low=0),
     expect_range("fact_punctuality", "trains_on_time", low=0),
@@ -56,7 +56,7 @@ MART_TESTS = (
     expect_not_null("fact_delay_cause", "punctuality_key"),
     expect_not_null("fact_delay_cause", "cause_key"),
     expect_parent("fact_delay_cause", "punctuality_key", "fact_punctuality"),
-    expect_parent("fact_delay_cause", "cause_key", "dim_delay_cause"),
+    expect_parent("fact_delay_cause", "cause_key", "dim_delay_cause", few_values=True),
     expect_range("fact_delay_cause", "cause_share_pct", low=0, high=100),
     CAUSE_SHARES_TOTAL,
     *expect_primary_key("dim_route", "route_key"),

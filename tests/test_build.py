@@ -23,8 +23,8 @@ from railtally.sources.files import Folder
 from railtally.sources.published import PublishedTable
 from railtally.sources.releases import Releases
 from railtally.sources.store import RawStore
-from tests.builders import files_under, route_row, shares, write_store
-from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows, connect, shuffled_rows
+from tests.builders import CAUSES, files_under, route_row, shares, write_store
+from tests.comparing import assert_matches_sql, assert_same_frames, assert_same_rows, connect, rows_read, shuffled_rows
 
 
 def test_each_kind_of_constraint_counts_its_own_kind_of_failure(spark):
@@ -100,6 +100,43 @@ def test_the_keys_of_a_parent_are_shuffled_once_for_all_tests(spark):
     assert sorted(count for count in shuffled_rows(report) if count > 100) == [700, 701]
 
 
+@pytest.mark.parametrize(
+    ("rows", "failures"),
+    [
+        ([], [0, 0, 0, 0]),
+        ([("k", "a", 1), ("k", "a", -1), ("k", "b", None)], [1, 0, 1, 1]),
+        ([("k", "a", 1), ("k", "x", -1), (None, None, -1), ("k", None, 1)] * 2, [4, 4, 4, 2]),
+    ],
+)
+def test_tests_that_share_a_scan_count_their_own_failures(spark, rows, failures):
+    models = {
+        "long": local_frame(spark, rows, "key string, kind string, value int"),
+        "kinds": local_frame(spark, [("a",), ("a",), (None,)], "kind string"),
+    }
+    tests = [
+        constraints.expect_unique_combination("long", ["key", "kind"], last_is_usually="ab"),
+        constraints.expect_not_null("long", "kind"),
+        constraints.expect_range("long", "value", low=0),
+        constraints.expect_parent("long", "kind", "kinds", few_values=True),
+        *constraints.expect_primary_key("kinds", "kind"),
+    ]
+
+    report = constraints.constraint_report(models, tests).select("model", "test", "failures")
+
+    assert_same_rows(report.collect(), [(c.model, c.test, count) for c, count in zip(tests, [*failures, 1, 1])])
+
+
+def test_a_build_reads_the_cause_fact_twice_and_the_main_fact_three_times(spark, tmp_path):
+    months = [f"{year}-{month}" for year in range(2020, 2024) for month in range(1, 13)]
+    rows = [route_row(date=month, gare_depart=f"STOP {stop}") for month in months for stop in range(50)]
+    store = RawStore(spark, write_store(tmp_path / "store", route_monthly=rows))
+
+    read = rows_read(spark, lambda: build_marts(store, f"{tmp_path}/marts"))
+
+    passes = {"raw": 3, "staged": 8, "fact_punctuality": 3, "fact_delay_cause": 2 * len(CAUSES)}
+    assert read // len(rows) == sum(passes.values())
+
+
 def test_a_clean_build_makes_no_temporary_copy_of_rows_without_a_rival(spark, tmp_path, monkeypatch):
     rows = [route_row(gare_depart=f"STOP {number}") for number in (*range(50), 0, "1 ")]
     store, copied = RawStore(spark, write_store(tmp_path / "store", route_monthly=rows)), []
