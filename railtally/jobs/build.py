publish_mart_releases: compute a build's route list once

Symptom: The staged panel was grouped by route for dim_route and again for the tests of route_history, and scanned a third time for the span of dim_date.
Evidence: On 953,000 raw rows, the dimensions of three builds read 5.35 million rows, and the staging tests repeated the same scan and shuffle in each build.
Fix: A build stores the route list once. Both dimensions and the tests read that list.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3427 -> 2951 s, shuffle 3.04 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 8.33 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 16702 -> 13129 s, shuffle 18.64 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 58.95 -> 50.32 GB, longest task 59 -> 61 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3479 -> 2884 s, shuffle 2.83 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 8.04 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -93,17 +93,18 @@ def register_views(store: RawStore, marts_dir: str) -> list[str]:
     return list(views)
 
 
-def _models(panel: str, store: RawStore, marts_dir: str) -> dict[str, DataFrame]:
+def _models(panel: str, store: RawStore, marts_dir: str, store_routes: bool = False) -> dict[str, DataFrame]:
     staged = PublishedTable(store.spark, f"{marts_dir}/{panel}").read().drop("_row_hash")
-    return star_models(staged, *map(store.lookup, MART_LOOKUPS))
+    return star_models(staged, *map(store.lookup, MART_LOOKUPS), store_routes=store_routes)
 
 
 def _build_from(panel: str, store: RawStore, marts_dir: str) -> Build:
     """Draft the marts from the published table named ``panel``, test the drafts, and release those that pass."""
-    spark, models, releases = store.spark, _models(panel, store, marts_dir), Releases(store.spark, marts_dir)
+    spark, releases = store.spark, Releases(store.spark, marts_dir)
     for mart in MART_SOURCES:
         releases.restore(mart)
 
+    models = _models(panel, store, marts_dir, store_routes=True)
     writes = {mart: partial(releases.draft, mart, models[mart]) for mart in MART_SOURCES}
     drafts = run_together(spark, {**writes, GRADES: lambda: checkpoint(constraint_report(models, STAGING_TESTS))})
     staging_grades = drafts.pop(GRADES)

@@ -147,10 +147,20 @@ def dim_delay_cause(causes: DataFrame) -> DataFrame:
 
 
 def star_models(
-    staged: DataFrame, delay_causes: DataFrame, foreign_stations: DataFrame, disrupted_months: DataFrame
+    staged: DataFrame,
+    delay_causes: DataFrame,
+    foreign_stations: DataFrame,
+    disrupted_months: DataFrame,
+    store_routes: bool = False,
 ) -> dict[str, DataFrame]:
-    """Every lookup, model and mart by name. Most read ``staged``, so it should be a stored table."""
-    routes = route_history(staged)
+    """Every lookup, model and mart by name. Most read ``staged``, so it should be a stored table.
+
+    With ``store_routes`` the route list is computed now, once for all its readers, and also gives the calendar's span.
+    """
+    routes, months = route_history(staged), staged
+    if store_routes:
+        routes = checkpoint(routes)
+        months = routes.selectExpr("explode(array(first_month, last_month)) AS month_start")
     return {
         "delay_causes": delay_causes,
         "foreign_stations": foreign_stations,
@@ -161,7 +171,7 @@ def star_models(
         "fact_punctuality": fact_punctuality(staged),
         "fact_delay_cause": fact_delay_cause(staged, delay_causes),
         "dim_route": dim_route(routes, foreign_stations),
-        "dim_date": dim_date(staged, disrupted_months),
+        "dim_date": dim_date(months, disrupted_months),
         "dim_delay_cause": dim_delay_cause(delay_causes),
     }
 

@@ -13,12 +13,14 @@ from railtally.jobs.dashboard import control_totals, read_dashboard
 from railtally.jobs.refresh import refresh
 from railtally.operators import constraints
 from railtally.operators.relational import local_frame
-from railtally.plans.marts import MART_SOURCES
+from railtally.plans.marts import MART_LOOKUPS, MART_SOURCES, star_models
 from railtally.plans.metrics import punctuality
+from railtally.plans.staging import stage_routes
 from railtally.queries import metrics
 from railtally.queries.ingestion import refresh_warehouse
 from railtally.queries.plain_sql import statements
 from railtally.runtime import session_setting, write_and_reopen
+from railtally.schemas import ROUTES
 from railtally.sources.files import Folder
 from railtally.sources.published import PublishedTable
 from railtally.sources.releases import Releases
@@ -133,10 +135,23 @@ def test_a_build_reads_the_cause_fact_twice_and_the_main_fact_three_times(spark,
 
     read = rows_read(spark, lambda: build_marts(store, f"{tmp_path}/marts"))
 
-    passes = {"raw": 3, "staged": 8, "fact_punctuality": 3, "fact_delay_cause": 2 * len(CAUSES)}
+    passes = {"raw": 3, "staged": 6, "fact_punctuality": 3, "fact_delay_cause": 2 * len(CAUSES)}
     assert read // len(rows) == sum(passes.values())
 
 
+@pytest.mark.parametrize("months", [[], [None], ["2024-05", None, "2024-5", "2023-11"]])
+def test_a_stored_route_list_gives_both_dimensions_without_reading_the_panel(spark, tmp_path, months):
+    rows = [route_row(date=month, gare_depart=stop) for month, stop in zip(months, ["A", "B", "A", None])]
+    store = RawStore(spark, write_store(tmp_path, route_monthly=rows))
+    inputs = stage_routes(store.raw(ROUTES)), *map(store.lookup, MART_LOOKUPS)
+
+    lazy, stored = star_models(*inputs), star_models(*inputs, store_routes=True)
+
+    for name in ("route_history", "dim_route", "dim_date"):
+        assert_same_frames(stored[name], lazy[name])
+        assert not any(ROUTES.name in path for path in stored[name].inputFiles())
+
+
 def test_a_clean_build_makes_no_temporary_copy_of_rows_without_a_rival(spark, tmp_path, monkeypatch):
     rows = [route_row(gare_depart=f"STOP {number}") for number in (*range(50), 0, "1 ")]
     store, copied = RawStore(spark, write_store(tmp_path / "store", route_monthly=rows)), []
