@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from railtally.plans.quality_report import count_findings, profile_tables
+from railtally.plans.quality_report import count_findings, counts_by_date, profile_tables
 from railtally.runtime import run_together
 from railtally.sources.files import Folder
 from railtally.sources.published import PublishedTable
@@ -22,12 +22,13 @@ def publish_quality_report(store: RawStore, reports_dir: str, day: date | None =
     day = day or datetime.now(UTC).date()
     folder = Folder(spark, f"{reports_dir}/{day.isoformat()}")
     findings, profile = PublishedTable(spark, folder / "findings"), PublishedTable(spark, folder / "profile")
-    tables = store.raw_tables()
+    tables, name_changes = store.raw_tables(), store.lookup("name_changes")
+    dates = counts_by_date(tables, name_changes)
     written = run_together(
         spark,
         {
-            "Profile": lambda: profile.replace(profile_tables(tables).coalesce(1)),
-            "Findings": lambda: findings.replace(count_findings(tables, store.lookup("name_changes")).coalesce(1)),
+            "Profile": lambda: profile.replace(profile_tables(tables, dates).coalesce(1)),
+            "Findings": lambda: findings.replace(count_findings(tables, name_changes, dates).coalesce(1)),
         },
     )
     sections = [f"## {title}\n\n{_markdown_table(rows)}\n" for title, rows in written.items()]

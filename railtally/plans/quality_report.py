@@ -14,11 +14,16 @@ from railtally.runtime import checkpoint
 from railtally.schemas import FEEDS, INTERCITY, ROUTES, Feed
 
 
-def profile_tables(tables: RawTables) -> DataFrame:
-    """Each table's rows and its first, last and number of distinct dates, compared as text."""
-    dates = union_all(raw.selectExpr(f"{literal(name)} AS table_name", "date") for name, raw in tables.items())
+def profile_tables(tables: RawTables, dates: DataFrame | None = None) -> DataFrame:
+    """Each table's rows and its first, last and number of distinct dates, compared as text.
+
+    Given their ``counts_by_date`` as ``dates``, the tables are not read again.
+    """
+    if dates is None:
+        rows = union_all(raw.selectExpr(f"{literal(name)} AS table_name", "date") for name, raw in tables.items())
+        dates = aggregate(rows, ["table_name", "date"], rows_of_date="count(*)")
     profiles = aggregate(
-        aggregate(dates, ["table_name", "date"], rows_of_date="count(*)"),
+        dates,
         ["table_name"],
         row_count="sum(rows_of_date)",
         first_month="min(date)",
@@ -30,16 +35,21 @@ def profile_tables(tables: RawTables) -> DataFrame:
 
 
 def _hits_by_date(raw: DataFrame, feed: Feed) -> DataFrame:
-    """For each date text of a table: how many rows meet the condition of each row check and of each month check."""
+    """For each date text of a table: its rows, and how many meet the condition of each row check and month check."""
     checks = raw_checks.checks_of(feed, (*raw_checks.ROW_CHECKS, *raw_checks.MISSING_MONTH_CHECKS))
     hits = ", ".join(f"{literal(check.name)}, count_if({check.condition})" for check in checks)
-    by_date = aggregate(raw_checks.with_numbers(raw, feed), ["date"], hits=f"map({hits})")
+    by_date = aggregate(raw_checks.with_numbers(raw, feed), ["date"], rows_of_date="count(*)", hits=f"map({hits})")
     return derive(by_date, table_name=literal(feed.name))
 
 
-def _findings(tables: RawTables) -> list[DataFrame]:
+def counts_by_date(tables: RawTables, name_changes: DataFrame) -> DataFrame:
+    """One stored row for each table and date text, with its ``rows_of_date`` and the ``hits`` of each check."""
+    flagged = {**tables, INTERCITY.name: raw_checks.with_retired_flags(tables[INTERCITY.name], name_changes)}
+    return checkpoint(union_all(_hits_by_date(flagged[name], feed) for name, feed in FEEDS.items()))
+
+
+def _findings(tables: RawTables, dates: DataFrame) -> list[DataFrame]:
     """Frames of table, check, how many findings the row stands for, and the missing month if it is one."""
-    dates = checkpoint(union_all(_hits_by_date(tables[name], feed) for name, feed in FEEDS.items()))
 
     def counted(found: DataFrame, labels: tuple[str, str], weight: str = "1L", month: str = "NULL") -> DataFrame:
         return found.selectExpr(*labels, f"{weight} AS weight", f"string({month}) AS missing_month")
@@ -62,15 +72,16 @@ def _findings(tables: RawTables) -> list[DataFrame]:
     return frames
 
 
-def count_findings(tables: RawTables, name_changes: DataFrame) -> DataFrame:
+def count_findings(tables: RawTables, name_changes: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """One row for each check, also if it finds nothing: how much it affects, what to do, and any missing months.
 
-    All row and month checks of a table share one scan. The checks on keys read only the key columns.
+    All row and month checks of a table share the scan of ``counts_by_date``, whose result can be given as ``dates``.
+    The checks on keys read only the key columns.
     """
-    flagged = {**tables, INTERCITY.name: raw_checks.with_retired_flags(tables[INTERCITY.name], name_changes)}
+    dates = counts_by_date(tables, name_changes) if dates is None else dates
     check = ["table_name", "check_name"]
     counts = aggregate(
-        union_all(_findings(flagged)),
+        union_all(_findings(tables, dates)),
         check,
         affected="sum(weight)",
         examples="array_join(sort_array(collect_list(missing_month)), ', ')",

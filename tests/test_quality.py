@@ -14,8 +14,8 @@ from railtally.queries.plain_sql import statements
 from railtally.queries.quality import approx_raw_cardinalities, raw_quality_report
 from railtally.sources.published import PublishedTable
 from railtally.sources.store import RawStore
-from tests.builders import files_under, write_store
-from tests.comparing import assert_matches_sql, connect
+from tests.builders import files_under, raw_row, route_row, write_store
+from tests.comparing import assert_matches_sql, connect, rows_read
 
 
 @pytest.fixture(params=["large", "messy"])
@@ -41,6 +41,19 @@ def test_the_report_counts_what_the_checks_list(spark, messy_store, tmp_path):
     assert files_under(messy_store) == before
 
 
+def test_the_profile_takes_no_scan_beyond_the_three_of_the_findings(spark, tmp_path):
+    routes = [route_row(date=month) for month in ("2024-01", "2024-2", "soon", "", None)] * 200
+    renames = [{"old_name": "OLD", "new_name": name, "kind": "station"} for name in ("NEW", "NEW", "NEWER")]
+    intercity = [raw_row(date=None, depart="OLD", arrivee="OLD")] * 2
+    store_dir = write_store(tmp_path / "store", route_monthly=routes, intercity_monthly=intercity, name_changes=renames)
+
+    read = rows_read(spark, lambda: publish_quality_report(RawStore(spark, store_dir), str(tmp_path), date(2026, 3, 1)))
+
+    assert read // len(routes) == 3
+    profile = PublishedTable(spark, f"{tmp_path}/2026-03-01/profile").read()
+    assert assert_matches_sql(profile, statements()["profile_raw_tables"], store_dir) == 6
+
+
 def test_an_empty_store_has_a_row_for_each_check(spark, tmp_path):
     assert [row.affected for row in raw_quality_report(spark, write_store(tmp_path)).collect()] == [0] * 29
 
