@@ -132,7 +132,12 @@ class MonthlyTable(_ManifestTable):
         if not written:
             return {}
         folder = self._folder / next(iter(written.values())).partition("/")[0]
-        return dict(self.spark.read.schema("in_month string").parquet(folder).groupBy("in_month").count().collect())
+        # Only Spark's V2 reader takes a count from the footers. The default one makes a row for each that is stored.
+        with (
+            session_setting(self.spark, "spark.sql.sources.useV1SourceList", ""),
+            session_setting(self.spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        ):
+            return dict(self.spark.read.schema("in_month string").parquet(folder).groupBy("in_month").count().collect())
 
     def publish(self, written: dict[str, str], schema: StructType, **notes) -> None:
         """Let the written months take the place of the stored ones."""

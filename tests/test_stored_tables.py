@@ -15,12 +15,13 @@ from railtally.jobs.fact_refresh import refresh_fact
 from railtally.operators.versions import latest_version, loaded_before
 from railtally.plans.marts import fact_punctuality
 from railtally.plans.staging import stage_routes
+from railtally.runtime import session_setting
 from railtally.schemas import LOOKUP_SCHEMAS, ROUTES
 from railtally.sources.lookups import read_lookup, write_lookup
 from railtally.sources.published import MonthlyTable, PublishedTable
 from railtally.sources.store import RawStore
 from tests.builders import download, export, files_under, frame, put_file, route_row, routes_frame, write_store
-from tests.comparing import assert_same_frames, assert_same_rows, shuffled_rows
+from tests.comparing import assert_same_frames, assert_same_rows, rows_read, shuffled_rows
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -84,6 +85,18 @@ def test_a_fact_refresh_rewrites_only_the_touched_months(spark, tmp_path):
     assert files_under(tmp_path) == files
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "1k"])
+def test_written_months_are_counted_without_reading_their_rows(spark, tmp_path, split_bytes):
+    table, counts = MonthlyTable(spark, str(tmp_path)), {}
+    written = table.write_months(spark.range(1000), "IF(id < 900, make_date(2024, 1 + id % 2, 1), NULL)")
+
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        read = rows_read(spark, lambda: counts.update(table.row_counts(written)))
+
+    assert counts == {"2024-01": 450, "2024-02": 450, "none": 100}
+    assert read == len(list(tmp_path.rglob("*.parquet")))
+
+
 def test_changes_wait_until_there_are_enough_to_rewrite_their_month(spark, tmp_path):
     old = {"_loaded_at": datetime(2020, 1, 1)}
     batches = [
