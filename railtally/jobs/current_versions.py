@@ -54,7 +54,14 @@ class CurrentVersions:
 
     def merge(self, rows: DataFrame, **notes) -> None:
         """Merge raw rows in, in one step for readers. The order in which rows arrive does not matter."""
-        changes, arriving = self._as_changes(rows), Counter(rows_by_month(rows))
+        changes = self._as_changes(rows)
+        if not self.table.version:
+            # All months of a new table have to be written, so its rows need no pass to find out which.
+            written = self._rewrite(changes)
+            self.table.publish(written, changes.schema, month_rows=self.table.row_counts(written), deltas={}, **notes)
+            return
+
+        arriving = Counter(rows_by_month(rows))
         sizes, deltas, written = self.table.notes.get("month_rows", {}), self._deltas(), {}
         waiting = sum(deltas.values(), arriving)
         due = {month for month, count in waiting.items() if count > self._rewrite_share * sizes.get(month, 0)}
@@ -91,8 +98,8 @@ class CurrentVersions:
         before = checkpoint(self._combine(stored))
         return derive(before, sign="-1L").unionByName(derive(self._combine(before.unionByName(changes)), sign="1L"))
 
-    def _rewrite(self, changes: DataFrame, months: Collection[str]) -> dict[str, str]:
-        """Write the months anew with their deltas and the changes worked in.
+    def _rewrite(self, changes: DataFrame, months: Collection[str] | None = None) -> dict[str, str]:
+        """Write all months or the given ones anew, with their deltas and the changes worked in.
 
         Only the rows of repeated keys are combined, and a settled row that nothing touches is copied without a shuffle.
         """

@@ -97,6 +97,22 @@ def test_written_months_are_counted_without_reading_their_rows(spark, tmp_path,
     assert read == len(list(tmp_path.rglob("*.parquet")))
 
 
+@pytest.mark.parametrize("stops", [0, 100])
+def test_the_first_merge_does_not_scan_its_rows_for_their_months(spark, tmp_path, stops):
+    months = ("2024-01", "2024-1", "soon", None)
+    rows = [route_row(date=month, gare_depart=f"STOP {stop}") for stop in range(stops) for month in months]
+    raw = RawStore(spark, write_store(tmp_path / "store", route_monthly=rows + rows[:4])).raw(ROUTES)
+    current = CurrentVersions(spark, f"{tmp_path}/current", ROUTES.key)
+
+    read = rows_read(spark, lambda: current.merge(raw, batch_id=0))
+
+    assert_same_frames(current.read().select(raw.columns), latest_version(raw, ROUTES.key))
+    assert sum(row.versions_seen for row in current.read().collect()) == raw.count()
+    sizes = dict.fromkeys(["2024-01", "none"], 2 * stops) if stops else {}
+    assert current.table.notes == {"month_rows": sizes, "deltas": {}, "batch_id": 0}
+    assert read == 3 * raw.count() + len(sizes), "the key hashes, the lone rows, the repeated rows, and the footers"
+
+
 def test_changes_wait_until_there_are_enough_to_rewrite_their_month(spark, tmp_path):
     old = {"_loaded_at": datetime(2020, 1, 1)}
     batches = [
